@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import sum_where
@@ -15,7 +15,7 @@ from trailmart.operators.parsing import timed_requests, with_request_fields
 from trailmart.operators.regions import with_block
 from trailmart.operators.reports import hits_per_key
 from trailmart.operators.requests import page_requests, requests_per, successful
-from trailmart.operators.topics import with_matching_rules, with_topic
+from trailmart.operators.topics import matching_rules, with_topic
 from trailmart.plans.combine import union_all
 from trailmart.plans.ordered import with_preceding
 from trailmart.plans.snapshots import snapshot
@@ -37,7 +37,7 @@ def reconcile_log_layers(lines: DataFrame) -> DataFrame:
     )
     counts = [F.count_if(F.col("class") == name).alias(name) for name in LINE_CLASSES]
     return (
-        with_request_fields(lines)
+        with_request_fields(lines, ["status", "time"])
         .withColumn("class", line_class)
         .groupBy("log_file")
         .agg(F.count("*").alias("lines"), *counts)
@@ -46,7 +46,7 @@ def reconcile_log_layers(lines: DataFrame) -> DataFrame:
 
 def log_lateness_profile(lines: DataFrame) -> DataFrame:
     """Per log file, how far its lines lag behind the latest time written before them."""
-    timed = snapshot(timed_requests(lines).select("log_file", "line_id", "time"))
+    timed = snapshot(timed_requests(lines, ["time"]))
     swept = with_preceding(
         timed,
         "latest",
@@ -119,12 +119,9 @@ def audit_topic_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     not win its own prefix. So each prefix is looked up too, as a path without requests.
     """
     paths = requests_per(page_requests(requests), "path")
-    prefixes = rules.select(F.col("prefix").alias("path"), F.lit(0).alias("requests"))
-    matches = (
-        with_matching_rules(paths.unionByName(prefixes), rules)
-        .withColumn("winner", F.array_max("rules.line_no"))
-        .select("path", "requests", "winner", F.inline("rules"))
-    )
+    prefixes = rules.select(F.col("prefix").alias("path"), F.lit(0).alias("requests")).distinct()
+    winner = F.max("line_no").over(Window.partitionBy("path"))
+    matches = matching_rules(paths.unionByName(prefixes), rules).withColumn("winner", winner)
     wins = F.col("line_no") == F.col("winner")
     return matches.groupBy("line_no", "topic", "prefix").agg(
         F.sum("requests").alias("matched"),

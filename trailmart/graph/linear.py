@@ -1,5 +1,6 @@
 """Solving `x = b + A x` for a sparse matrix that is stored as a table of weighted links."""
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from trailmart.plans.combine import union_all
 from trailmart.plans.snapshots import LoopState, snapshot
 
-# Products with the matrix per cycle. More would make the small least-squares fit unstable.
-_STEPS = 6
-_TERMS = [f"term_{power}" for power in range(_STEPS + 1)]
-# Adding a term to x lowers the residual by the difference between that term and the next.
-_DROPS = [f"({term} - {following})" for term, following in pairwise(_TERMS)]
+_STEPS_PER_ITERATE = 3
+_ITERATES = [f"iterate_{number}" for number in range(7)]
+_CHANGES = [f"({later} - {earlier})" for earlier, later in pairwise(_ITERATES)]
+_SLOWDOWNS = [f"({earlier} - {later})" for earlier, later in pairwise(_CHANGES)]
+
+# The links of a hub are spread over tasks in shards of about this many.
+_LINKS_PER_SHARD = 50_000
+_NODE = ["id", "shards"]
 
 
 class ConvergenceError(RuntimeError):
@@ -21,73 +25,92 @@ class ConvergenceError(RuntimeError):
 
 
 def solve_fixed_point(
-    links: DataFrame, constants: DataFrame, tolerance: float, max_cycles: int = 500
+    links: DataFrame, constants: DataFrame, tolerance: float, max_cycles: int = 200
 ) -> DataFrame:
     """`node` and `value`, where a value is the node's constant plus what its links bring in.
 
     `links` has `source`, `target` and `weight`: the target gets the source's value times the
-    weight. `constants` has `node` and `value`. Nodes that no constant reaches are left out, their
-    value being exactly 0. The result meets each equation to `tolerance`, taken relative to values
-    above 1.
-
-    The solution is the series b + Ab + A²b + ... Each cycle computes a few terms of that series
-    for the current residual, then adds the mix of them that leaves the smallest residual
-    (restarted GMRES, Saad and Schultz 1986). That takes far fewer passes over the links than
-    summing the series, above all when visitors circle between a few pages.
+    weight. `constants` has `node` and `value` for every node. Nodes that no non-zero constant
+    reaches are left out, their value being exactly 0. The iteration ends when no value changes by
+    more than `tolerance`, which is relative for values above 1.
+
+    Each cycle repeats the equation 18 times, then extrapolates from the way the values slow down
+    to where they are heading (reduced rank extrapolation; Sidi 2008). Without that, visitors who
+    circle between a few pages would cost thousands of passes over the links.
     """
-    links = snapshot(links)
-    state = LoopState(_expand(links, constants.select("node", F.col("value").alias(_TERMS[0]))))
+    nodes = _numbered_nodes(links, constants)
+    matrix = _sharded_links(links, nodes)
+    base = nodes.where(F.col("value") != 0).select(*_NODE, "value")
+    state = LoopState(base, keep=len(_ITERATES))
     for _ in range(max_cycles):
-        products, error = _measure(state.rows)
-        if error <= tolerance:
-            return state.rows.select("node", _mix("value", _TERMS, np.ones(len(_TERMS))))
-        extra = _best_correction(products)
-        improved = state.rows.select(
-            "node",
-            _mix("value", _TERMS[:-1], 1 + extra),
-            _mix(_TERMS[-1], _DROPS, -extra).alias(_TERMS[0]),
-        )
-        state.advance(_expand(links, improved))
+        iterates = [state.rows.select(*_NODE, "value")]
+        for _ in _ITERATES[1:]:
+            iterates.append(state.advance(_iterate(matrix, base, iterates[-1])))
+        state.advance(_extrapolated(state.advance(_side_by_side(iterates))))
+        if state.rows.where(F.col("change") > tolerance).isEmpty():
+            return state.rows.join(nodes.select("id", "node"), "id").select("node", "value")
     raise ConvergenceError(f"no convergence to {tolerance} within {max_cycles} cycles")
 
 
-def _expand(links: DataFrame, state: DataFrame) -> DataFrame:
-    """Add the later terms to a state that holds the first: each is the one before times A."""
-    parts = [state.withColumn("value", F.lit(0.0)) if "value" not in state.columns else state]
-    for term, following in pairwise(_TERMS):
-        parts.append(
-            links.join(parts[-1].withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr(f"sum(weight * {term}) AS {following}"))
-        )
-    columns = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("value", *_TERMS)]
-    return union_all(parts).groupBy("node").agg(*columns)
-
-
-def _measure(state: DataFrame) -> tuple[np.ndarray, float]:
-    """The inner products among the drops and the last term, and the largest error left."""
-    vectors = [*_DROPS, _TERMS[-1]]
-    sums = [f"sum({a} * {b})" for a, b in combinations_with_replacement(vectors, 2)]
-    worst = f"max(abs({_TERMS[-1]}) / greatest(abs(value), 1))"
-    *upper, error = [number or 0.0 for number in state.selectExpr(*sums, worst).first()]
+def _numbered_nodes(links: DataFrame, constants: DataFrame) -> DataFrame:
+    """Give each node a stored `id`, which joins far faster than its name, and its `shards`."""
+    shards = F.ceil(F.count("*") / _LINKS_PER_SHARD).cast("int")
+    nodes = (
+        union_all([constants, links.select(F.col("source").alias("node"))])
+        .groupBy("node")
+        .agg(F.sum("value").alias("value"), shards.alias("shards"))
+    )
+    return snapshot(nodes.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _sharded_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links by `sender` id and `shard`, with their `weight` and their receiving node."""
+    senders = nodes.selectExpr("node AS source", "id AS sender", "shards AS sender_shards")
+    shard = F.pmod(F.hash("id"), "sender_shards").alias("shard")
+    joined = links.join(senders, "source").join(nodes.withColumnRenamed("node", "target"), "target")
+    return snapshot(joined.select("sender", shard, "weight", *_NODE))
+
+
+def _iterate(matrix: DataFrame, base: DataFrame, values: DataFrame) -> DataFrame:
+    for _ in range(_STEPS_PER_ITERATE):
+        sent = values.selectExpr("id AS sender", "explode(sequence(0, shards - 1)) AS shard", "value")
+        received = matrix.join(sent, ["sender", "shard"]).selectExpr(*_NODE, "weight * value")
+        values = base.union(received).groupBy(*_NODE).agg(F.sum("value").alias("value"))
+    return values
+
+
+def _side_by_side(iterates: Sequence[DataFrame]) -> DataFrame:
+    named = [rows.toDF(*_NODE, name) for rows, name in zip(iterates, _ITERATES, strict=True)]
+    columns = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _ITERATES]
+    return union_all(named).groupBy(*_NODE).agg(*columns)
+
+
+def _extrapolated(history: DataFrame) -> DataFrame:
+    """The blend of the iterates whose blended change is smallest, and that `change`."""
+    vectors = [*_SLOWDOWNS, _CHANGES[-1]]
+    sums = [f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(vectors, 2)]
     products = np.zeros((len(vectors), len(vectors)))
-    products[np.triu_indices(len(vectors))] = upper
-    return products + np.triu(products, 1).T, error
+    products[np.triu_indices(len(vectors))] = tuple(history.selectExpr(*sums).first())
+    factors = _fit(products + np.triu(products, 1).T)
+
+    value = _blend(_ITERATES[-1], _CHANGES[1:], factors)
+    change = F.abs(_blend(_CHANGES[-1], _SLOWDOWNS, -factors)) / F.greatest(F.abs(value), F.lit(1))
+    return history.select(*_NODE, value.alias("value"), change.alias("change"))
 
 
-def _best_correction(products: np.ndarray) -> np.ndarray:
-    """How much more than once to add each term. All zeros is the plain series.
+def _fit(products: np.ndarray) -> np.ndarray:
+    """Least squares from inner products: the mix of the other vectors nearest to the last one.
 
-    The plain series always converges, so it is kept unless the fit clearly beats it.
+    Plain repetition always converges, so all factors are 0 unless the fit clearly beats it.
     """
-    among_drops, with_last, plain = products[:-1, :-1], products[:-1, -1], products[-1, -1]
-    scale = np.sqrt(np.diag(among_drops))
+    among_others, with_last, last = products[:-1, :-1], products[:-1, -1], products[-1, -1]
+    scale = np.sqrt(np.diag(among_others))
     scale[scale == 0] = 1
-    scaled = among_drops / np.outer(scale, scale)
-    extra = np.linalg.lstsq(scaled, with_last / scale, rcond=1e-13)[0] / scale
-    return extra if plain - extra @ with_last < plain / 2 else np.zeros(_STEPS)
+    scaled = among_others / np.outer(scale, scale)
+    factors = np.linalg.lstsq(scaled, with_last / scale, rcond=1e-14)[0] / scale
+    return factors if factors @ with_last > last / 2 else np.zeros_like(factors)
 
 
-def _mix(base: str, vectors: list[str], factors: np.ndarray) -> Column:
+def _blend(start: str, vectors: Sequence[str], factors: np.ndarray) -> Column:
     parts = [f"{factor:.17e}D * {vector}" for factor, vector in zip(factors, vectors, strict=True)]
-    return F.expr(" + ".join([base, *parts])).alias(base)
+    return F.expr(" + ".join([start, *parts]))

@@ -29,7 +29,7 @@ def pages_of(links: DataFrame) -> DataFrame:
 
 
 def page_importance(
-    requests: DataFrame, site: Site = DEFAULT_SITE, damping: float = 0.85, tolerance: float = 1e-10
+    requests: DataFrame, site: Site = DEFAULT_SITE, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The PageRank `score` of every page. Links are followed in proportion to their requests.
 
@@ -42,7 +42,7 @@ def page_importance(
     chances = moves.join(leaving, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("weight")
     )
-    jumps = snapshot(pages_of(links).select("page", F.lit(1.0)).toDF("node", "value"))
+    jumps = pages_of(links).select("page", F.lit(1.0)).toDF("node", "value")
     ranks = solve_fixed_point(chances, jumps, tolerance)
     return ranks.select(F.col("node").alias("page"), share_of_total(ranks, "value").alias("score"))
 
@@ -62,7 +62,7 @@ def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> Dat
 
 
 def page_order_chance(
-    requests: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 1e-13
+    requests: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 1e-9
 ) -> DataFrame:
     """Per page, its `views` and the `chance` that a visit passing it goes on to an order.
 
@@ -83,7 +83,7 @@ def page_order_chance(
         .join(pages.withColumnRenamed("page", "origin"), "origin")
         .selectExpr("page AS source", "origin AS target", "count / stays AS weight")
     )
-    goal = pages.where(page == site.order_page).select(page, F.lit(1.0)).toDF("node", "value")
-    chances = solve_fixed_point(links, snapshot(goal), tolerance).withColumnRenamed("node", "page")
+    goal = pages.select(page, (page == site.order_page).cast("double")).toDF("node", "value")
+    chances = solve_fixed_point(links, goal, tolerance).withColumnRenamed("node", "page")
     chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
     return pages.join(chances, "page", "left").select("page", "views", chance.alias("chance"))

@@ -3,6 +3,8 @@
     <ip> <sessionid> [<time>] "<request line>" <status> <bytes> "<referer>" "<user agent>"
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,23 +29,19 @@ MALFORMED = "malformed"
 INVALID_TIME = "invalid time"
 
 
-def with_request_fields(lines: DataFrame) -> DataFrame:
-    """Add `well_formed` and the eight fields of `line` as text; null on a malformed line.
+def with_request_fields(lines: DataFrame, names: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
+    """Add `well_formed` and the named fields of `line` as text; null on a malformed line.
 
-    The line is matched once and rewritten as its fields with line feeds between them, which no
-    line can hold. Extracting the fields one by one would match it eight times.
+    The line is matched once and rewritten as its fields, each behind a line feed, which no line
+    can hold. Extracting the fields one by one would match it once for each.
     """
-    count = len(REQUEST_FIELDS)
-    template = "\n".join(f"${group}${group + count}" for group in range(1, count + 1))
+    groups = [REQUEST_FIELDS.index(name) + 1 for name in names]
+    template = "".join(f"\n${group}${group + len(REQUEST_FIELDS)}" for group in groups)
     pieces = F.split(F.regexp_replace("line", _WELL_FORMED, template), "\n")
-    well_formed = F.size("_pieces") == count
-    fields = {
-        name: F.when(well_formed, F.get("_pieces", index))
-        for index, name in enumerate(REQUEST_FIELDS)
-    }
+    fields = {name: F.get("_pieces", index) for index, name in enumerate(names, 1)}
     return (
         lines.withColumn("_pieces", once(pieces))
-        .withColumns({"well_formed": well_formed, **fields})
+        .withColumns({"well_formed": F.size("_pieces") > 1, **fields})
         .drop("_pieces")
     )
 
@@ -58,10 +56,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").rlike(_WELL_FORMED))
 
 
-def timed_requests(lines: DataFrame) -> DataFrame:
-    """The well-formed lines with a valid time, with their fields and `time` as a timestamp."""
+def timed_requests(lines: DataFrame, names: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
+    """The well-formed lines with a valid time, with the named fields and `time` as a timestamp."""
     return (
-        with_request_fields(lines)
+        with_request_fields(lines, names)
         .withColumn("time", once(logged_time("time")))
         .where(F.col("time").isNotNull())
         .drop("line", "well_formed")
@@ -72,7 +70,7 @@ def untimed_lines(lines: DataFrame) -> DataFrame:
     """The rows that `timed_requests` leaves out, unchanged, each with its `reason`."""
     reason = F.when(F.col("well_formed"), INVALID_TIME).otherwise(MALFORMED)
     return (
-        with_request_fields(lines)
+        with_request_fields(lines, ["time"])
         .where(logged_time("time").isNull())
         .select(*lines.columns, reason.alias("reason"))
     )

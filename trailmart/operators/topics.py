@@ -1,11 +1,17 @@
-"""Finding the site topic of a path in the file of prefix rules."""
+"""Finding the site topic of a path in the file of prefix rules.
+
+Among the rules whose prefix literally starts a path, the last line wins, not the longest prefix.
+
+A plain prefix join would compare every path with every rule. Instead a rule is filed under a
+*stem*: as many of its first characters as the longest stem length that it can fill. A path has
+one stem of each length, and meets only the rules under those, through equi-joins.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.text import field
 
-# A rule is filed under the longest stem of one of these lengths that its prefix can fill.
 _STEM_LENGTHS = (1, 4, 10)
 
 
@@ -17,28 +23,58 @@ def topic_rules(rule_lines: DataFrame) -> DataFrame:
     return rules.where(F.col("prefix").isNotNull())
 
 
-def with_matching_rules(rows: DataFrame, rules: DataFrame, path: str = "path") -> DataFrame:
-    """Add `rules`: an array of the rules whose prefix literally starts column `path`.
+def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row once for every rule that matches its `path`, with that rule's columns."""
+    stems = F.array(*[_stem("path", length) for length in _STEM_LENGTHS])
+    return (
+        rows.withColumn("stem", F.explode(stems))
+        .join(rules.withColumn("stem", _rule_stem()), "stem")
+        .where(F.col("path").startswith(F.col("prefix")))
+        .drop("stem")
+    )
+
+
+def with_topic(rows: DataFrame, rules: DataFrame, path: str = "path") -> DataFrame:
+    """Add the `topic` of column `path`; null on a miss.
 
-    A prefix join would compare every row with every rule. Here one equi-join per stem length
-    fetches the few rules that begin like the path. No row repeats and none is aggregated, so
-    `rows` may be a stream.
+    No row is repeated or aggregated on the way, so `rows` needs no key and may be a stream.
     """
-    stem = F.coalesce(*[_stem("prefix", length) for length in reversed(_STEM_LENGTHS)])
-    filed = rules.groupBy(stem).agg(F.collect_list(F.struct("line_no", "topic", "prefix")))
-    joined, candidates = rows, []
+    stretches = _stretches(rules)
+    joined = rows.withColumn("_bytes", F.col(path).cast("binary"))
     for length in _STEM_LENGTHS:
-        key, found = f"_stem_{length}", f"_rules_{length}"
-        joined = joined.join(filed.toDF(key, found), _stem(path, length) == F.col(key), "left")
-        candidates.append(F.coalesce(found, F.array()))
-    matching = F.filter(F.concat(*candidates), lambda rule: F.col(path).startswith(rule.prefix))
-    return joined.select(*rows.columns, matching.alias("rules"))
+        stem, start, end, winner = [f"_{name}_{length}" for name in stretches.columns]
+        inside = F.expr(f"{start} <= _bytes AND _bytes < {end}")
+        same_stem = F.substring(path, 1, length) == F.col(stem)
+        joined = joined.join(stretches.toDF(stem, start, end, winner), same_stem & inside, "left")
+    winner = F.greatest(*[f"_winner_{length}" for length in _STEM_LENGTHS])
+    return joined.select(*rows.columns, winner.topic.alias("topic"))
 
 
-def with_topic(rows: DataFrame, rules: DataFrame, path: str = "path") -> DataFrame:
-    """Add the `topic` of column `path`; null on a miss. The last matching line wins."""
-    matched = with_matching_rules(rows, rules, path)
-    return matched.withColumn("topic", F.array_max("rules").topic).drop("rules")
+def _stretches(rules: DataFrame) -> DataFrame:
+    """Per `stem`, disjoint stretches of the byte order from `start` to `end`, with their `winner`.
+
+    The texts with a prefix are those from the prefix up to the prefix followed by byte 0xFF,
+    which UTF-8 never uses. Between two neighbouring bounds the same rules match.
+    """
+    low = F.col("prefix").cast("binary")
+    high = F.concat(low, F.unhex(F.lit("FF")))
+    rule = F.struct(F.struct("line_no", "topic").alias("id"), low.alias("low"), high.alias("high"))
+    return (
+        rules.groupBy(_rule_stem().alias("stem"))
+        .agg(F.collect_list(rule).alias("rules"))
+        .selectExpr("*", "sort_array(array_union(rules.low, rules.high)) AS bounds")
+        .selectExpr("*", "posexplode(bounds) AS (place, start)")
+        .selectExpr(
+            "stem",
+            "start",
+            "get(bounds, place + 1) AS end",
+            "array_max(filter(rules, rule -> rule.low <= start AND start < rule.high).id) AS winner",
+        )
+    )
+
+
+def _rule_stem() -> Column:
+    return F.coalesce(*[_stem("prefix", length) for length in reversed(_STEM_LENGTHS)])
 
 
 def _stem(name: str, length: int) -> Column:

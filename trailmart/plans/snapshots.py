@@ -6,6 +6,7 @@ library holds no broadcast hints.
 """
 
 import tempfile
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,20 +26,20 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The changing table of an iterative algorithm, in the space of two copies.
+    """The changing table of an iterative algorithm, in a bounded amount of space.
 
-    Each step is written over the step before last, so only the current `rows` may be kept.
+    Only the latest `keep` states stay readable. Each new one is written over the oldest.
     """
 
-    def __init__(self, rows: DataFrame):
-        self._folder = scratch_folder(rows.sparkSession)
-        self._steps = 0
+    def __init__(self, rows: DataFrame, keep: int = 1):
+        folder = scratch_folder(rows.sparkSession)
+        self._places = cycle([f"{folder}/state-{number}" for number in range(keep + 1)])
         self.advance(rows)
 
-    def advance(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be derived from the current state, the new state."""
-        self._steps += 1
-        self.rows = _store(rows, f"{self._folder}/copy-{self._steps % 2}")
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may be derived from the readable states, and return the new state."""
+        self.rows = _store(rows, next(self._places))
+        return self.rows
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

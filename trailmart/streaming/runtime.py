@@ -70,7 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> Replay:
     """Lay a stored table out as files in a new folder, to backfill a stream in about `batches`."""
-    rows_per_file = max(math.ceil(rows.count() / batches), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(math.ceil(rows.count() / (batches * cores)), 1)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles()
     return Replay(folder, math.ceil(len(files) / batches))

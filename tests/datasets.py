@@ -138,7 +138,7 @@ _OUTSIDE = [
 _ODD_VALUES = {
     "ip": ["", "-", "::1", "010.000.000.060", "10.0.0.256", "10.0", " 10.0.0.1", "255.255.255.255"],
     "district": ["", "Gone", "north", "东区"],
-    "sessionid": ["", "-", "V1", "v1 ", '"v,\\', "\U0001f600", "￿"],
+    "sessionid": ["", "-", "V1", "v1 ", '"v,\\', "\U0001f600", "\uffff"],
     "url": [
         *["", "-", "/data", "GET ", " GET /news", "GET\x0b/news\tHTTP", "GET ?x", "GET /c++#top"],
         *["GET /nodejs", "GET /js", "GET /wp-", "GET /wp-x", "GET /css/", "GET /a.js?v=1"],
@@ -235,7 +235,7 @@ def _log(random: Random, requests: Sequence[Record]) -> list[Record]:
         lambda line: f"{line} ",
         lambda line: line + line,
         lambda line: line.replace(" ", "\t", 2),
-        lambda line: line.replace("HTTP", " "),
+        lambda line: line.replace("HTTP", "\u2028"),
         lambda line: line.replace("2024-03-0", "2024-02-3"),
         lambda line: line.replace("2024-03", "2024-3"),
         lambda line: "",

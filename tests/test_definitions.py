@@ -1,17 +1,32 @@
-"""Every query that SQL can state gives the rows of that statement."""
+"""Every query gives the rows of its SQL definition, on ordinary and on awkward data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.definitions import DEFINITIONS
-from trailmart.queries.index import QUERIES
 
 
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, awkward_dataset, query):
-    assert_matches_sql(query(spark, awkward_dataset), DEFINITIONS[query], awkward_dataset)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: one tiny query leaves most cores idle."""
+
+    def compare(query, folder):
+        assert_matches_sql(query(spark, folder), DEFINITIONS[query], folder)
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["dataset"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(case["dataset"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name] not in DEFINITIONS])
-def test_query_without_definition_accepts_empty_tables(spark, empty_dataset, name):
-    assert QUERIES[name](spark, empty_dataset).collect() == []
+
+@pytest.mark.parametrize("dataset", ["awkward_dataset", "small_dataset"])
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_query_matches_its_definition(comparisons, query, dataset):
+    comparisons[query, dataset].result()

@@ -72,7 +72,7 @@ def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
     staying = F.col("choice") == F.col("group")
     others = F.col("volume") - F.when(staying, F.col("degree")).otherwise(0)
     loss = F.col("degree") / total * others - F.col("weight")
-    for sweep in range(sweeps):
+    for sweep in range(sweeps if total else 0):
         labels = nodes.rows.selectExpr("node AS other", "group AS choice")
         volumes = nodes.rows.groupBy(F.col("group").alias("choice")).agg(
             F.sum("degree").alias("volume")

@@ -39,8 +39,10 @@ def solve_fixed_point(
     circle between a few pages would cost thousands of passes over the links.
     """
     nodes = _numbered_nodes(links, constants)
-    matrix = _sharded_links(links, nodes)
-    base = nodes.where(F.col("value") != 0).select(*_NODE, "value")
+    seeded = nodes.where(F.col("value") != 0)
+    if seeded.isEmpty():
+        return seeded.select("node", "value")
+    matrix, base = _sharded_links(links, nodes), seeded.select(*_NODE, "value")
     state = LoopState(base, keep=len(_ITERATES))
     for _ in range(max_cycles):
         iterates = [state.rows.select(*_NODE, "value")]

@@ -68,9 +68,8 @@ def extend_dimensions(
     }
 
     def extend(dimension: Dimension) -> DataFrame:
-        table = dimension_table(spark, dimensions, dimension)
-        members = table.read_if_present()
-        added = snapshot(new_members(members, candidates[dimension], dimension.label))
+        table = dimension_table(spark, dimensions, dimension).create_if_absent()
+        added = snapshot(new_members(table.read(), candidates[dimension], dimension.label))
         table.append(added)
         return added
 

@@ -91,13 +91,12 @@ def _publish_once(journal: Journal, report_store: str, totals: DataFrame, report
     earlier = FolderTable(journal.spark, f"{journal.folder}/{report.name}", report.layout)
 
     def keep_earlier_rows() -> None:
-        if table.exists():
-            earlier.replace(table.read())
+        earlier.replace(table.create_if_absent().read())
 
     def append() -> None:
         rows = report_rows(totals, report)
         if not journal.once(f"{report.name}-begin", keep_earlier_rows):
-            appended = table.read_if_present().exceptAll(earlier.read_if_present())
+            appended = table.read().exceptAll(earlier.read())
             rows = snapshot(rows.exceptAll(appended))
         append_report(report_store, report, rows)
 

@@ -33,7 +33,7 @@ def merge_late_log_lines(
     that are malformed or have no valid time replace the quarantine.
     """
     lines = read_log_lines(spark, logs)
-    table = open_table(spark, request_table, REQUESTS)
+    table = open_table(spark, request_table, REQUESTS).create_if_absent()
     rejected = open_table(spark, quarantine, REJECTED_LOG_LINES)
     arrived, blocks, _ = run_together(
         spark,
@@ -45,7 +45,7 @@ def merge_late_log_lines(
     )
     # The time bounds reach the Parquet scan, which skips the rest of the history.
     earliest, latest = arrived.agg(F.min("time"), F.max("time")).first()
-    stored = table.read_if_present().where(within_times("time", earliest, latest))
+    stored = table.read().where(within_times("time", earliest, latest))
     unseen = arrived.distinct().join(
         stored.select(*REQUEST_FIELDS).distinct(), list(REQUEST_FIELDS), "left_anti"
     )
@@ -101,13 +101,12 @@ def refresh_daily_pv(
     often it is delivered and wherever a run stops.
     """
     star = open_table(spark, star_table, STAR)
-    summary = open_table(spark, summary_table, DAILY_PV)
+    summary = open_table(spark, summary_table, DAILY_PV).create_if_absent()
     ledger = FolderTable(spark, f"{work_folder}/contributions", _CONTRIBUTIONS)
-    done = FolderTable(spark, f"{work_folder}/done", _DONE_PARTITIONS)
-    summary.create_if_absent()
+    done = FolderTable(spark, f"{work_folder}/done", _DONE_PARTITIONS).create_if_absent()
 
     delivered = star.partitions_of(star.read()) if partitions is None else partitions
-    pending = sorted(set(delivered) - {row.source for row in done.read_if_present().collect()})
+    pending = sorted(set(delivered) - {row.source for row in done.read().collect()})
     if not pending:
         return
 

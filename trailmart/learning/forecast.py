@@ -21,8 +21,10 @@ def forecast_hourly_pv(star: DataFrame) -> DataFrame:
     level of the last two training weeks. Hours without hits count 0.
     """
     counts = snapshot(hourly_pv(star))
-    days = counts.select(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
-    age = F.datediff(last_training_day(counts, F.col("day")), "day")
+    cutoff = last_training_day(counts, F.col("day"))
+    calendar = F.sequence(F.least(F.min("day"), F.date_add(cutoff, 1)), F.max("day"))
+    days = counts.select(F.explode(calendar).alias("day"))
+    age = F.datediff(cutoff, "day")
     known = F.when(age >= 0, F.col("pv"))
     # The calendar bounds these windows: they see one row per hour, whatever the traffic.
     always = Window.partitionBy()

@@ -160,10 +160,14 @@ def without_last_visits(visits: DataFrame) -> DataFrame:
 
 
 def with_lengths(visits: DataFrame) -> DataFrame:
-    """Add a visit's published depth (`steplength`) and duration (`timelength`)."""
+    """Add a visit's published depth (`steplength`) and duration (`timelength`).
+
+    The depth is a 32-bit column. A gateway's endless visit can outgrow it, and then shows as null
+    instead of failing the job.
+    """
     return visits.withColumns(
         {
-            "steplength": F.col("hits").cast("int"),
+            "steplength": F.col("hits").try_cast("int"),
             "timelength": duration_label("visit_start", "visit_end"),
         }
     )

@@ -1,10 +1,23 @@
-"""The graph queries that have one exact answer, in DuckDB SQL."""
+"""The graph queries that SQL can state, and the edges behind the others, in DuckDB SQL."""
 
 from trailmart.queries.shared_sql import REQUESTS, SITE, TRACKED, page
 
 _REFERRING_PAGE = f"""CASE WHEN starts_with(referer, '{SITE}/')
     THEN {page(f"referer[{len(SITE) + 1}:]")} END"""
 
+FOLLOWED_LINKS = f"""
+WITH {REQUESTS}
+SELECT {_REFERRING_PAGE} AS source, page AS target FROM successful WHERE page IS NOT NULL
+"""
+
+MOVES_WITHIN_VISITS = f"""
+WITH {TRACKED}
+SELECT page AS source,
+    if(lead(time) OVER views < time + INTERVAL 31 MINUTE, lead(page) OVER views, NULL) AS target
+FROM (SELECT DISTINCT sessionid, time, page FROM tracked)
+WINDOW views AS (PARTITION BY sessionid ORDER BY time, page)
+"""
+
 IDENTITY_CLUSTERS = """
 WITH RECURSIVE uses AS (
     SELECT DISTINCT sessionid, ip, useragent FROM request_log WHERE sessionid NOT IN ('', '-')),
@@ -19,10 +32,7 @@ SELECT sessionid, min(member) AS visitor, count(*) AS cluster_size FROM reach GR
 """
 
 CLICK_DEPTH = f"""
-WITH RECURSIVE {REQUESTS},
-links AS (
-    SELECT DISTINCT {_REFERRING_PAGE} AS source, page AS target
-    FROM successful WHERE page IS NOT NULL),
+WITH RECURSIVE links AS ({FOLLOWED_LINKS}),
 pages AS (SELECT target AS page FROM links UNION SELECT source FROM links WHERE source IS NOT NULL),
 reached (page, depth) USING KEY (page) AS (
     SELECT '/', 0

@@ -3,8 +3,8 @@
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from trailmart.operators.visits import with_lengths
 from trailmart.plans.snapshots import scratch_folder
 from trailmart.queries.scratch import scratch_table
 from trailmart.sources.dataset import dataset_store, load, table_path
@@ -68,8 +68,7 @@ def stream_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visit table, corrected for late hits, after all hits have arrived."""
     table = scratch_table(spark, visits.LIVE_VISITS)
     visits.stream_visits(spark, visit_table=table.folder, **_replayed(spark, folder, "star_hits"))
-    steplength = F.col("hits").cast("int").alias("steplength")
-    return table.read().select("sessionid", "visit_start", "visit_end", steplength)
+    return with_lengths(table.read()).select("sessionid", "visit_start", "visit_end", "steplength")
 
 
 def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ class Table(ABC):
         self.layout = layout
 
     @abstractmethod
-    def exists(self) -> bool:
-        """Whether the table has been created."""
+    def create_if_absent(self) -> Self:
+        """Create the table without rows unless it exists, and return it."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -48,20 +49,11 @@ class Table(ABC):
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave all others unwritten."""
 
-    def create_if_absent(self) -> None:
-        """Create the table without rows unless it exists."""
-        if not self.exists():
-            self.append(self.no_rows())
-
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.layout.types.items()]
         return self.spark.range(1).selectExpr(*columns).limit(0)
 
-    def read_if_present(self) -> DataFrame:
-        """All rows, or none if the table has not been created yet."""
-        return self.read() if self.exists() else self.no_rows()
-
     def partition_name(self) -> Column:
         """The name of a row's partition, such as `2024/01/05`. A null part is left empty."""
         parts = [F.url_encode(F.col(name).cast("string")) for name in self.layout.partition_by]
@@ -95,11 +87,13 @@ class FolderTable(Table):
         self.folder = folder
 
     def exists(self) -> bool:
+        """Whether the folder is there."""
         return storage.exists(self.spark, self.folder)
 
-    def create_if_absent(self) -> None:
+    def create_if_absent(self) -> Self:
         if not self.exists():
             storage.make_folder(self.spark, self.folder)
+        return self
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema)
@@ -147,11 +141,9 @@ class CatalogTable(Table):
         super().__init__(spark, layout)
         self.name = name
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def create_if_absent(self) -> None:
+    def create_if_absent(self) -> Self:
         catalog.create_table(self.spark, self.name, self.layout)
+        return self
 
     def read(self) -> DataFrame:
         return self._conformed(self.spark.table(self.name))
@@ -186,10 +178,9 @@ class DatabaseTable(Table):
             if key.startswith(JDBC_SETTINGS_PREFIX)
         }
 
-    def exists(self) -> bool:
-        # JDBC has no portable test for a table, but Spark can create one only if it is absent.
+    def create_if_absent(self) -> Self:
         self._write(self.no_rows(), "ignore")
-        return True
+        return self
 
     def read(self) -> DataFrame:
         return self._conformed(self.spark.read.jdbc(self.url, self.name, properties=self._options))

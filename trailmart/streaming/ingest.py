@@ -90,8 +90,7 @@ def stream_drop_repeated_requests(
     A batch inserts only what the table lacks, so repeating a batch is harmless too. Requests
     without a time go to the quarantine.
     """
-    table = FolderTable(spark, request_table, UNIQUE_REQUESTS)
-    table.create_if_absent()
+    table = FolderTable(spark, request_table, UNIQUE_REQUESTS).create_if_absent()
 
     def insert_unseen(batch: DataFrame, _batch_id: int) -> None:
         extent = batch.agg(F.collect_set("day"), F.min("time"), F.max("time"))

@@ -113,8 +113,7 @@ def stream_error_alerts(
     Spark holds the counts as streaming state, which grows by 96 rows a day whatever the traffic.
     After each batch the changed spans replace their rows in the report.
     """
-    report = open_table(spark, report_table, ERROR_ALERTS)
-    report.create_if_absent()
+    report = open_table(spark, report_table, ERROR_ALERTS).create_if_absent()
     staging = StagingArea(spark, f"{checkpoint}/staged")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -36,8 +36,7 @@ def stream_visits(
     partitioned by the day on which a visit ends. A hit can only touch visits that end after it
     or shortly before, so older days are not read, however long a visit lasts.
     """
-    table = FolderTable(spark, visit_table, LIVE_VISITS)
-    table.create_if_absent()
+    table = FolderTable(spark, visit_table, LIVE_VISITS).create_if_absent()
     staging = StagingArea(spark, f"{checkpoint}/staged")
 
     def apply(batch: DataFrame, batch_id: int) -> None:

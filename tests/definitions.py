@@ -69,6 +69,7 @@ DEFINITIONS = {
     audits.audit_star_keys: audits_sql.STAR_KEY_AUDIT,
     audits.lookup_misses: audits_sql.LOOKUP_MISSES,
     audits.audit_topic_rules: audits_sql.TOPIC_RULE_AUDIT,
+    audits.suggest_topic_rules: audits_sql.SUGGESTED_TOPIC_RULES,
     audits.source_id_per_referer: audits_sql.SOURCES_PER_REFERER,
     audits.traffic_by_address_block: audits_sql.TRAFFIC_BY_ADDRESS_BLOCK,
     audits.hourly_status_and_bytes: audits_sql.HOURLY_STATUS_AND_BYTES,

@@ -54,6 +54,6 @@ def stopped_after(owner: Any, name: str, when: Callable[..., bool] | None = None
             raise RuntimeError("stopped on purpose")
         return result
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, name, failing)
         yield

@@ -24,7 +24,8 @@ def test_options_take_the_types_of_the_parameters():
 
 
 def test_a_job_runs_with_its_options(spark, tmp_path):
-    logs = write_lines(tmp_path / "web.log", [log_line(request(time=at(minutes=m))) for m in (0, 40)])
+    lines = [log_line(request(time=at(minutes=minutes))) for minutes in (0, 40)]
+    logs = write_lines(tmp_path / "web.log", lines)
     places = f"--logs {logs} --visit-table {tmp_path}/visits --quarantine {tmp_path}/rejected"
     cli.main(f"raw-log-to-visits {places} --gap-minutes 45".split())
     visits = spark.read.parquet(f"{tmp_path}/visits")

@@ -15,7 +15,8 @@ def comparisons(request, spark):
     def compare(query, folder):
         assert_matches_sql(query(spark, folder), DEFINITIONS[query], folder)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["query"], case["dataset"]): pool.submit(

@@ -87,7 +87,7 @@ def test_a_long_chain_of_referers_is_followed_to_its_start(spark):
 
 
 @pytest.mark.parametrize(("threshold", "min_audience"), [(0.3, 3), (0.5, 1)])
-def test_similar_pages_are_exactly_those_of_brute_force(spark, monkeypatch, threshold, min_audience):
+def test_similar_pages_are_those_of_brute_force(spark, monkeypatch, threshold, min_audience):
     monkeypatch.setattr(similarity, "_PAGES_PER_SHARD", 7)
     random = Random(9)
     audiences = {

@@ -1,4 +1,4 @@
-"""Models, judged on the data that they held out."""
+"""Models, measured on the data that they held out."""
 
 from collections import Counter, defaultdict
 
@@ -22,7 +22,7 @@ from trailmart.sources.layouts import LOOKUP_LINES, REQUESTS, STAR
     ],
     ids=["devices", "topics"],
 )
-def test_labels_beat_the_best_constant_guess(spark, small_dataset, query, statement, allowed_errors):
+def test_labels_beat_a_constant_guess(spark, small_dataset, query, statement, allowed_errors):
     result = query(spark, small_dataset)
     assert_matches_sql(result.drop("predicted"), statement, small_dataset)
     tested = [row[2:] for row in result.where("split = 'test'").collect()]

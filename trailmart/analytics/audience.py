@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import sum_where
+from trailmart.functions.columns import sum_where, value_at_highest
 from trailmart.functions.times import day_of, week_of
 from trailmart.operators.visits import identified, number_spans, spans_of
 from trailmart.plans.cooccurrence import cooccurrence
@@ -81,7 +81,7 @@ def visitor_profiles(star: DataFrame) -> DataFrame:
         .groupBy("sessionid", "url")
         .agg(F.count("*").alias("views"))
         .groupBy("sessionid")
-        .agg(F.min(F.struct(-F.col("views"), "url")).url.alias("top_columnid"))
+        .agg(value_at_highest("views", "url").alias("top_columnid"))
     )
     return activity.join(favourites, "sessionid", "left").select(
         *activity.columns[:-1], "top_columnid", "last_districtid"

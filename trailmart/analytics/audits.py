@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import sum_where
+from trailmart.functions.columns import sum_where, value_at_highest
 from trailmart.functions.referers import source_id, source_name
-from trailmart.functions.requests import is_success
+from trailmart.functions.requests import is_success, page_of, section_of
 from trailmart.functions.times import DAY, HOUR, MINUTE, logged_time, seconds_between
 from trailmart.operators.devices import with_device
 from trailmart.operators.dimensions import all_members
@@ -28,7 +28,7 @@ _LINE_CHUNK_BITS = 20
 
 
 def reconcile_log_layers(lines: DataFrame) -> DataFrame:
-    """Per log file, its `lines` and how many fall in each class. The first class that fits counts."""
+    """Per log file, its `lines` and their number in each class. The first class to fit counts."""
     line_class = (
         F.when(~F.col("well_formed"), "malformed")
         .when(~is_success("status"), "failed")
@@ -130,6 +130,26 @@ def audit_topic_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def suggest_topic_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """A candidate `prefix` for each top-level folder with paths that no rule matches.
+
+    Each comes with the successful requests and the pages that a rule would newly cover, and with
+    the most requested of those pages. Put at the top of the file, the rule hides no other.
+    """
+    paths = with_topic(requests_per(page_requests(requests), "path"), rules)
+    return (
+        paths.where(F.col("topic").isNull() & F.col("path").rlike(r"\A/[^/?#]"))
+        .groupBy(page_of("path").alias("page"))
+        .agg(F.sum("requests").alias("requests"))
+        .groupBy(section_of("page").alias("prefix"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count("*").alias("pages"),
+            value_at_highest("requests", "page").alias("top_page"),
+        )
+    )
+
+
 def source_id_per_referer(requests: DataFrame) -> DataFrame:
     """Each distinct referer of the successful requests, with its source by id and by name."""
     referers = successful(requests).select("referer").distinct()

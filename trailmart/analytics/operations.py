@@ -1,8 +1,9 @@
 """Reports for the people who run the site: load, failures, dead links and noisy clients."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.functions.columns import value_at_highest
 from trailmart.functions.referers import referring_page
 from trailmart.functions.requests import page_of
 from trailmart.functions.text import first_match, integer_value
@@ -79,7 +80,7 @@ def request_bursts(requests: DataFrame, min_load: int = 20, span: int = MINUTE)
         .groupBy("ip")
         .agg(
             F.max("load").alias("peak_load"),
-            _time_of_peak("load").alias("peak_time"),
+            value_at_highest("load", "time").alias("peak_time"),
             F.sum("requests").alias("requests"),
         )
         .where(F.col("peak_load") >= min_load)
@@ -125,11 +126,6 @@ def concurrent_visits(star: DataFrame) -> DataFrame:
         .agg(
             F.sum("started").alias("started"),
             F.max("open").alias("peak_open"),
-            _time_of_peak("open").alias("peak_time"),
+            value_at_highest("open", "time").alias("peak_time"),
         )
     )
-
-
-def _time_of_peak(level: str) -> Column:
-    """Aggregate: the earliest `time` at which `level` is highest."""
-    return F.min(F.struct(-F.col(level), "time")).time

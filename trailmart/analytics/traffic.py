@@ -86,10 +86,10 @@ def with_every_hour(days: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def hourly_pv_anomalies(star: DataFrame, factor: int = 3, margin: int = 10) -> DataFrame:
-    """Judge each hour against its `baseline`: the median of that hour on the seven days before.
+    """Compare each hour with its `baseline`: the median of that hour on the seven days before.
 
     The `verdict` is `spike` or `drop` if one exceeds `factor` times the other by more than
-    `margin`. The first seven days have no full baseline and are not judged.
+    `margin`. The first seven days have no full baseline and are left out.
     """
     counts = hourly_pv(star)
     same_hour = Window.partitionBy("hour").orderBy(F.unix_date("day"))

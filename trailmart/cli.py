@@ -91,7 +91,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 settings |= {"choices": QUERIES, "metavar": "NAME"}
             command.add_argument(f"--{name.replace('_', '-')}", **settings)
     if signature.return_annotation is DataFrame:
-        command.add_argument("--output", help="a new Parquet folder; without it, rows are previewed")
+        command.add_argument("--output", help="a new Parquet folder; by default rows are previewed")
 
 
 def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:

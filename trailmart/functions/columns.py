@@ -24,3 +24,11 @@ def once(value: Column) -> Column:
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
+def value_at_highest(count: ColumnOrName, value: ColumnOrName) -> Column:
+    """Aggregate: the `value` of the row with the highest `count`; among ties, the smallest.
+
+    `F.max_by` would leave ties to the order of the rows.
+    """
+    return F.min(F.struct(-as_column(count), as_column(value).alias("value"))).value

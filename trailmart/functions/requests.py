@@ -40,6 +40,11 @@ def page_of(path: ColumnOrName) -> Column:
     return F.substring_index(F.substring_index(path, "?", 1), "#", 1)
 
 
+def section_of(page: ColumnOrName) -> Column:
+    """The top-level folder of a page: `/news` for `/news/tech/chips`."""
+    return F.substring_index(page, "/", 2)
+
+
 def is_static_asset(path: ColumnOrName) -> Column:
     """Whether a path is an image, script, style sheet or blog-engine file; false for null.
 

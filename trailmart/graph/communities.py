@@ -8,7 +8,8 @@ next level. Modularity discounts links by popularity, so the home page does not
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.requests import is_static_asset
+from trailmart.functions.columns import value_at_highest
+from trailmart.functions.requests import is_static_asset, section_of
 from trailmart.graph.links import followed_links, pages_of
 from trailmart.operators.requests import page_requests
 from trailmart.plans.combine import swap_values
@@ -39,13 +40,17 @@ def page_communities(
         .fillna(0, ["requests"])
     )
     communities = (
-        pages.groupBy("group", F.substring_index("page", "/", 2).alias("section"))
-        .agg(F.count("*").alias("pages"), F.min(F.struct(-F.col("requests"), "page")).alias("hub"))
+        pages.groupBy("group", section_of("page").alias("section"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.max("requests").alias("requests"),
+            value_at_highest("requests", "page").alias("page"),
+        )
         .groupBy("group")
         .agg(
-            F.min("hub").page.alias("community"),
+            value_at_highest("requests", "page").alias("community"),
             F.sum("pages").alias("community_size"),
-            F.min(F.struct(-F.col("pages"), "section")).section.alias("section"),
+            value_at_highest("pages", "section").alias("section"),
             (F.max("pages") / F.sum("pages")).alias("section_share"),
         )
     )

@@ -17,7 +17,8 @@ def visitor_identity_clusters(requests: DataFrame) -> DataFrame:
     cluster is everything that chains of links connect. Each cookie is tied only to the smallest
     one of its client, which gives the same clusters with one edge per cookie.
     """
-    uses = snapshot(requests.where(is_present("sessionid")).select("sessionid", *_CLIENT).distinct())
+    with_cookie = requests.where(is_present("sessionid"))
+    uses = snapshot(with_cookie.select("sessionid", *_CLIENT).distinct())
     known = uses.where(is_present("ip") & is_present("useragent"))
     shared = (
         known.groupBy(*_CLIENT)

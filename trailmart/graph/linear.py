@@ -32,7 +32,7 @@ def solve_fixed_point(
     `links` has `source`, `target` and `weight`: the target gets the source's value times the
     weight. `constants` has `node` and `value` for every node. Nodes that no non-zero constant
     reaches are left out, their value being exactly 0. The iteration ends when no value changes by
-    more than `tolerance`, which is relative for values above 1.
+    more than `tolerance` times itself.
 
     Each cycle repeats the equation 18 times, then extrapolates from the way the values slow down
     to where they are heading (reduced rank extrapolation; Sidi 2008). Without that, visitors who
@@ -75,7 +75,9 @@ def _sharded_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _iterate(matrix: DataFrame, base: DataFrame, values: DataFrame) -> DataFrame:
     for _ in range(_STEPS_PER_ITERATE):
-        sent = values.selectExpr("id AS sender", "explode(sequence(0, shards - 1)) AS shard", "value")
+        sent = values.selectExpr(
+            "id AS sender", "explode(sequence(0, shards - 1)) AS shard", "value"
+        )
         received = matrix.join(sent, ["sender", "shard"]).selectExpr(*_NODE, "weight * value")
         values = base.union(received).groupBy(*_NODE).agg(F.sum("value").alias("value"))
     return values
@@ -96,7 +98,7 @@ def _extrapolated(history: DataFrame) -> DataFrame:
     factors = _fit(products + np.triu(products, 1).T)
 
     value = _blend(_ITERATES[-1], _CHANGES[1:], factors)
-    change = F.abs(_blend(_CHANGES[-1], _SLOWDOWNS, -factors)) / F.greatest(F.abs(value), F.lit(1))
+    change = F.abs(F.try_divide(_blend(_CHANGES[-1], _SLOWDOWNS, -factors), value))
     return history.select(*_NODE, value.alias("value"), change.alias("change"))
 
 

@@ -29,7 +29,7 @@ def pages_of(links: DataFrame) -> DataFrame:
 
 
 def page_importance(
-    requests: DataFrame, site: Site = DEFAULT_SITE, damping: float = 0.85, tolerance: float = 1e-9
+    requests: DataFrame, site: Site = DEFAULT_SITE, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """The PageRank `score` of every page. Links are followed in proportion to their requests.
 
@@ -62,7 +62,7 @@ def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> Dat
 
 
 def page_order_chance(
-    requests: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 1e-9
+    requests: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 1e-8
 ) -> DataFrame:
     """Per page, its `views` and the `chance` that a visit passing it goes on to an order.
 

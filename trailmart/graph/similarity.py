@@ -53,9 +53,8 @@ def similar_pages_by_audience(
 
 def _ranked_members(requests: DataFrame, min_audience: int) -> DataFrame:
     """Each page's visitors, with its `size`, their `activity` and their `place` in its order."""
-    reads = snapshot(
-        page_requests(requests.where(is_present("sessionid"))).select("page", "sessionid").distinct()
-    )
+    with_cookie = requests.where(is_present("sessionid"))
+    reads = snapshot(page_requests(with_cookie).select("page", "sessionid").distinct())
     sizes = reads.groupBy("page").agg(F.count("*").alias("size"))
     activity = reads.groupBy("sessionid").agg(F.count("*").alias("activity"))
     members = reads.join(sizes.where(F.col("size") >= min_audience), "page").join(

@@ -91,7 +91,9 @@ def _publish_once(journal: Journal, report_store: str, totals: DataFrame, report
     earlier = FolderTable(journal.spark, f"{journal.folder}/{report.name}", report.layout)
 
     def keep_earlier_rows() -> None:
-        earlier.replace(table.create_if_absent().read())
+        earlier.create_if_absent()
+        if not (rows := table.create_if_absent().read()).isEmpty():
+            earlier.replace(rows)
 
     def append() -> None:
         rows = report_rows(totals, report)

@@ -1,7 +1,6 @@
 """Changing stored tables when late lines, new partitions or a new range file arrive."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from trailmart.functions.times import date_parts, day_of, within_times
 from trailmart.operators.parsing import REQUEST_FIELDS, timed_requests, untimed_lines
 from trailmart.operators.regions import address_blocks, with_district
-from trailmart.plans.combine import run_together
+from trailmart.plans.combine import unseen_rows
 from trailmart.plans.snapshots import snapshot
 from trailmart.sources.layouts import FILING_DATE, REJECTED_LOG_LINES, REQUESTS, STAR, Layout
 from trailmart.sources.recovery import StagingArea
@@ -34,21 +33,12 @@ def merge_late_log_lines(
     """
     lines = read_log_lines(spark, logs)
     table = open_table(spark, request_table, REQUESTS).create_if_absent()
-    rejected = open_table(spark, quarantine, REJECTED_LOG_LINES)
-    arrived, blocks, _ = run_together(
-        spark,
-        [
-            partial(snapshot, timed_requests(lines).select(*REQUEST_FIELDS)),
-            partial(address_blocks, read_lookup_lines(spark, ip_ranges)),
-            partial(rejected.replace, untimed_lines(lines)),
-        ],
-    )
+    open_table(spark, quarantine, REJECTED_LOG_LINES).replace(untimed_lines(lines))
+    arrived = snapshot(timed_requests(lines).select(*REQUEST_FIELDS))
     # The time bounds reach the Parquet scan, which skips the rest of the history.
     earliest, latest = arrived.agg(F.min("time"), F.max("time")).first()
-    stored = table.read().where(within_times("time", earliest, latest))
-    unseen = arrived.distinct().join(
-        stored.select(*REQUEST_FIELDS).distinct(), list(REQUEST_FIELDS), "left_anti"
-    )
+    unseen = unseen_rows(arrived, table.read().where(within_times("time", earliest, latest)))
+    blocks = address_blocks(read_lookup_lines(spark, ip_ranges))
     filing_date = dict(zip(FILING_DATE, date_parts("time"), strict=True))
     table.append(with_district(unseen, blocks).withColumns(filing_date))
 

@@ -23,8 +23,9 @@ def learn_device_class(requests: DataFrame, agents: DataFrame) -> DataFrame:
     Returns `useragent`, `split`, `device` and `predicted`. The split is `unknown`, or `test` for
     known agents that were held out; only those have a `device`.
     """
+    listed = agents.withColumnRenamed("agent", "useragent")
     texts = (
-        union_all([agents.withColumnRenamed("agent", "useragent"), _distinct(requests, "useragent")])
+        union_all([listed, _distinct(requests, "useragent")])
         .where(F.col("useragent") != "")
         .groupBy("useragent")
         .agg(F.max("device").alias("device"))

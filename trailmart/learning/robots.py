@@ -10,6 +10,7 @@ from trailmart.functions.requests import is_present, is_static_asset, is_success
 from trailmart.functions.times import MINUTE, time_slot
 from trailmart.operators.devices import DOMAIN_MONITOR, with_device
 from trailmart.operators.requests import with_path
+from trailmart.plans.snapshots import snapshot
 
 CLIENT = ["ip", "useragent"]
 
@@ -64,7 +65,7 @@ def detect_robots(requests: DataFrame, agents: DataFrame, threshold: float = 0.5
 
 def without_robots(requests: DataFrame, clients: DataFrame) -> DataFrame:
     """The requests that came from none of the robots among the scored `clients`."""
-    robots = clients.where("is_robot").select(F.struct(*CLIENT).alias("_robot"))
+    robots = snapshot(clients.where("is_robot").select(F.struct(*CLIENT).alias("_robot")))
     return requests.join(robots, F.struct(*CLIENT) == F.col("_robot"), "left_anti")
 
 

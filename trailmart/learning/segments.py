@@ -15,6 +15,7 @@ from trailmart.plans.ordered import with_serial_number
 from trailmart.plans.snapshots import snapshot
 
 _MEASURES = ["hits", "active_days", "topics"]
+_STARTS = ("k-means||", "random")
 _SEEDS_PER_ATTEMPT = 2
 
 
@@ -25,14 +26,13 @@ def segment_visitors(star: DataFrame, segments: int = 5) -> DataFrame:
     lightest readers to the heaviest. Visitors with equal measures are fitted as one weighted
     point, so the iterations run over a table that hardly grows with the audience.
     """
-    # The calendar and the number of topics bound these sets, whatever a visitor's traffic.
     visitors = snapshot(
         identified(star)
         .groupBy("sessionid")
         .agg(
             F.count("*").alias("hits"),
-            F.size(F.collect_set(day_of("time"))).cast("long").alias("active_days"),
-            F.size(F.collect_set("url")).cast("long").alias("topics"),
+            F.count_distinct(day_of("time")).alias("active_days"),
+            F.count_distinct("url").alias("topics"),
         )
     )
     points = snapshot(visitors.groupBy(*_MEASURES).agg(F.count("*").alias("weight")))
@@ -60,6 +60,6 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
 
     for first_seed in count(step=_SEEDS_PER_ATTEMPT):
         seeds = range(first_seed, first_seed + _SEEDS_PER_ATTEMPT)
-        runs = [partial(fit, start, seed) for start, seed in product(("k-means||", "random"), seeds)]
+        runs = [partial(fit, start, seed) for start, seed in product(_STARTS, seeds)]
         if models := [model for model in run_together(points.sparkSession, runs) if model]:
             return min(models, key=lambda model: model.summary.trainingCost)

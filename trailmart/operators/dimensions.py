@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.plans.combine import union_all
@@ -62,8 +62,9 @@ def number_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def time_dimension(rows: DataFrame) -> DataFrame:
     """One row per filing date and hour of `time` that occurs, numbered by hour and then date."""
     hours = rows.select(*FILING_DATE, F.hour("time")).toDF("year", "month", "day", "hour")
-    numbered = with_serial_number(hours.distinct(), "id", ["hour", "year", "month", "day"])
-    return numbered.select(*TIME.layout.columns)
+    # A filing date has at most 25 rows here, so one window can number them all.
+    number = F.row_number().over(Window.orderBy("hour", "year", "month", "day"))
+    return hours.distinct().withColumn("id", number.cast("long")).select(*TIME.layout.columns)
 
 
 def new_members(members: DataFrame, candidates: DataFrame, label: str) -> DataFrame:

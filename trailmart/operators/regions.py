@@ -1,13 +1,12 @@
 """Finding the area of an address in a file of overlapping address ranges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.addresses import address_number
 from trailmart.functions.columns import once
 from trailmart.functions.text import field
 from trailmart.plans.ordered import with_preceding
-from trailmart.plans.snapshots import snapshot
 
 # Blocks are joined through buckets of 2^14 addresses, so bucketing adds at most 2^18 rows.
 _BUCKET_BITS = 14
@@ -39,19 +38,23 @@ def address_blocks(range_lines: DataFrame) -> DataFrame:
     """The ranges as disjoint blocks of `start_ip`, `end_ip` and `area`, bounds included.
 
     Where ranges overlap the lowest start wins, then the lowest line. In that order, a range keeps
-    just the part beyond the highest end before it.
+    just the part beyond the highest end before it. Each chunk of the address space is swept on
+    its own, with all the ranges that reach into it, so blocks also end at the chunks' borders.
     """
-    ranges = snapshot(address_ranges(range_lines).where(F.col("start_ip") <= F.col("end_ip")))
-    swept = with_preceding(
-        ranges,
-        "taken_up_to",
-        F.max,
-        "end_ip",
-        order=["start_ip", "line_no"],
-        chunk=F.shiftright("start_ip", _CHUNK_BITS),
+    earlier = (
+        Window.partitionBy("chunk")
+        .orderBy("start_ip", "line_no")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    chunk_start = F.shiftleft("chunk", _CHUNK_BITS)
+    start = F.greatest("start_ip", chunk_start, F.max("end_ip").over(earlier) + 1)
+    end = F.least("end_ip", chunk_start + (2**_CHUNK_BITS - 1))
+    blocks = (
+        address_ranges(range_lines)
+        .where(F.col("start_ip") <= F.col("end_ip"))
+        .withColumn("chunk", _each_part(_CHUNK_BITS))
+        .select(start.alias("start_ip"), end.alias("end_ip"), "area")
     )
-    start = F.greatest("start_ip", F.col("taken_up_to") + 1)
-    blocks = swept.select(start.alias("start_ip"), "end_ip", "area")
     return blocks.where(F.col("start_ip") <= F.col("end_ip"))
 
 
@@ -80,14 +83,11 @@ def with_block(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
     The bucket number makes this range join an equi-join. Blocks are disjoint, so no row repeats.
     """
-    buckets = F.sequence(
-        F.shiftright("start_ip", _BUCKET_BITS), F.shiftright("end_ip", _BUCKET_BITS)
-    )
     same_bucket = F.shiftright("_address", _BUCKET_BITS) == F.col("_bucket")
     inside = F.col("_address").between(F.col("start_ip"), F.col("end_ip"))
     return (
         rows.withColumn("_address", address_number("ip"))
-        .join(blocks.withColumn("_bucket", F.explode(buckets)), same_bucket & inside, "left")
+        .join(blocks.withColumn("_bucket", _each_part(_BUCKET_BITS)), same_bucket & inside, "left")
         .drop("_address", "_bucket")
     )
 
@@ -99,3 +99,8 @@ def with_district(rows: DataFrame, blocks: DataFrame, name: str = "district") ->
         .withColumn(name, F.coalesce("area", "ip"))
         .drop("start_ip", "end_ip", "area")
     )
+
+
+def _each_part(bits: int) -> Column:
+    """Generator: the numbers of the parts of 2^bits addresses that a range reaches into."""
+    return F.explode(F.sequence(F.shiftright("start_ip", bits), F.shiftright("end_ip", bits)))

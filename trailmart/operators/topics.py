@@ -68,7 +68,7 @@ def _stretches(rules: DataFrame) -> DataFrame:
             "stem",
             "start",
             "get(bounds, place + 1) AS end",
-            "array_max(filter(rules, rule -> rule.low <= start AND start < rule.high).id) AS winner",
+            "array_max(filter(rules, r -> r.low <= start AND start < r.high).id) AS winner",
         )
     )
 

@@ -15,6 +15,21 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of `arrived` that `stored` lacks, compared on the columns of `arrived`.
+
+    Unlike `subtract` this takes one shuffle, and copies on both sides collapse before it.
+    """
+    old = stored.select(*arrived.columns, F.lit(True).alias("_stored"))
+    return (
+        old.union(arrived.withColumn("_stored", F.lit(False)))
+        .groupBy(*arrived.columns)
+        .agg(F.bool_or("_stored").alias("_stored"))
+        .where(~F.col("_stored"))
+        .drop("_stored")
+    )
+
+
 def swap_values(rows: DataFrame, name: str, pairs: DataFrame) -> DataFrame:
     """Translate column `name` through a table of old and new values; null where it has none."""
     return (

@@ -52,15 +52,26 @@ def with_preceding(
 def with_serial_number(
     rows: DataFrame, name: str, order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `name`, which numbers each group from 1 without gaps in `order`, nulls first."""
-    # Range bounds are sampled anew by every job, so the assignment of rows is stored first.
+    """Add `name`, which numbers each group from 1 without gaps in `order`, nulls first.
+
+    Rows are sorted in ranges and counted off within each. Then every group's part of a range is
+    shifted by the group's rows in the ranges before.
+    """
+    # Range bounds are sampled anew by every job, so the counted rows are stored first.
     ranged = snapshot(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("_part", F.struct(F.spark_partition_id().alias("_range"), *groups))
+        .withColumn(name, F.monotonically_increasing_id())
     )
-    counted = with_preceding(
-        ranged, name, F.sum, F.lit(1), order=order, chunk=F.col("_range"), groups=groups
+    in_group = Window.partitionBy(*[f"_part.{group}" for group in groups]).orderBy("_part._range")
+    shifts = (
+        ranged.groupBy("_part")
+        .agg(F.count("*").alias("size"), F.max(name).alias("last"))
+        .select("_part", (F.sum("size").over(in_group) - F.col("last")).alias("_shift"))
     )
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_range")
+    number = (F.col(name) + F.col("_shift")).alias(name)
+    return ranged.join(shifts, "_part", "left").select(*rows.columns, number)
 
 
 def first_per_group(

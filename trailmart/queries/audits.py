@@ -42,6 +42,12 @@ def audit_topic_rules(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_topic_rules(load(spark, folder, "request_log"), rules)
 
 
+def suggest_topic_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Prefixes for new topic rules, each with the unlabelled traffic that it would cover."""
+    rules = topic_rules(load(spark, folder, "topic_rule_lines"))
+    return audits.suggest_topic_rules(load(spark, folder, "request_log"), rules)
+
+
 def source_id_per_referer(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct referer, showing where its source id and its source name disagree."""
     return audits.source_id_per_referer(load(spark, folder, "request_log"))

@@ -75,6 +75,16 @@ SELECT line_no, topic, prefix, count(wins) AS matched, count(*) FILTER (wins) AS
 FROM rules r LEFT JOIN matches USING (line_no) GROUP BY r.line_no, topic, prefix
 """
 
+SUGGESTED_TOPIC_RULES = f"""
+WITH {REQUESTS}, {RULES},
+missed AS (
+    SELECT page, regexp_extract(page, '^/[^/]+') AS section, count(*) AS hits
+    FROM successful ANTI JOIN rules ON starts_with(path, prefix) GROUP BY ALL)
+SELECT section AS prefix, sum(hits)::BIGINT AS requests, count(*) AS pages,
+    first(page ORDER BY hits DESC, page) AS top_page
+FROM missed WHERE section <> '' GROUP BY section
+"""
+
 SOURCES_PER_REFERER = f"""
 WITH {REQUESTS}
 SELECT referer, {source_id("referer")} AS source_id, {source_name("referer")} AS source_name

@@ -44,3 +44,8 @@ def detect_robots(spark: SparkSession, folder: str) -> DataFrame:
     """Clients scored as robots from their timing, paths and errors."""
     agents = known_agents(load(spark, folder, "agent_lines"))
     return robots.detect_robots(load(spark, folder, "request_log"), agents)
+
+
+def filter_robot_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that are left when the clients scored as robots are taken out."""
+    return robots.without_robots(load(spark, folder, "request_log"), detect_robots(spark, folder))

@@ -1,4 +1,4 @@
-"""The facts that the models are judged against, in DuckDB SQL."""
+"""The facts that the models are measured against, in DuckDB SQL."""
 
 from trailmart.queries.shared_sql import AGENTS, IDENTIFIED, REQUESTS, RULES, VISITS
 

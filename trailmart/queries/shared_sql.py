@@ -11,8 +11,11 @@ SITE = "https://www.portal.example"
 KEYWORDS = "['baidu', 'google', 'weibo', '100rmb', 'blog', 'cnodejs', 'weixin', 'duowan', 'cloud']"
 
 _ANY = r"([^\r\n\x{85}\x{2028}\x{2029}]+)"
-_TOKEN, _NUMBER, _QUOTED = f"({NON_SPACE}+)", "([0-9]+)", f'"{_ANY}"'
-LINE = f"{SPACE}+".join([_TOKEN, _TOKEN, rf"\[{_ANY}\]", _QUOTED, _NUMBER, _NUMBER, _QUOTED, _QUOTED])
+_TOKEN = f"({NON_SPACE}+)"
+_TIME = rf"\[{_ANY}\]"
+_NUMBER = "([0-9]+)"
+_QUOTED = f'"{_ANY}"'
+LINE = f"{SPACE}+".join([_TOKEN, _TOKEN, _TIME, _QUOTED, _NUMBER, _NUMBER, _QUOTED, _QUOTED])
 
 
 def fields(text: str) -> str:

@@ -23,7 +23,7 @@ def pv_uv_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_pv_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hour's page views judged against the same hour on the previous seven days."""
+    """Each hour's page views compared with the same hour on the previous seven days."""
     return traffic.hourly_pv_anomalies(load(spark, folder, "star_hits"))
 
 

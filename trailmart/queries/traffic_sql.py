@@ -35,13 +35,13 @@ HOURLY_PV_ANOMALIES = """
 WITH counts AS (
     SELECT date_trunc('hour', time) AS hour, count(*) AS hits
     FROM star_hits WHERE time IS NOT NULL GROUP BY ALL),
-judged AS (
+compared AS (
     SELECT DISTINCT hour::DATE + to_hours(unnest(range(24))) AS hour_start
     FROM counts WHERE hour::DATE >= (SELECT min(hour)::DATE + 7 FROM counts)),
 levels AS (
     SELECT hour_start, max(coalesce(hits, 0)) FILTER (back = 0) AS pv,
         quantile_disc(coalesce(hits, 0), 0.5) FILTER (back > 0) AS baseline
-    FROM (SELECT hour_start, unnest(range(8)) AS back FROM judged)
+    FROM (SELECT hour_start, unnest(range(8)) AS back FROM compared)
     LEFT JOIN counts ON hour = hour_start - to_days(back::INT)
     GROUP BY hour_start)
 SELECT *, CASE WHEN pv - 3 * baseline > 10 THEN 'spike' WHEN baseline - 3 * pv > 10 THEN 'drop'

@@ -13,7 +13,7 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "trailmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for this library, or return the running one.
 
     Results never depend on these settings, so every function works in any other session too.

@@ -9,6 +9,7 @@ from trailmart.operators.parsing import REQUEST_FIELDS, timed_requests, untimed_
 from trailmart.operators.requests import classify
 from trailmart.operators.star import LOOKED_UP_DIMENSIONS, star_rows
 from trailmart.operators.topics import topic_rules
+from trailmart.plans.combine import unseen_rows
 from trailmart.sources.layouts import LOG_LINES, REJECTED_LOG_LINES, REQUESTS, STAR, Layout
 from trailmart.sources.tables import FolderTable, read_dimensions
 from trailmart.sources.text_files import as_log_lines, read_lookup_lines
@@ -96,7 +97,7 @@ def stream_drop_repeated_requests(
         extent = batch.agg(F.collect_set("day"), F.min("time"), F.max("time"))
         days, earliest, latest = extent.first()
         stored = table.read_days(days).where(within_times("time", earliest, latest))
-        table.append(batch.subtract(stored))
+        table.append(unseen_rows(batch, stored))
 
     requests = read_arrivals(spark, source, REQUESTS, files_per_batch)
     timed = F.col("time").isNotNull()

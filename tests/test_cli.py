@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.datasets import at, log_line, request
@@ -14,6 +17,13 @@ def test_every_command_explains_itself(job, capsys):
     assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_exactly_the_commands_that_exist():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    table = readme.split("| Purpose | Commands |")[1].split("\n\n")[0]
+    commands = {job.__name__.replace("_", "-") for job in (*cli.JOBS, cli.query)}
+    assert set(re.findall("`(.+?)`", table)) == commands
+
+
 def test_options_take_the_types_of_the_parameters():
     command = "refresh-daily-pv --star-table a --summary-table b --work-folder c --partitions x y"
     assert cli.build_parser().parse_args(command.split()).partitions == ["x", "y"]

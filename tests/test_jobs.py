@@ -231,3 +231,14 @@ def test_extending_dimensions_twice_adds_nothing_more(spark, tmp_path, lookups):
     assert extend().count() == 0
     areas = dimension_table(spark, str(tmp_path), layouts.LOCATION).read()
     assert sorted(row.id for row in areas.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_new_hours_are_added_behind_the_existing_ids(spark, table, tmp_path):
+    noon = {"id": 40, "year": "2024", "month": "03", "day": "09", "hour": 12}
+    hours = table("dim_time", layouts.TIME.layout, [noon])
+    records = [request(time=at(hours=hour)) for hour in (13, 0, 1, 1)] + [request(daystr=None)]
+    stored = table("requests", layouts.REQUESTS, records).folder
+    for _ in range(2):
+        dimensions.extend_time_dimension(spark, request_table=stored, dimensions=str(tmp_path))
+    expected = [(40, "09", 12), (41, "09", 13), (42, "10", 1)]
+    assert bag(hours.read(), "id", "day", "hour") == Counter(expected)

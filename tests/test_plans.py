@@ -95,6 +95,23 @@ def test_a_busy_cookie_shrinks_to_a_few_spans_a_day(spark):
     assert spans_of(hits).count() <= 48
 
 
+@pytest.mark.parametrize("name", ["tag_hits_with_visits", "hits_with_topic_total"])
+def test_copies_of_one_hit_are_joined_by_several_tasks(spark, tmp_path, plan_of, name):
+    session = spark.newSession()
+    for setting, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    }.items():
+        session.conf.set(setting, value)
+    frame(session, STAR, [hit()] * 2000).write.parquet(table_path(str(tmp_path), "star_hits"))
+
+    result = QUERIES[name](session, str(tmp_path))
+    assert len(result.collect()) == 2000
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_line_is_matched_once(spark, small_dataset, plan_of):
     plan = plan_of(parse_access_log(load(spark, small_dataset, "access_log")))
     assert len(re.findall("regexp_|RLIKE", plan)) == 1

@@ -26,6 +26,7 @@ JOBS = (
     dimensions.load_dimension_files,
     dimensions.build_time_dimension,
     dimensions.extend_dimensions,
+    dimensions.extend_time_dimension,
     dimensions.rekey_star_topics,
     maintenance.merge_late_log_lines,
     maintenance.restate_districts,

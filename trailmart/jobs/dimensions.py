@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.jobs.layers import read_requests
 from trailmart.operators.dimensions import (
     all_members,
+    hours_of,
     id_changes,
     new_members,
     parse_member_lines,
@@ -63,18 +65,29 @@ def extend_dimensions(
     areas = address_ranges(read_lookup_lines(spark, ip_ranges))
     topics = topic_rules(read_lookup_lines(spark, rules))
     candidates = {
-        LOCATION: areas.withColumnRenamed("area", LOCATION.label),
-        TOPIC: topics.where(F.col("topic") != ""),
+        LOCATION: areas.select(F.col("area").alias(LOCATION.label)),
+        TOPIC: topics.select("topic").where(F.col("topic") != ""),
     }
+    additions = [partial(_add_members, dimensions, *entry) for entry in candidates.items()]
+    return all_members(dict(zip(candidates, run_together(spark, additions), strict=True)))
 
-    def extend(dimension: Dimension) -> DataFrame:
-        table = dimension_table(spark, dimensions, dimension).create_if_absent()
-        added = snapshot(new_members(table.read(), candidates[dimension], dimension.label))
-        table.append(added)
-        return added
 
-    additions = run_together(spark, [partial(extend, dimension) for dimension in candidates])
-    return all_members(dict(zip(candidates, additions, strict=True)))
+def extend_time_dimension(
+    spark: SparkSession, *, request_table: str, dimensions: str, from_detail: bool = False
+) -> None:
+    """Add the filing dates and hours of new requests to the time dimension, keeping all ids.
+
+    Run it before a star load, which leaves `timeid` null for hours that the dimension lacks.
+    """
+    requests = read_requests(spark, request_table, from_detail)
+    _add_members(dimensions, TIME, hours_of(requests).dropna())
+
+
+def _add_members(store: str, dimension: Dimension, candidates: DataFrame) -> DataFrame:
+    table = dimension_table(candidates.sparkSession, store, dimension).create_if_absent()
+    added = snapshot(new_members(table.read(), candidates))
+    table.append(added)
+    return added
 
 
 def rekey_star_topics(

@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.functions.times import day_of
-from trailmart.jobs.layers import classify_by_files, enrich_requests, ingest_access_log
+from trailmart.jobs import layers
 from trailmart.jobs.publish import append_report, published_table
 from trailmart.operators.dimensions import time_dimension
 from trailmart.operators.parsing import timed_requests, untimed_lines
 from trailmart.operators.reports import PV_REPORTS, Report, pv_per_label, report_rows
-from trailmart.operators.requests import detail_as_requests, successful, without_static_assets
+from trailmart.operators.requests import successful, without_static_assets
 from trailmart.operators.star import star_rows
 from trailmart.operators.visits import GAP_MINUTES, visits_of, with_lengths
 from trailmart.plans.combine import run_together
@@ -53,19 +53,20 @@ def raw_log_to_reports(
     totals = FolderTable(spark, f"{work_folder}/totals", _LABEL_TOTALS)
 
     def requests() -> DataFrame:
-        return detail_as_requests(FolderTable(spark, detail, layouts.DETAIL).read())
+        return layers.read_requests(spark, detail, from_detail=True)
 
     def members() -> dict[Dimension, DataFrame]:
         return {**read_dimensions(spark, dimensions, LABEL_DIMENSIONS), TIME: hours.read()}
 
     def load_raw() -> None:
-        ingest_access_log(spark, logs=logs, raw_table=raw, quarantine=f"{work_folder}/quarantine")
+        quarantine = f"{work_folder}/quarantine"
+        layers.ingest_access_log(spark, logs=logs, raw_table=raw, quarantine=quarantine)
 
     def load_detail() -> None:
-        enrich_requests(spark, raw_table=raw, ip_ranges=ip_ranges, detail_table=detail)
+        layers.enrich_requests(spark, raw_table=raw, ip_ranges=ip_ranges, detail_table=detail)
 
     def load_star() -> None:
-        star.replace(star_rows(classify_by_files(requests(), agents, rules), members()))
+        star.replace(star_rows(layers.classify_by_files(requests(), agents, rules), members()))
 
     journal = Journal(spark, f"{work_folder}/journal")
     journal.claim(_fingerprint(read_log_lines(spark, logs)))

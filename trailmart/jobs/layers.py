@@ -59,10 +59,19 @@ def enrich_requests(
 
 
 def classify_requests(
-    spark: SparkSession, *, request_table: str, agents: str, rules: str, classified_table: str
+    spark: SparkSession,
+    *,
+    request_table: str,
+    agents: str,
+    rules: str,
+    classified_table: str,
+    from_detail: bool = False,
 ) -> None:
-    """Replace the classified table with the successful requests, labelled by device and topic."""
-    requests = open_table(spark, request_table, layouts.REQUESTS).read()
+    """Replace the classified table with the successful requests, labelled by device and topic.
+
+    With `from_detail`, the requests are read from a detail table as `enrich-requests` writes it.
+    """
+    requests = read_requests(spark, request_table, from_detail)
     classified = classify_by_files(requests, agents, rules)
     open_table(spark, classified_table, layouts.CLASSIFIED).replace(classified)
 
@@ -86,10 +95,7 @@ def load_star_table(
     rows in `csv_files` files; 0 means one per task. With `from_detail`, the requests are read
     from a detail table as `enrich-requests` writes it.
     """
-    if from_detail:
-        requests = detail_as_requests(open_table(spark, request_table, layouts.DETAIL).read())
-    else:
-        requests = open_table(spark, request_table, layouts.REQUESTS).read()
+    requests = read_requests(spark, request_table, from_detail)
     members = read_dimensions(spark, dimensions, LOOKED_UP_DIMENSIONS)
     star = open_table(spark, star_table, layouts.STAR)
     star.replace_partitions(star_rows(classify_by_files(requests, agents, rules), members))
@@ -107,6 +113,13 @@ def restore_star_from_csv(spark: SparkSession, *, csv_copy: str, star_table: str
     open_table(spark, star_table, layouts.STAR).replace_partitions(rows)
 
 
+def read_requests(spark: SparkSession, location: str, from_detail: bool) -> DataFrame:
+    """The rows of a request table, or those of a detail table in the same layout."""
+    if from_detail:
+        return detail_as_requests(open_table(spark, location, layouts.DETAIL).read())
+    return open_table(spark, location, layouts.REQUESTS).read()
+
+
 def classify_by_files(requests: DataFrame, agents: str, rules: str) -> DataFrame:
     """Classify requests by the agent file and the topic-rule file at the given locations."""
     spark = requests.sparkSession

@@ -10,15 +10,16 @@ from trailmart.plans.snapshots import snapshot
 
 _RECENT_DAYS = 14
 # Each factor is pulled towards 1 as if this many average days had been seen as well.
-_WEEKDAY_PRIOR_DAYS = 1
-_LEVEL_PRIOR_DAYS = 7
+_WEEKDAY_PRIOR_DAYS = 3
+_LEVEL_PRIOR_DAYS = 14
 
 
 def forecast_hourly_pv(star: DataFrame) -> DataFrame:
     """The true `pv` and the `forecast` of each hour of the last seven days, learned from before.
 
-    A forecast is the mean of its hour of day, times a factor for its weekday, times one for the
-    level of the last two training weeks. Hours without hits count 0.
+    A forecast is the typical count of its hour of day, times a factor for its weekday, times one
+    for the level of the last two training weeks. The typical count lies halfway between mean and
+    median, which softens outages and spikes. Hours without hits count 0.
     """
     counts = snapshot(hourly_pv(star))
     cutoff = last_training_day(counts, F.col("day"))
@@ -35,8 +36,10 @@ def forecast_hourly_pv(star: DataFrame) -> DataFrame:
         total = F.coalesce(F.sum(seen).over(among), F.lit(0)) + prior_hours * mean
         return F.try_divide(total, (F.count(seen).over(among) + prior_hours) * mean)
 
+    same_hour = Window.partitionBy("hour")
+    typical = (F.avg(known).over(same_hour) + F.median(known).over(same_hour)) / 2
     forecast = (
-        F.avg(known).over(Window.partitionBy("hour"))
+        typical
         * factor(known, Window.partitionBy(F.weekday("day")), _WEEKDAY_PRIOR_DAYS)
         * factor(F.when(age < _RECENT_DAYS, known), always, _LEVEL_PRIOR_DAYS)
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.plans.combine import union_all
+from trailmart.plans.combine import union_all, unseen_rows
 from trailmart.plans.ordered import with_serial_number
 from trailmart.sources.layouts import DEVICE, FILING_DATE, LOCATION, SOURCE, TIME, TOPIC, Dimension
 
@@ -59,23 +59,26 @@ def number_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.select("dimension", "id", "label")
 
 
+def hours_of(rows: DataFrame) -> DataFrame:
+    """`year`, `month`, `day` and `hour`: each filing date and hour of `time` that occurs."""
+    return rows.select(*FILING_DATE, F.hour("time")).toDF("year", "month", "day", "hour").distinct()
+
+
 def time_dimension(rows: DataFrame) -> DataFrame:
-    """One row per filing date and hour of `time` that occurs, numbered by hour and then date."""
-    hours = rows.select(*FILING_DATE, F.hour("time")).toDF("year", "month", "day", "hour")
+    """The hours of `rows` with an `id`, numbered by hour and then date, nulls first."""
     # A filing date has at most 25 rows here, so one window can number them all.
     number = F.row_number().over(Window.orderBy("hour", "year", "month", "day"))
-    return hours.distinct().withColumn("id", number.cast("long")).select(*TIME.layout.columns)
+    return hours_of(rows).withColumn("id", number.cast("long")).select(*TIME.layout.columns)
 
 
-def new_members(members: DataFrame, candidates: DataFrame, label: str) -> DataFrame:
-    """`id` and `label` of the candidate labels that `members` lacks.
+def new_members(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The distinct `candidates` that the dimension `members` lacks, each with an `id`.
 
-    Their ids continue from the largest existing one, in label order.
+    The ids continue from the largest existing one, in the order of the candidates' columns.
     """
-    missing = candidates.select(label).distinct().join(members, label, "left_anti")
     largest = members.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = with_serial_number(missing, "serial", [label])
-    return numbered.select((F.col("serial") + largest).alias("id"), label)
+    numbered = with_serial_number(unseen_rows(candidates, members), "serial", candidates.columns)
+    return numbered.select((F.col("serial") + largest).alias("id"), *candidates.columns)
 
 
 def renumbered(members: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables and views of the session's catalog."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,10 @@ from trailmart.sources import storage
 from trailmart.sources.layouts import Layout
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+# Settings and temporary views belong to the session, which threads may share.
 _overwrite_mode_lock = Lock()
+_views_lock = Lock()
 
 
 def create_table(spark: SparkSession, name: str, layout: Layout, folder: str | None = None) -> None:
@@ -49,20 +53,13 @@ def sql_over_views(
     The session's current database and temporary views are afterwards as they were before.
     """
     tables = spark.catalog
-    previous_database = tables.currentDatabase()
-    hidden = {
-        name: spark.table(name)
-        for name in views
-        if tables.tableExists(name) and tables.getTable(name).isTemporary
-    }
-    try:
-        tables.setCurrentDatabase(database or previous_database)
+    with _views_lock, ExitStack() as undo:
+        if database:
+            undo.callback(tables.setCurrentDatabase, tables.currentDatabase())
+            tables.setCurrentDatabase(database)
         for name, rows in views.items():
+            if tables.tableExists(name) and tables.getTable(name).isTemporary:
+                undo.callback(spark.table(name).createTempView, name)
+            undo.callback(tables.dropTempView, name)
             rows.createOrReplaceTempView(name)
         return spark.sql(statement)
-    finally:
-        tables.setCurrentDatabase(previous_database)
-        for name in views:
-            tables.dropTempView(name)
-        for name, rows in hidden.items():
-            rows.createTempView(name)

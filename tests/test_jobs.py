@@ -131,7 +131,7 @@ def test_restarted_warehouse_run_keeps_layers_and_publishes_once(
     assert bag(topics.read()) == {("spark", 2): 2, ("data", 24): 1}
     assert data_files(tmp_path / "work/star") == star_files
     with pytest.raises(ValueError, match="other inputs"):
-        run(logs=write_lines(tmp_path / "next.log", LOG))
+        run(logs=write_lines(tmp_path / "logs/web1.log", LOG[:1]))
 
 
 def test_merge_inserts_unseen_requests_once(spark, table, logs, lookups):

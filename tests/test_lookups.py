@@ -43,9 +43,10 @@ def test_last_matching_rule_wins(spark):
     rows = spark.createDataFrame([(path,) for path in paths], "path STRING")
     rules = topics.topic_rules(frame(spark, LOOKUP_LINES, numbered(lines)))
     winners = Counter((path, [None, *matches(path)][-1]) for path in paths)
-    assert bag(topics.with_topic(rows, rules)) == winners
+    labelled = topics.with_topic(rows, rules)
+    assert bag(labelled, "path", "topic") == winners
     every_match = Counter((path, topic) for path in paths for topic in matches(path))
-    assert bag(topics.matching_rules(rows, rules), "path", "topic") == every_match
+    assert bag(topics.matching_rules(labelled.drop("topic"), rules), "path", "topic") == every_match
 
 
 def test_first_line_of_an_agent_decides_its_device(spark):

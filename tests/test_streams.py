@@ -1,5 +1,6 @@
 """Streaming jobs, fed one file at a time, with late rows, restarts and failures."""
 
+import os
 from collections import Counter
 from itertools import count
 
@@ -50,10 +51,13 @@ def stream(spark, tmp_path):
 def test_each_line_ends_up_once_in_the_table_or_the_quarantine(spark, stream, tmp_path):
     quarantine = FolderTable(spark, str(tmp_path / "quarantine"), REJECTED_LOG_LINES)
     job = stream(ingest.stream_ingest_access_log, "raw_table", quarantine=quarantine.folder)
-    for name in ("a.log", "b.log"):
-        # The second line is cut off on purpose.
-        write_lines(tmp_path / "source" / name, [log_line(request()), "10.0.0.1 a ["])
-        job.run()
+    # The second line is cut off on purpose.
+    lines = [log_line(request()), "10.0.0.1 a ["]
+    write_lines(tmp_path / "source/a.log", lines)
+    job.run()
+    years_ago = (10**9, 10**9)
+    os.utime(write_lines(tmp_path / "source/b.log", lines), years_ago)
+    job.run()
     job.repeat_last_batch()
     assert job.result(ingest.DATED_RAW, "time", "day") == {(at(), at().date()): 2}
     assert bag(quarantine.read(), "log_file") == Counter([("a.log",), ("b.log",)])

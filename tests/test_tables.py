@@ -70,6 +70,15 @@ def test_reading_partitions_opens_no_others(spark, tmp_path):
     assert bag(rest, "daystr", "url") == Counter([(None, 1), ("a/b", 1)])
 
 
+def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10000")
+    hits = [hit(url=n, daystr="09" if n % 500 else "01") for n in range(8000)]
+    FolderTable(session, str(tmp_path), STAR).replace(frame(session, STAR, hits))
+    files = Counter(file.parent.name for file in data_files(tmp_path))
+    assert files["daystr=09"] > files["daystr=01"] == 1
+
+
 def test_older_tables_with_text_keys_are_read_and_written(spark, stores):
     location = location_in(stores["catalog"], "old_topics")
     spark.sql("SELECT '7' AS ID, 'news' AS Topic").write.saveAsTable(location.split(":")[1])

@@ -119,14 +119,19 @@ def audit_topic_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     not win its own prefix. So each prefix is looked up too, as a path without requests.
     """
     paths = requests_per(page_requests(requests), "path")
-    prefixes = rules.select(F.col("prefix").alias("path"), F.lit(0).alias("requests")).distinct()
-    winner = F.max("line_no").over(Window.partitionBy("path"))
-    matches = matching_rules(paths.unionByName(prefixes), rules).withColumn("winner", winner)
+    prefixes = rules.select(F.col("prefix").alias("path"), F.lit(0).alias("requests"))
+    stems = (
+        with_topic(paths.unionByName(prefixes), rules)
+        .groupBy("stem")
+        .agg(F.sum("requests").alias("requests"))
+    )
+    winner = F.max("line_no").over(Window.partitionBy("stem"))
+    matches = matching_rules(stems, rules).withColumn("winner", winner)
     wins = F.col("line_no") == F.col("winner")
     return matches.groupBy("line_no", "topic", "prefix").agg(
         F.sum("requests").alias("matched"),
         sum_where(wins, "requests").alias("won"),
-        F.bool_or((F.col("path") == F.col("prefix")) & ~wins).alias("hidden"),
+        F.bool_or((F.col("stem") == F.col("prefix")) & ~wins).alias("hidden"),
     )
 
 

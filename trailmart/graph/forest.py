@@ -27,7 +27,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         ancestors = union_all([*finished, latest]).toDF("root", "next_root", "next_hops", "arrived")
         finished.append(latest.where("finished"))
         latest = snapshot(
-            climbing.join(ancestors, "root", "left").selectExpr(
+            climbing.join(ancestors, "root").selectExpr(
                 "node", "next_root AS root", "hops + next_hops AS hops", "arrived AS finished"
             )
         )

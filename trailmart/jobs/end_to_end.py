@@ -1,9 +1,9 @@
 """Jobs that go all the way from raw log files to their results."""
 
-import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmart.functions.times import day_of
 from trailmart.jobs import layers
@@ -69,7 +69,7 @@ def raw_log_to_reports(
         star.replace(star_rows(layers.classify_by_files(requests(), agents, rules), members()))
 
     journal = Journal(spark, f"{work_folder}/journal")
-    journal.claim(_fingerprint(read_log_lines(spark, logs)))
+    journal.claim(_fingerprint(spark, logs))
     journal.once("raw", load_raw)
     journal.once("detail", load_detail)
     journal.once("hours", lambda: hours.replace(time_dimension(requests().dropna(subset="time"))))
@@ -79,8 +79,10 @@ def raw_log_to_reports(
     run_together(spark, [partial(publish, report) for report in PV_REPORTS])
 
 
-def _fingerprint(lines: DataFrame) -> str:
-    return hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()
+def _fingerprint(spark: SparkSession, logs: str) -> str:
+    """A digest of the names and sizes of the log files. Their content is not read."""
+    files = spark.read.format("binaryFile").load(logs)
+    return str(files.select(F.bit_xor(F.xxhash64("path", "length"))).first()[0])
 
 
 def _publish_once(journal: Journal, report_store: str, totals: DataFrame, report: Report) -> None:

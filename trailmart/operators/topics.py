@@ -2,17 +2,17 @@
 
 Among the rules whose prefix literally starts a path, the last line wins, not the longest prefix.
 
-A plain prefix join would compare every path with every rule. Instead a rule is filed under a
-*stem*: as many of its first characters as the longest stem length that it can fill. A path has
-one stem of each length, and meets only the rules under those, through equi-joins.
+A plain prefix join would compare every path with every rule. Instead, every leading part of a
+rule's prefix is listed as a *stem*. A path matches the same rules as its longest listed stem, and
+that stem is found by binary search over its length (Waldvogel et al. 1997). Each step is one
+equi-join: five for prefixes of up to 31 characters, however many rules there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.text import field
-
-_STEM_LENGTHS = (1, 4, 10)
+from trailmart.plans.snapshots import snapshot
 
 
 def topic_rules(rule_lines: DataFrame) -> DataFrame:
@@ -23,60 +23,43 @@ def topic_rules(rule_lines: DataFrame) -> DataFrame:
     return rules.where(F.col("prefix").isNotNull())
 
 
-def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row once for every rule that matches its `path`, with that rule's columns."""
-    stems = F.array(*[_stem("path", length) for length in _STEM_LENGTHS])
-    return (
-        rows.withColumn("stem", F.explode(stems))
-        .join(rules.withColumn("stem", _rule_stem()), "stem")
-        .where(F.col("path").startswith(F.col("prefix")))
-        .drop("stem")
-    )
-
-
 def with_topic(rows: DataFrame, rules: DataFrame, path: str = "path") -> DataFrame:
-    """Add the `topic` of column `path`; null on a miss.
+    """Add the `topic` of column `path`, null on a miss, and the path's longest `stem`.
 
     No row is repeated or aggregated on the way, so `rows` needs no key and may be a stream.
     """
-    stretches = _stretches(rules)
-    joined = rows.withColumn("_bytes", F.col(path).cast("binary"))
-    for length in _STEM_LENGTHS:
-        stem, start, end, winner = [f"_{name}_{length}" for name in stretches.columns]
-        inside = F.expr(f"{start} <= _bytes AND _bytes < {end}")
-        same_stem = F.substring(path, 1, length) == F.col(stem)
-        joined = joined.join(stretches.toDF(stem, start, end, winner), same_stem & inside, "left")
-    winner = F.greatest(*[f"_winner_{length}" for length in _STEM_LENGTHS])
-    return joined.select(*rows.columns, winner.topic.alias("topic"))
+    stems = snapshot(_stems(rules)).toDF("_stem", "_length", "_topic")
+    longest = stems.orderBy(F.desc("_length")).first()
+    steps = longest["_length"].bit_length() if longest else 0
+    found = rows.selectExpr("*", "string(NULL) AS topic", "0 AS _reached")
+    for step in reversed(range(steps)):
+        attempt = F.left(F.col(path), F.col("_reached") + 2**step)
+        found = found.join(stems, attempt == F.col("_stem"), "left").selectExpr(
+            *rows.columns,
+            "coalesce(_topic, topic) AS topic",
+            "coalesce(_length, _reached) AS _reached",
+        )
+    return found.withColumn("stem", F.left(F.col(path), F.col("_reached"))).drop("_reached")
 
 
-def _stretches(rules: DataFrame) -> DataFrame:
-    """Per `stem`, disjoint stretches of the byte order from `start` to `end`, with their `winner`.
+def matching_rules(stems: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row once for every rule whose prefix starts its `stem`, with that rule's columns."""
+    return _with_leading_parts(stems, "stem", "prefix").join(rules, "prefix").drop("length")
 
-    The texts with a prefix are those from the prefix up to the prefix followed by byte 0xFF,
-    which UTF-8 never uses. Between two neighbouring bounds the same rules match.
-    """
-    low = F.col("prefix").cast("binary")
-    high = F.concat(low, F.unhex(F.lit("FF")))
-    rule = F.struct(F.struct("line_no", "topic").alias("id"), low.alias("low"), high.alias("high"))
+
+def _stems(rules: DataFrame) -> DataFrame:
+    """Every `stem` with its `length` and the `topic` of the last rule that matches it, if any."""
+    parts = _with_leading_parts(rules.select(F.col("prefix").alias("whole")), "whole", "stem")
+    up_to_here = Window.partitionBy("whole").orderBy("length")
+    winner = F.max(F.struct("line_no", "topic")).over(up_to_here)
     return (
-        rules.groupBy(_rule_stem().alias("stem"))
-        .agg(F.collect_list(rule).alias("rules"))
-        .selectExpr("*", "sort_array(array_union(rules.low, rules.high)) AS bounds")
-        .selectExpr("*", "posexplode(bounds) AS (place, start)")
-        .selectExpr(
-            "stem",
-            "start",
-            "get(bounds, place + 1) AS end",
-            "array_max(filter(rules, r -> r.low <= start AND start < r.high).id) AS winner",
-        )
+        parts.join(rules, F.col("stem") == F.col("prefix"), "left")
+        .select("stem", "length", winner.topic.alias("topic"))
+        .distinct()
     )
 
 
-def _rule_stem() -> Column:
-    return F.coalesce(*[_stem("prefix", length) for length in reversed(_STEM_LENGTHS)])
-
-
-def _stem(name: str, length: int) -> Column:
-    stem = F.substring(name, 1, length)
-    return F.when(F.length(stem) == length, stem)
+def _with_leading_parts(rows: DataFrame, text: str, name: str) -> DataFrame:
+    lengths = F.sequence(F.lit(0), F.length(text))
+    parts = rows.withColumn("length", F.explode(lengths)).where(F.col("length") > 0)
+    return parts.withColumn(name, F.left(F.col(text), F.col("length")))

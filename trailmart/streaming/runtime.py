@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from trailmart.sources.layouts import Layout
 
 _POLL_SECONDS = 1
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
 
 class Replay(NamedTuple):
@@ -22,7 +24,7 @@ class Replay(NamedTuple):
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files that takes at most `files_per_batch` of them at a time."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -63,6 +63,21 @@ def test_each_line_ends_up_once_in_the_table_or_the_quarantine(spark, stream, tm
     assert bag(quarantine.read(), "log_file") == Counter([("a.log",), ("b.log",)])
 
 
+def test_a_stream_and_a_batch_job_cannot_hide_each_others_rows(spark, stream, tmp_path):
+    job = stream(ingest.stream_ingest_access_log, "raw_table", quarantine=str(tmp_path / "bad"))
+    write_lines(tmp_path / "source/a.log", [log_line(request())])
+    job.run()
+    streamed = FolderTable(spark, job.output, ingest.DATED_RAW)
+    with pytest.raises(ValueError, match="written by a stream"):
+        streamed.append(streamed.read())
+
+    loaded = FolderTable(spark, str(tmp_path / "loaded"), ingest.DATED_RAW)
+    loaded.append(streamed.read())
+    job.options["raw_table"] = loaded.folder
+    with pytest.raises(ValueError, match="already holds rows"):
+        job.run()
+
+
 def test_a_later_batch_adds_to_a_date_of_the_star(stream, awkward_dataset):
     job = stream(
         ingest.stream_load_star,

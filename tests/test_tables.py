@@ -8,7 +8,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from tests.datasets import at, hit
+from tests.datasets import at, hit, write_table
 from tests.helpers import bag, data_files, frame, write_lines
 from trailmart.jobs import adhoc
 from trailmart.sources.csv_copy import read_csv_copy, write_csv_copy
@@ -79,6 +79,14 @@ def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, t
     assert files["daystr=09"] > files["daystr=01"] == 1
 
 
+def test_an_append_does_not_publish_what_a_killed_append_left_behind(spark, tmp_path):
+    leftover = tmp_path / "_temporary/0/task_202403091200_0001_m_000000/part-0.parquet"
+    write_table(leftover, TOPIC.layout, [{"id": 1}])
+    table = FolderTable(spark, str(tmp_path), TOPIC.layout)
+    table.append(frame(spark, TOPIC.layout, [{"id": 1}]))
+    assert table.read().count() == 1
+
+
 def test_older_tables_with_text_keys_are_read_and_written(spark, stores):
     location = location_in(stores["catalog"], "old_topics")
     spark.sql("SELECT '7' AS ID, 'news' AS Topic").write.saveAsTable(location.split(":")[1])

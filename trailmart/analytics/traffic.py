@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmart.functions.columns import sum_where
 from trailmart.functions.times import at_hour, day_of
 from trailmart.operators.star import FACT_KEYS
 from trailmart.operators.visits import identified, visits_of
@@ -79,10 +80,14 @@ def hourly_pv(star: DataFrame) -> DataFrame:
     )
 
 
-def with_every_hour(days: DataFrame, counts: DataFrame) -> DataFrame:
-    """All 24 hours of each `day`, with their `pv` from `counts` and 0 where it has none."""
-    hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    return hours.join(counts, ["day", "hour"], "left").fillna(0, ["pv"])
+def with_every_hour(counts: DataFrame) -> DataFrame:
+    """Hourly counts filled up with zeros to all 24 hours of each `day` that occurs."""
+    return (
+        counts.withColumn("each", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .groupBy("day", "each")
+        .agg(sum_where(F.col("hour") == F.col("each"), "pv"))
+        .toDF("day", "hour", "pv")
+    )
 
 
 def hourly_pv_anomalies(star: DataFrame, factor: int = 3, margin: int = 10) -> DataFrame:
@@ -91,7 +96,6 @@ def hourly_pv_anomalies(star: DataFrame, factor: int = 3, margin: int = 10) -> D
     The `verdict` is `spike` or `drop` if one exceeds `factor` times the other by more than
     `margin`. The first seven days have no full baseline and are left out.
     """
-    counts = hourly_pv(star)
     same_hour = Window.partitionBy("hour").orderBy(F.unix_date("day"))
     seen = F.collect_list("pv").over(same_hour.rangeBetween(-_BASELINE_DAYS, -1))
     # Days without hits are missing from the list. They count 0, so they would sort last.
@@ -104,7 +108,7 @@ def hourly_pv_anomalies(star: DataFrame, factor: int = 3, margin: int = 10) -> D
         .otherwise("normal")
     )
     return (
-        with_every_hour(counts.select("day").distinct(), counts)
+        with_every_hour(hourly_pv(star))
         .withColumns({"baseline": median, "age": age})
         .where(F.col("age") >= _BASELINE_DAYS)
         .select(at_hour("day", "hour").alias("hour_start"), pv, baseline, verdict.alias("verdict"))

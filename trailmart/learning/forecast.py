@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trailmart.analytics.traffic import hourly_pv, with_every_hour
 from trailmart.functions.times import at_hour
 from trailmart.learning.holdout import last_training_day
+from trailmart.plans.combine import union_all
 from trailmart.plans.snapshots import snapshot
 
 _RECENT_DAYS = 14
@@ -44,7 +45,7 @@ def forecast_hourly_pv(star: DataFrame) -> DataFrame:
         * factor(F.when(age < _RECENT_DAYS, known), always, _LEVEL_PRIOR_DAYS)
     )
     return (
-        with_every_hour(days, counts)
+        with_every_hour(union_all([counts, days]))
         .withColumn("forecast", F.coalesce(forecast, F.lit(0.0)))
         .where(age < 0)
         .select(at_hour("day", "hour").alias("hour_start"), "pv", "forecast")

@@ -29,7 +29,9 @@ def recommend_topics(star: DataFrame, count: int = 3) -> DataFrame:
     tastes = snapshot(
         readers.select("topics").distinct().withColumn("taste", F.monotonically_increasing_id())
     )
-    scored = _score_unread(tastes, together, popularity, count)
+    # Scoring multiplies the rows, so the tastes are spread out however few bytes they take.
+    tasks = int(star.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = _score_unread(tastes.repartition(tasks, "taste"), together, popularity, count)
     best = first_per_group(scored, count, ["taste"], [F.desc("score"), "columnid"])
     lists = best.groupBy("taste").agg(F.collect_list(F.struct("position", "columnid")).alias("top"))
     return readers.join(tastes.join(lists, "taste"), "topics").select("sessionid", F.inline("top"))

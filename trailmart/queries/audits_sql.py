@@ -42,16 +42,19 @@ FROM lateness GROUP BY log_file
 
 STAR_KEY_AUDIT = f"""
 WITH {LABEL_KEYS}, {LABEL_MEMBERS},
-all_keys AS (SELECT * FROM keys UNION ALL SELECT 'dim_time', timeid FROM star_hits),
+names (dimension) AS (
+    SELECT unnest(['dim_location', 'dim_topic', 'dim_source', 'dim_pcormove', 'dim_time'])),
+all_keys AS (SELECT *, 1 AS hit FROM keys UNION ALL SELECT 'dim_time', timeid, 1 FROM star_hits),
 ids AS (
     SELECT dimension, id, count(*) AS copies
     FROM (SELECT dimension, id FROM members UNION ALL SELECT 'dim_time', id FROM dim_time)
     WHERE id IS NOT NULL GROUP BY ALL),
 unused AS (SELECT dimension AS name FROM ids ANTI JOIN all_keys USING (dimension, id))
-SELECT dimension, count(*) - count(id) AS null_keys, count(id) - count(copies) AS unknown_keys,
+SELECT dimension, count(hit) - count(id) AS null_keys, count(id) - count(copies) AS unknown_keys,
     count(*) FILTER (copies = 1) AS good_keys, count(*) FILTER (copies > 1) AS ambiguous_keys,
     (SELECT count(*) FROM unused WHERE name = dimension) AS unused_ids
-FROM all_keys LEFT JOIN ids USING (dimension, id) GROUP BY dimension
+FROM names LEFT JOIN all_keys USING (dimension) LEFT JOIN ids USING (dimension, id)
+GROUP BY dimension
 """
 
 LOOKUP_MISSES = f"""

@@ -8,6 +8,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import date
+from secrets import randbits
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -90,6 +91,10 @@ class FolderTable(Table):
         """Whether the folder is there."""
         return storage.exists(self.spark, self.folder)
 
+    def is_streamed(self) -> bool:
+        """Whether a stream keeps its log of committed files here. Readers see only those files."""
+        return storage.exists(self.spark, f"{self.folder}/_spark_metadata")
+
     def create_if_absent(self) -> Self:
         if not self.exists():
             storage.make_folder(self.spark, self.folder)
@@ -100,7 +105,10 @@ class FolderTable(Table):
         return reader.parquet(self.folder).select(*self.layout.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self.folder, mode="append")
+        # Hadoop publishes every finished task under the same attempt number, which would include
+        # those that a killed job left behind.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", randbits(31))
+        writer.parquet(self.folder, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
@@ -128,6 +136,8 @@ class FolderTable(Table):
         return f"{self.folder}/{self.layout.partition_by[0]}={day.isoformat()}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.is_streamed():
+            raise ValueError(f"{self.folder} is written by a stream and takes no other rows")
         return self._arranged(rows).write.partitionBy(list(self.layout.partition_by))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from trailmart.sources.layouts import Layout
+from trailmart.sources.tables import FolderTable
 
 _POLL_SECONDS = 1
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
@@ -36,11 +37,10 @@ def read_arrivals(
 
 
 def file_sink(rows: DataFrame, folder: str, layout: Layout) -> DataStreamWriter:
-    """A writer that appends to a Parquet table exactly once.
-
-    Spark keeps a log of committed files in the folder and readers see only those, so the table
-    must have no other writer.
-    """
+    """A writer that appends exactly once to a Parquet table, which can have no other writer."""
+    table = FolderTable(rows.sparkSession, folder, layout)
+    if table.exists() and not table.is_streamed() and not table.read().isEmpty():
+        raise ValueError(f"{folder} already holds rows, which a stream would hide from readers")
     writer = rows.select(*layout.columns).writeStream.format("parquet").option("path", folder)
     return writer.partitionBy(list(layout.partition_by))
 

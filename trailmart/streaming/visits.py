@@ -11,7 +11,7 @@ from trailmart.plans.combine import union_all
 from trailmart.sources.layouts import STAR, Layout
 from trailmart.sources.recovery import StagingArea
 from trailmart.sources.tables import FolderTable
-from trailmart.streaming.runtime import read_arrivals, run_streams
+from trailmart.streaming.runtime import cached, read_arrivals, run_streams
 
 LIVE_VISITS = Layout(
     "sessionid STRING, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, hits BIGINT, "
@@ -40,7 +40,8 @@ def stream_visits(
     staging = StagingArea(spark, f"{checkpoint}/staged")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage(f"batch {batch_id}", partial(_new_days, table, batch, gap_minutes))
+        with cached(_updated_visits(table, batch, gap_minutes)) as visits:
+            staged = staging.stage(f"batch {batch_id}", partial(_changed_days, visits))
         table.replace_partitions(staged.where(F.col("hits").isNotNull()))
         sizes = staged.groupBy("end_day").agg(F.count("hits").alias("visits"))
         for emptied in sizes.where(F.col("visits") == 0).collect():
@@ -51,21 +52,25 @@ def stream_visits(
     run_streams({"visits": writer}, checkpoint, every_seconds)
 
 
-def _new_days(table: FolderTable, hits: DataFrame, gap_minutes: int) -> DataFrame:
-    """The new content of each day that `hits` change, plus one row with nothing but that day.
-
-    The extra row marks days that lose their only visit to a later day.
-    """
+def _updated_visits(table: FolderTable, hits: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored visits that end late enough to be touched by `hits`, fused with those hits."""
     reach = F.min("time") - seconds(break_seconds(gap_minutes))
     first_day = hits.select(day_of(reach)).first()[0]
-    stored = table.read().where(F.col("end_day") >= F.lit(first_day))
     stored_day = F.col("end_day")
-    visits = fuse_spans(
+    stored = table.read().where(stored_day >= F.lit(first_day))
+    return fuse_spans(
         union_all([stored, spans_of(hits, gap_minutes=gap_minutes)]),
         F.bool_or(stored_day.isNull()).alias("changed"),
         F.min(stored_day).alias("earliest_stored_day"),
         gap_minutes=gap_minutes,
     ).withColumn("end_day", day_of("visit_end"))
+
+
+def _changed_days(visits: DataFrame) -> DataFrame:
+    """All visits of each day that gains or loses one, plus one row with nothing but that day.
+
+    The extra row marks days that lose their only visit to a later day.
+    """
     touched = F.sequence(F.coalesce("earliest_stored_day", "end_day"), "end_day")
     days = visits.where("changed").select(F.explode(touched).alias("end_day")).distinct()
     content = visits.join(days, "end_day", "left_semi").select(*LIVE_VISITS.columns)

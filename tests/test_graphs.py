@@ -66,6 +66,24 @@ def test_a_loop_that_is_almost_never_left_converges_quickly(spark):
     assert dict(values.collect()) == pytest.approx({"a": 0.5, "b": 0.5, "goal": 1})
 
 
+def test_a_long_run_of_pages_passes_its_order_chance_back(spark):
+    rows = [request(f"/{number}", at(seconds=number)) for number in range(500)]
+    rows += [request("/499", sessionid="b"), request("/shop/done", at(seconds=1), sessionid="b")]
+    chances = links.page_order_chance(frame(spark, REQUESTS, rows))
+    assert bag(chances, "chance") == {(0.5,): 500, (1.0,): 1}
+
+
+def test_click_depth_is_exact_along_a_long_run_with_rarely_used_shortcuts(spark, monkeypatch):
+    monkeypatch.setattr(links, "_LEVELS_PER_LEAP", 3)
+    steps = [(n, n + 1) for n in range(500)] * 2 + [(n + 1, n) for n in range(500)]
+    steps += [(2, 4), (497, 499), ("x", "y"), ("y", "x")]
+    rows = [follow("/", "/0"), *[follow(f"/{a}", f"/{b}") for a, b in steps]]
+    expected = {f"/{n}": n + 1 - (n >= 4) - (n >= 499) for n in range(501)}
+
+    depths = links.click_depth_from_home(frame(spark, REQUESTS, rows))
+    assert dict(depths.collect()) == {"/": 0, "/x": None, "/y": None, **expected}
+
+
 def test_a_long_chain_of_cookies_is_one_visitor(spark):
     cookies = [f"{number:03}" for number in Random(8).sample(range(60), 60)]
     rows = [

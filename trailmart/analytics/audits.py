@@ -23,8 +23,8 @@ from trailmart.sources.layouts import Dimension
 
 LINE_CLASSES = ("malformed", "failed", "bad_time", "loadable")
 
-# A log file is swept in chunks of 2^20 consecutive line ids.
-_LINE_CHUNK_BITS = 20
+# A log file is swept in chunks of 2^16 consecutive line ids.
+_LINE_CHUNK_BITS = 16
 
 
 def reconcile_log_layers(lines: DataFrame) -> DataFrame:

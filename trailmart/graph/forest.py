@@ -10,8 +10,9 @@ from trailmart.plans.snapshots import snapshot
 def find_roots(nodes: DataFrame) -> DataFrame:
     """`node`, `root` and `hops` for a forest of `node` and `parent`, which is null at a root.
 
-    Every parent must be a node too. Each pass replaces a node's known ancestor by that ancestor's
-    own, so a chain of n nodes takes log n passes. A pass writes only the unfinished nodes.
+    Each pass replaces a node's known ancestor by that ancestor's own, so a chain of n nodes takes
+    log n passes. A pass writes only the unfinished nodes. Nodes whose parents lead in a circle or
+    out of the forest have no root and are left out.
     """
     parent = F.col("parent")
     latest = snapshot(
@@ -23,7 +24,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         )
     )
     finished: list[DataFrame] = []
-    while not (climbing := latest.where("NOT finished")).isEmpty():
+    while _still_advancing(latest):
+        climbing = latest.where("NOT finished")
         ancestors = union_all([*finished, latest]).toDF("root", "next_root", "next_hops", "arrived")
         finished.append(latest.where("finished"))
         latest = snapshot(
@@ -31,7 +33,12 @@ def find_roots(nodes: DataFrame) -> DataFrame:
                 "node", "next_root AS root", "hops + next_hops AS hops", "arrived AS finished"
             )
         )
-    return union_all([*finished, latest]).drop("finished")
+    return union_all([*finished, latest.where("finished")]).drop("finished")
+
+
+def _still_advancing(latest: DataFrame) -> bool:
+    """Whether a pass left nodes unfinished. If it finished none, no later pass will either."""
+    return not (latest.where("NOT finished").isEmpty() or latest.where("finished").isEmpty())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

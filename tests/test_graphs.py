@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import connect
 from tests.datasets import SITE, at, request
 from tests.helpers import bag, frame
-from trailmart.graph import chains, communities, identity, linear, links, similarity
+from trailmart.graph import chains, communities, depth, identity, linear, links, markov, similarity
 from trailmart.queries import graphs_sql
 from trailmart.sources.dataset import load
 from trailmart.sources.layouts import REQUESTS
@@ -50,7 +50,7 @@ def test_order_chance_solves_the_markov_chain(spark, small_dataset):
     walk = counts[:-1, :-1] / views[:, None] * ~goal[:, None]
     chances = np.linalg.solve(np.eye(len(pages)) - walk, goal)
 
-    result = links.page_order_chance(load(spark, small_dataset, "request_log")).collect()
+    result = markov.page_order_chance(load(spark, small_dataset, "request_log")).collect()
     assert {row.page: row.views for row in result} == dict(zip(pages, views, strict=True))
     expected = dict(zip(pages, chances, strict=True))
     assert {row.page: row.chance for row in result} == pytest.approx(expected, rel=1e-7)
@@ -69,18 +69,18 @@ def test_a_loop_that_is_almost_never_left_converges_quickly(spark):
 def test_a_long_run_of_pages_passes_its_order_chance_back(spark):
     rows = [request(f"/{number}", at(seconds=number)) for number in range(500)]
     rows += [request("/499", sessionid="b"), request("/shop/done", at(seconds=1), sessionid="b")]
-    chances = links.page_order_chance(frame(spark, REQUESTS, rows))
+    chances = markov.page_order_chance(frame(spark, REQUESTS, rows))
     assert bag(chances, "chance") == {(0.5,): 500, (1.0,): 1}
 
 
 def test_click_depth_is_exact_along_a_long_run_with_rarely_used_shortcuts(spark, monkeypatch):
-    monkeypatch.setattr(links, "_LEVELS_PER_LEAP", 3)
+    monkeypatch.setattr(depth, "_LEVELS_PER_LEAP", 3)
     steps = [(n, n + 1) for n in range(500)] * 2 + [(n + 1, n) for n in range(500)]
     steps += [(2, 4), (497, 499), ("x", "y"), ("y", "x")]
     rows = [follow("/", "/0"), *[follow(f"/{a}", f"/{b}") for a, b in steps]]
     expected = {f"/{n}": n + 1 - (n >= 4) - (n >= 499) for n in range(501)}
 
-    depths = links.click_depth_from_home(frame(spark, REQUESTS, rows))
+    depths = depth.click_depth_from_home(frame(spark, REQUESTS, rows))
     assert dict(depths.collect()) == {"/": 0, "/x": None, "/y": None, **expected}
 
 

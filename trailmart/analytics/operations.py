@@ -68,11 +68,10 @@ def request_bursts(requests: DataFrame, min_load: int = 20, span: int = MINUTE)
     """
     width = 10 * span
     moments = requests_per(requests.dropna(subset=["ip", "time"]), "ip", "time")
-    load = F.expr(
-        f"""sum(requests) OVER (
-            PARTITION BY ip, slot ORDER BY time
-            RANGE BETWEEN INTERVAL '{span - 1:d}.999999' SECOND PRECEDING AND CURRENT ROW)"""
-    )
+    # Two growing frames take linear time; Spark would add up a sliding one anew for every row.
+    up_to = """sum(requests) OVER (PARTITION BY ip, slot ORDER BY time
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {:d} SECONDS PRECEDING)"""
+    load = F.expr(up_to.format(0)) - F.coalesce(F.expr(up_to.format(span)), F.lit(0))
     return (
         moments.withColumn("slot", F.explode(slots_reached("time", width, span)))
         .withColumn("load", load)

@@ -15,7 +15,7 @@ from trailmart.plans.snapshots import snapshot
 _SKETCH_BITS = 15
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2000
-# The frequency sketches of all tasks are merged in this many groups before the final merge.
+# Large sketches from all tasks are merged in this many groups first, not by one task at once.
 _MERGE_GROUPS = 256
 
 
@@ -88,7 +88,7 @@ def approx_heavy_hitters(
     return (
         requests.unpivot([], list(fields), "field", "value")
         .where(F.col("value").isNotNull())
-        .groupBy("field", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("field", _merge_group())
         .agg(
             F.count("*").alias("total"),
             F.expr(f"approx_top_k_accumulate(value, {capacity})").alias("sketch"),
@@ -108,8 +108,10 @@ def approx_audience_overlap(star: DataFrame) -> DataFrame:
     """
     audiences = snapshot(
         star.where(F.col("sessionid").isNotNull() & F.col("referer").isNotNull())
-        .groupBy("referer")
+        .groupBy("referer", _merge_group())
         .agg(F.theta_sketch_agg(_visitor_key(), _SKETCH_BITS).alias("audience"))
+        .groupBy("referer")
+        .agg(F.theta_union_agg("audience", _SKETCH_BITS).alias("audience"))
     )
     numbered = with_serial_number(audiences, "number", ["referer"])
     sources = numbered.select("referer", "audience", "number")
@@ -128,6 +130,10 @@ def approx_audience_overlap(star: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def _visitor_key() -> Column:
     # The sketches ignore empty text, which is a cookie like any other here.
     return F.xxhash64("sessionid")

@@ -1,22 +1,15 @@
-"""The site as a graph of the links that visitors actually followed."""
-
-from itertools import count
+"""The site as a graph of the links that visitors actually followed, and its PageRank."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import value_at_highest
 from trailmart.functions.referers import referring_page
-from trailmart.graph.forest import find_roots
 from trailmart.graph.linear import solve_fixed_point
-from trailmart.operators.requests import page_requests, tracked_page_requests
-from trailmart.operators.visits import visit_steps
-from trailmart.plans.combine import share_of_total, swap_values, union_all
-from trailmart.plans.snapshots import LoopState, snapshot
+from trailmart.operators.requests import page_requests
+from trailmart.plans.combine import share_of_total
+from trailmart.plans.snapshots import snapshot
 from trailmart.site import DEFAULT_SITE, Site
 
-_LEVELS_PER_LEAP = 12
-
 
 def followed_links(requests: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """`source` page, `target` page and number of requests (`weight`), from page requests.
@@ -49,81 +42,3 @@ def page_importance(
     jumps = pages_of(links).select("page", F.lit(1.0)).toDF("node", "value")
     ranks = solve_fixed_point(chances, jumps, tolerance)
     return ranks.select(F.col("node").alias("page"), share_of_total(ranks, "value").alias("score"))
-
-
-def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The fewest links (`depth`) from the home page to every page; null if none leads there.
-
-    Pages whose depth changed pass it on, one link per pass, until none changes. A run of "next
-    page" links would cost a pass per page, so a search that lasts also leaps along such runs.
-    """
-    links = snapshot(followed_links(page_requests(requests), site))
-    is_home = F.col("page") == site.home_page
-    pages = LoopState(pages_of(links).withColumns({"depth": F.when(is_home, 0), "new": is_home}))
-    for level in count(1):
-        frontier = pages.rows.where("new").selectExpr("page AS source", "depth + 1 AS offer")
-        if frontier.isEmpty():
-            break
-        offers = links.join(frontier, "source").selectExpr("target AS page", "offer")
-        if level % _LEVELS_PER_LEAP == 0:
-            offers = offers.union(_leaps(pages.rows, links, level))
-        best, offer = F.min("depth"), F.min("offer")
-        pages.advance(
-            union_all([pages.rows, offers])
-            .groupBy("page")
-            .agg(
-                F.least(best, offer).alias("depth"),
-                (~F.least(best, offer).eqNullSafe(best)).alias("new"),
-            )
-        )
-    return pages.rows.drop("new")
-
-
-def _leaps(pages: DataFrame, links: DataFrame, level: int) -> DataFrame:
-    """An `offer` of depth for each page beyond `level`, by going back along its busiest links.
-
-    These are real routes but perhaps not the shortest. The ordinary passes correct them.
-    """
-    settled = pages.where(F.col("depth") < level).selectExpr("page AS root", "depth")
-    parents = (
-        links.where(F.col("source") != F.col("target"))
-        .join(settled, F.col("target") == F.col("root"), "left_anti")
-        .groupBy(F.col("target").alias("node"))
-        .agg(value_at_highest("weight", "source").alias("parent"))
-    )
-    roots = find_roots(union_all([parents, settled.selectExpr("root AS node")]))
-    return roots.join(settled, "root").selectExpr("node AS page", "depth + hops AS offer")
-
-
-def page_order_chance(
-    requests: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 1e-8
-) -> DataFrame:
-    """Per page, its `views` and the `chance` that a visit passing it goes on to an order.
-
-    Visits are modelled as a first-order Markov chain: a walker leaves each page the way one of
-    its views did, until it orders or the visit ends.
-    """
-    steps = visit_steps(tracked_page_requests(requests), "page")
-    arrivals = snapshot(steps.groupBy(F.col("previous.page").alias("origin"), "page").count())
-    origin, page = F.col("origin"), F.col("page")
-    # Reloading a page only delays the walker, so such moves are left out of the chain.
-    pages = arrivals.groupBy("page").agg(
-        F.sum("count").alias("views"),
-        F.sum(F.when(~origin.eqNullSafe(page), F.col("count"))).alias("stays"),
-    )
-    # Chance flows against the walk: a page draws it from the pages that it leads to.
-    links = (
-        arrivals.where((origin != page) & (origin != site.order_page))
-        .join(pages.withColumnRenamed("page", "origin"), "origin")
-        .selectExpr("page AS source", "origin AS target", "count / stays AS weight")
-    )
-    # A page that always leads to the same next one shares its chance. Skipping such pages keeps a
-    # crawler's run through thousands of them from costing thousands of passes.
-    certain = links.where("weight = 1").selectExpr("target AS page", "source AS parent")
-    forest = pages.join(certain, "page", "left").select(page.alias("node"), "parent")
-    stand_ins = find_roots(forest).selectExpr("node AS page", "root AS node")
-    goal = pages.select(page, (page == site.order_page).cast("double")).toDF("node", "value")
-    choices = snapshot(swap_values(links.where("weight < 1"), "source", stand_ins))
-    chances = stand_ins.join(solve_fixed_point(choices, goal, tolerance), "node")
-    chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
-    return pages.join(chances, "page", "left").select("page", "views", chance.alias("chance"))

@@ -88,7 +88,7 @@ def refresh_daily_pv(
     `partitions` are named like `2024/01/05`; by default they are all that the table has. A hit
     counts for the date of its time, so a late partition can raise earlier days. `work_folder`
     records what each partition contributed and which are done. A partition counts once, however
-    often it is delivered and wherever a run stops.
+    often it is delivered and wherever a run stops, so it must be complete when it first arrives.
     """
     star = open_table(spark, star_table, STAR)
     summary = open_table(spark, summary_table, DAILY_PV).create_if_absent()

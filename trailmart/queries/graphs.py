@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.graph import chains, communities, identity, links, similarity
+from trailmart.graph import chains, communities, depth, identity, links, markov, similarity
 from trailmart.sources.dataset import load
 
 
@@ -18,12 +18,12 @@ def page_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_depth_from_home(spark: SparkSession, folder: str) -> DataFrame:
     """How many clicks each page lies from the home page, and which cannot be reached."""
-    return links.click_depth_from_home(load(spark, folder, "request_log"))
+    return depth.click_depth_from_home(load(spark, folder, "request_log"))
 
 
 def page_order_chance(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that a visit passing each page goes on to an order."""
-    return links.page_order_chance(load(spark, folder, "request_log"))
+    return markov.page_order_chance(load(spark, folder, "request_log"))
 
 
 def referer_chain_origins(spark: SparkSession, folder: str) -> DataFrame:

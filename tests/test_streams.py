@@ -11,7 +11,7 @@ from tests.helpers import bag, data_files, stopped_after, write_lines
 from trailmart.sources.dataset import dataset_store, table_path
 from trailmart.sources.layouts import REJECTED_LOG_LINES, REQUESTS, STAR
 from trailmart.sources.tables import FolderTable
-from trailmart.streaming import ingest, reports, visits
+from trailmart.streaming import ingest, ledger, reports, visits
 
 
 class Stream:
@@ -125,6 +125,20 @@ def test_an_overtaken_page_leaves_the_leaderboard(stream):
     assert job.result(reports.TOP_PAGES, "position", "page", "views") == {(1, "/b", 4): 1}
 
 
+def test_compacting_the_ledger_keeps_its_counts_through_a_failure(stream, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_BATCHES_PER_COMPACTION", 2)
+    entries = tmp_path / "checkpoint/ledger/entries"
+    job = stream(reports.stream_top_pages, "report_table")
+    job.deliver(REQUESTS, [request()])
+    with stopped_after(FolderTable, "replace_day"):
+        job.deliver(REQUESTS, [request()] * 2)
+    for file in data_files(entries):
+        file.unlink()
+    job.deliver(REQUESTS, [request()] * 4)
+    assert job.result(reports.TOP_PAGES, "views") == {(7,): 1}
+    assert {file.parent.name for file in data_files(entries)} == {"batch=1", "batch=2"}
+
+
 def test_late_errors_raise_an_alert(stream):
     job = stream(reports.stream_error_alerts, "report_table")
     job.deliver(REQUESTS, [request()] * 12 + [request(time=at(days=3))])

@@ -25,10 +25,15 @@ links AS (
     SELECT a.sessionid AS member, b.sessionid AS partner
     FROM uses a JOIN uses b USING (ip, useragent)
     WHERE ip NOT IN ('', '-') AND useragent NOT IN ('', '-')),
-reach (sessionid, member) AS (
-    SELECT sessionid, sessionid FROM uses
-    UNION SELECT sessionid, partner FROM reach JOIN links USING (member))
-SELECT sessionid, min(member) AS visitor, count(*) AS cluster_size FROM reach GROUP BY sessionid
+smallest (member, visitor) USING KEY (member) AS (
+    SELECT DISTINCT sessionid, sessionid FROM uses
+    UNION ALL
+    SELECT partner, min(changed.visitor)
+    FROM smallest changed JOIN links USING (member)
+    JOIN recurring.smallest known ON known.member = partner AND changed.visitor < known.visitor
+    GROUP BY partner)
+SELECT member AS sessionid, visitor, count(*) OVER (PARTITION BY visitor) AS cluster_size
+FROM smallest
 """
 
 CLICK_DEPTH = f"""

@@ -127,10 +127,12 @@ class FolderTable(Table):
         reader = self.spark.read.schema(self.layout.schema).option("basePath", self.folder)
         return reader.parquet(*present).select(*self.layout.columns)
 
-    def empty_day(self, day: date) -> None:
-        """Replace one day of a table partitioned by a date with no rows."""
-        nothing = self.no_rows().drop(*self.layout.partition_by)
-        nothing.write.parquet(self._day_folder(day), mode="overwrite")
+    def replace_day(self, day: date, rows: DataFrame) -> None:
+        """Replace all that such a table holds for a day with that day's `rows`, even if none."""
+        name, *inner = self.layout.partition_by
+        own = rows.where(F.col(name) == day).select(*self.layout.columns).drop(name)
+        writer = own.write.partitionBy(inner).option("partitionOverwriteMode", "static")
+        writer.parquet(self._day_folder(day), mode="overwrite")
 
     def _day_folder(self, day: date) -> str:
         return f"{self.folder}/{self.layout.partition_by[0]}={day.isoformat()}"

@@ -1,42 +1,65 @@
-"""Keeping a report up to date from the partial results of every batch."""
+"""Keeping a report up to date from stored counts of the rows that have arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailmart.sources.layouts import Layout
+from trailmart.sources.recovery import StagingArea
 from trailmart.sources.tables import FolderTable, Table
 from trailmart.streaming.runtime import cached
 
-Transform = Callable[[DataFrame], DataFrame]
+_BATCHES_PER_COMPACTION = 20
 
 
 def daily_report_sink(
-    rows: DataFrame, condense: Transform, summarize: Transform, report: Table, ledger_folder: str
+    rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], report: Table, checkpoint: str
 ) -> DataStreamWriter:
     """A writer that replaces, after each batch, the days of `report` that the batch changes.
 
-    `condense` shrinks a batch to partial results that each belong to one `day`. They are filed
-    in a ledger under day and batch. `summarize` turns all partial results of some days into the
-    report's rows for those days.
-
-    A repeated batch overwrites its own entries and the report is never read, so both writes are
-    safe to repeat wherever the stream stopped.
+    Each of the streaming `rows` belongs to one `day`. `summarize` is given the ledger entries of
+    some days, which are such rows with a `count` and may repeat, and returns the report's rows
+    for those days. The report is never read, so writing it is safe to repeat.
     """
     report.create_if_absent()
+    ledger = _Ledger(rows, f"{checkpoint}/ledger")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(condense(batch)) as entries:
-            ledger = FolderTable(report.spark, ledger_folder, _ledger_layout(entries))
-            days = [row.day for row in entries.select("day").distinct().collect()]
-            ledger.replace_partitions(entries.withColumn("batch", F.lit(batch_id)))
-        report.replace_partitions(summarize(ledger.read_days(days)))
+        days = ledger.enter(batch, batch_id)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            ledger.compact(days, batch_id)
+        report.replace_partitions(summarize(ledger.entries.read_days(days)))
 
     return rows.writeStream.foreachBatch(apply)
 
 
-def _ledger_layout(entries: DataFrame) -> Layout:
-    columns = [f"{name} {kind}" for name, kind in entries.dtypes if name != "day"]
-    return Layout(", ".join([*columns, "day DATE", "batch BIGINT"]), ("day", "batch"))
+class _Ledger:
+    """How often each distinct row of a stream has arrived, filed by day and batch."""
+
+    def __init__(self, rows: DataFrame, folder: str):
+        columns = [f"{name} {kind}" for name, kind in rows.dtypes if name != "day"]
+        schema = ", ".join([*columns, "count BIGINT, day DATE, batch BIGINT"])
+        layout = Layout(schema, ("day", "batch"))
+        self.entries = FolderTable(rows.sparkSession, f"{folder}/entries", layout)
+        self._staging = StagingArea(rows.sparkSession, f"{folder}/staged")
+        self._keys = rows.columns
+
+    def enter(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """Count a batch and return its days. A repeated batch overwrites its own entries."""
+        with cached(batch.groupBy(*self._keys).count()) as counts:
+            self.entries.replace_partitions(counts.withColumn("batch", F.lit(batch_id)))
+            return [row.day for row in counts.select("day").distinct().collect()]
+
+    def compact(self, days: Sequence[date], batch_id: int) -> None:
+        """Fold all entries of each day into those of the given batch, the latest one."""
+
+        def totals() -> DataFrame:
+            per_row = self.entries.read_days(days).groupBy(*self._keys)
+            return per_row.agg(F.sum("count").alias("count"), F.lit(batch_id).alias("batch"))
+
+        staged = self._staging.stage(f"batch {batch_id}", totals)
+        for day in days:
+            self.entries.replace_day(day, staged)

@@ -46,14 +46,11 @@ def stream_hourly_pv_uv(
     """Keep page views and exact unique visitors per hour and traffic source as hits arrive."""
     labels = dimension_table(spark, dimensions, SOURCE).read().toDF("referer", "source").dropna()
 
-    def condense(hits: DataFrame) -> DataFrame:
-        return hits.groupBy(*hits.columns).agg(F.count("*").alias("pv"))
-
     def summarize(entries: DataFrame) -> DataFrame:
         return (
             entries.join(labels, "referer")
             .groupBy("day", "hour_start", "source")
-            .agg(F.sum("pv").alias("pv"), F.count_distinct("sessionid").alias("uv"))
+            .agg(F.sum("count").alias("pv"), F.count_distinct("sessionid").alias("uv"))
         )
 
     hits = (
@@ -63,7 +60,7 @@ def stream_hourly_pv_uv(
         .select("day", "hour_start", "referer", "sessionid")
     )
     report = open_table(spark, report_table, HOURLY_PV_UV)
-    writer = daily_report_sink(hits, condense, summarize, report, f"{checkpoint}/ledger")
+    writer = daily_report_sink(hits, summarize, report, checkpoint)
     run_streams({"hours": writer}, checkpoint, every_seconds)
 
 
@@ -79,11 +76,8 @@ def stream_top_pages(
 ) -> None:
     """Keep a leaderboard of each day's `count` most viewed pages as requests arrive."""
 
-    def condense(views: DataFrame) -> DataFrame:
-        return views.groupBy("day", "page").agg(F.count("*").alias("views"))
-
     def summarize(entries: DataFrame) -> DataFrame:
-        totals = entries.groupBy("day", "page").agg(F.sum("views").alias("views"))
+        totals = entries.groupBy("day", "page").agg(F.sum("count").alias("views"))
         return first_per_group(totals, count, ["day"], [F.desc("views"), "page"])
 
     requests = read_arrivals(spark, source, REQUESTS, files_per_batch)
@@ -93,7 +87,7 @@ def stream_top_pages(
         .select(day_of("time").alias("day"), "page")
     )
     report = open_table(spark, report_table, TOP_PAGES)
-    writer = daily_report_sink(views, condense, summarize, report, f"{checkpoint}/ledger")
+    writer = daily_report_sink(views, summarize, report, checkpoint)
     run_streams({"pages": writer}, checkpoint, every_seconds)
 
 
@@ -164,9 +158,7 @@ def stream_redirect_follow_ups(
         .select("sessionid", "time", F.when(is_redirect, F.col("url")).alias("url"))
     )
     report = open_table(spark, report_table, REDIRECTS)
-    writer = daily_report_sink(
-        events, _file_by_slot, _match_redirects, report, f"{checkpoint}/ledger"
-    )
+    writer = daily_report_sink(_file_by_slot(events), _match_redirects, report, checkpoint)
     run_streams({"redirects": writer}, checkpoint, every_seconds)
 
 
@@ -177,8 +169,7 @@ def _file_by_slot(events: DataFrame) -> DataFrame:
     reaches_back = time_slot(earliest, _REDIRECT_SLOT) < time_slot(time, _REDIRECT_SLOT)
     moments = F.when(F.col("url").isNull() & reaches_back, F.array(time, earliest))
     return (
-        events.distinct()
-        .withColumn("filed", F.explode(moments.otherwise(F.array(time))))
+        events.withColumn("filed", F.explode(moments.otherwise(F.array(time))))
         .withColumns({"slot": time_slot("filed", _REDIRECT_SLOT), "day": day_of("filed")})
         .drop("filed")
     )

@@ -45,7 +45,7 @@ def stream_visits(
         table.replace_partitions(staged.where(F.col("hits").isNotNull()))
         sizes = staged.groupBy("end_day").agg(F.count("hits").alias("visits"))
         for emptied in sizes.where(F.col("visits") == 0).collect():
-            table.empty_day(emptied.end_day)
+            table.replace_day(emptied.end_day, table.no_rows())
 
     hits = identified(read_arrivals(spark, source, STAR, files_per_batch))
     writer = hits.select("sessionid", "time").writeStream.foreachBatch(apply)

@@ -1,7 +1,9 @@
 """Streaming jobs, fed one file at a time, with late rows, restarts and failures."""
 
 import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -63,6 +65,25 @@ def test_each_line_ends_up_once_in_the_table_or_the_quarantine(spark, stream, tm
     assert bag(quarantine.read(), "log_file") == Counter([("a.log",), ("b.log",)])
 
 
+def test_a_watching_job_picks_up_new_files_until_it_is_stopped(spark, stream, tmp_path):
+    job = stream(reports.stream_top_pages, "report_table", every_seconds=1)
+    write_table(tmp_path / "source/first.parquet", REQUESTS, [request()])
+    second = write_table(tmp_path / "second.parquet", REQUESTS, [request()])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            os.link(second, tmp_path / "source/second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert job.result(reports.TOP_PAGES, "views") == {(2,): 1}
+
+
 def test_a_stream_and_a_batch_job_cannot_hide_each_others_rows(spark, stream, tmp_path):
     job = stream(ingest.stream_ingest_access_log, "raw_table", quarantine=str(tmp_path / "bad"))
     write_lines(tmp_path / "source/a.log", [log_line(request())])

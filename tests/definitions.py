@@ -35,6 +35,7 @@ DEFINITIONS = {
     dimensions.build_time_dimension: dimensions_sql.TIME_DIMENSION,
     dimensions.build_label_dimensions: dimensions_sql.LABEL_DIMENSIONS,
     dimensions.extend_dimensions: dimensions_sql.EXTENDED_DIMENSIONS,
+    dimensions.extend_time_dimension: dimensions_sql.EXTENDED_TIME_DIMENSION,
     dimensions.rekey_star_topics: dimensions_sql.REKEYED_STAR,
     reports.export_pv_fact: reports_sql.PV_FACT,
     reports.hits_with_topic_total: reports_sql.HITS_WITH_TOPIC_TOTAL,

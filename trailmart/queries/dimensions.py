@@ -66,6 +66,14 @@ def extend_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return members.join(marked, members.columns, "left").fillna(False, ["added"])
 
 
+def extend_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension after the requests' hours that it lacked have been added."""
+    store = dimension_copies(spark, folder, [TIME])
+    requests = table_path(folder, "request_log")
+    jobs.extend_time_dimension(spark, request_table=requests, dimensions=store)
+    return dimension_table(spark, store, TIME).read()
+
+
 def rekey_star_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The star table after the topic dimension has been given clean ids."""
     star = stored_copy(spark, folder, "star_hits")

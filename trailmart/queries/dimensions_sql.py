@@ -58,6 +58,18 @@ SELECT dimension,
 FROM missing
 """
 
+EXTENDED_TIME_DIMENSION = """
+WITH missing AS (
+    SELECT yearstr AS year, monthstr AS month, daystr AS day, hour(time)::INT AS hour
+    FROM request_log
+    EXCEPT SELECT year, month, day, hour FROM dim_time)
+SELECT * FROM dim_time
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM dim_time)
+    + row_number() OVER (ORDER BY year, month, day, hour), *
+FROM missing WHERE COLUMNS(*) IS NOT NULL
+"""
+
 REKEYED_STAR = """
 WITH numbered AS (
     SELECT id, dense_rank() OVER (ORDER BY topic) AS new_id FROM dim_topic WHERE topic IS NOT NULL)

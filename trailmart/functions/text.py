@@ -20,8 +20,8 @@ def field(text: ColumnOrName, position: int) -> Column:
     A field that the text does not have is null.
     """
     if position == 1:
-        return first_match(text, r"\A(\S*+)")
-    return first_match(text, r"\A" + r"\S*+\s++" * (position - 1) + r"(\S++)")
+        return first_match(text, r"\A(\S*)")
+    return first_match(text, r"\A\S*" + r"\s+\S+" * (position - 2) + r"\s+(\S+)")
 
 
 def integer_value(text: ColumnOrName) -> Column:

@@ -20,8 +20,8 @@ LINE_GRAMMAR = r'(\S+)\s+(\S+)\s+\[(.+)\]\s+"(.+)"\s+(\d+)\s+(\d+)\s+"(.+)"\s+"(
 # Nearly all lines are printable ASCII without quotes inside values. They split in only one way,
 # which this form finds without backtracking. All other lines fall through to the grammar.
 _PLAIN_LINE = (
-    r'([#-~]++) ([#-~]++) \[([-0-9: ]++)\] "([ !#-~]++)" ([0-9]++) ([0-9]++) '
-    r'"([ !#-~]++)" "([ !#-~]++)"'
+    r'([#-~]+) ([#-~]+) \[([-0-9: ]+)\] "([ !#-~]+)" ([0-9]+) ([0-9]+) '
+    r'"([ !#-~]+)" "([ !#-~]+)"'
 )
 _WELL_FORMED = rf"\A(?:{_PLAIN_LINE}|{LINE_GRAMMAR})\z"
 

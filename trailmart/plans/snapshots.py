@@ -1,50 +1,69 @@
 """Intermediate results, written to the shared folder that `spark.checkpoint.dir` names.
 
 A written table cuts lineage and survives the loss of any executor. It also has a measured size,
-which is what Spark needs to choose between a broadcast and a shuffle join. For that reason the
-library holds no broadcast hints.
+which is what Spark needs to choose between a broadcast and a shuffle join, and to split a hot key
+of the other side.
 """
 
-import tempfile
-from itertools import cycle
+from collections import deque
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.session import setting
 from trailmart.sources import storage
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, storage.TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts until the application ends."""
-    return storage.new_temporary_folder(spark, _shared_folder(spark))
+    return storage.TemporaryFolder(spark, _shared_folder(spark)).location
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return a reader of the stored result."""
-    return _store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    """Compute `rows` now and return a reader of the stored result.
 
+    The shuffle files behind it are dropped at once, since nothing can need them again.
+    """
+    spark = rows.sparkSession
+    folder = storage.TemporaryFolder(spark, _shared_folder(spark))
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(f"{folder.location}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    _folders[stored] = folder
+    return stored
 
-class LoopState:
-    """The changing table of an iterative algorithm, in a bounded amount of space.
 
-    Only the latest `keep` states stay readable. Each new one is written over the oldest.
-    """
+def release(*snapshots: DataFrame) -> None:
+    """Free the space of results of `snapshot` that nothing will read again."""
+    for stored in snapshots:
+        _folders.pop(stored).remove()
+
+
+class LoopState:
+    """The changing table of an iterative algorithm. Only the latest `keep` states stay stored."""
 
     def __init__(self, rows: DataFrame, keep: int = 1):
-        folder = scratch_folder(rows.sparkSession)
-        self._places = cycle([f"{folder}/state-{number}" for number in range(keep + 1)])
+        self._keep = keep
+        self._states: deque[DataFrame] = deque()
         self.advance(rows)
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Store `rows`, which may be derived from the readable states, and return the new state."""
-        self.rows = _store(rows, next(self._places))
+        """Store `rows`, which may be derived from the stored states, and return the new state."""
+        self.rows = snapshot(rows)
+        self._states.append(self.rows)
+        if len(self._states) > self._keep:
+            release(self._states.popleft())
         return self.rows
 
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    def release(self) -> None:
+        """Free all stored states."""
+        release(*self._states)
+        self._states.clear()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -52,7 +71,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = storage.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trailmart-"))
-    return context.getCheckpointDir()
+    return warehouse

@@ -18,13 +18,19 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name inside `parent`; it is removed when Spark shuts down."""
-    location = f"{parent.rstrip('/')}/trailmart-{uuid4().hex}"
-    system, path = _resolve(spark, location)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A folder with a fresh name inside `parent`. At the latest it goes when Spark shuts down."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/trailmart-{uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

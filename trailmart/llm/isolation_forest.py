@@ -8,12 +8,16 @@ import numpy as np
 class IsolationForest:
     """Trees of random splits, each grown on `tree_rows` of the `points`.
 
+    A split picks one of the columns that still vary, with chances in proportion to `weights`.
     Every tree is stored as a full binary heap, so that all rows descend it in step. Below a leaf the
     thresholds are infinite, and rows pass on to its leftmost descendant.
     """
 
-    def __init__(self, points: np.ndarray, n_trees: int, tree_rows: int, seed: int):
+    def __init__(
+        self, points: np.ndarray, weights: np.ndarray, n_trees: int, tree_rows: int, seed: int
+    ):
         random, size = np.random.default_rng(seed), min(tree_rows, len(points))
+        self._weights = weights
         self._depth = ceil(log2(max(size, 2)))
         self._usual_length = _expected_path(max(size, 2))
         self._columns = np.zeros((n_trees, 1 << self._depth), np.int64)
@@ -40,7 +44,8 @@ class IsolationForest:
             leaf = (node << self._depth - depth) - (1 << self._depth)
             self._lengths[tree, leaf] = depth + _expected_path(len(points))
             return
-        column = self._columns[tree, node] = random.choice(varying)
+        chances = self._weights[varying] / self._weights[varying].sum()
+        column = self._columns[tree, node] = random.choice(varying, p=chances)
         values = points[:, column]
         threshold = self._thresholds[tree, node] = random.uniform(values.min(), values.max())
         self._grow(tree, 2 * node, points[values <= threshold], random)

@@ -1,6 +1,7 @@
 """Quality filtering: two fixed rules, and an isolation forest over the statistics behind such rules.
 
-The forest needs no labels and no limit per statistic. Labels only say how unusual is too unusual.
+The forest needs no limit per statistic. Labels say in which statistics it matters to be unusual, and
+how unusual is too unusual.
 """
 
 import string
@@ -31,6 +32,7 @@ _RATIOS = (
     *[(name, "word_chars") for name in _CHARACTERS],
 )
 _REPEAT_WORDS = 3
+_LEAST_RELEVANCE = 0.05
 _SCORE_DECIMALS = 4
 
 
@@ -68,24 +70,31 @@ def fit_quality(
     """Grow the forest on rule `statistics`, and set its threshold by `labels.quality`.
 
     As the method prescribes, each tree sees `tree_rows` documents, drawn from all that pass the
-    fixed rules. The threshold is the one with the fewest errors on all such documents labelled 0
-    (bad) or 1 (good). Other labels are ignored, and without a bad one the forest rejects nothing.
-    `statistics` is read twice, so it is best stored first.
+    fixed rules. It splits most often on the statistics in which the bad ones of that draw stand out.
+    The threshold is the one with the fewest errors on all passing documents labelled 0 (bad) or 1
+    (good). Other labels are ignored, a document with both is bad, and without a bad one the forest
+    rejects nothing. `statistics` is read twice, so it is best stored first.
     """
+    known = (
+        labels.where("CAST(quality AS INT) IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.min(F.col("quality").cast("int")).alias("quality"))
+    )
     passing = statistics.where(~_breaks_rules(min_words, max_repeat_percent))
+    passing = passing.select("doc_id", *STATISTICS).join(known, "doc_id", "left")
     drawn = (
-        passing.select(F.xxhash64("doc_id", F.lit(seed)).alias("lot"), _ratios().alias("ratios"))
-        .orderBy("lot", "ratios")
+        passing.withColumn("ratios", _ratios())
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "ratios")
         .limit(n_trees * tree_rows)
+        .select("ratios", F.col("quality").eqNullSafe(0).alias("bad"))
+        .toArrow()
     )
-    points = _as_matrix(drawn.toArrow()["ratios"].combine_chunks())
-    forest = IsolationForest(points, n_trees, tree_rows, seed)
+    points = _as_matrix(drawn["ratios"].combine_chunks())
+    weights = _relevance(points, drawn["bad"].to_numpy())
+    forest = IsolationForest(points, weights, n_trees, tree_rows, seed)
     model = QualityModel(min_words, max_repeat_percent, forest)
-
-    known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
-    labelled = passing.select("doc_id", *STATISTICS).join(known.distinct(), "doc_id")
     histogram = (
-        with_quality(labelled, model)
+        with_quality(passing.where("quality IS NOT NULL"), model)
         .groupBy("anomaly")
         .agg(F.sum(2 * F.col("quality") - 1).alias("more_good"))
     )
@@ -119,6 +128,14 @@ def _as_matrix(ratios: pa.Array) -> np.ndarray:
     return ratios.flatten().to_numpy().reshape(-1, len(_RATIOS))
 
 
+def _relevance(points: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """For each column, the share of bad points outside the range that holds 95% of the others."""
+    if bad.all() or not bad.any():
+        return np.ones(points.shape[1])
+    low, high = np.quantile(points[~bad], [0.025, 0.975], axis=0)
+    return ((points[bad] < low) | (points[bad] > high)).mean(axis=0) + _LEAST_RELEVANCE
+
+
 def _best_threshold(histogram: list[tuple[float, int]]) -> float:
     """Cut between two scores so that good documents most outnumber bad ones; leniently on a tie."""
     scores = [0.0, *(score for score, _ in histogram)]

@@ -2,9 +2,13 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tests.datasets import write_table
+from trailmart.sources.layouts import Layout
+
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé çi ün or an".split()
 
 ODD_TEXTS = (
@@ -14,7 +18,7 @@ ODD_TEXTS = (
     "one",
     "Two words",
     "\x00\x00 nul \x00",
-    "ÀÉÎ İstanbul ΟΔΟΣ ǅ é   　 漢字かな 😀👍🏽 ﻿ end",
+    "ÀÉÎ İstanbul ΟΔΟΣ ǅ e\u0301 \xa0\u2028\u3000 漢字かな 😀👍🏽 \ufeff end",
     "a" * 300,
     "ab " * 200,
     "line\nline\r\nline\n\n \nline",
@@ -49,3 +53,23 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def in_order(rows: DataFrame) -> Sequence[Row]:
     """The rows in order of `doc_id`."""
     return sorted(rows.collect(), key=lambda row: row.doc_id)
+
+
+def write_corpus(
+    folder: Path,
+    texts: Sequence[str | None],
+    labels: Sequence[tuple] = (),
+    items: Sequence[str] = (),
+) -> str:
+    """Write a dataset folder of numbered texts, (doc_id, quality, toxic) labels and items."""
+    docs = [(number, text, None, "web", len(text or "")) for number, text in enumerate(texts)]
+    tables = {
+        "documents": ("doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT", docs),
+        "labels": ("doc_id BIGINT, quality INT, toxic INT", labels),
+        "benchmark": ("item_id BIGINT, text STRING", enumerate(items)),
+    }
+    for name, (schema, rows) in tables.items():
+        layout = Layout(schema)
+        records = [dict(zip(layout.columns, row, strict=True)) for row in rows]
+        write_table(folder / f"{name}.parquet", layout, records)
+    return str(folder)

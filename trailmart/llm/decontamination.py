@@ -215,6 +215,8 @@ def _compare(texts: DataFrame, places: DataFrame, items: DataFrame, size: int) -
     # A document is split into words once, and only the words around each place travel on.
     passages = (
         texts.join(places, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max("text").alias("text"), F.first("places").alias("places"))
         .select("doc_id", "places", once(_words()).alias("words"))
         .select("doc_id", "words", F.inline("places"))
         .select("doc_id", "item", "first_word", around.alias("passage"))

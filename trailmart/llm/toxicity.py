@@ -95,7 +95,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     described = with_computed(packed, "document.text", describe, "features ARRAY<DOUBLE>")
     voted = _with_vote(model.trees, described.withColumn("features", array_to_vector("features")))
     scored = F.col("document").withField("toxicity", F.col("calibrated"))
-    return model.calibration.transform(voted).select(F.inline(F.array(scored)))
+    return model.calibration.transform(voted).withColumn("document", scored).select("document.*")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

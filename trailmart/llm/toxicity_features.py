@@ -74,16 +74,14 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row of features for each text."""
     plain = PlainWords(texts)
     words = plain.words
-    as_word, as_stem = np.zeros((2, len(words.hashes)))
-    for number, (positions, terms) in enumerate(plain.terms()):
-        listed, weights = lexicon.weigh(terms)
-        np.maximum.at(as_stem if number else as_word, positions[listed], weights)
-    either = np.maximum(as_word, as_stem)
+    weights = np.zeros(len(words.hashes))
+    for positions, terms in plain.terms():
+        listed, own = lexicon.weigh(terms)
+        np.maximum.at(weights, positions[listed], own)
     return np.column_stack(
         [
-            *_lexicon_densities(words, as_word),
-            *_lexicon_densities(words, either),
-            *_second_person(words, either),
+            *_lexicon_densities(words, weights),
+            *_second_person(words, weights),
             *_style_rates(Texts(texts), plain),
         ]
     )

@@ -53,7 +53,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(document.n_chars)
         document = document.withField("n_chars", n_chars)
-    return cleaned.select(F.inline(F.array(document)))
+    return cleaned.withColumn("document", document).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

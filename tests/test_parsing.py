@@ -1,6 +1,7 @@
 """The log parser, against Python's own regular expressions."""
 
 import re
+import time
 from random import Random
 
 from tests.datasets import log_line, request
@@ -43,3 +44,15 @@ def test_each_line_is_either_timed_or_rejected_with_a_reason(spark):
     assert [row.id for row in parsing.timed_requests(lines).collect()] == [0]
     reasons = {row.id: row.reason for row in parsing.untimed_lines(lines).collect()}
     assert reasons == {1: parsing.INVALID_TIME, 2: parsing.MALFORMED}
+
+
+def test_hostile_lines_take_no_longer_than_others(spark):
+    # Made-up agents that offer the grammar countless ways to split the line.
+    agents = [part * (24_000 // len(part)) for part in ('] "x" 1 2 "y" "z', '" ', '" 1 ', " ", "é")]
+    whole = [log_line(request(useragent=f"{agent}!")) for agent in agents]
+    texts = [*whole, *(line[:-1] for line in whole), *(f"a b [\x85{line}" for line in whole)]
+    lines = spark.createDataFrame([(line,) for line in texts * 10], "line STRING")
+    started = time.monotonic()
+    assert parsing.parse_access_log(lines).count() == 50
+    assert parsing.malformed_lines(lines).count() == 100
+    assert time.monotonic() - started < 30

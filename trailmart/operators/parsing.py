@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import once
@@ -17,13 +17,19 @@ REQUEST_FIELDS = tuple(RAW.columns)
 # The grammar of a log line. Where a line can be split in several ways, earlier fields take most.
 LINE_GRAMMAR = r'(\S+)\s+(\S+)\s+\[(.+)\]\s+"(.+)"\s+(\d+)\s+(\d+)\s+"(.+)"\s+"(.+)"'
 
-# Nearly all lines are printable ASCII without quotes inside values. They split in only one way,
-# which this form finds without backtracking. All other lines fall through to the grammar.
+# Nearly all lines are printable ASCII without quotes inside values, and split in only one way.
 _PLAIN_LINE = (
-    r'([#-~]+) ([#-~]+) \[([-0-9: ]+)\] "([ !#-~]+)" ([0-9]+) ([0-9]+) '
-    r'"([ !#-~]+)" "([ !#-~]+)"'
+    r'\A([#-~]+) ([#-~]+) \[([-0-9: ]+)\] "([ !#-~]+)" ([0-9]+) ([0-9]+) '
+    r'"([ !#-~]+)" "([ !#-~]+)"\z'
+)
+
+# On other lines the grammar can backtrack for hours. But if earlier fields take most, later ones
+# take least. So what follows the head is read backwards, and each field ends at the first
+# separator.
+_HEAD = r"\A(\S++)\s++(\S++)\s++\["
+_REST_BACKWARDS = (
+    r'\A"(?>(.+?)"\s++")(?>(.+?)"\s++(\d++)\s++(\d++)\s++")(?>(.+?)"\s++\])(.++)\z'
 )
-_WELL_FORMED = rf"\A(?:{_PLAIN_LINE}|{LINE_GRAMMAR})\z"
 
 MALFORMED = "malformed"
 INVALID_TIME = "invalid time"
@@ -35,17 +41,33 @@ def with_request_fields(lines: DataFrame, names: Sequence[str] = REQUEST_FIELDS)
     The line is matched once and rewritten as its fields, each behind a line feed, which no line
     can hold. Extracting the fields one by one would match it once for each.
     """
-    groups = [REQUEST_FIELDS.index(name) + 1 for name in names]
-    template = "".join(f"\n${group}${group + len(REQUEST_FIELDS)}" for group in groups)
-    pieces = F.split(F.regexp_replace("line", _WELL_FORMED, template), "\n")
-    fields = {name: F.get("_pieces", index) for index, name in enumerate(names, 1)}
+    plain = F.col("_plain")
+    rewritten = F.when(plain.startswith("\n"), plain).otherwise(_split_backwards(plain))
+    well_formed = F.size("_pieces") == len(REQUEST_FIELDS) + 1
+    fields = {
+        name: F.when(well_formed, F.get("_pieces", REQUEST_FIELDS.index(name) + 1))
+        for name in names
+    }
     return (
-        lines.withColumn("_pieces", once(pieces))
-        .withColumns({"well_formed": F.size("_pieces") > 1, **fields})
-        .drop("_pieces")
+        lines.withColumn("_plain", once(F.regexp_replace("line", _PLAIN_LINE, _listed(8))))
+        .withColumn("_pieces", once(F.split(rewritten, "\n")))
+        .withColumns({"well_formed": well_formed, **fields})
+        .drop("_plain", "_pieces")
     )
 
 
+def _split_backwards(line: Column) -> Column:
+    """Any line rewritten as its fields, in linear time. A malformed one gives too few."""
+    head = F.regexp_extract(line, _HEAD, 0)
+    backwards = F.reverse(F.substr(line, F.length(head) + 1))
+    rest = F.regexp_replace(backwards, _REST_BACKWARDS, _listed(6).lstrip() + "\n")
+    return F.concat(F.regexp_replace(head, _HEAD, _listed(2)), F.reverse(rest))
+
+
+def _listed(groups: int) -> str:
+    return "".join(f"\n${group}" for group in range(1, groups + 1))
+
+
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """The eight fields of every well-formed line, as text exactly as written."""
     return with_request_fields(lines).where("well_formed").select(*REQUEST_FIELDS)
@@ -53,7 +75,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The rows that `parse_access_log` leaves out, unchanged."""
-    return lines.where(~F.col("line").rlike(_WELL_FORMED))
+    unusual = lines.where(~F.col("line").rlike(_PLAIN_LINE))
+    return with_request_fields(unusual, []).where("NOT well_formed").select(*lines.columns)
 
 
 def timed_requests(lines: DataFrame, names: Sequence[str] = REQUEST_FIELDS) -> DataFrame:

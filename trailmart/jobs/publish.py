@@ -23,7 +23,7 @@ PUBLISHED_LAYOUTS = {
         "timeid BIGINT, districtid BIGINT, refererhostid BIGINT, devicetypeid BIGINT, "
         "columnid BIGINT, pv INT"
     ),
-    "uv_long": Layout("sessionid STRING, steplength INT, timelength STRING"),
+    "uv_long": Layout("sessionid STRING, steplength BIGINT, timelength STRING"),
     **{report.name: report.layout for report in PV_REPORTS},
     **{dimension.name: dimension.layout for dimension in DIMENSIONS},
 }

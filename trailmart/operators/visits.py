@@ -160,17 +160,16 @@ def without_last_visits(visits: DataFrame) -> DataFrame:
 
 
 def with_lengths(visits: DataFrame) -> DataFrame:
-    """Add a visit's published depth (`steplength`) and duration (`timelength`).
+    """Add a visit's published depth (`steplength`) and duration (`timelength`)."""
+    duration = duration_label("visit_start", "visit_end")
+    return visits.withColumns({"steplength": F.col("hits"), "timelength": duration})
 
-    The depth is a 32-bit column. A gateway's endless visit can outgrow it, and then shows as null
-    instead of failing the job.
-    """
-    return visits.withColumns(
-        {
-            "steplength": F.col("hits").try_cast("int"),
-            "timelength": duration_label("visit_start", "visit_end"),
-        }
-    )
+
+def with_narrow_depth(visits: DataFrame) -> DataFrame:
+    """Make `steplength` a 32-bit column, as some readers expect. A deeper visit is an error."""
+    too_deep = F.raise_error(F.format_string("a visit of %d hits needs 64 bits", "steplength"))
+    narrowed = F.col("steplength").try_cast("int")
+    return visits.withColumn("steplength", F.coalesce(narrowed, too_deep))
 
 
 def visit_lengths(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.analytics import engagement, journeys
 from trailmart.jobs import end_to_end, publish
-from trailmart.operators.visits import visit_fact, visit_lengths
+from trailmart.operators.visits import visit_fact, visit_lengths, with_narrow_depth
 from trailmart.plans.snapshots import scratch_folder
 from trailmart.queries.scratch import log_files, scratch_table
 from trailmart.sources.dataset import dataset_store, load, table_path
@@ -25,13 +25,13 @@ def publish_visit_lengths(spark: SparkSession, folder: str) -> DataFrame:
         dimensions=dataset_store(folder),
         report_store=store,
     )
-    return publish.published_table(spark, store, "uv_long").read()
+    return with_narrow_depth(publish.published_table(spark, store, "uv_long").read())
 
 
 def visit_lengths_without_last(spark: SparkSession, folder: str) -> DataFrame:
     """The historical visit figures, which leave out each returning visitor's last visit."""
     star, hours = load(spark, folder, "star_hits"), load(spark, folder, "dim_time")
-    return visit_lengths(star, hours, drop_last=True)
+    return with_narrow_depth(visit_lengths(star, hours, drop_last=True))
 
 
 def raw_log_to_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def raw_log_to_visits(spark: SparkSession, folder: str) -> DataFrame:
         visit_table=visits.folder,
         quarantine=scratch_table(spark, REJECTED_LOG_LINES).folder,
     )
-    return visits.read().drop("day")
+    return with_narrow_depth(visits.read().drop("day"))
 
 
 def visit_metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Models, measured on the data that they held out."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ import pytest
 from tests.comparison import assert_matches_sql, connect
 from tests.datasets import AGENT_LINES, SITE, at, hit, numbered, request
 from tests.helpers import bag, frame
-from trailmart.learning import bounce, forecast, recommend, robots, segments
+from trailmart.learning import bounce, forecast, labels, recommend, robots, segments
 from trailmart.operators.devices import known_agents
 from trailmart.queries import models, models_sql
+from trailmart.sources.dataset import load
 from trailmart.sources.layouts import LOOKUP_LINES, REQUESTS, STAR
 
 
@@ -30,6 +32,29 @@ def test_labels_beat_a_constant_guess(spark, small_dataset, query, statement, al
     assert sum(label != guess for label, guess in tested) <= allowed_errors * constant_errors
 
 
+def predicted_devices(spark, known, unknown):
+    agents = spark.createDataFrame(known, "agent STRING, device STRING")
+    requests = frame(spark, REQUESTS, [request(useragent=agent) for agent in unknown])
+    labelled = labels.learn_device_class(requests, agents)
+    return dict(labelled.select("useragent", "predicted").collect())
+
+
+def test_held_out_labels_do_not_affect_predictions(spark):
+    # Agents whose length is a multiple of five are held out.
+    training, held_out = [("phone a", "mobile"), ("desk b", "desktop")], ["phone", "phone xyzw"]
+    results = [
+        predicted_devices(spark, training + [(agent, label) for agent in held_out], ["phone c"])
+        for label in ("mobile", "desktop", "monitor")
+    ]
+    assert results == [dict.fromkeys([*held_out, "phone c"], "mobile")] * 3
+
+
+def test_a_rare_word_counts_however_many_words_are_commoner(spark):
+    common = " ".join(map("".join, product("abcdefghijklmnopq", repeat=4)))
+    known = [(f"{common} {number}", "desktop") for number in range(2)] + [("rarest", "mobile")]
+    assert predicted_devices(spark, known, ["the rarest"]) == {"the rarest": "mobile"}
+
+
 def test_forecast_is_no_worse_than_hourly_means(spark, large_dataset):
     hours = connect(large_dataset).sql(models_sql.HOURLY_PV).fetchall()
     days = np.array([pv for _, pv in hours]).reshape(-1, 24)
@@ -86,6 +111,19 @@ def test_few_kinds_of_visitors_fill_as_many_segments_as_they_can(spark, kinds):
     assert {segment for _, segment in found} == set(range(min(kinds, 5)))
 
 
+def test_segmenting_gives_up_if_every_fit_leaves_a_segment_empty(spark, monkeypatch):
+    monkeypatch.setattr(segments, "run_together", lambda _, runs: [None for _ in runs])
+    hits = [hit(sessionid=str(size)) for size in range(1, 9) for _ in range(size)]
+    with pytest.raises(RuntimeError, match="segments empty"):
+        segments.segment_visitors(frame(spark, STAR, hits))
+
+
+def test_the_matrix_and_the_joins_recommend_the_same(spark, small_dataset):
+    star = load(spark, small_dataset, "star_hits")
+    by_joins = recommend.recommend_topics(star, max_matrix_topics=0)
+    assert bag(recommend.recommend_topics(star)) == bag(by_joins)
+
+
 def test_recommendations_are_unread_and_keep_up_with_popularity(spark, large_dataset):
     read, later = defaultdict(set), defaultdict(set)
     for visitor, topic, held_out in connect(large_dataset).sql(models_sql.TOPICS_READ).fetchall():
@@ -134,3 +172,16 @@ def test_scanners_and_monitors_are_robots_but_a_busy_gateway_is_not(spark):
     assert reasons[None] == "errors, no cookie, no referer, no assets, bursts"
     people = bag(robots.without_robots(requests, clients), "ip")
     assert people == {("gateway",): 960, ("unlucky",): 1}
+
+
+def test_a_word_in_an_agent_or_a_page_does_not_make_a_robot(spark):
+    browsing, phone = {"referer": f"{SITE}/"}, "Mozilla/5.0 (Linux; Android 10; CUBOT X30)"
+    article = "/administration-news"
+    rows = [request(ip="phone", useragent=phone, **browsing)] * 20
+    rows += [request(article, at(hours=n), ip="reader", **browsing) for n in range(90)]
+    rows += [request(ip="declared", useragent="Mozilla/5.0 (compatible; Examplebot/2.1)")]
+    rows += [request(ip="behaving", useragent="my crawler", sessionid="-")] * 20
+    rows += [request("/admin/", ip="prober", sessionid="-")] * 20
+    agents = known_agents(frame(spark, LOOKUP_LINES, numbered(AGENT_LINES)))
+    clients = robots.detect_robots(frame(spark, REQUESTS, rows), agents)
+    assert set(bag(clients.where("is_robot"), "ip")) == {("declared",), ("behaving",), ("prober",)}

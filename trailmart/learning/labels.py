@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +13,15 @@ from trailmart.plans.snapshots import snapshot
 
 # A labelled text is held out if its length is a multiple of this.
 _HOLD_OUT_ONE_IN = 5
-# The model knows at most this many words, which bounds its size whatever the input.
-_VOCABULARY_SIZE = 1 << 16
+# Every word is hashed to one of this many features, which bounds the model whatever the input.
+HASH_WIDTH = 1 << 15
+# Each label is smoothed as if it had this many more words, spread over all features.
+_UNSEEN_WORDS = 400
 
 
-def learn_device_class(requests: DataFrame, agents: DataFrame) -> DataFrame:
+def learn_device_class(
+    requests: DataFrame, agents: DataFrame, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """Learn device classes from the words of the known agents and label the unknown ones.
 
     Returns `useragent`, `split`, `device` and `predicted`. The split is `unknown`, or `test` for
@@ -30,32 +34,35 @@ def learn_device_class(requests: DataFrame, agents: DataFrame) -> DataFrame:
         .groupBy("useragent")
         .agg(F.max("device").alias("device"))
     )
-    return _label_by_words(texts, "useragent", "device", F.col("useragent"))
+    return _label_by_words(texts, "useragent", "device", F.col("useragent"), hash_width)
 
 
-def learn_page_topics(requests: DataFrame, rules: DataFrame) -> DataFrame:
+def learn_page_topics(
+    requests: DataFrame, rules: DataFrame, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """Learn topics from the pages that the rules cover and suggest topics for the others.
 
     Returns `page`, `split`, `topic` and `predicted`, as `learn_device_class` does. The model sees
     only the last path segment, because the folders before it are just what the rules match on.
     """
     texts = with_topic(_distinct(page_requests(requests), "page"), rules, "page")
-    return _label_by_words(texts, "page", "topic", F.substring_index("page", "/", -1))
+    return _label_by_words(texts, "page", "topic", F.substring_index("page", "/", -1), hash_width)
 
 
 def _distinct(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(name).distinct()
 
 
-def _label_by_words(texts: DataFrame, key: str, label: str, evidence: Column) -> DataFrame:
+def _label_by_words(
+    texts: DataFrame, key: str, label: str, evidence: Column, hash_width: int
+) -> DataFrame:
     """Train naive Bayes on the words in `evidence` and predict all rows not trained on."""
     split = (
         F.when(F.col(label).isNull(), "unknown")
         .when(F.length(key) % _HOLD_OUT_ONE_IN == 0, "test")
         .otherwise("train")
     )
-    # Every text also gets the empty word, so that the vocabulary is never empty.
-    words = F.array_append(F.regexp_extract_all(F.lower(evidence), F.lit(r"\p{L}+"), 0), "")
+    words = F.regexp_extract_all(F.lower(evidence), F.lit(r"\p{L}+"), 0)
     rows = snapshot(texts.withColumn("split", split)).withColumn("words", words)
     training, others = rows.where("split = 'train'"), rows.where("split != 'train'")
     if training.isEmpty():
@@ -63,8 +70,8 @@ def _label_by_words(texts: DataFrame, key: str, label: str, evidence: Column) ->
 
     stages = [
         StringIndexer(inputCol=label, outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.3),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=hash_width),
+        NaiveBayes(smoothing=_UNSEEN_WORDS / hash_width),
     ]
     model = Pipeline(stages=stages).fit(training)
     names = IndexToString(

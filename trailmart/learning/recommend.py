@@ -1,5 +1,7 @@
 """Recommending topics from what the readers of the same topics also read."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +17,58 @@ from trailmart.plans.snapshots import snapshot
 _PRIOR_READERS = 200
 
 
-def recommend_topics(star: DataFrame, count: int = 3) -> DataFrame:
+def recommend_topics(star: DataFrame, count: int = 3, max_matrix_topics: int = 1000) -> DataFrame:
     """`count` unread topics (`columnid`) per visitor, best first by `position`.
 
     The last seven days are held out. A topic's score is the share of readers who also read it,
-    summed over the visitor's own topics. Visitors with the same topics are scored once.
+    summed over the visitor's own topics. Up to `max_matrix_topics` topics, every task gets these
+    shares as a matrix and scores its visitors in one pass. Beyond that, joins give the same result.
     """
     hits = identified(star).where(F.col("url").isNotNull())
     training = hits.where(day_of("time") <= last_training_day(hits, day_of("time")))
     readers = snapshot(topics_read(training))
     together = snapshot(cooccurrence(readers, "topics"))
+    few_topics = together.where("low = high").count() <= max_matrix_topics
+    return (_by_matrix if few_topics else _by_joins)(readers, together, count)
+
+
+def _by_matrix(readers: DataFrame, together: DataFrame, count: int) -> DataFrame:
+    low, high, sets = (column.to_numpy() for column in together.toArrow().columns)
+    ids = np.unique(low)
+    rows, columns = np.searchsorted(ids, [low, high])
+    both = np.zeros((len(ids), len(ids)))
+    both[rows, columns] = both[columns, rows] = sets
+    alone = np.diag(both)
+    shares = (both + _PRIOR_READERS * alone / readers.count()) / (alone + _PRIOR_READERS)[:, None]
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def best_unread(topics: pa.Array) -> pa.Array:
+        read = np.zeros((len(topics), len(ids)), bool)
+        read[topics.value_parent_indices(), np.searchsorted(ids, topics.flatten())] = True
+        scores = np.where(read, -1, read @ shares).astype(np.float32)
+        best = np.argsort(-scores, kind="stable")[:, :count]
+        unread = ~np.take_along_axis(read, best, axis=1)
+        offsets = np.append(0, unread.sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(offsets, ids[best[unread]])
+
+    ranked = readers.select("sessionid", F.posexplode(best_unread("topics")))
+    return ranked.selectExpr("sessionid", "pos + 1 AS position", "col AS columnid")
+
+
+def _by_joins(readers: DataFrame, together: DataFrame, count: int) -> DataFrame:
+    """Visitors with the same topics are scored once."""
     popularity = _popularity(together, readers.count())
     tastes = snapshot(
         readers.select("topics").distinct().withColumn("taste", F.monotonically_increasing_id())
     )
     # Scoring multiplies the rows, so the tastes are spread out however few bytes they take.
-    tasks = int(star.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = _score_unread(tastes.repartition(tasks, "taste"), together, popularity, count)
     best = first_per_group(scored, count, ["taste"], [F.desc("score"), "columnid"])
     lists = best.groupBy("taste").agg(F.collect_list(F.struct("position", "columnid")).alias("top"))
-    return readers.join(tastes.join(lists, "taste"), "topics").select("sessionid", F.inline("top"))
+    return readers.join(snapshot(tastes.join(lists, "taste")), "topics").select(
+        "sessionid", F.inline("top")
+    )
 
 
 def _popularity(together: DataFrame, visitors: int) -> DataFrame:

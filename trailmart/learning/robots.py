@@ -14,14 +14,23 @@ from trailmart.plans.snapshots import snapshot
 
 CLIENT = ["ip", "useragent"]
 
-# Words by which tools name themselves, and pages that only crawlers and scanners ask for.
-_TOOL_AGENT = r"(?i)bot\b|crawl|spider|monitor|scan|curl/|wget/|python-|headless"
-_PROBE_PAGE = r"\A/(?:robots\.txt|wp-login|wp-admin|xmlrpc|admin|phpmyadmin|\.env|\.git)"
+# How tools name themselves: as a product with a version, by a link to their owner, or as a library.
+_TOOL_AGENT = (
+    r"(?i)(?:bot|crawler|spider|monitor|scanner)/\d|\+https?://|headlesschrome/"
+    r"|\A(?:curl|wget|python-\w++)/"
+)
+# Words that tools use, but so do the names of phones and apps.
+_TOOL_WORD = r"(?i)bot\b|crawl|spider|monitor|scan"
+# Pages that only crawlers and scanners ask for.
+_PROBE_PAGE = (
+    r"\A/(?:robots\.txt|\.env|\.git|wp-login|wp-admin|xmlrpc|admin|phpmyadmin)(?:\.php)?(?:/|\z)"
+)
 
 # Log-odds of being a robot: without any evidence, and what each signal adds at full strength.
 _PRIOR = -4.0
 _WEIGHTS = {
     "tool agent": 6.0,
+    "tool word": 1.5,
     "unlisted agent": 0.5,
     "errors": 3.5,
     "probes": 4.0,
@@ -42,7 +51,8 @@ def detect_robots(requests: DataFrame, agents: DataFrame, threshold: float = 0.5
     """Every client (`ip` and `useragent`) with a robot `score` from 0 to 1 and its `reasons`.
 
     No behaviour condemns alone: a busy office gateway is fast and never sleeps, but it sends
-    cookies and referers and loads images, so it stays below `threshold` and is no robot.
+    cookies and referers and loads images, so it stays below `threshold` and is no robot. Nor does
+    a word such as "bot" in the agent, unless the agent plainly declares a tool.
     """
     signals = _signals()
     odds = reduce(add, [_WEIGHTS[name] * signal for name, signal in signals.items()]) + _PRIOR
@@ -109,6 +119,7 @@ def _signals() -> dict[str, Column]:
         "tool agent": flag(
             F.col("useragent").rlike(_TOOL_AGENT) | (F.col("device") == DOMAIN_MONITOR)
         ),
+        "tool word": flag(F.col("useragent").rlike(_TOOL_WORD)),
         "unlisted agent": flag(F.col("device").isNull()),
         "errors": share(F.col("errors")),
         "probes": share(F.col("probes")),

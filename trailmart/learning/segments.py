@@ -1,7 +1,7 @@
 """Segmenting visitors by how much, how often and how widely they read."""
 
 from functools import partial
-from itertools import count, product
+from itertools import product
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +17,7 @@ from trailmart.plans.snapshots import snapshot
 _MEASURES = ["hits", "active_days", "topics"]
 _STARTS = ("k-means||", "random")
 _SEEDS_PER_ATTEMPT = 2
+_ATTEMPTS = 5
 
 
 def segment_visitors(star: DataFrame, segments: int = 5) -> DataFrame:
@@ -58,8 +59,9 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
         model = learner.fit(points)
         return model if all(model.summary.clusterSizes) else None
 
-    for first_seed in count(step=_SEEDS_PER_ATTEMPT):
+    for first_seed in range(0, _ATTEMPTS * _SEEDS_PER_ATTEMPT, _SEEDS_PER_ATTEMPT):
         seeds = range(first_seed, first_seed + _SEEDS_PER_ATTEMPT)
         runs = [partial(fit, start, seed) for start, seed in product(_STARTS, seeds)]
         if models := [model for model in run_together(points.sparkSession, runs) if model]:
             return min(models, key=lambda model: model.summary.trainingCost)
+    raise RuntimeError(f"every run of k-means left one of the {segments} segments empty")

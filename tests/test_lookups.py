@@ -6,7 +6,9 @@ from random import Random
 
 from tests.datasets import AGENT_LINES, numbered
 from tests.helpers import bag, frame, write_lines
+from trailmart.analytics import audits
 from trailmart.operators import devices, regions, topics
+from trailmart.sources.dataset import load
 from trailmart.sources.layouts import LOOKUP_LINES
 from trailmart.sources.text_files import read_lookup_lines
 
@@ -69,3 +71,12 @@ def test_lookup_files_keep_their_order_across_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
 
     assert sorted(bag(read_lookup_lines(session, str(tmp_path)))) == list(enumerate(lines, 1))
+
+
+def test_each_suggested_rule_covers_exactly_what_was_reported(spark, small_dataset):
+    requests = load(spark, small_dataset, "request_log")
+    rules = topics.topic_rules(load(spark, small_dataset, "topic_rule_lines"))
+    suggested = audits.suggest_topic_rules(requests, rules)
+    added = suggested.selectExpr("0L AS line_no", "'new' AS topic", "prefix")
+    audit = audits.audit_topic_rules(requests, rules.unionByName(added)).where("line_no = 0")
+    assert bag(audit, "prefix", "won") == bag(suggested, "prefix", "requests") != {}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.columns import sum_where, value_at_highest
 from trailmart.functions.referers import source_id, source_name
-from trailmart.functions.requests import is_success, page_of, section_of
+from trailmart.functions.requests import is_success, page_of
+from trailmart.functions.text import first_match
 from trailmart.functions.times import DAY, HOUR, MINUTE, logged_time, seconds_between
 from trailmart.operators.devices import with_device
 from trailmart.operators.dimensions import all_members
@@ -23,6 +24,8 @@ from trailmart.sources.layouts import Dimension
 
 LINE_CLASSES = ("malformed", "failed", "bad_time", "loadable")
 
+_TOP_FOLDER = r"\A(/[^/?#]++/)"
+
 # A log file is swept in chunks of 2^16 consecutive line ids.
 _LINE_CHUNK_BITS = 16
 
@@ -139,14 +142,15 @@ def suggest_topic_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """A candidate `prefix` for each top-level folder with paths that no rule matches.
 
     Each comes with the successful requests and the pages that a rule would newly cover, and with
-    the most requested of those pages. Put at the top of the file, the rule hides no other.
+    the most requested of those pages. Put at the top of the file, the rule hides no other. A prefix
+    ends with its slash, so that as a rule it matches its folder and nothing else.
     """
     paths = with_topic(requests_per(page_requests(requests), "path"), rules)
     return (
-        paths.where(F.col("topic").isNull() & F.col("path").rlike(r"\A/[^/?#]"))
+        paths.where(F.col("topic").isNull() & F.col("path").rlike(_TOP_FOLDER))
         .groupBy(page_of("path").alias("page"))
         .agg(F.sum("requests").alias("requests"))
-        .groupBy(section_of("page").alias("prefix"))
+        .groupBy(first_match("page", _TOP_FOLDER).alias("prefix"))
         .agg(
             F.sum("requests").alias("requests"),
             F.count("*").alias("pages"),

@@ -1,14 +1,18 @@
 """The Spark session and the datasets that tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tests.datasets import awkward_tables, write_dataset
+from tests.datasets import Record, awkward_tables, write_dataset
+from tests.helpers import frame
 from trailmart.session import build_session
+from trailmart.sources.layouts import Layout
+from trailmart.sources.tables import FolderTable
 
 # Every example runs Spark jobs, so there are few examples with many rows each.
 settings.register_profile(
@@ -63,3 +67,16 @@ def awkward_dataset(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dataset(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> Callable[..., FolderTable]:
+    """Makes a table in the test's own folder, and fills it if there are records."""
+
+    def make(name: str, layout: Layout, records: Sequence[Record] = ()) -> FolderTable:
+        made = FolderTable(spark, str(tmp_path / name), layout)
+        if records:
+            made.replace(frame(spark, layout, records))
+        return made
+
+    return make

@@ -7,7 +7,8 @@ from pathlib import Path
 from typing import Any
 
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.datasets import Record
@@ -57,3 +58,34 @@ def stopped_after(owner: Any, name: str, when: Callable[..., bool] | None = None
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, name, failing)
         yield
+
+
+@contextmanager
+def executed_plans() -> Iterator[list[JavaObject]]:
+    """The final plans of all rows written as Parquet meanwhile, each run once more to get it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def run_and_write(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        rows = writer._df.select("*")
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", run_and_write)
+        yield plans
+
+
+def rows_shuffled(plan: JavaObject) -> int:
+    """The rows that the shuffles of an executed plan wrote, those behind its caches included."""
+    kind, children = plan.getClass().getSimpleName(), plan.children()
+    below = [children.apply(number) for number in range(children.size())]
+    if kind == "AdaptiveSparkPlanExec":
+        below = [plan.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        below = [plan.plan()]
+    elif kind == "InMemoryTableScanExec":
+        below = [plan.relation().cachedPlan()]
+    elif kind == "ShuffleExchangeExec":
+        return plan.metrics().apply("shuffleRecordsWritten").value() + rows_shuffled(plan.child())
+    return sum(map(rows_shuffled, below))

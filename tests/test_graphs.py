@@ -133,3 +133,11 @@ def test_communities_recover_sections_that_all_hang_on_the_home_page(spark):
     result = communities.page_communities(frame(spark, REQUESTS, rows)).where("page != '/'")
     expected = [(page, f"/{name}/3", f"/{name}") for name in sections for page in sections[name]]
     assert bag(result, "page", "community", "section") == Counter([*expected, ("/lonely",) * 3])
+
+
+def test_communities_grow_until_no_merge_would_raise_the_modularity(spark):
+    # On a ring, groups grow only about threefold per level, and the best have some 55 pages.
+    size = 3000
+    ring = [follow(f"/{number}", f"/{(number + 1) % size}") for number in range(size)]
+    sizes = bag(communities.page_communities(frame(spark, REQUESTS, ring)), "community").values()
+    assert 1 - len(sizes) / size - sum((pages / size) ** 2 for pages in sizes) > 0.955

@@ -5,32 +5,46 @@ the neighbouring community that raises modularity most, then communities become
 next level. Modularity discounts links by popularity, so the home page does not swallow the site.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.functions.columns import value_at_highest
+from trailmart.functions.columns import sum_where, value_at_highest
 from trailmart.functions.requests import is_static_asset, section_of
 from trailmart.graph.links import followed_links, pages_of
 from trailmart.operators.requests import page_requests
 from trailmart.plans.combine import swap_values
-from trailmart.plans.snapshots import LoopState, snapshot
+from trailmart.plans.snapshots import release, self_contained, snapshot
 from trailmart.site import DEFAULT_SITE, Site
 
-# In each sweep one node in this many sits out, so that neighbours cannot swap places forever.
-_RESTING_ONE_IN = 4
+# At most this share of the nodes moves in one sweep, so that neighbours rarely just swap places.
+_MOST_MOVING = 0.75
+# A level ends when this share of its possible gain is left, which the next level takes up.
+_LEFT_TO_NEXT_LEVEL = 0.005
+
+
+class _Grouping(NamedTuple):
+    """Nodes with their `group` and the one they `wish` for, and what that adds up to."""
+
+    nodes: DataFrame
+    modularity: float
+    possible_gain: float
+    keenest: str
 
 
 def page_communities(
-    requests: DataFrame, site: Site = DEFAULT_SITE, levels: int = 3, sweeps: int = 4
+    requests: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 1e-6
 ) -> DataFrame:
     """Every page, assets aside, with its `community` and what that suggests as a site section.
 
     A community is named after its most requested page. `section` is the first path segment that
     most of its pages have, and `section_share` the share of its `community_size` pages that do.
-    A page without links to other pages is a community of its own.
+    A page without links to other pages is a community of its own. The search goes on until all
+    the merges that are left would together raise the modularity by no more than `tolerance`.
     """
     links = snapshot(followed_links(page_requests(requests).where(~is_static_asset("page")), site))
-    groups = modularity_groups(links.where(F.col("source") != F.col("target")), levels, sweeps)
+    groups = modularity_groups(links.where(F.col("source") != F.col("target")), tolerance)
     views = links.groupBy(F.col("target").alias("page")).agg(F.sum("weight").alias("requests"))
     pages = snapshot(
         pages_of(links)
@@ -39,7 +53,7 @@ def page_communities(
         .withColumn("group", F.coalesce("group", "page"))
         .fillna(0, ["requests"])
     )
-    communities = (
+    communities = snapshot(
         pages.groupBy("group", section_of("page").alias("section"))
         .agg(
             F.count("*").alias("pages"),
@@ -57,42 +71,67 @@ def page_communities(
     return pages.join(communities, "group").drop("group")
 
 
-def modularity_groups(links: DataFrame, levels: int, sweeps: int) -> DataFrame:
+@self_contained
+def modularity_groups(links: DataFrame, tolerance: float) -> DataFrame:
     """`node` and `group` for links of `source`, `target` and `weight`, whatever their direction."""
     edges = links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-    groups = None
-    for _ in range(levels):
+    groups = edges.select("node", F.col("node").alias("group")).distinct()
+    while True:
         edges = snapshot(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        moved = _move_nodes(edges, sweeps)
-        groups = moved if groups is None else swap_values(groups, "group", moved)
+        moved = _move_nodes(edges, tolerance)
+        if moved.where(F.col("node") != F.col("group")).isEmpty():
+            return groups
+        groups = swap_values(groups, "group", moved)
         edges = swap_values(swap_values(edges, "node", moved), "other", moved)
-    return groups
 
 
-def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
-    """Start each node in a group of its own and let the nodes move `sweeps` times."""
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    nodes = LoopState(degrees.withColumn("group", F.col("node")))
-    total = nodes.rows.select(F.sum("degree")).first()[0]
+def _move_nodes(edges: DataFrame, tolerance: float) -> DataFrame:
+    """Start each node in a group of its own and let the nodes move until little is left to gain.
+
+    Moves made at once can undo each other. Such a sweep is tried again with half as many movers.
+    The node with most to gain always moves, and alone it cannot fail.
+    """
+    degrees = snapshot(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
+    total = degrees.select(F.sum("degree")).first()[0] or 1
+    best = _assess(edges, degrees.withColumn("group", F.col("node")), total)
+    enough = max(best.possible_gain * _LEFT_TO_NEXT_LEVEL, tolerance)
+    moving, sweep = _MOST_MOVING, 0
+    while best.possible_gain > enough:
+        sweep += 1
+        lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**53)) / 2**53
+        moves = (lot < moving) | (F.col("node") == best.keenest)
+        group = F.when(moves, F.col("wish")).otherwise(F.col("group")).alias("group")
+        tried = _assess(edges, best.nodes.select("node", "degree", group), total)
+        if tried.modularity > best.modularity:
+            best, tried, moving = tried, best, min(2 * moving, _MOST_MOVING)
+        else:
+            moving /= 2
+        release(tried.nodes)
+    return best.nodes.select("node", "group")
+
+
+def _assess(edges: DataFrame, nodes: DataFrame, total: int) -> _Grouping:
+    """Find each node's best group. The modularity leaves out a part that no move changes."""
+    volumes = snapshot(nodes.groupBy("group").sum("degree").toDF("choice", "volume"))
     staying = F.col("choice") == F.col("group")
     others = F.col("volume") - F.when(staying, F.col("degree")).otherwise(0)
-    loss = F.col("degree") / total * others - F.col("weight")
-    for sweep in range(sweeps if total else 0):
-        labels = nodes.rows.selectExpr("node AS other", "group AS choice")
-        volumes = nodes.rows.groupBy(F.col("group").alias("choice")).agg(
-            F.sum("degree").alias("volume")
-        )
-        awake = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(_RESTING_ONE_IN)) > 0
-        nodes.advance(
-            edges.where(awake & (F.col("node") != F.col("other")))
-            .join(labels, "other")
-            .select("node", "choice", "weight")
-            .union(nodes.rows.select("node", "group", F.lit(0)))
-            .groupBy("node", "choice")
-            .agg(F.sum("weight").alias("weight"))
-            .join(volumes, "choice")
-            .join(nodes.rows, "node")
-            .groupBy("node", "degree")
-            .agg(F.min(F.struct(loss, ~staying, "choice")).choice.alias("group"))
+    worth = (F.col("weight") - F.col("degree") / total * others) / total
+    assessed = snapshot(
+        edges.where(F.col("node") != F.col("other"))
+        .join(nodes.selectExpr("node AS other", "group AS choice"), "other")
+        .select("node", "choice", "weight")
+        .union(nodes.select("node", "group", F.lit(0)))
+        .groupBy("node", "choice")
+        .agg(F.sum("weight").alias("weight"))
+        .join(volumes, "choice")
+        .join(nodes, "node")
+        .groupBy("node", "degree", "group")
+        .agg(
+            F.min(F.struct(-worth, ~staying, "choice")).choice.alias("wish"),
+            sum_where(staying, worth).alias("worth"),
+            (2 * (F.max(worth) - sum_where(staying, worth))).alias("gain"),
         )
-    return nodes.rows.select("node", "group")
+    )
+    release(volumes)
+    sums = "sum(worth)", "coalesce(sum(gain), 0)", "max(struct(gain, node)).node"
+    return _Grouping(assessed, *assessed.selectExpr(*sums).first())

@@ -1,5 +1,6 @@
 """How many clicks each page lies from the home page."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from trailmart.graph.forest import find_roots
 from trailmart.graph.links import followed_links, pages_of
 from trailmart.operators.requests import page_requests
 from trailmart.plans.combine import union_all
-from trailmart.plans.snapshots import LoopState, snapshot
+from trailmart.plans.snapshots import release, snapshot
 from trailmart.site import DEFAULT_SITE, Site
 
 _LEVELS_PER_LEAP = 12
+_MOST_RECENT_TABLES = 32
 
 
 def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -21,27 +23,51 @@ def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> Dat
 
     Pages whose depth changed pass it on, one link per pass, until none changes. A run of "next
     page" links would cost a pass per page, so a search that lasts also leaps along such runs.
+
+    A pass writes only the pages that it changes. From time to time the pages whose depth is final
+    are set aside, and the links into them dropped.
     """
-    links = snapshot(followed_links(page_requests(requests), site))
-    is_home = F.col("page") == site.home_page
-    pages = LoopState(pages_of(links).withColumns({"depth": F.when(is_home, 0), "new": is_home}))
+    all_links = snapshot(followed_links(page_requests(requests), site))
+    pages = pages_of(all_links)
+    changed = snapshot(pages.where(F.col("page") == site.home_page).withColumn("depth", F.lit(0)))
+    links, n_links = all_links, all_links.count()
+    settled, recent, n_recent, reread = [], [changed], 0, 0
     for level in count(1):
-        frontier = pages.rows.where("new").selectExpr("page AS source", "depth + 1 AS offer")
-        if frontier.isEmpty():
-            break
-        offers = links.join(frontier, "source").selectExpr("target AS page", "offer")
+        offers = links.join(changed.toDF("source", "depth"), "source")
+        offers = offers.selectExpr("target AS page", "depth + 1 AS offer")
         if level % _LEVELS_PER_LEAP == 0:
-            offers = offers.union(_leaps(pages.rows, links, level))
-        pages.advance(_accept_offers(pages.rows, offers))
-    return pages.rows.drop("new")
+            offers = offers.union(_leaps(_lowest_depths(recent), links, level))
+        changed = snapshot(_improvements(union_all(recent), offers))
+        if not (n_changed := changed.count()):
+            return _lowest_depths([pages, *settled, *recent])
+        recent.append(changed)
+        n_recent += n_changed
+        reread += n_recent
+        # Rewriting the links pays once the passes have reread as many rows of known pages.
+        if reread > n_links or len(recent) > _MOST_RECENT_TABLES:
+            known = snapshot(_lowest_depths(recent))
+            settled.append(known.where(F.col("depth") <= level))
+            into_settled = F.col("target") == F.col("page")
+            before, links = links, snapshot(links.join(settled[-1], into_settled, "left_anti"))
+            if before is not all_links:
+                release(before)
+            recent = [known.where(F.col("depth") >= level)]
+            n_links, n_recent, reread = links.count(), recent[0].count(), 0
+
 
+def _lowest_depths(parts: Sequence[DataFrame]) -> DataFrame:
+    return union_all(parts).groupBy("page").agg(F.min("depth").alias("depth"))
 
-def _accept_offers(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """Lower each page's `depth` to its best `offer`, and mark it `new` if that changes it."""
-    known = F.min("depth")
-    best = F.least(known, F.min("offer"))
-    per_page = union_all([pages, offers]).groupBy("page")
-    return per_page.agg(best.alias("depth"), (~best.eqNullSafe(known)).alias("new"))
+
+def _improvements(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The pages whose best `offer` is below their known `depth`, with that offer as their depth."""
+    return (
+        union_all([known, offers])
+        .groupBy("page")
+        .agg(F.min("depth").alias("known"), F.min("offer").alias("depth"))
+        .where("known IS NULL OR depth < known")
+        .drop("known")
+    )
 
 
 def _leaps(pages: DataFrame, links: DataFrame, level: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.plans.combine import union_all
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.snapshots import self_contained, snapshot
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def _still_advancing(latest: DataFrame) -> bool:
     return not (latest.where("NOT finished").isEmpty() or latest.where("finished").isEmpty())
 
 
+@self_contained
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node connected to it, for edges of two columns.
 

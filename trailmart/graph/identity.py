@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.requests import is_present
 from trailmart.graph.forest import connected_components
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.combine import with_totals
+from trailmart.plans.snapshots import release, snapshot
 
 _CLIENT = ["ip", "useragent"]
 
@@ -20,15 +21,14 @@ def visitor_identity_clusters(requests: DataFrame) -> DataFrame:
     with_cookie = requests.where(is_present("sessionid"))
     uses = snapshot(with_cookie.select("sessionid", *_CLIENT).distinct())
     known = uses.where(is_present("ip") & is_present("useragent"))
-    shared = (
+    shared = snapshot(
         known.groupBy(*_CLIENT)
         .agg(F.min("sessionid").alias("smallest"), F.count("*").alias("cookies"))
         .where(F.col("cookies") > 1)
     )
-    clusters = snapshot(
-        connected_components(known.join(shared, _CLIENT).select("sessionid", "smallest"))
-    )
-    sized = clusters.join(clusters.groupBy("component").count(), "component")
+    clusters = connected_components(known.join(shared, _CLIENT).select("sessionid", "smallest"))
+    release(shared)
+    sized = with_totals(clusters, ["component"], F.count("*").alias("count"))
     return (
         uses.select("sessionid")
         .distinct()

@@ -1,6 +1,7 @@
 """Solving `x = b + A x` for a sparse matrix that is stored as a table of weighted links."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.plans.combine import union_all
-from trailmart.plans.snapshots import LoopState, snapshot
+from trailmart.plans.snapshots import LoopState, self_contained, snapshot
 
 _STEPS_PER_ITERATE = 3
 _ITERATES = [f"iterate_{number}" for number in range(7)]
@@ -17,6 +18,7 @@ _SLOWDOWNS = [f"({earlier} - {later})" for earlier, later in pairwise(_CHANGES)]
 
 # The links of a hub are spread over tasks in shards of about this many.
 _LINKS_PER_SHARD = 50_000
+_LINKS_PER_TASK = 2_000_000
 _NODE = ["id", "shards"]
 
 
@@ -24,6 +26,7 @@ class ConvergenceError(RuntimeError):
     """An iteration did not reach its tolerance."""
 
 
+@self_contained
 def solve_fixed_point(
     links: DataFrame, constants: DataFrame, tolerance: float, max_cycles: int = 200
 ) -> DataFrame:
@@ -42,15 +45,16 @@ def solve_fixed_point(
     seeded = nodes.where(F.col("value") != 0)
     if seeded.isEmpty():
         return seeded.select("node", "value")
-    matrix, base = _sharded_links(links, nodes), seeded.select(*_NODE, "value")
+    base = seeded.select(*_NODE, "value")
     state = LoopState(base, keep=len(_ITERATES))
-    for _ in range(max_cycles):
-        iterates = [state.rows.select(*_NODE, "value")]
-        for _ in _ITERATES[1:]:
-            iterates.append(state.advance(_iterate(matrix, base, iterates[-1])))
-        state.advance(_extrapolated(state.advance(_side_by_side(iterates))))
-        if state.rows.where(F.col("change") > tolerance).isEmpty():
-            return state.rows.join(nodes.select("id", "node"), "id").select("node", "value")
+    with _held_in_place(_sharded_links(links, nodes)) as matrix:
+        for _ in range(max_cycles):
+            iterates = [state.rows.select(*_NODE, "value")]
+            for _ in _ITERATES[1:]:
+                iterates.append(state.advance(_iterate(matrix, base, iterates[-1])))
+            state.advance(_extrapolated(state.advance(_side_by_side(iterates))))
+            if state.rows.where(F.col("change") > tolerance).isEmpty():
+                return state.rows.join(nodes.select("id", "node"), "id").select("node", "value")
     raise ConvergenceError(f"no convergence to {tolerance} within {max_cycles} cycles")
 
 
@@ -73,6 +77,21 @@ def _sharded_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return snapshot(joined.select("sender", shard, "weight", *_NODE))
 
 
+@contextmanager
+def _held_in_place(stored: DataFrame) -> Iterator[DataFrame]:
+    """The links partitioned and sorted for their join, so that only the values move in each step.
+
+    What a lost executor held is rebuilt from the stored links.
+    """
+    tasks = stored.count() // _LINKS_PER_TASK + 1
+    held = stored.repartition(tasks, "sender", "shard").sortWithinPartitions("sender", "shard")
+    held.persist().count()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _iterate(matrix: DataFrame, base: DataFrame, values: DataFrame) -> DataFrame:
     for _ in range(_STEPS_PER_ITERATE):
         sent = values.selectExpr(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from trailmart.functions.referers import referring_page
 from trailmart.graph.linear import solve_fixed_point
 from trailmart.operators.requests import page_requests
-from trailmart.plans.combine import share_of_total
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.combine import share_of_total, with_totals
+from trailmart.plans.snapshots import release, snapshot
 from trailmart.site import DEFAULT_SITE, Site
 
 
@@ -35,10 +35,12 @@ def page_importance(
     """
     links = snapshot(followed_links(page_requests(requests), site))
     moves = links.where(F.col("source") != F.col("target"))
-    leaving = moves.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chances = moves.join(leaving, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("weight")
+    chances = snapshot(
+        with_totals(moves, ["source"], F.sum("weight").alias("leaving")).select(
+            "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("weight")
+        )
     )
     jumps = pages_of(links).select("page", F.lit(1.0)).toDF("node", "value")
     ranks = solve_fixed_point(chances, jumps, tolerance)
+    release(links, chances)
     return ranks.select(F.col("node").alias("page"), share_of_total(ranks, "value").alias("score"))

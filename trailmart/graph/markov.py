@@ -9,7 +9,7 @@ from trailmart.graph.linear import solve_fixed_point
 from trailmart.operators.requests import tracked_page_requests
 from trailmart.operators.visits import visit_steps
 from trailmart.plans.combine import swap_values
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.snapshots import release, snapshot
 from trailmart.site import DEFAULT_SITE, Site
 
 
@@ -24,11 +24,10 @@ def page_order_chance(
     arrivals = snapshot(steps.groupBy(F.col("previous.page").alias("origin"), "page").count())
     origin, page = F.col("origin"), F.col("page")
     # Reloading a page only delays the walker, so a run of views of one page is a single stay.
-    pages = arrivals.groupBy("page").agg(
-        F.sum("count").alias("views"), sum_where(~origin.eqNullSafe(page), "count").alias("stays")
-    )
+    stays = sum_where(~origin.eqNullSafe(page), "count").alias("stays")
+    pages = snapshot(arrivals.groupBy("page").agg(F.sum("count").alias("views"), stays))
     # Chance flows against the walk: a page draws it from the pages that it leads to.
-    links = (
+    links = snapshot(
         arrivals.where((origin != page) & (origin != site.order_page))
         .join(pages.withColumnRenamed("page", "origin"), "origin")
         .selectExpr("page AS source", "origin AS target", "count / stays AS weight")
@@ -37,6 +36,7 @@ def page_order_chance(
     choices = snapshot(swap_values(links.where("weight < 1"), "source", stand_ins))
     goal = pages.select(page, (page == site.order_page).cast("double")).toDF("node", "value")
     chances = stand_ins.join(solve_fixed_point(choices, goal, tolerance), "node")
+    release(arrivals, links, choices)
     chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
     return pages.join(chances, "page", "left").select("page", "views", chance.alias("chance"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailmart.functions.requests import is_present
 from trailmart.operators.requests import page_requests
 from trailmart.plans.ordered import with_serial_number
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.snapshots import self_contained, snapshot
 
 # A visitor who leads the audiences of many pages is spread over tasks in shards of this size.
 _PAGES_PER_SHARD = 2000
@@ -51,16 +51,17 @@ def similar_pages_by_audience(
     )
 
 
+@self_contained
 def _ranked_members(requests: DataFrame, min_audience: int) -> DataFrame:
     """Each page's visitors, with its `size`, their `activity` and their `place` in its order."""
     with_cookie = requests.where(is_present("sessionid"))
     reads = snapshot(page_requests(with_cookie).select("page", "sessionid").distinct())
+    # With stored totals, Spark splits the home page's audience and the gateway's pages over tasks.
     sizes = reads.groupBy("page").agg(F.count("*").alias("size"))
-    activity = reads.groupBy("sessionid").agg(F.count("*").alias("activity"))
-    members = reads.join(sizes.where(F.col("size") >= min_audience), "page").join(
-        activity, "sessionid"
-    )
-    return snapshot(with_serial_number(members, "place", ["activity", "sessionid"], ["page"]))
+    sizes = snapshot(sizes.where(F.col("size") >= min_audience))
+    activity = snapshot(reads.groupBy("sessionid").agg(F.count("*").alias("activity")))
+    members = reads.join(sizes, "page").join(activity, "sessionid")
+    return with_serial_number(members, "place", ["activity", "sessionid"], ["page"])
 
 
 def _candidate_pairs(members: DataFrame, similarity: float, min_audience: int) -> DataFrame:

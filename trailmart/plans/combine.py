@@ -1,6 +1,6 @@
 """Putting several tables or several Spark jobs together."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.plans.snapshots import snapshot
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
@@ -39,6 +41,14 @@ def swap_values(rows: DataFrame, name: str, pairs: DataFrame) -> DataFrame:
     )
 
 
+def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates over each row's group. Rows with a null key are left out.
+
+    The totals are stored first. Spark cannot split a hot key of a join with an inline aggregate.
+    """
+    return rows.join(snapshot(rows.groupBy(*keys).agg(*totals)), list(keys))
+
+
 def share_of_total(rows: DataFrame, name: str) -> Column:
     """Column `name` of `rows` divided by its sum, without gathering the rows in one window."""
     return F.col(name) / rows.select(F.sum(name)).scalar()

@@ -6,6 +6,9 @@ of the other side.
 """
 
 from collections import deque
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ _FOLDER_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, storage.TemporaryFolder] = WeakKeyDictionary()
+_made_in_step: ContextVar[list[storage.TemporaryFolder]] = ContextVar("made_in_step")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -31,6 +35,7 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = storage.TemporaryFolder(spark, _shared_folder(spark))
+    _made_in_step.get([]).append(folder)
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.parquet(f"{folder.location}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
@@ -44,6 +49,25 @@ def release(*snapshots: DataFrame) -> None:
         _folders.pop(stored).remove()
 
 
+def self_contained[**Options](step: Callable[Options, DataFrame]) -> Callable[Options, DataFrame]:
+    """Make a function return a snapshot, and free all other snapshots that it takes on the way."""
+
+    @wraps(step)
+    def run(*arguments: Options.args, **options: Options.kwargs) -> DataFrame:
+        made: list[storage.TemporaryFolder] = []
+        outer_step = _made_in_step.set(made)
+        try:
+            rows = step(*arguments, **options)
+        finally:
+            _made_in_step.reset(outer_step)
+        result = snapshot(rows)
+        for folder in made:
+            folder.remove()
+        return result
+
+    return run
+
+
 class LoopState:
     """The changing table of an iterative algorithm. Only the latest `keep` states stay stored."""
 
@@ -60,11 +84,6 @@ class LoopState:
             release(self._states.popleft())
         return self.rows
 
-    def release(self) -> None:
-        """Free all stored states."""
-        release(*self._states)
-        self._states.clear()
-
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext

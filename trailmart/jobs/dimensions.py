@@ -117,6 +117,6 @@ def rekey_star_topics(
         topics.replace(clean_topics.read())
 
     journal = Journal(spark, f"{work_folder}/journal")
-    journal.claim(star_table)
+    journal.claim(star_table, dimensions)
     journal.once("plan-ids", plan_ids)
     journal.once("rewrite-tables", rewrite_tables)

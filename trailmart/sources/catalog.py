@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.session import setting
 from trailmart.sources import storage
 from trailmart.sources.layouts import Layout
 
@@ -16,14 +17,34 @@ _overwrite_mode_lock = Lock()
 _views_lock = Lock()
 
 
-def create_table(spark: SparkSession, name: str, layout: Layout, folder: str | None = None) -> None:
-    """Create a Parquet table unless it exists: managed, or external over the files in `folder`."""
-    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({layout.schema}) USING parquet"
+def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    """Create a database unless it exists. Its managed tables lie in `folder` if that is given."""
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
+    if folder:
+        statement += " LOCATION :folder"
+        folder = storage.qualified(spark, folder)
+    spark.sql(statement, args={"name": name, "folder": folder})
+
+
+def create_table(
+    spark: SparkSession,
+    name: str,
+    layout: Layout,
+    folder: str | None = None,
+    storage_format: str = "parquet",
+) -> None:
+    """Create a table unless it exists: managed, or external over the files in `folder`."""
+    if not storage_format.isalnum():
+        raise ValueError(f"{storage_format!r} is not the name of a storage format")
+    statement = (
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({layout.schema}) USING {storage_format}"
+    )
     if layout.partition_by:
         statement += f" PARTITIONED BY ({', '.join(layout.partition_by)})"
     if folder:
         statement += " LOCATION :folder"
         folder = storage.qualified(spark, folder)
+        storage.make_folder(spark, folder)
     spark.sql(statement, args={"name": name, "folder": folder})
     if folder and layout.partition_by:
         spark.catalog.recoverPartitions(name)
@@ -35,14 +56,9 @@ def insert_overwrite(rows: DataFrame, name: str, only_present_partitions: bool)
     `insertInto` ignores the writer option for this choice, so the session's setting is changed
     for the length of the write.
     """
-    settings = rows.sparkSession.conf
-    with _overwrite_mode_lock:
-        previous = settings.get(_OVERWRITE_MODE)
-        settings.set(_OVERWRITE_MODE, "dynamic" if only_present_partitions else "static")
-        try:
-            rows.write.insertInto(name, overwrite=True)
-        finally:
-            settings.set(_OVERWRITE_MODE, previous)
+    mode = "dynamic" if only_present_partitions else "static"
+    with _overwrite_mode_lock, setting(rows.sparkSession, _OVERWRITE_MODE, mode):
+        rows.write.insertInto(name, overwrite=True)
 
 
 def sql_over_views(

@@ -49,6 +49,12 @@ RAW = Layout(
     "ip STRING, sessionid STRING, time STRING, url STRING, status STRING, sentbytes STRING, "
     "referer STRING, useragent STRING"
 )
+DATED_REQUESTS = Layout(
+    "line_id BIGINT, ip STRING, sessionid STRING, logged_time STRING, format_no INT, "
+    "time TIMESTAMP_NTZ, url STRING, status STRING, sentbytes STRING, referer STRING, "
+    "useragent STRING, year STRING, month STRING, day STRING",
+    ("year", "month", "day"),
+)
 DETAIL = Layout(
     "ip STRING, district STRING, sessionid STRING, time TIMESTAMP_NTZ, url STRING, status STRING, "
     "sentbytes STRING, referer STRING, referer_raw STRING, useragent STRING, "

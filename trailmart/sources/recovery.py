@@ -3,13 +3,27 @@
 Both helpers assume that one job at a time writes a table.
 """
 
+import json
 from collections.abc import Callable
+from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmart.sources import storage
 
 
+def digest_of(*tables: DataFrame) -> str:
+    """A text that changes with the rows of the tables, but not with their order."""
+    hashes = [
+        rows.select(F.xxhash64(F.lit(number), F.to_json(F.struct("*"))).alias("hash"))
+        for number, rows in enumerate(tables)
+    ]
+    total = F.sum(F.col("hash").cast("decimal(38, 0)"))
+    return str(reduce(DataFrame.union, hashes).select(total).first()[0])
+
+
 class Journal:
     """Remembers, in a folder, which steps of a job have finished."""
 
@@ -17,14 +31,19 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
-    def claim(self, run: str) -> None:
-        """Tie the journal to one run, so that another run cannot skip steps it never did."""
-        note = f"{self.folder}/run"
+    def claim(self, *facts: str) -> None:
+        """Tie the journal to one run, so that another run cannot skip steps it never did.
+
+        The `facts` must tell apart any two runs that read or write different things.
+        """
+        note, run = f"{self.folder}/run", sha256(json.dumps(facts).encode()).hexdigest()
         owner = storage.read_note(self.spark, note)
         if not owner:
             storage.write_note(self.spark, note, run)
         elif owner != run:
-            raise ValueError(f"{self.folder} belongs to a run over other inputs; use a new folder")
+            raise ValueError(
+                f"{self.folder} belongs to a run with other inputs or outputs; use a new folder"
+            )
 
     def once(self, step: str, action: Callable[[], object]) -> bool:
         """Run `action` unless `step` has finished before, and tell whether it ran now.
@@ -63,5 +82,6 @@ class StagingArea:
         return reader.parquet(self._rows)
 
     def release(self) -> None:
-        """Declare the staged change applied, so that its name can be used for the next one."""
+        """Declare the staged change applied. Its rows are dropped and its name is free again."""
         storage.write_note(self._spark, self._note, "")
+        self._spark.range(0).write.parquet(self._rows, mode="overwrite")

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whichever file system Spark can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +40,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def partition_folder(spark: SparkSession, columns: Sequence[str], values: Sequence[str]) -> str:
+    """The subfolder in which Spark keeps the partition with these values. Empty text is null."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join(map(names.getPartitionPathString, columns, values))
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is no such file."""
     system, path = _resolve(spark, location)

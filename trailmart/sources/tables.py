@@ -2,6 +2,7 @@
 
     /data/star, s3a://bucket/star      Parquet files in a folder
     table:web.star                     a table of the session's catalog
+    table:web.star:orc@/data/star      the same; if absent, made in that format and folder
     jdbc:mysql://host/reports#pv_fact  a table of a database
 """
 
@@ -10,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from secrets import randbits
 from typing import Self
+from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ JDBC_PREFIX = "jdbc:"
 JDBC_SETTINGS_PREFIX = "spark.trailmart.jdbc."
 NAME_PLACEHOLDER = "{name}"
 
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 class Table(ABC):
     """A stored table with a declared layout. Writers pick its columns by name."""
@@ -47,8 +51,11 @@ class Table(ABC):
         """Make `rows` the whole content, creating the table if it is absent."""
 
     @abstractmethod
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and leave all others unwritten."""
+    def replace_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
+        """Replace the partitions that occur in `rows` and leave all others unwritten.
+
+        Without `regroup` the rows are not shuffled first, and each task writes those it holds.
+        """
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
@@ -67,25 +74,38 @@ class Table(ABC):
 
     def read_partitions(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named partitions. The files of other partitions are not opened."""
-        return self.read().where(self.partition_name().isin(list(names)))
+        rows = self.read()
+        # Tests of the plain columns reach catalogs, databases and Parquet statistics too.
+        for place, name in enumerate(self.layout.partition_by):
+            parts = {unquote_plus(each.split("/")[place]) for each in names}
+            values = [F.lit(part).cast(self.layout.types[name]) for part in sorted(parts - {""})]
+            rows = rows.where(F.col(name).isin(values) | (F.isnull(name) & F.lit("" in parts)))
+        return rows.where(self.partition_name().isin(list(names)))
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The given days of a table partitioned first by a date."""
+        return self.read().where(F.col(self.layout.partition_by[0]).isin(list(days)))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = self.layout.types.items()
         return rows.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in types])
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Rebalancing gathers a small partition into one file and splits a large one over tasks."""
         rows = rows.select(*self.layout.columns)
         partition_by = self.layout.partition_by
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
+        return rows.hint("rebalance", *partition_by) if partition_by and regroup else rows
 
 
 class FolderTable(Table):
     """Parquet files in a folder. The declared layout keeps a partition value `01` as text."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout):
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: Layout, rows_per_file: int | None = None
+    ):
         super().__init__(spark, layout)
         self.folder = folder
+        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -114,12 +134,27 @@ class FolderTable(Table):
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.folder, mode="overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
+        writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite")
 
+    def empty_partition(self, name: str) -> None:
+        """Replace the named partition with one that has no rows."""
+        values = [unquote_plus(part) for part in name.split("/")]
+        folder = storage.partition_folder(self.spark, self.layout.partition_by, values)
+        nothing = self.no_rows().drop(*self.layout.partition_by)
+        self._refuse_if_streamed()
+        nothing.write.parquet(f"{self.folder}/{folder}", mode="overwrite")
+
+    def files(self) -> DataFrame:
+        """The `path` and the partition columns of every data file."""
+        columns = [f"{name} {self.layout.types[name]}" for name in self.layout.partition_by]
+        schema = ", ".join([_FILE_SCHEMA, *columns])
+        listed = self.spark.read.format("binaryFile").schema(schema).load(self.folder)
+        return listed.select("path", *self.layout.partition_by)
+
     def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The given days of a table partitioned first by a date. Other days are not even listed."""
+        """The given days. The files of other days are not even listed."""
         folders = [self._day_folder(day) for day in days]
         present = [folder for folder in folders if storage.exists(self.spark, folder)]
         if not present:
@@ -137,24 +172,38 @@ class FolderTable(Table):
     def _day_folder(self, day: date) -> str:
         return f"{self.folder}/{self.layout.partition_by[0]}={day.isoformat()}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+        self._refuse_if_streamed()
+        writer = self._arranged(rows, regroup).write.options(**self._options)
+        return writer.partitionBy(list(self.layout.partition_by))
+
+    def _refuse_if_streamed(self) -> None:
         if self.is_streamed():
             raise ValueError(f"{self.folder} is written by a stream and takes no other rows")
-        return self._arranged(rows).write.partitionBy(list(self.layout.partition_by))
 
 
 class CatalogTable(Table):
     """A table of the session's catalog, such as a Hive table.
 
-    Columns are cast on reading, so older tables that hold keys as text are read as they are.
+    Columns are cast on reading, so older tables that hold keys as text are read as they are. A new
+    table has the given `storage_format`, and is external if a `folder` is given.
     """
 
-    def __init__(self, spark: SparkSession, name: str, layout: Layout):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        layout: Layout,
+        folder: str | None = None,
+        storage_format: str = "parquet",
+    ):
         super().__init__(spark, layout)
         self.name = name
+        self._folder = folder
+        self._storage_format = storage_format
 
     def create_if_absent(self) -> Self:
-        catalog.create_table(self.spark, self.name, self.layout)
+        catalog.create_table(self.spark, self.name, self.layout, self._folder, self._storage_format)
         return self
 
     def read(self) -> DataFrame:
@@ -168,9 +217,10 @@ class CatalogTable(Table):
         self.create_if_absent()
         catalog.insert_overwrite(self._arranged(rows), self.name, only_present_partitions=False)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
         self.create_if_absent()
-        catalog.insert_overwrite(self._arranged(rows), self.name, only_present_partitions=True)
+        arranged = self._arranged(rows, regroup)
+        catalog.insert_overwrite(arranged, self.name, only_present_partitions=True)
 
 
 class DatabaseTable(Table):
@@ -203,7 +253,7 @@ class DatabaseTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
         raise ValueError(f"{self.name} is a database table and has no partitions to replace")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -211,9 +261,11 @@ class DatabaseTable(Table):
 
 
 def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
-    """The table at a location: a folder, `table:NAME` or `jdbc:URL#NAME`."""
+    """The table at a location: a folder, `table:NAME[:FORMAT][@FOLDER]` or `jdbc:URL#NAME`."""
     if location.startswith(CATALOG_PREFIX):
-        return CatalogTable(spark, location.removeprefix(CATALOG_PREFIX), layout)
+        described, _, folder = location.removeprefix(CATALOG_PREFIX).partition("@")
+        name, _, storage_format = described.partition(":")
+        return CatalogTable(spark, name, layout, folder or None, storage_format or "parquet")
     if location.startswith(JDBC_PREFIX):
         url, separator, name = location.rpartition("#")
         if not separator:

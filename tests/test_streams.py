@@ -4,12 +4,20 @@ import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from itertools import count
 
 import pytest
 
 from tests.datasets import at, hit, log_line, request, write_table
-from tests.helpers import bag, data_files, stopped_after, write_lines
+from tests.helpers import (
+    bag,
+    data_files,
+    executed_plans,
+    rows_shuffled,
+    stopped_after,
+    write_lines,
+)
 from trailmart.sources.dataset import dataset_store, table_path
 from trailmart.sources.layouts import REJECTED_LOG_LINES, REQUESTS, STAR
 from trailmart.sources.tables import FolderTable
@@ -195,3 +203,42 @@ def test_a_late_hit_fuses_two_visits_and_empties_a_day(stream):
     found = job.result(visits.LIVE_VISITS, "visit_start", "visit_end", "hits")
     assert found == Counter([(before, after, 3), (at(days=4), at(days=4), 1)])
     assert later_day and later_day <= data_files(job.output)
+
+
+def redirect(**changes):
+    return request(status="302", **changes)
+
+
+@pytest.mark.parametrize(
+    ("run", "output", "layout", "record"),
+    [
+        (visits.stream_visits, "visit_table", STAR, hit),
+        (reports.stream_hourly_pv_uv, "report_table", STAR, hit),
+        (reports.stream_top_pages, "report_table", REQUESTS, request),
+        (reports.stream_redirect_follow_ups, "report_table", REQUESTS, redirect),
+        (ingest.stream_drop_repeated_requests, "request_table", REQUESTS, request),
+    ],
+    ids=["visits", "hours", "pages", "redirects", "repeats"],
+)
+def test_late_rows_do_not_shuffle_the_state_of_other_keys(
+    stream, tmp_path, small_dataset, run, output, layout, record
+):
+    offered = {"dimensions": dataset_store(small_dataset), "quarantine": str(tmp_path / "bad")}
+    needed = offered.keys() & signature(run).parameters
+    job = stream(run, output, **{name: offered[name] for name in needed})
+    crowd = [record(time=at(seconds=n), sessionid=str(n)) for n in range(3000)]
+    if layout is REQUESTS:
+        crowd = [row | {"url": f"GET /{row['sessionid']}"} for row in crowd]
+    job.deliver(layout, crowd)
+    with executed_plans() as plans:
+        job.deliver(layout, [record(time=at(hours=hours), sessionid="late") for hours in (-2, 2)])
+    assert 0 < sum(map(rows_shuffled, plans)) < 50
+
+
+def test_a_batch_writes_one_file_for_a_quiet_date(stream, tmp_path):
+    job = stream(ingest.stream_ingest_access_log, "raw_table", quarantine=str(tmp_path / "bad"))
+    for number in range(4):
+        lines = [log_line(request(time=at(days=days))) for days in range(3)]
+        write_lines(tmp_path / f"source/{number}.log", lines)
+    job.run()
+    assert len(data_files(job.output)) == 3

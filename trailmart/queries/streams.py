@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.operators.visits import with_lengths
+from trailmart.operators.visits import with_lengths, with_narrow_depth
 from trailmart.plans.snapshots import scratch_folder
 from trailmart.queries.scratch import scratch_table
 from trailmart.sources.dataset import dataset_store, load, table_path
@@ -68,7 +68,8 @@ def stream_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The visit table, corrected for late hits, after all hits have arrived."""
     table = scratch_table(spark, visits.LIVE_VISITS)
     visits.stream_visits(spark, visit_table=table.folder, **_replayed(spark, folder, "star_hits"))
-    return with_lengths(table.read()).select("sessionid", "visit_start", "visit_end", "steplength")
+    lengths = with_narrow_depth(with_lengths(table.read()))
+    return lengths.select("sessionid", "visit_start", "visit_end", "steplength")
 
 
 def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,7 @@ def stream_redirect_follow_ups(spark: SparkSession, folder: str) -> DataFrame:
     report = scratch_table(spark, reports.REDIRECTS)
     arrivals = _replayed(spark, folder, "request_log")
     reports.stream_redirect_follow_ups(spark, report_table=report.folder, **arrivals)
-    return report.read().drop("day")
+    return report.read().drop("slot", "day")
 
 
 def _replayed(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:

@@ -1,8 +1,8 @@
 """Jobs that keep tables up to date while files arrive.
 
 No row is ever dropped as late, so no watermark could bound state that executors hold. State that
-grows with the traffic therefore lives in tables partitioned by day, and a batch reads and writes
-only the days that it touches.
+grows with the traffic therefore lives in tables partitioned by day. A batch scans the days that it
+can touch, and shuffles only the stored rows that have its own keys.
 
 Every job takes a `source` folder and a `checkpoint` folder. Restarted with the same checkpoint,
 it loses and repeats nothing. `files_per_batch` limits the size of a batch. A job processes what

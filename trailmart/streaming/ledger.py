@@ -7,31 +7,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trailmart.plans.combine import union_all
 from trailmart.sources.layouts import Layout
 from trailmart.sources.recovery import StagingArea
 from trailmart.sources.tables import FolderTable, Table
-from trailmart.streaming.runtime import cached
+from trailmart.streaming.runtime import cached, keys_of
 
 _BATCHES_PER_COMPACTION = 20
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def daily_report_sink(
-    rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], report: Table, checkpoint: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarize: Transform,
+    report: Table,
+    checkpoint: str,
+    select: Transform = lambda candidates: candidates,
 ) -> DataStreamWriter:
-    """A writer that replaces, after each batch, the days of `report` that the batch changes.
+    """A writer that renews, after each batch, the rows of `report` that have the batch's `keys`.
 
     Each of the streaming `rows` belongs to one `day`. `summarize` is given the ledger entries of
-    some days, which are such rows with a `count` and may repeat, and returns the report's rows
-    for those days. The report is never read, so writing it is safe to repeat.
+    those keys, which are such rows with a `count` and may repeat, and returns their report rows.
+    The other rows of their days are copied and not computed again. `select` sees both kinds, and
+    returns what is stored.
     """
     report.create_if_absent()
     ledger = _Ledger(rows, f"{checkpoint}/ledger")
+    staging = StagingArea(rows.sparkSession, f"{checkpoint}/staged")
+    scope = ["day", *keys]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = ledger.enter(batch, batch_id)
-        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-            ledger.compact(days, batch_id)
-        report.replace_partitions(summarize(ledger.entries.read_days(days)))
+        with cached(batch.groupBy(*rows.columns).count()) as counts, keys_of(counts, scope) as own:
+            days = [row.day for row in own.select("day").distinct().collect()]
+            ledger.enter(counts, days, batch_id)
+
+            def renewed_days() -> DataFrame:
+                renewed = summarize(ledger.entries.read_days(days).join(own, scope, "left_semi"))
+                others = report.read_days(days).join(own, scope, "left_anti")
+                return select(union_all([others, renewed.hint("rebalance", "day")]))
+
+            staged = staging.stage(f"batch {batch_id}", renewed_days)
+        report.replace_partitions(staged, regroup=False)
 
     return rows.writeStream.foreachBatch(apply)
 
@@ -47,13 +65,13 @@ class _Ledger:
         self._staging = StagingArea(rows.sparkSession, f"{folder}/staged")
         self._keys = rows.columns
 
-    def enter(self, batch: DataFrame, batch_id: int) -> list[date]:
-        """Count a batch and return its days. A repeated batch overwrites its own entries."""
-        with cached(batch.groupBy(*self._keys).count()) as counts:
-            self.entries.replace_partitions(counts.withColumn("batch", F.lit(batch_id)))
-            return [row.day for row in counts.select("day").distinct().collect()]
+    def enter(self, counts: DataFrame, days: Sequence[date], batch_id: int) -> None:
+        """Store the counts of a batch. A repeated batch overwrites its own entries."""
+        self.entries.replace_partitions(counts.withColumn("batch", F.lit(batch_id)))
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            self._compact(days, batch_id)
 
-    def compact(self, days: Sequence[date], batch_id: int) -> None:
+    def _compact(self, days: Sequence[date], batch_id: int) -> None:
         """Fold all entries of each day into those of the given batch, the latest one."""
 
         def totals() -> DataFrame:

@@ -22,7 +22,7 @@ TOP_PAGES = Layout("position INT, page STRING, views BIGINT, day DATE", ("day",)
 ERROR_ALERTS = Layout("span_start TIMESTAMP_NTZ, requests BIGINT, errors BIGINT, alert BOOLEAN")
 REDIRECTS = Layout(
     "sessionid STRING, redirect_time TIMESTAMP_NTZ, url STRING, follow_time TIMESTAMP_NTZ, "
-    "day DATE",
+    "slot BIGINT, day DATE",
     ("day",),
 )
 
@@ -60,7 +60,7 @@ def stream_hourly_pv_uv(
         .select("day", "hour_start", "referer", "sessionid")
     )
     report = open_table(spark, report_table, HOURLY_PV_UV)
-    writer = daily_report_sink(hits, summarize, report, checkpoint)
+    writer = daily_report_sink(hits, ["hour_start"], summarize, report, checkpoint)
     run_streams({"hours": writer}, checkpoint, every_seconds)
 
 
@@ -74,10 +74,15 @@ def stream_top_pages(
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> None:
-    """Keep a leaderboard of each day's `count` most viewed pages as requests arrive."""
+    """Keep a leaderboard of each day's `count` most viewed pages as requests arrive.
+
+    Views only grow, so only the pages of a batch can displace those on the board.
+    """
 
     def summarize(entries: DataFrame) -> DataFrame:
-        totals = entries.groupBy("day", "page").agg(F.sum("count").alias("views"))
+        return entries.groupBy("day", "page").agg(F.sum("count").alias("views"))
+
+    def leaders(totals: DataFrame) -> DataFrame:
         return first_per_group(totals, count, ["day"], [F.desc("views"), "page"])
 
     requests = read_arrivals(spark, source, REQUESTS, files_per_batch)
@@ -87,7 +92,7 @@ def stream_top_pages(
         .select(day_of("time").alias("day"), "page")
     )
     report = open_table(spark, report_table, TOP_PAGES)
-    writer = daily_report_sink(views, summarize, report, checkpoint)
+    writer = daily_report_sink(views, ["page"], summarize, report, checkpoint, leaders)
     run_streams({"pages": writer}, checkpoint, every_seconds)
 
 
@@ -158,7 +163,8 @@ def stream_redirect_follow_ups(
         .select("sessionid", "time", F.when(is_redirect, F.col("url")).alias("url"))
     )
     report = open_table(spark, report_table, REDIRECTS)
-    writer = daily_report_sink(_file_by_slot(events), _match_redirects, report, checkpoint)
+    keys = ["sessionid", "slot"]
+    writer = daily_report_sink(_file_by_slot(events), keys, _match_redirects, report, checkpoint)
     run_streams({"redirects": writer}, checkpoint, every_seconds)
 
 
@@ -184,6 +190,6 @@ def _match_redirects(entries: DataFrame) -> DataFrame:
         .where(F.col("url").isNotNull())
         .withColumn("follow_time", F.when(in_time, F.col("next_success")))
         .withColumnRenamed("time", "redirect_time")
-        .select("slot", *REDIRECTS.columns)
+        .select(*REDIRECTS.columns)
         .distinct()
     )

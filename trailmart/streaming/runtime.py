@@ -1,13 +1,14 @@
 """Starting, feeding and awaiting file streams."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from trailmart.plans.snapshots import release, snapshot
 from trailmart.sources.layouts import Layout
 from trailmart.sources.tables import FolderTable
 
@@ -41,7 +42,11 @@ def file_sink(rows: DataFrame, folder: str, layout: Layout) -> DataStreamWriter:
     table = FolderTable(rows.sparkSession, folder, layout)
     if table.exists() and not table.is_streamed() and not table.read().isEmpty():
         raise ValueError(f"{folder} already holds rows, which a stream would hide from readers")
-    writer = rows.select(*layout.columns).writeStream.format("parquet").option("path", folder)
+    rows = rows.select(*layout.columns)
+    if layout.partition_by:
+        # A date with a few late rows gets one file, and a busy date is spread over several tasks.
+        rows = rows.hint("rebalance", *layout.partition_by)
+    writer = rows.writeStream.format("parquet").option("path", folder)
     return writer.partitionBy(list(layout.partition_by))
 
 
@@ -70,6 +75,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def keys_of(batch: DataFrame, names: Sequence[str]) -> Iterator[DataFrame]:
+    """The distinct keys of a batch, stored for the length of a `with` block.
+
+    Their size is then known, so Spark sends a few keys to the stored state and leaves that in
+    place.
+    """
+    keys = snapshot(batch.select(*names).distinct())
+    try:
+        yield keys
+    finally:
+        release(keys)
+
+
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> Replay:
     """Lay a stored table out as files in a new folder, to backfill a stream in about `batches`."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

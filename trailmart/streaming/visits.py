@@ -11,7 +11,7 @@ from trailmart.plans.combine import union_all
 from trailmart.sources.layouts import STAR, Layout
 from trailmart.sources.recovery import StagingArea
 from trailmart.sources.tables import FolderTable
-from trailmart.streaming.runtime import cached, read_arrivals, run_streams
+from trailmart.streaming.runtime import cached, keys_of, read_arrivals, run_streams
 
 LIVE_VISITS = Layout(
     "sessionid STRING, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, hits BIGINT, "
@@ -34,15 +34,20 @@ def stream_visits(
 
     A late hit may extend a visit or fuse two, and no superseded row remains. The table is
     partitioned by the day on which a visit ends. A hit can only touch visits that end after it
-    or shortly before, so older days are not read, however long a visit lasts.
+    or shortly before, so older days are not read, however long a visit lasts. Only the visits of
+    the batch's own cookies are fused again. The others of a changed day are copied as they are.
     """
     table = FolderTable(spark, visit_table, LIVE_VISITS).create_if_absent()
     staging = StagingArea(spark, f"{checkpoint}/staged")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_updated_visits(table, batch, gap_minutes)) as visits:
-            staged = staging.stage(f"batch {batch_id}", partial(_changed_days, visits))
-        table.replace_partitions(staged.where(F.col("hits").isNotNull()))
+        with (
+            keys_of(batch, ["sessionid"]) as cookies,
+            cached(_updated_visits(table, batch, cookies, gap_minutes)) as visits,
+        ):
+            changed = partial(_changed_days, table, cookies, visits)
+            staged = staging.stage(f"batch {batch_id}", changed)
+        table.replace_partitions(staged.where(F.col("hits").isNotNull()), regroup=False)
         sizes = staged.groupBy("end_day").agg(F.count("hits").alias("visits"))
         for emptied in sizes.where(F.col("visits") == 0).collect():
             table.replace_day(emptied.end_day, table.no_rows())
@@ -52,12 +57,14 @@ def stream_visits(
     run_streams({"visits": writer}, checkpoint, every_seconds)
 
 
-def _updated_visits(table: FolderTable, hits: DataFrame, gap_minutes: int) -> DataFrame:
-    """The stored visits that end late enough to be touched by `hits`, fused with those hits."""
+def _updated_visits(
+    table: FolderTable, hits: DataFrame, cookies: DataFrame, gap_minutes: int
+) -> DataFrame:
+    """The cookies' visits that end late enough to be touched by `hits`, fused with those hits."""
     reach = F.min("time") - seconds(break_seconds(gap_minutes))
     first_day = hits.select(day_of(reach)).first()[0]
     stored_day = F.col("end_day")
-    stored = table.read().where(stored_day >= F.lit(first_day))
+    stored = table.read().where(stored_day >= F.lit(first_day)).join(cookies, "sessionid", "semi")
     return fuse_spans(
         union_all([stored, spans_of(hits, gap_minutes=gap_minutes)]),
         F.bool_or(stored_day.isNull()).alias("changed"),
@@ -66,12 +73,14 @@ def _updated_visits(table: FolderTable, hits: DataFrame, gap_minutes: int) -> Da
     ).withColumn("end_day", day_of("visit_end"))
 
 
-def _changed_days(visits: DataFrame) -> DataFrame:
+def _changed_days(table: FolderTable, cookies: DataFrame, visits: DataFrame) -> DataFrame:
     """All visits of each day that gains or loses one, plus one row with nothing but that day.
 
     The extra row marks days that lose their only visit to a later day.
     """
     touched = F.sequence(F.coalesce("earliest_stored_day", "end_day"), "end_day")
     days = visits.where("changed").select(F.explode(touched).alias("end_day")).distinct()
-    content = visits.join(days, "end_day", "left_semi").select(*LIVE_VISITS.columns)
-    return union_all([content, days])
+    dates = [row.end_day for row in days.collect()]
+    others = table.read_days(dates).join(cookies, "sessionid", "anti")
+    own = visits.where(F.col("end_day").isin(dates)).select(*LIVE_VISITS.columns)
+    return union_all([others, own.hint("rebalance", "end_day"), days])

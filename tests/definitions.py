@@ -24,12 +24,14 @@ from trailmart.queries import (
 DEFINITIONS = {
     layers.ingest_access_log: layers_sql.RAW_ROWS,
     layers.malformed_log_lines: layers_sql.MALFORMED_LINES,
+    layers.date_mixed_format_logs: layers_sql.DATED_REQUESTS,
     layers.enrich_requests: layers_sql.DETAIL_ROWS,
     layers.filter_static_assets: layers_sql.REQUESTS_WITHOUT_ASSETS,
     layers.classify_requests: layers_sql.CLASSIFIED_ROWS,
     layers.load_star_table: layers_sql.STAR_ROWS,
     layers.reload_star_partitions: layers_sql.RELOADED_PARTITIONS,
     layers.restore_star_from_csv: layers_sql.RESTORED_STAR,
+    layers.load_external_warehouse: layers_sql.WAREHOUSE_INVENTORY,
     dimensions.export_dimensions: dimensions_sql.EXPORTED_DIMENSIONS,
     dimensions.load_dimension_files: dimensions_sql.DIMENSIONS_WITH_FILES,
     dimensions.build_time_dimension: dimensions_sql.TIME_DIMENSION,
@@ -54,6 +56,8 @@ DEFINITIONS = {
     maintenance.merge_late_log_lines: maintenance_sql.MERGED_REQUESTS,
     maintenance.restate_districts: maintenance_sql.DISTRICT_CHANGES,
     maintenance.refresh_daily_pv: maintenance_sql.DAILY_PV,
+    maintenance.visitor_region_history: maintenance_sql.REGION_HISTORY,
+    maintenance.archive_old_requests: maintenance_sql.REQUESTS_BY_TIER,
     visits.tag_hits_with_visits: visits_sql.VISIT_FACT,
     visits.publish_visit_lengths: visits_sql.VISIT_LENGTHS,
     visits.visit_lengths_without_last: visits_sql.VISIT_LENGTHS_WITHOUT_LAST,
@@ -77,10 +81,12 @@ DEFINITIONS = {
     audits.broken_links: audits_sql.BROKEN_LINKS,
     audits.request_bursts: audits_sql.REQUEST_BURSTS,
     audits.concurrent_visits: audits_sql.CONCURRENT_VISITS,
+    audits.cache_savings: audits_sql.CACHE_SAVINGS,
     traffic.daily_top_topics: traffic_sql.DAILY_TOP_TOPICS,
     traffic.daily_traffic_summary: traffic_sql.DAILY_TRAFFIC_SUMMARY,
     traffic.pv_uv_cube: traffic_sql.PV_UV_CUBE,
     traffic.hourly_pv_anomalies: traffic_sql.HOURLY_PV_ANOMALIES,
+    traffic.explain_weekly_pv_change: traffic_sql.WEEKLY_PV_CHANGE,
     traffic.rolling_active_visitors: traffic_sql.ROLLING_ACTIVE_VISITORS,
     traffic.weekly_retention: traffic_sql.WEEKLY_RETENTION,
     traffic.visitor_profiles: traffic_sql.VISITOR_PROFILES,

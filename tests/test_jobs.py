@@ -24,17 +24,6 @@ LOG = [
 ]
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    def make(name, layout, records=None):
-        made = FolderTable(spark, str(tmp_path / name), layout)
-        if records:
-            made.replace(frame(spark, layout, records))
-        return made
-
-    return make
-
-
 @pytest.fixture
 def logs(tmp_path):
     return write_lines(tmp_path / "logs/web1.log", LOG)
@@ -108,7 +97,7 @@ def test_reports_reach_a_database_with_the_hours_in_order(spark, small_dataset):
 
 
 def test_restarted_warehouse_run_keeps_layers_and_publishes_once(
-    spark, tmp_path, logs, lookups, awkward_dataset
+    spark, tmp_path, logs, lookups, awkward_dataset, small_dataset
 ):
     store = str(tmp_path / "reports")
     topics = publish.published_table(spark, store, "pv_topic")
@@ -130,6 +119,13 @@ def test_restarted_warehouse_run_keeps_layers_and_publishes_once(
     # The dimensions hold North, South and data twice each, which multiplies their hits.
     assert bag(topics.read()) == {("spark", 2): 2, ("data", 24): 1}
     assert data_files(tmp_path / "work/star") == star_files
+    for change in (
+        {"report_store": str(tmp_path / "elsewhere")},
+        {"rules": write_lines(tmp_path / "other-rules.txt", ["news /"])},
+        {"dimensions": dataset_store(small_dataset)},
+    ):
+        with pytest.raises(ValueError, match="other inputs"):
+            run(logs=logs, **change)
     with pytest.raises(ValueError, match="other inputs"):
         run(logs=write_lines(tmp_path / "logs/web1.log", LOG[:1]))
 

@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import at, hit
-from tests.helpers import bag, frame
+from tests.helpers import bag, executed_plans, frame
 from trailmart.jobs.layers import classify_by_files
-from trailmart.operators.parsing import parse_access_log
+from trailmart.operators import parsing
 from trailmart.operators.visits import spans_of
 from trailmart.plans.combine import run_together
 from trailmart.plans.cooccurrence import cooccurrence
 from trailmart.plans.ordered import with_preceding, with_serial_number
-from trailmart.plans.snapshots import LoopState, scratch_folder, snapshot
+from trailmart.plans.snapshots import LoopState, release, scratch_folder, self_contained, snapshot
 from trailmart.queries.index import QUERIES
 from trailmart.sources.dataset import load, table_path
 from trailmart.sources.layouts import STAR
@@ -64,23 +64,40 @@ def test_cooccurrence_equals_counting_pairs(spark, tile):
     assert {(a, b): count for a, b, count in cooccurrence(rows, "ids", tile).collect()} == pairs
 
 
-def test_snapshots_go_to_the_sessions_shared_folder_and_loops_reuse_space(spark, tmp_path):
+def test_snapshots_go_to_the_sessions_shared_folder_and_are_freed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in name for name in snapshot(session.range(3)).inputFiles())
+    stored = snapshot(session.range(3))
+    assert all(str(tmp_path) in name for name in stored.inputFiles())
+    release(stored)
+    assert not list(tmp_path.iterdir())
 
     state = LoopState(session.range(1))
     for _ in range(4):
         state.advance(state.rows.selectExpr("id + 1 AS id"))
     assert state.rows.first().id == 4
-    assert len(list(tmp_path.glob("*/state-*"))) == 2
+    assert len(list(tmp_path.iterdir())) == 1
 
+    twice_stored = self_contained(lambda rows: snapshot(snapshot(rows)))
+    assert twice_stored(state.rows).first().id == 4
+    assert len(list(tmp_path.iterdir())) == 2
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+def test_without_a_shared_folder_the_warehouse_serves_unless_a_cluster_cannot_reach_it(
+    spark, tmp_path
+):
+    def session_of(master):
+        return SimpleNamespace(
+            conf={"spark.sql.warehouse.dir": str(tmp_path)},
+            sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
+            _jvm=spark._jvm,
+            _jsc=spark._jsc,
+        )
+
+    assert scratch_folder(session_of("local[2]")).startswith(f"file:{tmp_path}/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch_folder(session_of("yarn"))
 
 
 def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
@@ -113,8 +130,8 @@ def test_copies_of_one_hit_are_joined_by_several_tasks(spark, tmp_path, plan_of,
 
 
 def test_a_line_is_matched_once(spark, small_dataset, plan_of):
-    plan = plan_of(parse_access_log(load(spark, small_dataset, "access_log")))
-    assert len(re.findall("regexp_|RLIKE", plan)) == 1
+    plan = plan_of(parsing.parse_access_log(load(spark, small_dataset, "access_log")))
+    assert plan.count(parsing._PLAIN_LINE) == plan.count(parsing._REST_BACKWARDS) == 1
 
 
 def test_lookups_stay_equi_joins_when_nothing_may_be_broadcast(spark, small_dataset, plan_of):
@@ -138,3 +155,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dataset, plan_of
 
 def test_daily_rankings_are_cut_before_the_shuffle(spark, small_dataset, plan_of):
     assert "3, Partial" in plan_of(QUERIES["daily_top_topics"](spark, small_dataset))
+
+
+def test_each_refresh_of_the_daily_summary_opens_only_its_own_partitions(spark, small_dataset):
+    with executed_plans() as plans:
+        QUERIES["refresh_daily_pv"](spark, small_dataset)
+    scans = [text for text in map(str, plans) if "last_time" in text and "yearstr" in text]
+    assert len(scans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^]]*yearstr", scan) for scan in scans)

@@ -7,7 +7,9 @@ import pytest
 from tests.datasets import at, hit, request
 from tests.helpers import bag, frame
 from trailmart.analytics import engagement, journeys
-from trailmart.operators.visits import visit_lengths
+from trailmart.jobs.end_to_end import PAGE_VISITS
+from trailmart.jobs.publish import PUBLISHED_LAYOUTS
+from trailmart.operators.visits import visit_lengths, with_lengths, with_narrow_depth
 from trailmart.sources.dataset import load
 from trailmart.sources.layouts import REQUESTS, STAR, TIME
 
@@ -52,6 +54,19 @@ def test_the_gap_is_a_parameter(spark):
     assert (visits[None, 2, "5m0s"], visits[None, 1, "0m0s"]) == (1, 3)
 
 
+@pytest.mark.parametrize("layout", [PUBLISHED_LAYOUTS["uv_long"], PAGE_VISITS])
+def test_a_visit_of_three_billion_hits_keeps_its_count(spark, table, layout):
+    endless = spark.createDataFrame(
+        [("gateway", at(), at(days=1), at().date(), 3 * 10**9)],
+        "sessionid STRING, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, day DATE, hits LONG",
+    )
+    stored = table("visits", layout)
+    stored.append(with_lengths(endless))
+    assert stored.read().first().steplength == 3 * 10**9
+    with pytest.raises(Exception, match="3000000000 hits needs 64 bits"):
+        with_narrow_depth(stored.read()).collect()
+
+
 def test_funnel_steps_must_come_in_order(spark):
     orders = {
         "complete": ["done", "cart", "checkout", "cart", "done"],

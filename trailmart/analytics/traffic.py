@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import sum_where
-from trailmart.functions.times import at_hour, day_of
+from trailmart.functions.times import at_hour, day_of, week_of
 from trailmart.operators.star import FACT_KEYS
 from trailmart.operators.visits import identified, visits_of
 from trailmart.plans.ordered import first_per_group
+from trailmart.sources.layouts import LABEL_DIMENSIONS
 
 _BASELINE_DAYS = 7
 
@@ -113,3 +114,36 @@ def hourly_pv_anomalies(star: DataFrame, factor: int = 3, margin: int = 10) -> D
         .where(F.col("age") >= _BASELINE_DAYS)
         .select(at_hour("day", "hour").alias("hour_start"), pv, baseline, verdict.alias("verdict"))
     )
+
+
+def explain_weekly_pv_change(star: DataFrame) -> DataFrame:
+    """How much each region, source, device and topic adds to each week's growth in page views.
+
+    A week is compared with the one before if both have hits. In each `dimension` the contributions
+    sum to the week's growth rate, and `rank` orders the ids by the size of their change.
+    """
+    keys = [dimension.key for dimension in LABEL_DIMENSIONS]
+    counts = (
+        star.where(F.col("time").isNotNull())
+        .select(week_of("time").alias("week"), *keys)
+        .unpivot("week", keys, "dimension", "id")
+        .groupBy("week", "dimension", "id")
+        .count()
+    )
+    in_both_weeks = "stack(2, week, count, 0L, week + 7, 0L, count) AS (week_start, now, before)"
+    whole = Window.partitionBy("week_start", "dimension")
+    change = F.col("pv") - F.col("previous_pv")
+    return (
+        counts.selectExpr("dimension", "id", in_both_weeks)
+        .groupBy("week_start", "dimension", "id")
+        .agg(F.sum("now").alias("pv"), F.sum("before").alias("previous_pv"))
+        .withColumns(
+            {
+                "contribution": F.try_divide(change, F.sum("previous_pv").over(whole)),
+                "rank": F.rank().over(whole.orderBy(F.abs(change).desc())),
+                "_total": F.sum("pv").over(whole),
+            }
+        )
+        .where("contribution IS NOT NULL AND _total > 0")
+        .drop("_total")
+    )

@@ -8,13 +8,23 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.jobs import adhoc, dimensions, end_to_end, layers, maintenance, publish, sketches
+from trailmart.jobs import (
+    adhoc,
+    dimensions,
+    end_to_end,
+    housekeeping,
+    layers,
+    maintenance,
+    publish,
+    sketches,
+)
 from trailmart.queries.index import QUERIES
 from trailmart.session import build_session
 from trailmart.streaming import ingest, reports, visits
 
 JOBS = (
     layers.ingest_access_log,
+    layers.date_mixed_format_logs,
     layers.enrich_requests,
     layers.classify_requests,
     layers.load_star_table,
@@ -31,12 +41,17 @@ JOBS = (
     maintenance.merge_late_log_lines,
     maintenance.restate_districts,
     maintenance.refresh_daily_pv,
+    maintenance.update_region_history,
+    housekeeping.archive_old_requests,
+    housekeeping.compact_star_files,
+    housekeeping.erase_visitors,
     end_to_end.raw_log_to_reports,
     end_to_end.raw_log_to_visits,
     sketches.store_visitor_sketches,
     sketches.estimate_unique_visitors,
     adhoc.adhoc_sql,
     adhoc.register_tables,
+    adhoc.load_external_warehouse,
     ingest.stream_ingest_access_log,
     ingest.stream_load_star,
     ingest.stream_drop_repeated_requests,
@@ -102,7 +117,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     if kind is bool:
         return {"action": "store_true"}
     if get_origin(kind) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", "default": parameter.default}
     if parameter.default is parameter.empty:
         return {"type": kind, "required": True}
     shown = None if parameter.default is None else "default: %(default)s"

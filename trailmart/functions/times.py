@@ -4,6 +4,8 @@
 times that fall in a daylight-saving gap. Nothing here depends on that zone.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -15,13 +17,62 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 _LOGGED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_FORMAT_LETTERS = {
+    "yyyy": r"(?<year>\d{4})",
+    "MMM": f"(?<month>{'|'.join(_MONTHS)})",
+    "MM": r"(?<month>\d\d)",
+    "dd": r"(?<day>\d\d)",
+    "HH": r"(?<hour>\d\d)",
+    "mm": r"(?<minute>\d\d)",
+    "ss": r"(?<second>\d\d)",
+    "Z": r"[+-]\d{4}",
+}
+
+
+def logged_time(text: ColumnOrName, formats: Sequence[str] = (TIME_FORMAT,)) -> Column:
+    """The time written exactly in one of the `formats`; null for other or impossible times.
+
+    A format has `yyyy`, `MM` or `MMM`, `dd`, `HH`, `mm` and `ss` once each, with other letters in
+    single quotes. `Z` stands for an offset such as `+0800`, which is ignored.
+    """
+    return F.coalesce(*[_time_in(as_column(text), each) for each in formats])
+
+
+def format_number(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """Which of the `formats` `logged_time` reads a text in, from 1; null if in none."""
+    fits = [logged_time(text, [each]).isNotNull() for each in formats]
+    return F.coalesce(*[F.when(fit, number) for number, fit in enumerate(fits, 1)])
+
+
+def leading_date(text: ColumnOrName) -> Column:
+    """The real date, written as `yyyy-MM-dd`, that a text starts with; null if there is none."""
+    return day_of(logged_time(F.concat(F.substring(text, 1, 10), F.lit(" 00:00:00"))))
+
+
+def _time_in(text: Column, time_format: str) -> Column:
+    if time_format == TIME_FORMAT:
+        return F.when(text.rlike(_LOGGED_TIME), text.try_cast("timestamp_ntz"))
+    pattern = _pattern_of(time_format)
+    month = F.regexp_replace(text, pattern, "${month}")
+    if "MMM" in time_format:
+        month = F.lpad(F.array_position(F.lit(_MONTHS), month).cast("string"), 2, "0")
+    year = F.regexp_replace(text, pattern, "${year}")
+    rest = F.regexp_replace(text, pattern, "${day} ${hour}:${minute}:${second}")
+    return F.when(text.rlike(pattern), _time_in(F.concat_ws("-", year, month, rest), TIME_FORMAT))
 
 
-def logged_time(text: ColumnOrName) -> Column:
-    """The time written exactly as `yyyy-MM-dd HH:mm:ss`; null for other or impossible times."""
-    text = as_column(text)
-    return F.when(text.rlike(_LOGGED_TIME), text.try_cast("timestamp_ntz"))
+def _pattern_of(time_format: str) -> str:
+    pieces = [piece[0] for piece in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", time_format)]
+    fields = sorted(piece[0] for piece in pieces if piece in _FORMAT_LETTERS and piece != "Z")
+    unknown = {piece for piece in pieces if piece.encode().isalpha()} - _FORMAT_LETTERS.keys()
+    if unknown or fields != sorted("yMdHms"):
+        raise ValueError(f"{time_format!r} is not a supported time format")
+    parts = [_FORMAT_LETTERS.get(piece) or re.escape(piece.strip("'")) for piece in pieces]
+    return rf"\A{''.join(parts)}\z"
 
 
 def seconds(count: int) -> Column:

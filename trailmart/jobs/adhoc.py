@@ -1,10 +1,13 @@
-"""A user's own SQL over the warehouse tables."""
+"""A user's own SQL over the warehouse tables, and the catalog entries that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.sources import catalog
 from trailmart.sources.dataset import TABLE_LAYOUTS
-from trailmart.sources.tables import FolderTable, location_in
+from trailmart.sources.layouts import DIMENSIONS
+from trailmart.sources.tables import CatalogTable, FolderTable, location_in, open_table
+
+STAR_SCHEMA = ("star_hits", *(dimension.name for dimension in DIMENSIONS))
 
 
 def adhoc_sql(
@@ -25,11 +28,30 @@ def register_tables(spark: SparkSession, *, tables: str, database: str) -> None:
 
     Run it again to make the catalog aware of partitions that were added since.
     """
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+    catalog.create_database(spark, database)
     for name, table in _tables_in(spark, tables).items():
         catalog.create_table(spark, f"{database}.{name}", table.layout, table.folder)
 
 
+def load_external_warehouse(
+    spark: SparkSession, *, tables: str, database: str, locations: str
+) -> None:
+    """Load the star table and its dimensions from a store into external tables of a database.
+
+    Absent tables are created over subfolders of `locations`. Each dimension is replaced as a whole,
+    and of the star table the filing dates that the input has. Dropping a table leaves its files.
+    """
+    catalog.create_database(spark, database)
+    for name in STAR_SCHEMA:
+        layout = TABLE_LAYOUTS[name]
+        rows = open_table(spark, location_in(tables, name), layout).read()
+        table = CatalogTable(spark, f"{database}.{name}", layout, location_in(locations, name))
+        if layout.partition_by:
+            table.replace_partitions(rows)
+        else:
+            table.replace(rows)
+
+
 def _tables_in(spark: SparkSession, store: str) -> dict[str, FolderTable]:
     known = {
         name: FolderTable(spark, location_in(store, name), layout)

@@ -1,11 +1,11 @@
 """Jobs that go all the way from raw log files to their results."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trailmart.functions.times import day_of
+from trailmart.functions.times import TIME_FORMAT, day_of
 from trailmart.jobs import layers
 from trailmart.jobs.publish import append_report, published_table
 from trailmart.operators.dimensions import time_dimension
@@ -18,12 +18,12 @@ from trailmart.plans.combine import run_together
 from trailmart.plans.snapshots import snapshot
 from trailmart.sources import layouts
 from trailmart.sources.layouts import LABEL_DIMENSIONS, TIME, Dimension, Layout
-from trailmart.sources.recovery import Journal
+from trailmart.sources.recovery import Journal, digest_of
 from trailmart.sources.tables import FolderTable, dimension_table, open_table, read_dimensions
 from trailmart.sources.text_files import read_log_lines
 
 PAGE_VISITS = Layout(
-    "sessionid STRING, visit_start TIMESTAMP_NTZ, steplength INT, timelength STRING, day DATE",
+    "sessionid STRING, visit_start TIMESTAMP_NTZ, steplength BIGINT, timelength STRING, day DATE",
     ("day",),
 )
 
@@ -40,12 +40,13 @@ def raw_log_to_reports(
     dimensions: str,
     work_folder: str,
     report_store: str,
+    time_formats: Sequence[str] = (TIME_FORMAT,),
 ) -> None:
     """Run the whole warehouse over a set of log files and publish the seven page-view reports.
 
     `work_folder` receives the layers: `raw`, `quarantine`, `detail`, a fresh `dim_time` and
-    `star`. It belongs to this set of logs. A job restarted with it keeps the finished layers and
-    publishes nothing twice.
+    `star`. A job restarted with it keeps the finished layers and publishes nothing twice. With
+    other logs, lookups, dimensions, formats or another store, it refuses the folder.
     """
     raw, detail = f"{work_folder}/raw", f"{work_folder}/detail"
     hours = dimension_table(spark, work_folder, TIME)
@@ -63,13 +64,20 @@ def raw_log_to_reports(
         layers.ingest_access_log(spark, logs=logs, raw_table=raw, quarantine=quarantine)
 
     def load_detail() -> None:
-        layers.enrich_requests(spark, raw_table=raw, ip_ranges=ip_ranges, detail_table=detail)
+        layers.enrich_requests(
+            spark,
+            raw_table=raw,
+            ip_ranges=ip_ranges,
+            detail_table=detail,
+            time_formats=time_formats,
+        )
 
     def load_star() -> None:
         star.replace(star_rows(layers.classify_by_files(requests(), agents, rules), members()))
 
     journal = Journal(spark, f"{work_folder}/journal")
-    journal.claim(_fingerprint(spark, logs))
+    inputs = _fingerprint(spark, [logs, ip_ranges, agents, rules], dimensions)
+    journal.claim(inputs, report_store, *time_formats)
     journal.once("raw", load_raw)
     journal.once("detail", load_detail)
     journal.once("hours", lambda: hours.replace(time_dimension(requests().dropna(subset="time"))))
@@ -79,10 +87,10 @@ def raw_log_to_reports(
     run_together(spark, [partial(publish, report) for report in PV_REPORTS])
 
 
-def _fingerprint(spark: SparkSession, logs: str) -> str:
-    """A digest of the names and sizes of the log files. Their content is not read."""
-    files = spark.read.format("binaryFile").load(logs)
-    return str(files.select(F.bit_xor(F.xxhash64("path", "length"))).first()[0])
+def _fingerprint(spark: SparkSession, locations: Sequence[str], dimensions: str) -> str:
+    """A digest of the dimensions' rows, and of the names, sizes and times of the files."""
+    files = [spark.read.format("binaryFile").load(each).drop("content") for each in locations]
+    return digest_of(*files, *read_dimensions(spark, dimensions, LABEL_DIMENSIONS).values())
 
 
 def _publish_once(journal: Journal, report_store: str, totals: DataFrame, report: Report) -> None:

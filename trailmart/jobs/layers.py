@@ -1,12 +1,21 @@
 """Loading the warehouse, one layer at a time: raw, detail, classified and star."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.functions.times import TIME_FORMAT
 from trailmart.operators.devices import known_agents
-from trailmart.operators.parsing import MALFORMED, malformed_lines, parse_access_log
+from trailmart.operators.parsing import (
+    MALFORMED,
+    malformed_lines,
+    parse_access_log,
+    with_request_fields,
+)
 from trailmart.operators.regions import address_blocks
-from trailmart.operators.requests import classify, detail_as_requests, enrich, successful
+from trailmart.operators.requests import classify, detail_as_requests, enrich, with_dates
 from trailmart.operators.star import LOOKED_UP_DIMENSIONS, star_rows
 from trailmart.operators.topics import topic_rules
 from trailmart.plans.combine import run_together
@@ -46,8 +55,37 @@ def ingest_access_log(
     store()
 
 
+def date_mixed_format_logs(
+    spark: SparkSession,
+    *,
+    logs: str,
+    request_table: str,
+    quarantine: str,
+    time_formats: Sequence[str] = (TIME_FORMAT,),
+) -> None:
+    """Parse log files whose times come in several formats, and file each request under its day.
+
+    Formats look like `dd/MMM/yyyy:HH:mm:ss Z` and are tried in order. Requests without a date go to
+    the null partition. The days that occur are replaced, and malformed lines replace the
+    quarantine.
+    """
+    lines = read_log_lines(spark, logs)
+    dated = with_dates(with_request_fields(lines).where("well_formed"), time_formats)
+    malformed = malformed_lines(lines).withColumn("reason", F.lit(MALFORMED))
+    table = open_table(spark, request_table, layouts.DATED_REQUESTS)
+    rejected = open_table(spark, quarantine, layouts.REJECTED_LOG_LINES)
+    run_together(
+        spark, [partial(table.replace_partitions, dated), partial(rejected.replace, malformed)]
+    )
+
+
 def enrich_requests(
-    spark: SparkSession, *, raw_table: str, ip_ranges: str, detail_table: str
+    spark: SparkSession,
+    *,
+    raw_table: str,
+    ip_ranges: str,
+    detail_table: str,
+    time_formats: Sequence[str] = (TIME_FORMAT,),
 ) -> None:
     """Add district, traffic source and date to the raw rows and load the detail table.
 
@@ -55,7 +93,8 @@ def enrich_requests(
     """
     raw = open_table(spark, raw_table, layouts.RAW).read()
     blocks = address_blocks(read_lookup_lines(spark, ip_ranges))
-    open_table(spark, detail_table, layouts.DETAIL).replace_partitions(enrich(raw, blocks))
+    detail = enrich(raw, blocks, time_formats)
+    open_table(spark, detail_table, layouts.DETAIL).replace_partitions(detail)
 
 
 def classify_requests(
@@ -98,10 +137,13 @@ def load_star_table(
     requests = read_requests(spark, request_table, from_detail)
     members = read_dimensions(spark, dimensions, LOOKED_UP_DIMENSIONS)
     star = open_table(spark, star_table, layouts.STAR)
-    star.replace_partitions(star_rows(classify_by_files(requests, agents, rules), members))
-    if csv_copy:
-        loaded = star.read_partitions(star.partitions_of(successful(requests)))
-        write_csv_copy(loaded, csv_copy, csv_files)
+    hits = star_rows(classify_by_files(requests, agents, rules), members)
+    if not csv_copy:
+        star.replace_partitions(hits)
+        return
+    loaded, days = Observation(), F.collect_set(star.partition_name()).alias("days")
+    star.replace_partitions(hits.observe(loaded, days))
+    write_csv_copy(star.read_partitions(loaded.get["days"]), csv_copy, csv_files)
 
 
 def restore_star_from_csv(spark: SparkSession, *, csv_copy: str, star_table: str) -> None:

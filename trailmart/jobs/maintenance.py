@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import date_parts, day_of, within_times
+from trailmart.operators.history import region_history, sightings
 from trailmart.operators.parsing import REQUEST_FIELDS, timed_requests, untimed_lines
 from trailmart.operators.regions import address_blocks, with_district
 from trailmart.plans.combine import unseen_rows
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.snapshots import release, snapshot
 from trailmart.sources.layouts import FILING_DATE, REJECTED_LOG_LINES, REQUESTS, STAR, Layout
 from trailmart.sources.recovery import StagingArea
 from trailmart.sources.tables import FolderTable, open_table
@@ -17,7 +18,16 @@ from trailmart.sources.text_files import read_log_lines, read_lookup_lines
 
 DAILY_PV = Layout("columnid BIGINT, sum_pv BIGINT, last_time TIMESTAMP_NTZ, day DATE", ("day",))
 DISTRICT_CHANGES = Layout("ip STRING, old_district STRING, new_district STRING, requests BIGINT")
-
+REGION_HISTORY = Layout(
+    "sessionid STRING, version BIGINT, districtid BIGINT, valid_from TIMESTAMP_NTZ, "
+    "valid_to TIMESTAMP_NTZ, bucket INT",
+    ("bucket",),
+)
+
+_HISTORY_BUCKETS = 16
+_SIGHTINGS = Layout(
+    "sessionid STRING, time TIMESTAMP_NTZ, district BIGINT, bucket INT", ("bucket",)
+)
 _CONTRIBUTIONS = Layout(f"source STRING, {DAILY_PV.schema}")
 _DONE_PARTITIONS = Layout("source STRING")
 
@@ -121,3 +131,39 @@ def _daily_totals(contributions: DataFrame) -> DataFrame:
         .groupBy("day", "columnid")
         .agg(F.sum("sum_pv").alias("sum_pv"), F.max("last_time").alias("last_time"))
     )
+
+
+def update_region_history(
+    spark: SparkSession,
+    *,
+    star_table: str,
+    history_table: str,
+    work_folder: str,
+    partitions: Sequence[str] | None = None,
+) -> None:
+    """Add newly delivered star partitions to the history of each visitor's region.
+
+    `partitions` are named like `2024/01/05`; by default they are all that the table has. A late hit
+    can split or fuse periods, so `work_folder` keeps where each visitor was seen, and the history
+    of the delivery's visitors is built anew from that. A partition may be delivered again, and a
+    stopped run must be repeated before the next one.
+    """
+    star = open_table(spark, star_table, STAR)
+    history = open_table(spark, history_table, REGION_HISTORY).create_if_absent()
+    seen = FolderTable(spark, f"{work_folder}/sightings", _SIGHTINGS)
+    bucket = F.pmod(F.xxhash64("sessionid"), F.lit(_HISTORY_BUCKETS)).cast("int")
+
+    def renewed_buckets() -> DataFrame:
+        delivered = star.read() if partitions is None else star.read_partitions(partitions)
+        fresh = snapshot(sightings(delivered).withColumn("bucket", bucket))
+        seen.append(fresh)
+        buckets = seen.partitions_of(fresh)
+        visitors = snapshot(fresh.select("sessionid").distinct())
+        release(fresh)
+        renewed = region_history(seen.read_partitions(buckets).join(visitors, "sessionid", "semi"))
+        others = history.read_partitions(buckets).join(visitors, "sessionid", "anti")
+        return others.unionByName(renewed.withColumn("bucket", bucket))
+
+    staging = StagingArea(spark, f"{work_folder}/staged")
+    history.replace_partitions(staging.stage(f"deliver {partitions}", renewed_buckets))
+    staging.release()

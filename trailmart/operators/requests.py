@@ -1,5 +1,7 @@
 """Filtering and labelling parsed requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,14 @@ from trailmart.functions.requests import (
     page_of,
     request_path,
 )
-from trailmart.functions.times import date_parts, logged_time
+from trailmart.functions.times import (
+    TIME_FORMAT,
+    date_parts,
+    day_of,
+    format_number,
+    leading_date,
+    logged_time,
+)
 from trailmart.operators.devices import with_device
 from trailmart.operators.regions import with_district
 from trailmart.operators.topics import with_topic
@@ -56,17 +65,19 @@ def traffic_measures() -> tuple[Column, Column]:
     return F.count("*").alias("requests"), F.count_distinct("sessionid").alias("sessions")
 
 
-def enrich(raw: DataFrame, blocks: DataFrame) -> DataFrame:
+def enrich(
+    raw: DataFrame, blocks: DataFrame, time_formats: Sequence[str] = (TIME_FORMAT,)
+) -> DataFrame:
     """Detail rows: raw rows with their district, traffic source, timestamp and date.
 
     `referer` becomes the name of the source and the logged text moves to `referer_raw`. A time
-    that is not valid becomes null, and so does its date.
+    that fits none of the formats becomes null, and so does its date.
     """
     return (
         with_district(raw, blocks)
         .withColumns(
             {
-                "time": logged_time("time"),
+                "time": logged_time("time", time_formats),
                 "referer": source_name("referer"),
                 "referer_raw": F.col("referer"),
             }
@@ -76,6 +87,21 @@ def enrich(raw: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def with_dates(raw: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Read `time` by the first format that fits (`format_no`), and add `year`, `month` and `day`.
+
+    The text moves to `logged_time`. If no format fits, a date that it starts with still counts.
+    """
+    return (
+        raw.withColumnRenamed("time", "logged_time")
+        .withColumn("time", once(logged_time("logged_time", time_formats)))
+        .withColumn("format_no", format_number("logged_time", time_formats))
+        .withColumn("_date", F.coalesce(day_of("time"), leading_date("logged_time")))
+        .withColumns(dict(zip(DETAIL.partition_by, date_parts("_date"), strict=True)))
+        .drop("_date")
+    )
+
+
 def detail_as_requests(detail: DataFrame) -> DataFrame:
     """Detail rows in the layout of the request table, which keeps the logged referer."""
     names = {"referer_raw": "referer", **dict(zip(DETAIL.partition_by, FILING_DATE, strict=True))}

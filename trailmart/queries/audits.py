@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.analytics import audits, operations
+from trailmart.analytics import audits, caching, operations
 from trailmart.operators.devices import known_agents
 from trailmart.operators.regions import address_blocks
 from trailmart.operators.topics import topic_rules
@@ -77,3 +77,8 @@ def request_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def concurrent_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The peak number of simultaneous visits in each hour, for capacity planning."""
     return operations.concurrent_visits(load(spark, folder, "star_hits"))
+
+
+def cache_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests and bytes per day that a cache of a minute, an hour or a day would serve."""
+    return caching.cache_savings(load(spark, folder, "request_log"))

@@ -13,6 +13,7 @@ from trailmart.queries.shared_sql import (
     VISITS,
     address,
     areas_of,
+    fields,
     page,
     source_id,
     source_name,
@@ -81,7 +82,7 @@ FROM rules r LEFT JOIN matches USING (line_no) GROUP BY r.line_no, topic, prefix
 SUGGESTED_TOPIC_RULES = f"""
 WITH {REQUESTS}, {RULES},
 missed AS (
-    SELECT page, regexp_extract(page, '^/[^/]+') AS section, count(*) AS hits
+    SELECT page, regexp_extract(page, '^/[^/]+/') AS section, count(*) AS hits
     FROM successful ANTI JOIN rules ON starts_with(path, prefix) GROUP BY ALL)
 SELECT section AS prefix, sum(hits)::BIGINT AS requests, count(*) AS pages,
     first(page ORDER BY hits DESC, page) AS top_page
@@ -153,3 +154,25 @@ SELECT date_trunc('hour', moment) AS hour_start, sum(started)::BIGINT AS started
     max(level) AS peak_open, first(moment ORDER BY level DESC, moment) AS peak_time
 FROM levels GROUP BY ALL
 """
+
+CACHE_SAVINGS = f"""
+WITH RECURSIVE {REQUESTS},
+sized AS (
+    SELECT path, time, unnest([60, 3600, 86400]) AS ttl_seconds, coalesce(try_cast(
+        regexp_extract(sentbytes, '^{SPACE}*([0-9]{{1,12}}){SPACE}*$', 1) AS BIGINT), 0) AS size
+    FROM requests
+    WHERE code = 200 AND {fields("url")}[1] = 'GET' AND path IS NOT NULL AND time IS NOT NULL),
+placed AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY ttl_seconds, path ORDER BY time, size DESC) AS place
+    FROM sized),
+fetches(ttl_seconds, path, place, fetched) AS (
+    SELECT ttl_seconds, path, place, time FROM placed WHERE place = 1
+    UNION ALL
+    SELECT ttl_seconds, path, min(placed.place), min(time)
+    FROM fetches JOIN placed USING (ttl_seconds, path)
+    WHERE time >= fetched + to_seconds(ttl_seconds) GROUP BY ALL)
+SELECT ttl_seconds, time::DATE AS day, count(*) AS requests,
+    count(*) FILTER (fetched IS NULL) AS cached_requests, sum(size)::BIGINT AS total_bytes,
+    sum(if(fetched IS NULL, size, 0))::BIGINT AS cached_bytes
+FROM placed LEFT JOIN fetches USING (ttl_seconds, path, place) GROUP BY ALL
+"""

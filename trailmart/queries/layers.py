@@ -1,18 +1,24 @@
 """The warehouse layers, from raw lines to the star table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trailmart.functions.times import TIME_FORMAT
+from trailmart.jobs import adhoc
 from trailmart.jobs import layers as jobs
 from trailmart.operators.parsing import malformed_lines
 from trailmart.operators.requests import without_static_assets
 from trailmart.operators.star import partition_summary
+from trailmart.plans.combine import union_all
 from trailmart.plans.snapshots import scratch_folder
-from trailmart.queries.scratch import log_files, scratch_table, stored_copy
+from trailmart.queries.scratch import log_files, scratch_database, scratch_table, stored_copy
 from trailmart.sources import layouts
 from trailmart.sources.csv_copy import read_csv_copy, write_csv_copy
 from trailmart.sources.dataset import dataset_store, load, table_path
 from trailmart.sources.tables import FolderTable
 
+_MIXED_TIME_FORMATS = (TIME_FORMAT, "yyyy-MM-dd'T'HH:mm:ss", "dd/MMM/yyyy:HH:mm:ss Z")
+
 
 def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table: the eight fields of every well-formed line of the log files."""
@@ -24,6 +30,20 @@ def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(load(spark, folder, "access_log"))
 
 
+def date_mixed_format_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The time and filing day of every parsed request, in a log that mixes three time formats."""
+    dated = scratch_table(spark, layouts.DATED_REQUESTS)
+    jobs.date_mixed_format_logs(
+        spark,
+        logs=table_path(folder, "access_log"),
+        request_table=dated.folder,
+        quarantine=scratch_table(spark, layouts.REJECTED_LOG_LINES).folder,
+        time_formats=_MIXED_TIME_FORMATS,
+    )
+    day = layouts.DATED_REQUESTS.partition_by
+    return dated.read().select("line_id", "logged_time", "format_no", "time", *day)
+
+
 def enrich_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The detail table: every parsed request with its district, traffic source and date."""
     detail = scratch_table(spark, layouts.DETAIL)
@@ -75,6 +95,23 @@ def restore_star_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_copy(spark, copy, layouts.STAR)
 
 
+def load_external_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows per dimension and star partition, after loading them into external tables."""
+    database = scratch_database(spark)
+    adhoc.load_external_warehouse(
+        spark, tables=dataset_store(folder), database=database, locations=scratch_folder(spark)
+    )
+    star, *dimensions = (spark.table(f"{database}.{name}") for name in adhoc.STAR_SCHEMA)
+    size = F.count("*").alias("row_count")
+    times = F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    counts = [star.groupBy(*layouts.FILING_DATE).agg(size, *times)]
+    counts += [members.agg(size) for members in dimensions]
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(adhoc.STAR_SCHEMA, counts, strict=True)
+    )
+
+
 def _ingest(spark: SparkSession, logs: str) -> FolderTable:
     raw = scratch_table(spark, layouts.RAW)
     quarantine = scratch_table(spark, layouts.REJECTED_LOG_LINES)

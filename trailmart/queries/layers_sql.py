@@ -2,6 +2,7 @@
 
 from trailmart.queries.shared_sql import (
     CLASSIFIED,
+    FILING_DATE_OR_NULL,
     LINE,
     LOG,
     LOGGED_REQUESTS,
@@ -47,3 +48,35 @@ QUALIFY version = max(version) OVER (PARTITION BY yearstr, monthstr, daystr)
 """
 
 RESTORED_STAR = "SELECT * FROM star_hits"
+
+DATED_REQUESTS = f"""
+WITH {LOG},
+readings AS (
+    SELECT line_id, reading, CASE
+        WHEN time = strftime(reading, '%Y-%m-%d %H:%M:%S') THEN 1
+        WHEN time = strftime(reading, '%Y-%m-%dT%H:%M:%S') THEN 2
+        WHEN time SIMILAR TO strftime(reading, '%d/%b/%Y:%H:%M:%S [+-][0-9]{{4}}') THEN 3
+        END AS format_no
+    FROM (
+        SELECT *, try_strptime(regexp_replace(time, ' [+-][0-9]+$', ''),
+            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%d/%b/%Y:%H:%M:%S']) AS reading
+        FROM parsed)
+    WHERE year(reading) > 0 AND format_no IS NOT NULL),
+dated AS (
+    SELECT *, try_cast(time[:10] AS DATE) AS written,
+        coalesce(reading,
+            if(year(written) > 0 AND written::VARCHAR = time[:10], written, NULL)) AS d
+    FROM parsed LEFT JOIN readings USING (line_id))
+SELECT line_id, time AS logged_time, format_no, reading AS time,
+    strftime(d, '%Y') AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day
+FROM dated
+"""
+
+WAREHOUSE_INVENTORY = f"""
+SELECT 'star_hits' AS table_name, {FILING_DATE_OR_NULL}, count(*) AS row_count,
+    min(time) AS first_time, max(time) AS last_time
+FROM star_hits GROUP BY ALL
+""" + "".join(
+    f"UNION ALL BY NAME SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}\n"
+    for name in ("dim_location", "dim_topic", "dim_source", "dim_pcormove", "dim_time")
+)

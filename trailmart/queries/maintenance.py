@@ -1,12 +1,15 @@
 """Stored tables after late lines, new partitions or a new range file have been applied."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trailmart.jobs import housekeeping
 from trailmart.jobs import maintenance as jobs
+from trailmart.plans.combine import union_all
 from trailmart.plans.snapshots import scratch_folder
-from trailmart.queries.scratch import scratch_table, stored_copy
+from trailmart.queries.scratch import scratch_database, scratch_table, stored_copy
 from trailmart.sources.dataset import table_path
-from trailmart.sources.layouts import REJECTED_LOG_LINES, STAR
+from trailmart.sources.layouts import REJECTED_LOG_LINES
 from trailmart.sources.tables import FolderTable
 
 
@@ -38,11 +41,9 @@ def restate_districts(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_daily_pv(spark: SparkSession, folder: str) -> DataFrame:
     """The daily page views per topic after the star's partitions have arrived in two runs."""
-    star = FolderTable(spark, table_path(folder, "star_hits"), STAR)
+    star = stored_copy(spark, folder, "star_hits")
     summary, work_folder = scratch_table(spark, jobs.DAILY_PV), scratch_folder(spark)
-    partitions = star.partitions_of(star.read())
-    half = len(partitions) // 2
-    for delivery in (partitions[:half], partitions[half:]):
+    for delivery in _two_deliveries(star):
         jobs.refresh_daily_pv(
             spark,
             star_table=star.folder,
@@ -51,3 +52,39 @@ def refresh_daily_pv(spark: SparkSession, folder: str) -> DataFrame:
             partitions=delivery,
         )
     return summary.read().select("day", "columnid", "sum_pv", "last_time")
+
+
+def visitor_region_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of each visitor's region after the star's partitions have arrived in two runs."""
+    star = stored_copy(spark, folder, "star_hits")
+    history, work_folder = scratch_table(spark, jobs.REGION_HISTORY), scratch_folder(spark)
+    for delivery in _two_deliveries(star):
+        jobs.update_region_history(
+            spark,
+            star_table=star.folder,
+            history_table=history.folder,
+            work_folder=work_folder,
+            partitions=delivery,
+        )
+    return history.read().drop("bucket")
+
+
+def archive_old_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with its `tier`, after the days before March 2024 have moved to ORC files."""
+    live, archive = stored_copy(spark, folder, "request_log"), f"{scratch_database(spark)}.archive"
+    housekeeping.archive_old_requests(
+        spark,
+        request_table=live.folder,
+        archive_table=archive,
+        cutoff="2024-03-01",
+        work_folder=scratch_folder(spark),
+        storage_format="orc",
+    )
+    tiers = {"archive": spark.table(archive), "live": live.read()}
+    return union_all(rows.select(F.lit(tier).alias("tier"), "*") for tier, rows in tiers.items())
+
+
+def _two_deliveries(star: FolderTable) -> tuple[list[str], list[str]]:
+    partitions = star.partitions_of(star.files())
+    half = len(partitions) // 2
+    return partitions[:half], partitions[half:]

@@ -1,11 +1,10 @@
 """The maintenance jobs in DuckDB SQL."""
 
-from trailmart.queries.shared_sql import LOGGED_REQUESTS, RANGES, areas_of
+from trailmart.queries.shared_sql import FILING_DATE_OR_NULL, LOGGED_REQUESTS, RANGES, areas_of
 
 MERGED_REQUESTS = f"""
 WITH {LOGGED_REQUESTS}
-SELECT * REPLACE (nullif(yearstr, '') AS yearstr, nullif(monthstr, '') AS monthstr,
-    nullif(daystr, '') AS daystr)
+SELECT * REPLACE ({FILING_DATE_OR_NULL})
 FROM request_log
 UNION ALL
 SELECT DISTINCT *
@@ -26,3 +25,23 @@ DAILY_PV = """
 SELECT time::DATE AS day, url AS columnid, count(*) AS sum_pv, max(time) AS last_time
 FROM star_hits WHERE time IS NOT NULL GROUP BY ALL
 """
+
+REGION_HISTORY = """
+WITH seen AS (
+    SELECT sessionid, time, min(district) AS district FROM star_hits
+    WHERE sessionid NOT IN ('', '-') AND time IS NOT NULL AND district IS NOT NULL GROUP BY ALL),
+moves AS (
+    FROM seen
+    QUALIFY district IS DISTINCT FROM lag(district) OVER (PARTITION BY sessionid ORDER BY time))
+SELECT sessionid, row_number() OVER own AS version, district AS districtid, time AS valid_from,
+    lead(time) OVER own AS valid_to
+FROM moves WINDOW own AS (PARTITION BY sessionid ORDER BY time)
+"""
+
+REQUESTS_BY_TIER = f"""
+SELECT if(regexp_full_match(filed, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        AND try_cast(filed AS DATE) BETWEEN '0001-01-01' AND '2024-02-29',
+        'archive', 'live') AS tier,
+    * EXCLUDE (filed) REPLACE ({FILING_DATE_OR_NULL})
+FROM (SELECT *, yearstr || '-' || monthstr || '-' || daystr AS filed FROM request_log)
+"""

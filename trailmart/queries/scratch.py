@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from trailmart.plans.combine import run_together
 from trailmart.plans.snapshots import scratch_folder
+from trailmart.sources import catalog
 from trailmart.sources.dataset import TABLE_LAYOUTS, load
 from trailmart.sources.layouts import Dimension, Layout
 from trailmart.sources.tables import FolderTable, dimension_table
@@ -18,6 +20,13 @@ def scratch_table(spark: SparkSession, layout: Layout) -> FolderTable:
     return FolderTable(spark, f"{scratch_folder(spark)}/table", layout)
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new, empty database whose files last until the application ends."""
+    name = f"trailmart_{uuid4().hex}"
+    catalog.create_database(spark, name, scratch_folder(spark))
+    return name
+
+
 def stored_copy(spark: SparkSession, folder: str, name: str) -> FolderTable:
     """A copy of one of the dataset's tables, partitioned as the warehouse stores it."""
     table = scratch_table(spark, TABLE_LAYOUTS[name])

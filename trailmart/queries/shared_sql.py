@@ -7,6 +7,9 @@ SPACE = r"[\t-\r ]"
 NON_SPACE = r"[^\t-\r ]"
 SITE = "https://www.portal.example"
 
+FILING_DATE_OR_NULL = """nullif(yearstr, '') AS yearstr, nullif(monthstr, '') AS monthstr,
+    nullif(daystr, '') AS daystr"""
+
 # Keywords of the known traffic sources, in order of precedence.
 KEYWORDS = "['baidu', 'google', 'weibo', '100rmb', 'blog', 'cnodejs', 'weixin', 'duowan', 'cloud']"
 

@@ -60,3 +60,8 @@ def search_terms(spark: SparkSession, folder: str) -> DataFrame:
 def source_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the outside source that last brought its visitor within seven days."""
     return acquisition.source_attribution(load(spark, folder, "request_log"))
+
+
+def explain_weekly_pv_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Which regions, sources, devices and topics drove each week's rise or fall in page views."""
+    return traffic.explain_weekly_pv_change(load(spark, folder, "star_hits"))

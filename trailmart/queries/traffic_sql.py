@@ -131,3 +131,19 @@ FROM orders o LEFT JOIN touches t
     ON t.sessionid = o.sessionid AND time BETWEEN order_time - INTERVAL 168 HOUR AND order_time
 ORDER BY time DESC, referer
 """
+
+WEEKLY_PV_CHANGE = """
+WITH hits AS (
+    SELECT date_trunc('week', time)::DATE AS week,
+        unnest(['district', 'referer', 'useragent', 'url']) AS dimension,
+        unnest([district, referer, useragent, url]) AS id
+    FROM star_hits WHERE time IS NOT NULL),
+weeks AS (SELECT DISTINCT week AS week_start FROM hits WHERE week - 7 IN (SELECT week FROM hits)),
+counts AS (
+    SELECT week_start, dimension, id, count(*) FILTER (week = week_start) AS pv,
+        count(*) FILTER (week < week_start) AS previous_pv
+    FROM weeks JOIN hits ON week BETWEEN week_start - 7 AND week_start GROUP BY ALL)
+SELECT *, (pv - previous_pv) / sum(previous_pv) OVER whole AS contribution,
+    (rank() OVER (whole ORDER BY abs(pv - previous_pv) DESC))::INT AS rank
+FROM counts WINDOW whole AS (PARTITION BY week_start, dimension)
+"""

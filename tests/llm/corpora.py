@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tests.datasets import write_table
 from trailmart.sources.layouts import Layout
 
+_DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé çi ün or an".split()
 
 ODD_TEXTS = (
@@ -64,7 +65,7 @@ def write_corpus(
     """Write a dataset folder of numbered texts, (doc_id, quality, toxic) labels and items."""
     docs = [(number, text, None, "web", len(text or "")) for number, text in enumerate(texts)]
     tables = {
-        "documents": ("doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT", docs),
+        "documents": (_DOCUMENTS, docs),
         "labels": ("doc_id BIGINT, quality INT, toxic INT", labels),
         "benchmark": ("item_id BIGINT, text STRING", enumerate(items)),
     }

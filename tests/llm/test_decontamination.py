@@ -57,17 +57,18 @@ def test_quoted_items_of_every_length_are_found_at_every_offset(spark, max_broad
         f"{prose(generator, at % 17)} {item.upper().replace(' ', '!! ')} {prose(generator, at % 2)}"
         for at, item in enumerate(items * 4)
     ]
-    halves = [item[: len(item) // 2] for item in items]
-    found = found_pairs(
-        spark, [*texts, *halves, *ODD_TEXTS], enumerate(items), max_broadcast_rows=max_broadcast_rows
-    )
+    corpus = [*texts, *(item[: len(item) // 2] for item in items), *ODD_TEXTS]
+    found = found_pairs(spark, corpus, enumerate(items), max_broadcast_rows=max_broadcast_rows)
     assert found == {(at, at % len(items)) for at in range(len(texts))}
 
 
 def test_nearly_all_lightly_edited_items_are_found(spark):
     generator = random.Random(3)
     items = [prose(generator, generator.randint(30, 70)) for _ in range(200)]
-    texts = [f"{prose(generator, 40)} {edited(generator, i, 1)} {prose(generator, 9)}" for i in items]
+    texts = [
+        f"{prose(generator, 40)} {edited(generator, item, 1)} {prose(generator, 9)}"
+        for item in items
+    ]
     found = found_pairs(spark, texts, enumerate(items))
     assert found <= {(at, at) for at in range(200)}
     assert len(found) >= 180

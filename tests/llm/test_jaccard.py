@@ -17,16 +17,14 @@ def brute_force(texts, size, threshold):
     ]
     least = Fraction(str(threshold))
     partners = [
-        [at for at, other in enumerate(sets) if own and len(own & other) >= least * len(own | other)]
-        for own in sets
+        [at for at, b in enumerate(sets) if a and len(a & b) >= least * len(a | b)] for a in sets
     ]
     components = list(range(len(sets)))
     for _ in sets:
         components = [min(components[at] for at in [own, *to]) for own, to in enumerate(partners)]
-    return [
-        (at, len(own), components[at], sets.index(own) if own else at, max(len(partners[at]) - 1, 0))
-        for at, own in enumerate(sets)
-    ]
+    classes = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    links = [max(len(own) - 1, 0) for own in partners]
+    return list(zip(range(len(sets)), map(len, sets), components, classes, links, strict=True))
 
 
 def joined(spark, texts, **options):

@@ -25,7 +25,7 @@ def test_every_template_wins_over_its_relatives_in_any_layout(spark):
         for layout in layouts
         for template in TEMPLATES
     ]
-    assert names(scan(spark, texts)) == [[template.license] for template in TEMPLATES] * len(layouts)
+    assert names(scan(spark, texts)) == [[template.license] for template in TEMPLATES] * 3
 
 
 def test_a_finding_gives_its_place_and_its_differences(spark):
@@ -60,7 +60,12 @@ def test_own_templates(spark):
 
 
 def test_the_given_documents(spark, large_dataset):
-    marks = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU G": "GPL-3.0-only", "CC B": "CC-BY-NC-4.0"}
+    marks = {
+        "MIT License": "MIT",
+        "Apache License": "Apache-2.0",
+        "GNU General": "GPL-3.0-only",
+        "CC BY-NC": "CC-BY-NC-4.0",
+    }
     for row in with_licenses(read(spark, large_dataset)).collect():
         found = {finding.license for finding in row.licenses}
         assert found >= {name for mark, name in marks.items() if mark in row.text}

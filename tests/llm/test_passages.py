@@ -30,7 +30,8 @@ def test_the_first_chain_is_the_best(seed):
     best = []
     for match in matches:
         steps = [(score, gaps(before, match)) for before, score in zip(matches, best, strict=False)]
-        best.append(match.length + max([0, *(s - sum(gap) / 4 for s, gap in steps if min(gap) >= 0)]))
+        gains = [score - sum(gap) / 4 for score, gap in steps if min(gap) >= 0]
+        best.append(match.length + max([0, *gains]))
     chains = list(collinear_chains(matches))
     first = [matches[number] for number in chains[0]]
     skipped = sum(map(sum, map(gaps, first, first[1:])))
@@ -87,7 +88,8 @@ def test_a_passage_made_of_common_lines_is_traced_to_its_first_whole_copy(spark)
 def test_very_long_and_periodic_texts(spark):
     generator = random.Random(5)
     long = prose(generator, 100_000)
-    rows = cut(spark, [long, edited(generator, long, 500), "tick tock " * 2000, "tick tock " * 3000])
+    periodic = ["tick tock " * 2000, "tick tock " * 3000]
+    rows = cut(spark, [long, edited(generator, long, 500), *periodic])
     assert [round(row.n_removed_words / row.n_words, 2) for row in rows] == [0, 1, 0, 1]
 
 

@@ -44,6 +44,10 @@ def judge(docs):
     return with_quality(statistics, fit_quality(statistics, labels(docs)))
 
 
+def search_for_own_texts(docs):
+    return find_contamination(docs, docs.withColumn("item_id", F.length("text")))
+
+
 PER_TEXT = {
     "secrets": with_secrets,
     "licenses": with_licenses,
@@ -55,7 +59,7 @@ ACROSS_TEXTS = {
     "passages": remove_repeated_passages,
     "bytes": remove_repeated_bytes,
     "jaccard": jaccard_join,
-    "benchmark": lambda docs: find_contamination(docs, docs.withColumn("item_id", F.length("text"))),
+    "benchmark": search_for_own_texts,
 }
 ONE, OTHER = (f"{start} {prose(random.Random(start), 60)}" for start in "ab")
 CLEAN_ROWS = [(-(2**63), ONE), (1, OTHER), (2, ONE), (3, None), (4, ""), (2**63 - 1, OTHER)]

@@ -20,7 +20,7 @@ RANDOM_KEY = "q7Zt4LpX0vB9mWc2Ke8RjY5nHs"
 PIECES = (
     *("token", "PassWord", "api_key", "apikey", "secret", "ſecret", "=", ": ", " = ", '"', "'"),
     *("AKIA", "AKIA0123ZYXW", "QWERTYUI", "0f3a9c", "9b1e4d7a02c85f36", RANDOM_KEY),
-    *("short", " ", " ", "\n", "é😀", "﻿", "/", "-"),
+    *("short", " ", " ", "\n", "é😀", "\ufeff", "/", "-"),
 )
 
 
@@ -41,7 +41,7 @@ def brute_force(text):
         for rule in secrets.CHARACTER_CLASSES
         for run in re.finditer(f"[{re.escape(rule.alphabet)}]+", text or "")
         if len(run[0]) >= rule.window and entropy(run[0], rule.window) >= rule.min_bits
-        if not any(re.search(p.replace(r"\p{XDigit}", "[0-9a-fA-F]"), run[0]) for p in secrets.ALLOW_LIST)
+        if not any(re.search(pattern, run[0]) for pattern in secrets.ALLOW_LIST)
     ]
     return sorted(found, key=lambda span: span[1])
 

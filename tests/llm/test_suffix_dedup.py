@@ -38,7 +38,8 @@ def repetitive_texts(seed):
     for _ in range(150):
         source, at = generator.choice(sources), generator.randrange(300)
         piece = source[at : at + generator.randint(45, 56)]
-        texts.append(generator.choice([piece, f"{prose(generator, 3)}{piece}{prose(generator, 3)}"]))
+        embedded = f"{prose(generator, 3)}{piece}{prose(generator, 3)}"
+        texts.append(generator.choice([piece, embedded]))
     texts += [edited(generator, generator.choice(sources), 3) for _ in range(40)]
     texts += ["".join(generator.choices("a\0", [12, 1], k=150)) for _ in range(40)]
     generator.shuffle(texts)

@@ -30,7 +30,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     expected = write(tmp_path / "a 100%.bin", lengths, dtype)
     expected += write(tmp_path / "b.bin", [0, 0, 5], dtype, tail=40)
     expected += write(tmp_path / "c.bin", [], dtype, tail=7)
-    assert counted(token_files(spark, str(tmp_path)), dtype=dtype, block_tokens=block_tokens) == expected
+    files = token_files(spark, str(tmp_path))
+    assert counted(files, dtype=dtype, block_tokens=block_tokens) == expected
 
 
 def test_a_very_long_document(spark, tmp_path):
@@ -44,6 +45,6 @@ def test_odd_files_and_listings(spark, tmp_path):
         file.write(b"\7")
     (tmp_path / "empty.bin").touch()
     files = token_files(spark, str(tmp_path))
-    nulls = spark.createDataFrame([(None, 4), ("file:/nowhere", None)], "path STRING, length BIGINT")
+    nulls = spark.createDataFrame([(None, 4), ("file:/nowhere", None)], "path STRING, length LONG")
     assert counted(files.union(files).union(nulls).selectExpr("*", "1 AS block")) == expected
     assert counted(files.limit(0)) == []

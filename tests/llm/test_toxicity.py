@@ -29,7 +29,10 @@ def scores(spark, model, texts):
 def model(spark):
     generator = random.Random(1)
     marks = [generator.choice(INSULTS) if number % 5 == 0 else "" for number in range(600)]
-    texts = [f"{prose(generator, 20)} {mark} {prose(generator, generator.randrange(40))}" for mark in marks]
+    texts = [
+        f"{prose(generator, 20)} {mark} {prose(generator, generator.randrange(40))}"
+        for mark in marks
+    ]
     labels = [(number, int(bool(mark))) for number, mark in enumerate(marks)]
     odd_labels = [(None, 1), (1, None), (2, 7), (0, 0), (600, 0), (9999, 1)]
     docs = documents(spark, [*texts, *ODD_TEXTS])

@@ -181,5 +181,5 @@ def _wavefronts(
         yield front
         reached = {}
         for shift, passed in front.items():
-            for moved, further in ((shift - 1, passed + 1), (shift, passed + 1), (shift + 1, passed)):
-                reached[moved] = max(reached.get(moved, 0), further)
+            for moved, own_words in ((shift - 1, 1), (shift, 1), (shift + 1, 0)):
+                reached[moved] = max(reached.get(moved, 0), passed + own_words)

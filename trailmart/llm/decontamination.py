@@ -21,8 +21,9 @@ from trailmart.functions.columns import once
 from trailmart.llm.blocks import identified_texts
 from trailmart.plans.snapshots import release, snapshot
 
-# Window widths in words, each with the step at which it moves through a document. Widths are odd, so
-# that no bit of a fingerprint is tied. Longer items are covered by several of the widest windows.
+# Window widths in words, each with the step at which it moves through a document. Widths are odd,
+# so that no bit of a fingerprint is tied. Longer items are covered by several of the widest
+# windows.
 _STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 21: 6, 29: 8, 39: 10, 51: 13, 63: 16}
 _BLOCKS, _BLOCK_BITS = 4, 16
 

@@ -1,4 +1,4 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): unusual points are cut off by few random splits."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): few random splits isolate unusual points."""
 
 from math import ceil, log, log2
 
@@ -9,8 +9,8 @@ class IsolationForest:
     """Trees of random splits, each grown on `tree_rows` of the `points`.
 
     A split picks one of the columns that still vary, with chances in proportion to `weights`.
-    Every tree is stored as a full binary heap, so that all rows descend it in step. Below a leaf the
-    thresholds are infinite, and rows pass on to its leftmost descendant.
+    Every tree is stored as a full binary heap, so that all rows descend it in step. Below a leaf
+    the thresholds are infinite, and rows pass on to its leftmost descendant.
     """
 
     def __init__(

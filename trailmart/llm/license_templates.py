@@ -13,10 +13,10 @@ class Template(NamedTuple):
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
-and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
-subject to the following conditions: The above copyright notice and this permission notice shall be
-included in all copies or substantial portions of the Software.
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software.
 """
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
@@ -30,8 +30,8 @@ copyright notice, this list of conditions and the following disclaimer. Redistri
 form must reproduce the above copyright notice, this list of conditions and the following disclaimer
 in the documentation and/or other materials provided with the distribution. {} THIS SOFTWARE IS
 PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
-INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
-PURPOSE ARE DISCLAIMED.
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED.
 """
 _NO_ENDORSEMENT = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
@@ -43,11 +43,12 @@ compliance with the License. You may obtain a copy of the License at
 """
 _GNU = """
 is free software: you can redistribute it and/or modify it under the terms of the {} as published by
-the Free Software Foundation, either version {} of the License, or (at your option) any later version.
+the Free Software Foundation, either version {} of the License, or (at your option) any later
+version.
 """
 _MOZILLA = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 

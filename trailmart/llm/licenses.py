@@ -146,7 +146,7 @@ def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
 def _compare(
     wording: list[str], words: list[str], max_changed: float
 ) -> tuple[int, int, list[str]] | None:
-    """Where a template's `wording` stands among `words` and how it differs, if it is close enough."""
+    """Where a template's `wording` stands among `words` and how it differs, if not too much."""
     allowed = int(max_changed * len(wording))
     at, found_at, size = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
     if not size:

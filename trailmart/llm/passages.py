@@ -24,7 +24,9 @@ from trailmart.plans.snapshots import release, snapshot
 
 # `first_byte` and `last_byte` enclose a seed or chain with `min_words` more words on each side.
 _SEEDS = "seed BIGINT, doc_id BIGINT, word INT, length INT, first_byte INT, last_byte INT"
-_CHAINS = "doc_id BIGINT, source_id BIGINT, first_byte INT, last_byte INT, matches ARRAY<ARRAY<INT>>"
+_CHAINS = (
+    "doc_id BIGINT, source_id BIGINT, first_byte INT, last_byte INT, matches ARRAY<ARRAY<INT>>"
+)
 _RESULT = """
     doc_id BIGINT, n_words BIGINT, n_removed_words BIGINT, kept_text STRING,
     passages ARRAY<STRUCT<start: INT, end: INT, n_words: INT, source_id: BIGINT, identity: DOUBLE>>
@@ -52,12 +54,13 @@ def remove_repeated_passages(
 
     Words lie between ASCII white space, with A to Z lowered. A passage's `identity` is the share of
     its words that need no edit to match the source. Returns for each `doc_id` its `n_words`,
-    `n_removed_words`, the `kept_text`, and the `passages` as spans of UTF-8 bytes, which may overlap.
+    `n_removed_words`, the `kept_text`, and the `passages` as spans of UTF-8 bytes, which may
+    overlap.
 
-    Among every `seed_spacing` consecutive runs of `seed_words` words, the one with the smallest hash
-    is a seed. So is one longer run in every `min_words` words: it leads to the right source when
-    the short seeds of a passage were each first seen somewhere else. A passage is missed only if its
-    seeds lead to no document that has enough of it.
+    Among every `seed_spacing` consecutive runs of `seed_words` words, the one with the smallest
+    hash is a seed. So is one longer run in every `min_words` words: it leads to the right source
+    when the short seeds of a passage were each first seen somewhere else. A passage is missed only
+    if its seeds lead to no document that has enough of it.
     """
     rules = _Rules(min_words, min_identity, seed_words, seed_spacing)
     blocks = Blocks(docs, block_bytes)

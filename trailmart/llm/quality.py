@@ -1,7 +1,7 @@
-"""Quality filtering: two fixed rules, and an isolation forest over the statistics behind such rules.
+"""Quality filtering: two fixed rules, and an isolation forest over rule statistics.
 
-The forest needs no limit per statistic. Labels say in which statistics it matters to be unusual, and
-how unusual is too unusual.
+The forest needs no limit per statistic. Labels say in which statistics it matters to be unusual,
+and how unusual is too unusual.
 """
 
 import string
@@ -70,10 +70,10 @@ def fit_quality(
     """Grow the forest on rule `statistics`, and set its threshold by `labels.quality`.
 
     As the method prescribes, each tree sees `tree_rows` documents, drawn from all that pass the
-    fixed rules. It splits most often on the statistics in which the bad ones of that draw stand out.
-    The threshold is the one with the fewest errors on all passing documents labelled 0 (bad) or 1
-    (good). Other labels are ignored, a document with both is bad, and without a bad one the forest
-    rejects nothing. `statistics` is read twice, so it is best stored first.
+    fixed rules. It splits most often on the statistics in which the bad ones of that draw stand
+    out. The threshold is the one with the fewest errors on all passing documents labelled 0 (bad)
+    or 1 (good). Other labels are ignored, a document with both is bad, and without a bad one the
+    forest rejects nothing. `statistics` is read twice, so it is best stored first.
     """
     known = (
         labels.where("CAST(quality AS INT) IN (0, 1)")

@@ -95,8 +95,8 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is toxic, and whether its label was kept from the model."""
-    docs = read(spark, folder)
-    return toxicity.with_toxicity(docs.select("doc_id", "text"), toxicity_model(docs, folder)).select(
+    docs = read(spark, folder).select("doc_id", "text")
+    return toxicity.with_toxicity(docs, toxicity_model(docs, folder)).select(
         "doc_id",
         held_out().alias("held_out"),
         F.col("toxicity").alias("score"),

@@ -60,7 +60,7 @@ ALLOW_LIST = (
     r"^(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)$",  # one word or number
     r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9])[0-9]*+(?:[/_+-]++|$))++$",  # a path or slug
     r"^(?:[A-Z]?[a-z]{2,}+)++[0-9]*+$",  # an identifier in camel case
-    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # a UUID
+    r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # a UUID
     r"(?i)example|placeholder|changeme|abcdefgh|0123456789",  # sample values and alphabets
 )
 

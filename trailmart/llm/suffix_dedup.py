@@ -13,7 +13,6 @@ with the same continuation, it is sorted once.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np

@@ -37,8 +37,8 @@ def count_tokens(
     A row has the `file`, the document's number in it from 0 (`document`), its `first_token`, its
     `n_tokens` without the separator, and whether it is `terminated` by one. Adjacent separators
     enclose an empty document, tokens after the last one form an unterminated document, and bytes
-    that do not fill a token are ignored. An empty file has no documents. A file that is listed twice
-    is read once, and rows without a path or length are skipped.
+    that do not fill a token are ignored. An empty file has no documents. A file that is listed
+    twice is read once, and rows without a path or length are skipped.
     """
     kind = np.dtype(dtype)
     sized = (
@@ -64,14 +64,16 @@ def count_tokens(
                 yield make_batch(place | found)
 
     scanned = blocks.repartition(tasks, "path", "block").mapInArrow(scan, _SCANNED)
-    return _stitch(snapshot(scanned.where("n_ends > 0").withColumn("last_end", F.array_max("ends"))))
+    scanned = scanned.where("n_ends > 0").withColumn("last_end", F.array_max("ends"))
+    return _stitch(snapshot(scanned))
 
 
 def _read(path: str, kind: np.dtype, first: int, count: int) -> np.ndarray:
     """A range of a file's tokens. Spark's own reader cannot split a binary file."""
     system, location = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
     with system.open_input_file(location) as file:
-        return np.frombuffer(file.read_at(count * kind.itemsize, first * kind.itemsize), kind, count)
+        data = file.read_at(count * kind.itemsize, first * kind.itemsize)
+    return np.frombuffer(data, kind, count)
 
 
 def _stitch(scanned: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Scoring texts for toxicity with gradient-boosted trees over dense features.
 
 No word list is built in. The lexicon is learnt from the labels, so it covers whichever languages
-they cover. The examples are dealt into folds, and each gets its features from a lexicon of the other
-folds; otherwise the trees would trust the lexicon more than new texts justify. One fold is kept from
-the trees and calibrates their output by isotonic regression.
+they cover. The examples are dealt into folds, and each gets its features from a lexicon of the
+other folds; otherwise the trees would trust the lexicon more than new texts justify. One fold is
+kept from the trees and calibrates their output by isotonic regression.
 """
 
 from collections.abc import Iterator
@@ -49,13 +49,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks with a `toxic` of 0 or 1.
 
-    At most `max_examples` labels are used, picked by a hash of their `doc_id`, and the lexicon keeps
-    the `max_terms` surest words and stems. Null labels are ignored, and a document with both labels
-    is toxic. Copies and most near copies of a text count once.
+    At most `max_examples` labels are used, picked by a hash of their `doc_id`, and the lexicon
+    keeps the `max_terms` surest words and stems. Null labels are ignored, and a document with both
+    labels is toxic. Copies and most near copies of a text count once.
     """
     examples = snapshot(_examples(docs, labels, max_examples))
-    sizes = {(fold, toxic): n for fold, toxic, n in examples.groupBy("fold", "toxic").count().collect()}
-    share = sum(n for (_, toxic), n in sizes.items() if toxic) / (sum(sizes.values()) + 1)
+    share, trainable = examples.selectExpr(
+        "count_if(toxic = 1) / (count(*) + 1)", "count_if(fold > 0)"
+    ).first()
     *without_fold, lexicon = _lexicons(examples, share, max_terms)
     features = snapshot(_out_of_fold_features(examples, without_fold))
     release(examples)
@@ -64,7 +65,7 @@ def fit_toxicity(
     rows = features.coalesce(1).sortWithinPartitions("kin", "toxic")
     rows = rows.withColumn("features", array_to_vector("features"))
     model = ToxicityModel(lexicon)
-    if any(fold for fold, _ in sizes):
+    if trainable:
         trees = GBTClassifier(
             labelCol="toxic",
             maxIter=n_trees,

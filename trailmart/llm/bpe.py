@@ -3,20 +3,25 @@
 import json
 import re
 from array import array
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trailmart.llm.arrays import offsets_of, ranges, to_lists
+from trailmart.llm.arrays import to_lists
 from trailmart.llm.bpe_automaton import TokenAutomaton
 from trailmart.llm.texts import Columns, with_computed
 
-_REMEMBERED = 300_000
+_REMEMBERED_WORDS = 400_000
+
+# Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Latin characters never combine, and every edition of Unicode classifies them alike.
+_LATIN = range(0x21, 0x250)
 
 
 class Vocabulary:
@@ -27,25 +32,36 @@ class Vocabulary:
 
     def __init__(self, path: str | Path):
         self.definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self.definition)
-        model = settings["model"]
-        self.word_end: str = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not self.word_end or settings["decoder"]:
-            raise ValueError(f"{path} is not a BPE model with word ends and without a decoder")
-        self.ids: dict[str, int] = model["vocab"]
-        self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        match json.loads(self.definition):
+            case {
+                "model": {"type": "BPE", "end_of_word_suffix": str(word_end)} as model,
+                "pre_tokenizer": {
+                    "pretokenizers": [
+                        {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                    ]
+                },
+                "decoder": None,
+                "added_tokens": added,
+            }:
+                self.word_end, self.word_pattern = word_end, pattern
+            case _:
+                raise ValueError(f"{path} is not a byte-level BPE model with word ends")
+        self.special: dict[str, int] = {token["content"]: token["id"] for token in added}
+        self.ids: dict[str, int] = model["vocab"] | self.special
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = [(self.ids[u], self.ids[v], self.ids[u + v]) for u, v in pairs]
 
-    def labels(self) -> list[str | None]:
+    def labels(self) -> list[str]:
         """The text of each token, by id."""
-        texts = {number: text for text, number in (self.ids | self.special).items()}
-        return [texts.get(number) for number in range(max(texts) + 1)]
+        texts = {number: text for text, number in self.ids.items()}
+        return [texts[number] for number in range(len(texts))]
 
-    def automaton(self) -> TokenAutomaton:
-        """Compile the merges."""
-        symbols = set(self.ids.values()) - {token for _, _, token in self.merges}
-        return TokenAutomaton(sorted(symbols), self.merges)
+    def byte_ids(self, suffix: str = "") -> list[int]:
+        """The token of each byte, or with `word_end` as the suffix, of each last byte of a word."""
+        others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+        moved = {byte: 0x100 + number for number, byte in enumerate(others)}
+        return [self.ids[chr(moved.get(byte, byte)) + suffix] for byte in range(256)]
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -61,71 +77,85 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list gives the empty text.
     """
-    labels = pa.array([*vocabulary.labels(), None], pa.large_string())
+    labels = F.split(F.lit("\n".join(vocabulary.labels())), "\n")
+    emitted = F.transform("token_ids", lambda token: F.get(labels, token))
+    return rows.withColumn("decoded", F.concat_ws(" ", emitted))
 
-    def decode(lists: pa.Array) -> Columns:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = labels.take(np.where((ids < 0) | (ids >= len(labels)), len(labels) - 1, ids))
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        if tokens.null_count:
-            known = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-            tokens, sizes = tokens.drop_null(), np.diff(known[offsets_of(sizes)])
-        return {"decoded": pc.binary_join(to_lists(tokens, sizes), pa.scalar(" ", labels.type))}
 
-    return with_computed(rows, "token_ids", decode, "decoded STRING")
+class _WordSplitter:
+    """Normalises pieces of text, and writes their words and special tokens between spaces."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        rules = Tokenizer.from_str(vocabulary.definition)
+        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer[0]
+        self._word_pattern = vocabulary.word_pattern
+        special = [re.escape(token) for token in sorted(vocabulary.special, key=len, reverse=True)]
+        self._special = re.compile(f"({'|'.join(special) or '(?!)'})")
+        latin = [chr(code) for code in _LATIN]
+        only_lowered = "".join(
+            character
+            for character, lowered in zip(latin, pc.utf8_lower(latin).to_pylist(), strict=True)
+            if self._normalizer.normalize_str(character) == lowered
+        )
+        self._unusual = "|".join([f"[^{re.escape(only_lowered)}]", *special])
+
+    def split(self, pieces: pa.Array) -> pa.Array:
+        """Latin pieces are split all at once, and the others by the vocabulary's own rules."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(pieces), self._word_pattern, r"\0 ")
+        unusual = pc.match_substring_regex(pieces, self._unusual)
+        by_rules = [self._by_rules(piece) for piece in pieces.filter(unusual).to_pylist()]
+        return pc.replace_with_mask(spaced, unusual, pa.array(by_rules, spaced.type))
+
+    def _by_rules(self, piece: str) -> str:
+        parts = self._special.split(piece)
+        for place in range(0, len(parts), 2):
+            words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(parts[place]))
+            parts[place] = " ".join(word for word, _ in words)
+        return " ".join(parts)
 
 
 class _Encoder:
-    """Encodes each distinct piece between ASCII white space once, and gathers the ids.
+    """Cuts texts into pieces at ASCII white space, pieces into words, and words into tokens.
 
-    The vocabulary's own rules normalise a piece and split it into words. The automaton does the
-    rest.
+    Each distinct piece of a batch is split once, and each distinct word runs the automaton once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        rules = Tokenizer.from_str(vocabulary.definition)
-        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
-        self._automaton = vocabulary.automaton()
-        self._inner = {text: number for text, number in vocabulary.ids.items() if len(text) == 1}
-        self._final = {text: vocabulary.ids[text + vocabulary.word_end] for text in self._inner}
-        self._special = vocabulary.special
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._splitter, self._special = _WordSplitter(vocabulary), vocabulary.special
+        self._inner, self._final = vocabulary.byte_ids(), vocabulary.byte_ids(vocabulary.word_end)
+        self._automaton = TokenAutomaton(self._inner + self._final, vocabulary.merges)
+        self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> Columns:
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        pieces = split.flatten().dictionary_encode()
-        known = self._pieces
-        encoded = [
-            known.get(piece) or _remember(known, piece, self._encode_piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        pieces, pieces_of_texts = _distinct_parts(texts.fill_null(""))
+        words, words_of_pieces = _distinct_parts(self._splitter.split(pieces))
+        known = self._known
+        encoded = [known.get(word) or self._encode(word) for word in words.to_numpy(False)]
         ids = np.frombuffer(b"".join(encoded), np.intc)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
-        chosen = pieces.indices.to_numpy()
-        gathered = ids[ranges(offsets_of(sizes)[chosen], sizes[chosen])]
-        per_text = np.diff(offsets_of(sizes[chosen])[split.offsets.to_numpy()])
-        return {"token_ids": to_lists(gathered, per_text)}
-
-    def _encode_piece(self, piece: str) -> bytes:
-        known, parts = self._words, []
-        for part in self._special_pattern.split(piece):
-            if part in self._special:
-                parts.append(array("i", [self._special[part]]))
-                continue
-            for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part)):
-                parts.append(known.get(word) or _remember(known, word, self._encode_word))
-        return b"".join(parts)
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]]
-        return array("i", self._automaton.encode(symbols)).tobytes()
-
-
-def _remember(known: dict[str, bytes], text: str, encode: Callable[[str], bytes]) -> bytes:
-    if len(known) >= _REMEMBERED:
-        known.clear()
-    encoded = known[text] = encode(text)
-    return encoded
+        ids_of_words = to_lists(ids, np.fromiter(map(len, encoded), np.int64) // ids.itemsize)
+        return {"token_ids": _gather(pieces_of_texts, _gather(words_of_pieces, ids_of_words))}
+
+    def _encode(self, word: str) -> bytes:
+        if word in self._special:
+            tokens = [self._special[word]]
+        else:
+            spelled = word.encode()
+            symbols = [self._inner[byte] for byte in spelled[:-1]]
+            tokens = self._automaton.encode(symbols + [self._final[byte] for byte in spelled[-1:]])
+        if len(self._known) >= _REMEMBERED_WORDS:
+            self._known.clear()
+        encoded = self._known[word] = array("i", tokens).tobytes()
+        return encoded
+
+
+def _distinct_parts(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct parts between ASCII white space, and each text as a list of their numbers."""
+    split = pc.ascii_split_whitespace(texts)
+    parts = split.flatten().dictionary_encode()
+    return parts.dictionary, pa.ListArray.from_arrays(split.offsets, parts.indices)
+
+
+def _gather(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """For each list of `numbers`, the `lists` with those numbers joined into one."""
+    chosen = lists.take(numbers.values)
+    return pa.ListArray.from_arrays(chosen.offsets.take(numbers.offsets), chosen.values)

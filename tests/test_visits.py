@@ -97,6 +97,20 @@ def test_routes_do_not_depend_on_which_count_as_short(spark, awkward_dataset, co
     assert routes == journeys.top_visit_routes(star, count).collect()
 
 
+def test_an_endless_route_that_loses_its_tie_is_never_spelled_out(spark, monkeypatch):
+    hits = [hit(at(seconds=n), sessionid="gateway", url=3 + n % 2) for n in range(50)]
+    hits += [hit(at(seconds=n), sessionid="reader", url=n) for n in (1, 2)]
+    spelled, count_routes = [], journeys._count_routes
+
+    def watched(turns, count):
+        spelled.extend(row.sessionid for row in turns.collect())
+        return count_routes(turns, count)
+
+    monkeypatch.setattr(journeys, "_count_routes", watched)
+    assert journeys.top_visit_routes(frame(spark, STAR, hits), 1, short=5).first().route == "1>2"
+    assert set(spelled) == {"reader"}
+
+
 def test_a_set_exactly_at_the_share_is_frequent(spark):
     hits = [hit(sessionid=str(number), url=1) for number in range(100)]
     hits += [hit(sessionid=str(n), url=url) for url, size in ((2, 7), (3, 6)) for n in range(size)]

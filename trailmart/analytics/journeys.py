@@ -4,13 +4,15 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.requests import is_static_asset
 from trailmart.functions.times import seconds_between
 from trailmart.operators.requests import tracked_page_requests
 from trailmart.operators.visits import identified, number_spans, spans_of, visit_steps
+from trailmart.plans.combine import with_totals
+from trailmart.plans.ordered import first_per_group
 from trailmart.plans.snapshots import snapshot
 
 _VISIT = ["sessionid", "visit_no"]
@@ -64,8 +66,8 @@ def top_visit_routes(star: DataFrame, count: int = 100, short: int = 1000) -> Da
 
     A gateway's visit never ends, and its route would not fit in a task. So routes of up to
     `short` topics are counted first, which shows how many visits a place in the result takes. A
-    longer route is spelled out only if that many visits have its length. The result is exact
-    whatever `short` is.
+    longer route is spelled out only if more visits have its length and its opening, or as many do
+    and that opening wins the tie. The result is exact whatever `short` is.
     """
     turns = snapshot(
         visit_steps(identified(star), "url")
@@ -79,21 +81,34 @@ def top_visit_routes(star: DataFrame, count: int = 100, short: int = 1000) -> Da
     if long_visits.isEmpty():
         return best
     best = snapshot(best)
-    needed = best.select(F.when(F.count("*") == count, F.min("visits")).otherwise(1)).scalar()
-    common_lengths = long_visits.groupBy("topics").count().where(F.col("count") >= needed)
-    contenders = snapshot(long_visits.join(common_lengths, "topics", "left_semi"))
+    last_place = best.orderBy("visits", F.desc("route")).first() if best.count() == count else None
+    contenders = _contenders(turns, long_visits, last_place) if last_place else long_visits
     best_long = _count_routes(turns.join(contenders, _VISIT, "left_semi"), count)
     return _most_common(best.unionByName(best_long), count)
 
 
-def _count_routes(turns: DataFrame, count: int) -> DataFrame:
+def _contenders(turns: DataFrame, long_visits: DataFrame, last_place: Row) -> DataFrame:
+    """The long visits whose route may still displace the one in the last place."""
+    long_turns = turns.join(long_visits, _VISIT)
+    openings = (
+        first_per_group(long_turns, last_place.topics + 1, _VISIT, ["time", "url"])
+        .groupBy(*_VISIT, "topics")
+        .agg(_route().alias("opening"))
+    )
+    alike = with_totals(snapshot(openings), ["topics", "opening"], F.count("*").alias("visits"))
+    wins_tie = (F.col("visits") == last_place.visits) & (F.col("opening") < last_place.route)
+    return snapshot(alike.where((F.col("visits") > last_place.visits) | wins_tie))
+
+
+def _route() -> Column:
     ids = F.sort_array(F.collect_list(F.struct("time", "url"))).url
+    return F.array_join(ids.cast("array<string>"), ">")
+
+
+def _count_routes(turns: DataFrame, count: int) -> DataFrame:
     routes = (
         turns.groupBy(*_VISIT)
-        .agg(
-            F.array_join(ids.cast("array<string>"), ">").alias("route"),
-            F.count("*").alias("topics"),
-        )
+        .agg(_route().alias("route"), F.count("*").alias("topics"))
         .where(F.col("topics") >= 2)
         .groupBy("route", "topics")
         .agg(F.count("*").alias("visits"))

@@ -11,6 +11,10 @@ from trailmart.queries.index import QUERIES
         "load_star_table",
         "merge_late_log_lines",
         "refresh_daily_pv",
+        "date_mixed_format_logs",
+        "archive_old_requests",
+        "visitor_region_history",
+        "cache_savings",
         "stream_ingest_access_log",
         "visitor_identity_clusters",
         "click_depth_from_home",

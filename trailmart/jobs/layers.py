@@ -15,7 +15,13 @@ from trailmart.operators.parsing import (
     with_request_fields,
 )
 from trailmart.operators.regions import address_blocks
-from trailmart.operators.requests import classify, detail_as_requests, enrich, with_dates
+from trailmart.operators.requests import (
+    classify,
+    detail_as_requests,
+    enrich,
+    successful,
+    with_dates,
+)
 from trailmart.operators.star import LOOKED_UP_DIMENSIONS, star_rows
 from trailmart.operators.topics import topic_rules
 from trailmart.plans.combine import run_together
@@ -143,7 +149,9 @@ def load_star_table(
         return
     loaded, days = Observation(), F.collect_set(star.partition_name()).alias("days")
     star.replace_partitions(hits.observe(loaded, days))
-    write_csv_copy(star.read_partitions(loaded.get["days"]), csv_copy, csv_files)
+    # Spark drops an observation along with a plan that turns out empty.
+    names = [] if successful(requests).isEmpty() else loaded.get["days"]
+    write_csv_copy(star.read_partitions(names), csv_copy, csv_files)
 
 
 def restore_star_from_csv(spark: SparkSession, *, csv_copy: str, star_table: str) -> None:

@@ -147,7 +147,9 @@ class FolderTable(Table):
         nothing.write.parquet(f"{self.folder}/{folder}", mode="overwrite")
 
     def files(self) -> DataFrame:
-        """The `path` and the partition columns of every data file."""
+        """The `path` and the partition columns of every data file; nothing if all are empty."""
+        if self.read().isEmpty():
+            return self.no_rows().select(F.lit("").alias("path"), *self.layout.partition_by)
         columns = [f"{name} {self.layout.types[name]}" for name in self.layout.partition_by]
         schema = ", ".join([_FILE_SCHEMA, *columns])
         listed = self.spark.read.format("binaryFile").schema(schema).load(self.folder)

@@ -67,7 +67,7 @@ def find_contamination(
             F.expr("collect_set(struct(item, n_words, start - offset AS first_word)) AS places")
         )
     )
-    compared = _compare(texts, places, items, shingle_words)
+    compared = _compare(texts, places, items)
     matches = snapshot(
         compared.where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")
@@ -160,9 +160,9 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingles(words: Column, size: int) -> Column:
-    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, size), " "))
+def _spaced(words: Column) -> Column:
+    """Words as one text with a space on each side, so that only whole words can match in it."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -175,8 +175,11 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
     )
-    own = F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words)))
-    shingles = items.select("item", own.alias("shingle"))
+    own = F.transform(
+        F.sequence(F.lit(1), n_words - shingle_words + 1),
+        lambda first: _spaced(F.slice("words", first, shingle_words)),
+    )
+    shingles = items.select("item", F.explode(F.array_distinct(own)).alias("shingle"))
     rarity = F.log1p(items.count() / F.count("*"))
     weights = (
         shingles.join(snapshot(shingles.groupBy("shingle").agg(rarity.alias("weight"))), "shingle")
@@ -204,7 +207,7 @@ def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _compare(texts: DataFrame, places: DataFrame, items: DataFrame, size: int) -> DataFrame:
+def _compare(texts: DataFrame, places: DataFrame, items: DataFrame) -> DataFrame:
     """The similarity of each item to the words around each place where it may stand."""
     slack = (F.col("n_words") / 4).cast("int")
     first = F.greatest(F.col("first_word") - slack, F.lit(0))
@@ -220,11 +223,8 @@ def _compare(texts: DataFrame, places: DataFrame, items: DataFrame, size: int) -
         .agg(F.max("text").alias("text"), F.first("places").alias("places"))
         .select("doc_id", "places", once(_words()).alias("words"))
         .select("doc_id", "words", F.inline("places"))
-        .select("doc_id", "item", "first_word", around.alias("passage"))
-    )
-    held = F.filter("weights", lambda own: F.array_contains("shingles", own.shingle))
-    return (
-        passages.join(items.select("item", "item_id", "weights"), "item")
-        .withColumn("shingles", once(_shingles(F.col("passage"), size)))
-        .withColumn("similarity", weight(held) / weight(F.col("weights")))
+        .select("doc_id", "item", "first_word", once(_spaced(around)).alias("passage"))
     )
+    held = F.filter("weights", lambda own: F.contains("passage", own.shingle))
+    candidates = passages.join(items.select("item", "item_id", "weights"), "item")
+    return candidates.withColumn("similarity", weight(held) / weight(F.col("weights")))

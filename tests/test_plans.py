@@ -16,7 +16,7 @@ from trailmart.operators import parsing
 from trailmart.operators.visits import spans_of
 from trailmart.plans.combine import run_together
 from trailmart.plans.cooccurrence import cooccurrence
-from trailmart.plans.ordered import with_preceding, with_serial_number
+from trailmart.plans.ordered import draw, with_preceding, with_serial_number
 from trailmart.plans.snapshots import LoopState, release, scratch_folder, self_contained, snapshot
 from trailmart.queries.index import QUERIES
 from trailmart.sources.dataset import load, table_path
@@ -64,6 +64,12 @@ def test_cooccurrence_equals_counting_pairs(spark, tile):
     assert {(a, b): count for a, b, count in cooccurrence(rows, "ids", tile).collect()} == pairs
 
 
+def test_a_draw_has_the_wanted_size_however_the_rows_are_partitioned(spark):
+    drawn = [draw(spark.range(9000, numPartitions=parts), 50, "id").collect() for parts in (1, 7)]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 50
+    assert draw(spark.range(3), 50, "id").count() == 3
+
+
 def test_snapshots_go_to_the_sessions_shared_folder_and_are_freed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -84,3 +84,13 @@ def first_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def draw(rows: DataFrame, count: int, *identity: ColumnOrName) -> DataFrame:
+    """At most `count` rows, picked by a hash of `identity`, and so the same in every run.
+
+    Only about twice as many reach the task that picks them. `rows` is read twice.
+    """
+    lot = F.pmod(F.xxhash64(*identity), F.lit(2**53)) / 2**53
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot < share).orderBy(lot).limit(count)

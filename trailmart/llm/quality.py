@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trailmart.llm.arrays import mix, run_starts
 from trailmart.llm.isolation_forest import IsolationForest
 from trailmart.llm.texts import Columns, Texts, Words, with_computed
+from trailmart.plans.ordered import draw
 
 _CHARACTERS = {
     "n_symbols": b"#*$%&|<>",
@@ -73,7 +74,7 @@ def fit_quality(
     fixed rules. It splits most often on the statistics in which the bad ones of that draw stand
     out. The threshold is the one with the fewest errors on all passing documents labelled 0 (bad)
     or 1 (good). Other labels are ignored, a document with both is bad, and without a bad one the
-    forest rejects nothing. `statistics` is read twice, so it is best stored first.
+    forest rejects nothing. `statistics` is read often, so it is best stored first.
     """
     known = (
         labels.where("CAST(quality AS INT) IN (0, 1)")
@@ -83,10 +84,8 @@ def fit_quality(
     passing = statistics.where(~_breaks_rules(min_words, max_repeat_percent))
     passing = passing.select("doc_id", *STATISTICS).join(known, "doc_id", "left")
     drawn = (
-        passing.withColumn("ratios", _ratios())
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "ratios")
-        .limit(n_trees * tree_rows)
-        .select("ratios", F.col("quality").eqNullSafe(0).alias("bad"))
+        draw(passing, n_trees * tree_rows, "doc_id", *STATISTICS, F.lit(seed))
+        .select(_ratios().alias("ratios"), F.col("quality").eqNullSafe(0).alias("bad"))
         .toArrow()
     )
     points = _as_matrix(drawn["ratios"].combine_chunks())

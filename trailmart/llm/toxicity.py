@@ -21,6 +21,7 @@ from trailmart.llm.arrays import mix, run_starts, to_lists
 from trailmart.llm.blocks import identified_texts
 from trailmart.llm.texts import Columns, Texts, batch_maker, slices, with_computed
 from trailmart.llm.toxicity_features import Lexicon, PlainWords, toxicity_features
+from trailmart.plans.ordered import draw
 from trailmart.plans.snapshots import release, snapshot
 
 _FOLDS = 5
@@ -101,13 +102,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """`text`, `toxic`, `fold` and `kin`, which is equal for texts that are nearly the same."""
-    chosen = (
+    known = (
         labels.where("doc_id IS NOT NULL AND CAST(toxic AS INT) IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
+    chosen = draw(known, limit, "doc_id")
     labelled = identified_texts(docs).join(F.broadcast(chosen), "doc_id")
     return (
         with_computed(labelled, "text", _kin, "kin BIGINT")

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from trailmart.llm.arrays import covered_by, run_starts, sliding
 from trailmart.llm.blocks import BLOCK_BYTES, Block, Blocks, identified_texts
 from trailmart.llm.chaining import Match, align_chain, collinear_chains
 from trailmart.llm.texts import Columns, Texts, batch_maker
-from trailmart.plans.snapshots import release, snapshot
+from trailmart.plans.snapshots import release, self_contained, snapshot
 
 # `first_byte` and `last_byte` enclose a seed or chain with `min_words` more words on each side.
 _SEEDS = "seed BIGINT, doc_id BIGINT, word INT, length INT, first_byte INT, last_byte INT"
@@ -41,6 +42,14 @@ class _Rules:
     seed_spacing: int
 
 
+class _Passage(NamedTuple):
+    start: int
+    end: int
+    n_words: int
+    source_id: int
+    identity: float
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     *,
@@ -171,6 +180,7 @@ def _merge_diagonals(anchors: pa.Table, slack: int) -> dict[str, np.ndarray]:
     return merged
 
 
+@self_contained
 def _with_excerpts(chains: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each chain its stretch of the source. Stored sides let Spark split a popular source."""
     wanted = chains.select(F.col("source_id").alias("doc_id")).distinct()
@@ -181,11 +191,7 @@ def _with_excerpts(chains: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.max("text").cast("binary").alias("bytes"))
     )
     excerpt = F.expr("substring(bytes, first_byte + 1, last_byte - first_byte) AS excerpt")
-    excerpts = snapshot(
-        chains.join(sources, "source_id").select("doc_id", "source_id", "matches", excerpt)
-    )
-    release(sources)
-    return excerpts
+    return chains.join(sources, "source_id").select("doc_id", "source_id", "matches", excerpt)
 
 
 def _cut(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
@@ -197,7 +203,7 @@ def _cut(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
         owner: words.hashes[words.offsets[owner] : words.offsets[owner + 1]].tolist()
         for owner in set(owners)
     }
-    passages: list[list[tuple]] = [[] for _ in block.ids]
+    passages: list[list[_Passage]] = [[] for _ in block.ids]
     spans = []
     for row, chain in enumerate(chains.select(["source_id", "matches"]).to_pylist()):
         owner, matches = owners[row], [Match(*match) for match in chain["matches"]]
@@ -208,7 +214,8 @@ def _cut(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
                 first = words.offsets[owner] + aligned.own_start
                 spans.append((words.starts[first], words.ends[first + n_words - 1]))
                 start, end = spans[-1] - texts.offsets[owner]
-                passages[owner].append((start, end, n_words, chain["source_id"], aligned.identity))
+                passage = _Passage(start, end, n_words, chain["source_id"], aligned.identity)
+                passages[owner].append(passage)
 
     removed = covered_by(*np.array(spans, np.int64).reshape(-1, 2).T, len(original))
     places = map(slice, texts.offsets[:-1], texts.offsets[1:] - 1)
@@ -217,10 +224,19 @@ def _cut(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
         "n_words": words.counts,
         "n_removed_words": words.count(removed[words.starts]),
         "kept_text": [original[place][~removed[place]].tobytes() for place in places],
-        "passages": [sorted(set(found)) for found in passages],
+        "passages": [list(_outermost(found)) for found in passages],
     }
 
 
+def _outermost(passages: list[_Passage]) -> Iterator[_Passage]:
+    """The passages that lie within no other, in order."""
+    reached = 0
+    for passage in sorted(passages, key=lambda own: (own.start, -own.end, -own.identity, own)):
+        if passage.end > reached:
+            reached = passage.end
+            yield passage
+
+
 def _as_columns(rows: Iterator[dict]) -> Columns:
     columns = defaultdict(list)
     for row in rows:

@@ -65,6 +65,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_words",
         "n_removed_words",
         _count("passages", "n_passages"),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids"),
         "passages",
         F.sha2("kept_text", 256).alias("kept_sha256"),
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +34,21 @@ from trailmart.llm.arrays import (
 )
 from trailmart.llm.blocks import BLOCK_BYTES, Block, Blocks
 from trailmart.llm.texts import Columns, Texts
-from trailmart.plans.snapshots import release, snapshot
+from trailmart.plans.snapshots import self_contained, snapshot
 
 # `shared` lists a set's shingles that other documents have too, rarest first, and the first
 # `n_probes` of them lie in its prefix. If none does, the list is empty.
 _PROFILES = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, n_probes INT, shared ARRAY<BIGINT>"
 _LINKS = "class_id BIGINT, linked_to BIGINT, n_links BIGINT"
 
+# A set with more shingles than this takes up the room of several in a tile.
 _SHINGLES_PER_SET = 1024
+_NARROWEST_STRIP = 32
 _SUFFIX_RANGES = 16
 _CELLS_AT_ONCE = 1 << 20
 
 
+@self_contained
 def jaccard_join(
     docs: DataFrame,
     *,
@@ -84,19 +88,16 @@ def jaccard_join(
         .join(links.groupBy("class_id").agg(F.sum("n_links").alias("outside")), "class_id", "left")
         .where("copies > 1 OR outside > 0")
     )
-    result = snapshot(
-        profiles.join(groups, "digest", "left").selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(component, class_id, doc_id) AS component_id",
-            "coalesce(class_id, doc_id) AS class_id",
-            "coalesce(copies - 1, 0) + coalesce(outside, 0) AS n_links",
-        )
+    return profiles.join(groups, "digest", "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(component, class_id, doc_id) AS component_id",
+        "coalesce(class_id, doc_id) AS class_id",
+        "coalesce(copies - 1, 0) + coalesce(outside, 0) AS n_links",
     )
-    release(profiles, classes, links, groups)
-    return result
 
 
+@self_contained
 def _link(sets: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
     """Join distinct sets on their prefix shingles. A set has a row for each tile that links it."""
     bulk = F.greatest(F.size("shared") / _SHINGLES_PER_SET, F.lit(1.0)).alias("bulk")
@@ -113,17 +114,13 @@ def _link(sets: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
         .groupBy("leader", "class_id", "bulk")
         .agg(F.collect_list("probe").alias("joined_here"))
     )
-    large = snapshot(
-        members.groupBy("leader")
-        .agg(F.ceil(F.sum("bulk") / tile_sets).alias("strips"))
-        .where("strips > 1")
-    )
+    large = _strips_of_large_groups(members, tile_sets)
     strips = F.coalesce("strips", F.lit(1))
 
     def join_tile(key: tuple, rows: pa.Table) -> pa.Table:
         return _Tile(rows, least, within_strip=key[1] == key[2]).links()
 
-    links = snapshot(
+    return (
         members.join(large, "leader", "left")
         .join(sets.drop("digest"), "class_id")
         .withColumn("strip", F.pmod(F.xxhash64("class_id"), strips))
@@ -132,8 +129,20 @@ def _link(sets: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
         .groupBy("leader", "low", "high")
         .applyInArrow(join_tile, _LINKS)
     )
-    release(leaders, members, large)
-    return links
+
+
+@self_contained
+def _strips_of_large_groups(members: DataFrame, tile_sets: int) -> DataFrame:
+    """The number of `strips` of each group that needs several. Any two strips make a tile.
+
+    Strips are narrower than `tile_sets` if a few groups would otherwise leave most tasks idle.
+    """
+    groups = snapshot(members.groupBy("leader").agg(F.sum("bulk").alias("bulk")))
+    pairs = groups.selectExpr("sum(bulk * bulk / 2)").first()[0] or 0
+    tiles = 2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = min(max(sqrt(pairs / tiles), _NARROWEST_STRIP), tile_sets)
+    strips = F.ceil(F.col("bulk") / width).alias("strips")
+    return groups.select("leader", strips).where("strips > 1")
 
 
 @dataclass

@@ -57,6 +57,12 @@ _GNU_LICENSES = (
     ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
     ("AGPL", "GNU Affero General Public License", ("3",)),
 )
+_GNU_WORDINGS = (
+    ("-only", "under the {}, version {}"),
+    ("-or-later", "under the {}, version {} or later"),
+    ("-or-later", "under the {}, version {} or (at your option) any later version"),
+    ("-or-later", _GNU),
+)
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -66,7 +72,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_STATEMENTS = (
     Template("MIT", _MIT),
     Template("MIT", "under the MIT License"),
     Template("ISC", _ISC),
@@ -85,7 +91,7 @@ TEMPLATES = (
         Template(f"{short}-{float(version)}{scope}", wording.format(name, version))
         for short, name, versions in _GNU_LICENSES
         for version in versions
-        for scope, wording in (("-only", "under the {}, version {}"), ("-or-later", _GNU))
+        for scope, wording in _GNU_WORDINGS
     ],
     *[
         Template(f"CC-{code}-4.0", wording)
@@ -93,3 +99,9 @@ TEMPLATES = (
         for wording in (f"under CC {code} 4.0", f"under a Creative Commons {name} 4.0")
     ],
 )
+_TAGS = [
+    Template(name, f"SPDX-License-Identifier: {name}")
+    for name in dict.fromkeys(statement.license for statement in _STATEMENTS)
+]
+
+TEMPLATES = (*_STATEMENTS, *_TAGS)

@@ -9,7 +9,7 @@ from trailmart.functions.times import date_parts, day_of, within_times
 from trailmart.operators.history import region_history, sightings
 from trailmart.operators.parsing import REQUEST_FIELDS, timed_requests, untimed_lines
 from trailmart.operators.regions import address_blocks, with_district
-from trailmart.plans.combine import unseen_rows
+from trailmart.plans.combine import union_all, unseen_rows
 from trailmart.plans.snapshots import release, snapshot
 from trailmart.sources.layouts import FILING_DATE, REJECTED_LOG_LINES, REQUESTS, STAR, Layout
 from trailmart.sources.recovery import StagingArea
@@ -25,9 +25,7 @@ REGION_HISTORY = Layout(
 )
 
 _HISTORY_BUCKETS = 16
-_SIGHTINGS = Layout(
-    "sessionid STRING, time TIMESTAMP_NTZ, district BIGINT, bucket INT", ("bucket",)
-)
+_SIGHTINGS = Layout("sessionid STRING, time TIMESTAMP_NTZ, district BIGINT, day DATE", ("day",))
 _CONTRIBUTIONS = Layout(f"source STRING, {DAILY_PV.schema}")
 _DONE_PARTITIONS = Layout("source STRING")
 
@@ -144,9 +142,9 @@ def update_region_history(
     """Add newly delivered star partitions to the history of each visitor's region.
 
     `partitions` are named like `2024/01/05`; by default they are all that the table has. A late hit
-    can split or fuse periods, so `work_folder` keeps where each visitor was seen, and the history
-    of the delivery's visitors is built anew from that. A partition may be delivered again, and a
-    stopped run must be repeated before the next one.
+    can split or fuse periods, so `work_folder` keeps where each visitor was seen. From a visitor's
+    earliest new hit on, the history is built anew from that, and older days are not read. A
+    partition may be delivered again, and a stopped run must be repeated before the next one.
     """
     star = open_table(spark, star_table, STAR)
     history = open_table(spark, history_table, REGION_HISTORY).create_if_absent()
@@ -155,15 +153,23 @@ def update_region_history(
 
     def renewed_buckets() -> DataFrame:
         delivered = star.read() if partitions is None else star.read_partitions(partitions)
-        fresh = snapshot(sightings(delivered).withColumn("bucket", bucket))
+        fresh = snapshot(sightings(delivered).withColumn("day", day_of("time")))
         seen.append(fresh)
-        buckets = seen.partitions_of(fresh)
-        visitors = snapshot(fresh.select("sessionid").distinct())
+        visitors = snapshot(fresh.groupBy("sessionid").agg(F.min("time").alias("since")))
         release(fresh)
-        renewed = region_history(seen.read_partitions(buckets).join(visitors, "sessionid", "semi"))
-        others = history.read_partitions(buckets).join(visitors, "sessionid", "anti")
-        return others.unionByName(renewed.withColumn("bucket", bucket))
+        first_day = visitors.select(day_of(F.min("since"))).first()[0]
+        buckets = history.partitions_of(visitors.withColumn("bucket", bucket))
+        stored = history.read_partitions(buckets).join(visitors, "sessionid", "left")
+        # The start of a period stands for all sightings in it.
+        earlier = stored.where("valid_from < since").selectExpr(
+            "sessionid", "valid_from AS time", "districtid AS district"
+        )
+        later = seen.read().where(F.col("day") >= first_day).join(visitors, "sessionid")
+        renewed = region_history(union_all([earlier, later.where("time >= since")]))
+        renewed = renewed.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        return stored.where("since IS NULL").drop("since").unionByName(renewed)
 
     staging = StagingArea(spark, f"{work_folder}/staged")
-    history.replace_partitions(staging.stage(f"deliver {partitions}", renewed_buckets))
+    staged = staging.stage(f"deliver {partitions}", renewed_buckets)
+    history.replace_partitions(staged, regroup=False)
     staging.release()

@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         _packed(docs)
         .join(firsts, "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max_by("document", F.coalesce("text", F.lit(""))).alias("document"))
+        .agg(F.max_by("document", F.coalesce("document.text", F.lit(""))).alias("document"))
         .select("document.*")
     )
 

@@ -75,6 +75,7 @@ def test_a_long_run_of_pages_passes_its_order_chance_back(spark):
 
 def test_click_depth_is_exact_along_a_long_run_with_rarely_used_shortcuts(spark, monkeypatch):
     monkeypatch.setattr(depth, "_LEVELS_PER_LEAP", 3)
+    monkeypatch.setattr(depth, "_MOST_RECENT_TABLES", 2)
     steps = [(n, n + 1) for n in range(500)] * 2 + [(n + 1, n) for n in range(500)]
     steps += [(2, 4), (497, 499), ("x", "y"), ("y", "x")]
     rows = [follow("/", "/0"), *[follow(f"/{a}", f"/{b}") for a, b in steps]]

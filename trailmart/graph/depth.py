@@ -11,11 +11,13 @@ from trailmart.graph.forest import find_roots
 from trailmart.graph.links import followed_links, pages_of
 from trailmart.operators.requests import page_requests
 from trailmart.plans.combine import union_all
-from trailmart.plans.snapshots import release, snapshot
+from trailmart.plans.snapshots import release, snapshot, stored_bytes
 from trailmart.site import DEFAULT_SITE, Site
 
 _LEVELS_PER_LEAP = 12
 _MOST_RECENT_TABLES = 32
+# Starting a job costs about as much as reading this.
+_JOB_BYTES = 8 << 20
 
 
 def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -30,29 +32,29 @@ def click_depth_from_home(requests: DataFrame, site: Site = DEFAULT_SITE) -> Dat
     all_links = snapshot(followed_links(page_requests(requests), site))
     pages = pages_of(all_links)
     changed = snapshot(pages.where(F.col("page") == site.home_page).withColumn("depth", F.lit(0)))
-    links, n_links = all_links, all_links.count()
-    settled, recent, n_recent, reread = [], [changed], 0, 0
+    links, settled, recent = all_links, [], [changed]
+    recent_bytes = reread_bytes = 0
     for level in count(1):
         offers = links.join(changed.toDF("source", "depth"), "source")
         offers = offers.selectExpr("target AS page", "depth + 1 AS offer")
         if level % _LEVELS_PER_LEAP == 0:
             offers = offers.union(_leaps(_lowest_depths(recent), links, level))
         changed = snapshot(_improvements(union_all(recent), offers))
-        if not (n_changed := changed.count()):
+        if changed.isEmpty():
             return _lowest_depths([pages, *settled, *recent])
         recent.append(changed)
-        n_recent += n_changed
-        reread += n_recent
-        # Rewriting the links pays once the passes have reread as many rows of known pages.
-        if reread > n_links or len(recent) > _MOST_RECENT_TABLES:
+        recent_bytes += stored_bytes(changed)
+        reread_bytes += recent_bytes
+        # Rewriting the links pays once the passes have reread as much of the known pages.
+        if reread_bytes > stored_bytes(links) + _JOB_BYTES or len(recent) > _MOST_RECENT_TABLES:
             known = snapshot(_lowest_depths(recent))
             settled.append(known.where(F.col("depth") <= level))
             into_settled = F.col("target") == F.col("page")
             before, links = links, snapshot(links.join(settled[-1], into_settled, "left_anti"))
             if before is not all_links:
                 release(before)
-            recent = [known.where(F.col("depth") >= level)]
-            n_links, n_recent, reread = links.count(), recent[0].count(), 0
+            recent = [snapshot(known.where(F.col("depth") >= level))]
+            recent_bytes, reread_bytes = stored_bytes(recent[0]), 0
 
 
 def _lowest_depths(parts: Sequence[DataFrame]) -> DataFrame:

@@ -43,6 +43,11 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of a result of `snapshot`, found without running a job."""
+    return _folders[stored].size()
+
+
 def release(*snapshots: DataFrame) -> None:
     """Free the space of results of `snapshot` that nothing will read again."""
     for stored in snapshots:

@@ -28,6 +28,10 @@ class TemporaryFolder:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def remove(self) -> None:
         """Remove the folder and its contents now."""
         self._system.delete(self._path, True)

@@ -85,6 +85,13 @@ def test_a_passage_made_of_common_lines_is_traced_to_its_first_whole_copy(spark)
     assert [found.source_id for found in rows[8].passages] == [7]
 
 
+def test_a_repeat_is_found_although_its_first_holder_has_too_little_of_it(spark):
+    generator = random.Random(6)
+    passages = [words(generator, 57) for _ in range(20)]
+    rows = cut(spark, [" ".join(own[:size]) for size in (49, 57, 57) for own in passages])
+    assert [row.n_removed_words for row in rows] == [0] * 40 + [57] * 20
+
+
 def test_very_long_and_periodic_texts(spark):
     generator = random.Random(5)
     long = prose(generator, 100_000)

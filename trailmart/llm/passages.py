@@ -6,10 +6,10 @@ are seeds, however common one is. A document's matches with each source are chai
 around every promising chain are fetched from the source, and an alignment decides.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,21 @@ class _Rules:
     seed_spacing: int
 
 
+class _Chain(NamedTuple):
+    """Matches with one source, counted in words from the start of each text."""
+
+    doc_id: int
+    source_id: int
+    first_byte: int
+    last_byte: int
+    matches: list[Match]
+
+    @property
+    def span(self) -> int:
+        """The number of own words from the start of the first match to the end of the last."""
+        return self.matches[-1].own + self.matches[-1].length - self.matches[0].own
+
+
 class _Passage(NamedTuple):
     start: int
     end: int
@@ -67,10 +82,12 @@ def remove_repeated_passages(
     overlap.
 
     Among every `seed_spacing` consecutive runs of `seed_words` words, the one with the smallest
-    hash is a seed. So is one longer run in every `min_words` words: it leads to the right source
-    when the short seeds of a passage were each first seen somewhere else. A passage is missed only
-    if its seeds lead to no document that has enough of it.
+    hash is a seed. These may each have been seen first somewhere else, so runs of `min_words` words
+    are seeds too, at twice the spacing. A word-for-word repeat is therefore always found if it has
+    `2 * seed_spacing - 1` words more than `min_words`, and a shorter or edited one mostly.
     """
+    if not 0 < seed_words < min_words:
+        raise ValueError("seed_words must be positive and less than min_words")
     rules = _Rules(min_words, min_identity, seed_words, seed_spacing)
     blocks = Blocks(docs, block_bytes)
     seeds = snapshot(blocks.map_with_frequencies(partial(_Seeds, rules=rules), _shared, _SEEDS))
@@ -84,7 +101,9 @@ def remove_repeated_passages(
     make_chains = batch_maker(_CHAINS)
 
     def chain(rows: pa.Table) -> pa.Table:
-        return pa.table(make_chains(_as_columns(_chains(rows, rules))))
+        found = list(_without_rivals(_chains(rows, rules), rules))
+        columns = {name: [getattr(each, name) for each in found] for name in _Chain._fields}
+        return pa.table(make_chains(columns))
 
     chains = snapshot(
         anchors.withColumn("block", blocks.number).groupBy("block").applyInArrow(chain, _CHAINS)
@@ -101,13 +120,13 @@ class _Seeds:
     def __init__(self, block: Block, rules: _Rules):
         self.texts, self.margin = Texts(block.texts).lower_ascii(), rules.min_words
         self.words = self.texts.words()
-        long_words = max(2 * rules.min_words // 3, rules.seed_words + 1)
         short = self._minimizers(rules.seed_words, rules.seed_spacing)
-        long = self._minimizers(long_words, max(rules.min_words - long_words + 1, 1))
+        long = self._minimizers(rules.min_words, 2 * rules.seed_spacing)
         self.firsts, self.lengths, self.hashes = map(np.concatenate, zip(short, long, strict=True))
         self.owners = self.words.owners[self.firsts]
 
     def _minimizers(self, length: int, spacing: int) -> tuple[np.ndarray, ...]:
+        """The runs of `length` words whose hash is the lowest of some `spacing` in a row."""
         firsts, hashes = self.words.shingles(length)
         owners, lowest = self.words.owners[firsts], sliding(np.minimum, hashes, spacing)
         lowest = lowest * (owners[: len(lowest)] == owners[spacing - 1 :])
@@ -131,37 +150,40 @@ def _shared(block: Block, seeds: _Seeds, frequencies: np.ndarray) -> Columns:
     }
 
 
-def _chains(anchors: pa.Table, rules: _Rules) -> Iterator[dict]:
-    """The chains worth aligning: long ones that do not just cover a longer one's words again."""
-    matches = _merge_diagonals(anchors, rules.seed_spacing - rules.seed_words + 1)
+def _chains(anchors: pa.Table, rules: _Rules) -> Iterator[_Chain]:
+    """The chains that span at least a third of a passage, in order of document."""
+    matches = _merge_diagonals(anchors, rules.seed_spacing - rules.seed_words)
     pairs = np.flatnonzero(run_starts(matches["doc_id"], matches["source_id"]))
     reach = np.maximum.reduceat(matches["own"] + matches["length"], pairs)
     promising = reach - np.minimum.reduceat(matches["own"], pairs) >= rules.min_words // 3
     triples = np.column_stack([matches["own"], matches["word"], matches["length"]])
-    by_document = defaultdict(list)
     for start, end in np.column_stack([pairs, [*pairs[1:], len(triples)]])[promising].tolist():
         between = [Match(*triple) for triple in triples[start:end].tolist()]
         for numbers in collinear_chains(between, rules.seed_words - 1):
-            chain = [between[number] for number in numbers]
-            span = range(chain[0].own, chain[-1].own + chain[-1].length)
-            if len(span) >= rules.min_words // 3:
-                found = (span, chain, start + numbers[0], start + numbers[-1])
-                by_document[matches["doc_id"][start]].append(found)
+            chain = _Chain(
+                matches["doc_id"][start],
+                matches["source_id"][start],
+                matches["first_byte"][start + numbers[0]],
+                matches["last_byte"][start + numbers[-1]],
+                [between[number] for number in numbers],
+            )
+            if chain.span >= rules.min_words // 3:
+                yield chain
 
-    for doc_id, found in by_document.items():
+
+def _without_rivals(chains: Iterator[_Chain], rules: _Rules) -> Iterator[_Chain]:
+    """Leave out the chains that match hardly a word more than a document's better ones do."""
+
+    def merit(chain: _Chain) -> tuple[bool, int]:
+        return any(match.length >= rules.min_words for match in chain.matches), chain.span
+
+    for _, rivals in groupby(chains, lambda chain: chain.doc_id):
         covered: set[int] = set()
-        for span, chain, first, last in sorted(found, key=lambda entry: -len(entry[0])):
-            matched = {word for own, _, length in chain for word in range(own, own + length)}
+        for chain in sorted(rivals, key=merit, reverse=True):
+            matched = set().union(*(range(own, own + length) for own, _, length in chain.matches))
             if len(matched - covered) > rules.seed_words:
                 covered |= matched
-                skipped = max(chain[0].other - rules.min_words, 0)
-                yield {
-                    "doc_id": doc_id,
-                    "source_id": matches["source_id"][first],
-                    "first_byte": matches["first_byte"][first],
-                    "last_byte": matches["last_byte"][last],
-                    "matches": [[own, other - skipped, length] for own, other, length in chain],
-                }
+                yield chain
 
 
 def _merge_diagonals(anchors: pa.Table, slack: int) -> dict[str, np.ndarray]:
@@ -206,7 +228,8 @@ def _cut(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
     passages: list[list[_Passage]] = [[] for _ in block.ids]
     spans = []
     for row, chain in enumerate(chains.select(["source_id", "matches"]).to_pylist()):
-        owner, matches = owners[row], [Match(*match) for match in chain["matches"]]
+        owner, skipped = owners[row], max(chain["matches"][0][1] - rules.min_words, 0)
+        matches = [Match(own, other - skipped, length) for own, other, length in chain["matches"]]
         other = sources.hashes[sources.offsets[row] : sources.offsets[row + 1]].tolist()
         for aligned in align_chain(matches, own_words[owner], other, rules.min_identity):
             n_words = aligned.own_end - aligned.own_start
@@ -235,11 +258,3 @@ def _outermost(passages: list[_Passage]) -> Iterator[_Passage]:
         if passage.end > reached:
             reached = passage.end
             yield passage
-
-
-def _as_columns(rows: Iterator[dict]) -> Columns:
-    columns = defaultdict(list)
-    for row in rows:
-        for name, value in row.items():
-            columns[name].append(value)
-    return columns

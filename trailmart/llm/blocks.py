@@ -79,19 +79,21 @@ class Blocks:
         find: Callable[[Block], Found],
         compute: Callable[[Block, Found, np.ndarray], Columns],
         schema: str,
+        once_per_document: bool = True,
     ) -> DataFrame:
         """Apply `compute` to each block, what `find` finds in it, and how common each find is.
 
-        The frequency of a hash is the number of documents in the whole corpus that hold it. Hashes
-        are shortened for the journey, so about one in 5,000 is counted together with another. A
-        frequency is thus never too low, and the same wherever the hash occurs.
+        The frequency of a hash is the number of documents in the whole corpus that hold it, or else
+        the number of its occurrences. Hashes are shortened for the journey, so about one in 5,000
+        is counted together with another. A frequency is thus never too low, and the same wherever
+        the hash occurs.
         """
         buckets = self.count
         tally_schema = "block BIGINT, bucket BIGINT, keys ARRAY<INT>, counts ARRAY<INT>"
         make_tally = batch_maker(tally_schema)
 
         def tally(rows: pa.Table) -> pa.Table:
-            columns = _tally(find(Block.of(rows)), buckets)
+            columns = _tally(find(Block.of(rows)), buckets, once_per_document)
             block = np.full(len(columns["bucket"]), rows["block"][0].as_py())
             return pa.table(make_tally({"block": block, **columns}))
 
@@ -124,16 +126,17 @@ def _shorten(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return hashes % np.uint64(buckets << 32)
 
 
-def _tally(found: Occurrences, buckets: int) -> Columns:
-    """For each bucket, a block's keys in order and the number of its documents with each."""
+def _tally(found: Occurrences, buckets: int, once_per_document: bool) -> Columns:
+    """For each bucket, a block's keys in order and their counts."""
     keys, key_numbers = np.unique(_shorten(found.hashes, buckets), return_inverse=True)
-    pairs = np.sort(key_numbers << 32 | found.owners)
-    counts = np.bincount(pairs[run_starts(pairs)] >> 32)
+    if once_per_document:
+        pairs = np.sort(key_numbers << 32 | found.owners)
+        key_numbers = pairs[run_starts(pairs)] >> 32
     used, sizes = np.unique(keys >> 32, return_counts=True)
     return {
         "bucket": used,
         "keys": to_lists(keys.astype(np.int32), sizes),
-        "counts": to_lists(counts, sizes),
+        "counts": to_lists(np.bincount(key_numbers), sizes),
     }
 
 

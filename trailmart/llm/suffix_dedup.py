@@ -27,20 +27,20 @@ from trailmart.llm.arrays import (
     merge_spans,
     mix,
     over_runs,
-    owners_of,
-    ranges,
     run_starts,
     sliding,
     to_lists,
 )
 from trailmart.llm.blocks import BLOCK_BYTES, Block, Blocks
 from trailmart.llm.texts import Columns, Texts, batch_maker, limit_batches, slices
+from trailmart.plans.combine import with_totals
 from trailmart.plans.snapshots import release, snapshot
 
 _HASHED_BYTES = 4
 _STRETCHES = "doc_id BIGINT, start INT, bytes BINARY, n_phrases INT, common_triggers ARRAY<INT>"
 _PACKETS = "shard BIGINT, phrases BINARY, settled BINARY"
-_SPANS = "doc_id BIGINT, start INT, end INT"
+# A span is to be removed, unless it comes with its bytes as still `undecided`.
+_SPANS = "doc_id BIGINT, start INT, end INT, undecided BINARY"
 _SPAN_RECORD = np.dtype([("doc_id", "i8"), ("start", "i4"), ("end", "i4")])
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
 
@@ -58,8 +58,8 @@ def remove_repeated_bytes(
     `kept` bytes, which can begin or end inside a character. Strings are judged on the input, and
     repeats within one document stay. Hashes only route the work; bytes decide.
 
-    `shard_phrases` and `block_bytes` only size the tasks. The windows of a trigger that would fill
-    much of a shard by itself are dealt out one by one.
+    `shard_phrases` and `block_bytes` only size the tasks. If one trigger would fill much of a
+    shard, its phrases are spread over all shards, and the distinct ones compared window by window.
     """
     if window < 2 * _HASHED_BYTES:
         raise ValueError(f"window must be at least {2 * _HASHED_BYTES} bytes")
@@ -69,6 +69,7 @@ def remove_repeated_bytes(
             lambda block: _Parse(Texts(block.texts), shape),
             partial(_shared_stretches, common=shard_phrases // 8),
             _STRETCHES,
+            once_per_document=False,
         )
     )
     n_phrases = stretches.agg(F.sum("n_phrases")).first()[0] or 0
@@ -88,7 +89,26 @@ def remove_repeated_bytes(
     packets = stretches.mapInArrow(deal, _PACKETS)
     spans = snapshot(packets.groupBy("shard").applyInArrow(sort, _SPANS))
     release(stretches)
-    return blocks.map_with(spans, _cut, _RESULT)
+    return blocks.map_with(_decided(spans, window), _cut, _RESULT)
+
+
+def _decided(spans: DataFrame, window: int) -> DataFrame:
+    """The spans to remove, with the repeated windows in place of the undecided ones."""
+    windows = (
+        spans.where("undecided IS NOT NULL")
+        .withColumn("skipped", F.explode(F.expr(f"sequence(0, end - start - {window})")))
+        .select(
+            "doc_id",
+            (F.col("start") + F.col("skipped")).alias("start"),
+            F.substring("undecided", F.col("skipped") + 1, window).alias("bytes"),
+        )
+    )
+    return (
+        with_totals(windows, ["bytes"], F.min("doc_id").alias("earliest"))
+        .where("doc_id > earliest")
+        .selectExpr("doc_id", "start", f"start + {window} AS end")
+        .union(spans.where("undecided IS NULL").drop("undecided"))
+    )
 
 
 class _Shape:
@@ -124,6 +144,12 @@ class _Shape:
         spans["end"] = phrases["start"] - phrases["nearest"] + self.window
         return spans
 
+    def covered_bytes(self, phrases: np.ndarray) -> list[bytes]:
+        """The content of each record's span."""
+        firsts = self.reach - phrases["farthest"]
+        parts = map(slice, firsts, self.reach - phrases["nearest"] + self.window)
+        return [row[part].tobytes() for row, part in zip(phrases["context"], parts, strict=True)]
+
 
 class _Parse:
     """The triggers of some texts, each with the `first` and `last` window to reach it first."""
@@ -185,16 +211,9 @@ def _phrases_of(stretches: pa.RecordBatch, shape: _Shape, at_once: int) -> Itera
 def _packets(phrases: np.ndarray, shape: _Shape, shards: int) -> Columns:
     """Pack records by shard. Repeats among them are settled here and only pass through."""
     phrases, later = _earliest(phrases)
-    whole, common = phrases.compress(~phrases["common"]), phrases.compress(phrases["common"])
-    n_windows = common["farthest"] - common["nearest"] + 1
-    single = common.take(owners_of(n_windows))
-    single["nearest"] = single["farthest"] = ranges(common["nearest"], n_windows)
-    single, later_single = _earliest(shape.blank_outside(single))
-
-    triggers = whole["context"][:, shape.reach :][:, : shape.trigger // 8 * 8]
-    places = np.concatenate([_hash_rows(triggers), _hash_rows(single["context"])]) % shards
-    packed = _pack(np.concatenate([whole, single], dtype=shape.record), places)
-    spans = np.concatenate([shape.spans(later), shape.spans(later_single)])
+    triggers = phrases["context"][:, shape.reach : shape.window]
+    places = np.where(phrases["common"], _hash_rows(phrases["context"]), _hash_rows(triggers))
+    packed, spans = _pack(phrases, places % shards), shape.spans(later)
     settled = _pack(spans, mix(spans["doc_id"]) % shards)
     used = sorted({*packed, *settled})
     return {
@@ -219,7 +238,7 @@ def _unpack(packed: pa.Array, record: np.dtype) -> np.ndarray:
 
 def _hash_rows(rows: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(rows), np.uint64)
-    for column in np.ascontiguousarray(rows).view(np.uint64).T:
+    for column in np.pad(rows, [(0, 0), (0, -rows.shape[1] % 8)]).view(np.uint64).T:
         hashes = mix(hashes + column)
     return hashes
 
@@ -232,14 +251,21 @@ def _earliest(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return phrases.compress(~later), phrases.compress(later)
 
 
-def _repeats_in_shard(packets: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[np.ndarray]:
-    """Spans to remove. Only the earliest of equal records is held while the packets stream by."""
+def _repeats_in_shard(packets: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[Columns]:
+    """A shard's spans. Only the earliest of equal records is held while the packets stream by."""
     phrases = np.empty(0, shape.record)
     for batch in packets:
         arrived = _unpack(batch["phrases"], shape.record)
         phrases, later = _earliest(np.concatenate([phrases, arrived], dtype=shape.record))
-        yield np.concatenate([_unpack(batch["settled"], _SPAN_RECORD), shape.spans(later)])
-    yield shape.spans(_repeated_windows(phrases, shape))
+        yield _span_columns(_unpack(batch["settled"], _SPAN_RECORD))
+        yield _span_columns(shape.spans(later))
+    common, others = phrases.compress(phrases["common"]), phrases.compress(~phrases["common"])
+    yield _span_columns(shape.spans(_repeated_windows(others, shape)))
+    yield _span_columns(shape.spans(common)) | {"undecided": shape.covered_bytes(common)}
+
+
+def _span_columns(spans: np.ndarray) -> Columns:
+    return {name: spans[name] for name in _SPAN_RECORD.names} | {"undecided": pa.nulls(len(spans))}
 
 
 def _repeated_windows(phrases: np.ndarray, shape: _Shape) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trailmart.functions.columns import once
 from trailmart.llm.blocks import identified_texts
-from trailmart.plans.snapshots import release, snapshot
+from trailmart.plans.snapshots import self_contained, snapshot
 
 # Window widths in words, each with the step at which it moves through a document. Widths are odd,
 # so that no bit of a fingerprint is tied. Longer items are covered by several of the widest
@@ -28,6 +28,7 @@ _STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 21: 6, 29: 8, 39: 10, 51: 13,
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
+@self_contained
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -68,14 +69,12 @@ def find_contamination(
         )
     )
     compared = _compare(texts, places, items)
-    matches = snapshot(
+    return (
         compared.where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")
         .agg(F.expr("max(struct(similarity, -greatest(first_word, 0) AS earliness)) AS best"))
         .selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word")
     )
-    release(items, item_windows, places)
-    return matches
 
 
 def simhash_windows(windows: DataFrame) -> DataFrame:

@@ -137,11 +137,13 @@ def _strips_of_large_groups(members: DataFrame, tile_sets: int) -> DataFrame:
 
     Strips are narrower than `tile_sets` if a few groups would otherwise leave most tasks idle.
     """
-    groups = snapshot(members.groupBy("leader").agg(F.sum("bulk").alias("bulk")))
+    groups = snapshot(
+        members.groupBy("leader").agg(F.sum("bulk").alias("bulk"), F.count("*").alias("sets"))
+    )
     pairs = groups.selectExpr("sum(bulk * bulk / 2)").first()[0] or 0
     tiles = 2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = min(max(sqrt(pairs / tiles), _NARROWEST_STRIP), tile_sets)
-    strips = F.ceil(F.col("bulk") / width).alias("strips")
+    strips = F.least(F.ceil(F.col("bulk") / width), "sets").alias("strips")
     return groups.select("leader", strips).where("strips > 1")
 
 

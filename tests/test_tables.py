@@ -59,6 +59,15 @@ def test_only_the_partitions_present_are_replaced(spark, stores, kind):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_a_load_returns_just_the_rows_that_it_stored(spark, stores, kind):
+    table = open_table(spark, location_in(stores[kind], "loaded"), STAR)
+    for days in (["01", "02"], ["02", None], []):
+        loaded = table.load_partitions(frame(spark, STAR, [hit(daystr=day) for day in days]))
+        assert bag(loaded, "daystr") == Counter((day,) for day in days)
+    assert table.read().count() == 3
+
+
 def test_reading_partitions_opens_no_others(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), STAR)
     table.replace(frame(spark, STAR, [hit(daystr=day) for day in ("01", "a/b", None)]))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import TIME_FORMAT
@@ -15,13 +15,7 @@ from trailmart.operators.parsing import (
     with_request_fields,
 )
 from trailmart.operators.regions import address_blocks
-from trailmart.operators.requests import (
-    classify,
-    detail_as_requests,
-    enrich,
-    successful,
-    with_dates,
-)
+from trailmart.operators.requests import classify, detail_as_requests, enrich, with_dates
 from trailmart.operators.star import LOOKED_UP_DIMENSIONS, star_rows
 from trailmart.operators.topics import topic_rules
 from trailmart.plans.combine import run_together
@@ -144,14 +138,10 @@ def load_star_table(
     members = read_dimensions(spark, dimensions, LOOKED_UP_DIMENSIONS)
     star = open_table(spark, star_table, layouts.STAR)
     hits = star_rows(classify_by_files(requests, agents, rules), members)
-    if not csv_copy:
+    if csv_copy:
+        write_csv_copy(star.load_partitions(hits), csv_copy, csv_files)
+    else:
         star.replace_partitions(hits)
-        return
-    loaded, days = Observation(), F.collect_set(star.partition_name()).alias("days")
-    star.replace_partitions(hits.observe(loaded, days))
-    # Spark drops an observation along with a plan that turns out empty.
-    names = [] if successful(requests).isEmpty() else loaded.get["days"]
-    write_csv_copy(star.read_partitions(names), csv_copy, csv_files)
 
 
 def restore_star_from_csv(spark: SparkSession, *, csv_copy: str, star_table: str) -> None:

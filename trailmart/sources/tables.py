@@ -16,6 +16,7 @@ from urllib.parse import unquote_plus
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from trailmart.plans.snapshots import release, snapshot
 from trailmart.sources import catalog, storage
 from trailmart.sources.layouts import DIMENSIONS, Dimension, Layout
 
@@ -57,6 +58,14 @@ class Table(ABC):
         Without `regroup` the rows are not shuffled first, and each task writes those it holds.
         """
 
+    def load_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that occur in `rows`, and return the rows as a stored result."""
+        stored = snapshot(rows.select(*self.layout.columns))
+        self.replace_partitions(stored)
+        names = self.partitions_of(stored)
+        release(stored)
+        return self.read_partitions(names)
+
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.layout.types.items()]
@@ -138,6 +147,15 @@ class FolderTable(Table):
         writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite")
 
+    def load_partitions(self, rows: DataFrame) -> DataFrame:
+        """As for any table, but the new files show which partitions were written."""
+        older_files = snapshot(self.files()) if self.exists() else None
+        self.replace_partitions(rows)
+        if older_files is None:
+            return self.read()
+        new_files = self.files().join(older_files, "path", "left_anti")
+        return self.read_partitions(self.partitions_of(new_files))
+
     def empty_partition(self, name: str) -> None:
         """Replace the named partition with one that has no rows."""
         values = [unquote_plus(part) for part in name.split("/")]

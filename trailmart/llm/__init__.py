@@ -5,11 +5,12 @@ Operators take a DataFrame of documents with `doc_id` and `text`, and come in tw
 Those that judge each text on its own are named `with_...`. They keep every row, repeated ones and
 those without an id included, and add columns, which replace any columns of the same names.
 
-Those that compare documents with each other return a new table with one row per distinct id and
-ignore all other input columns. Rows without an id are left out, and of several rows with one id
-the greatest text counts.
+Those that compare documents with each other or with a benchmark return a new table keyed by
+`doc_id`, and ignore all other input columns. Rows without an id are left out, and of several rows
+with one id the greatest text counts.
 
-In both kinds a null text counts as empty, and an empty table gives an empty result.
+In both kinds a null text counts as empty, a text of any length is read whole, and an empty table
+gives an empty result.
 """
 
 import sys

@@ -92,6 +92,20 @@ def test_a_repeat_is_found_although_its_first_holder_has_too_little_of_it(spark)
     assert [row.n_removed_words for row in rows] == [0] * 40 + [57] * 20
 
 
+def test_every_repeat_of_barely_fifty_words_is_found(spark):
+    generator = random.Random(7)
+    passages = [words(generator, size) for size in range(50, 57) for _ in range(20)]
+    rows = cut(spark, [" ".join(own[:size]) for size in (49, None, None) for own in passages])
+    assert not any(row.passages for row in rows[:280])
+    assert sum(row.n_removed_words == row.n_words for row in rows[280:]) == 140
+
+
+def test_repeats_of_two_sources_that_differ_by_a_word_both_go(spark):
+    passage = words(random.Random(8), 61)
+    rows = cut(spark, map(" ".join, [passage[:60], passage[1:], passage]))
+    assert [row.n_removed_words for row in rows] == [0, 59, 61]
+
+
 def test_very_long_and_periodic_texts(spark):
     generator = random.Random(5)
     long = prose(generator, 100_000)

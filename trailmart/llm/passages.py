@@ -82,9 +82,8 @@ def remove_repeated_passages(
     overlap.
 
     Among every `seed_spacing` consecutive runs of `seed_words` words, the one with the smallest
-    hash is a seed. These may each have been seen first somewhere else, so runs of `min_words` words
-    are seeds too, at twice the spacing. A word-for-word repeat is therefore always found if it has
-    `2 * seed_spacing - 1` words more than `min_words`, and a shorter or edited one mostly.
+    hash is a seed. Every run of `min_words` words is a seed too, so a word-for-word repeat is
+    always found.
     """
     if not 0 < seed_words < min_words:
         raise ValueError("seed_words must be positive and less than min_words")
@@ -121,7 +120,7 @@ class _Seeds:
         self.texts, self.margin = Texts(block.texts).lower_ascii(), rules.min_words
         self.words = self.texts.words()
         short = self._minimizers(rules.seed_words, rules.seed_spacing)
-        long = self._minimizers(rules.min_words, 2 * rules.seed_spacing)
+        long = self._minimizers(rules.min_words, 1)
         self.firsts, self.lengths, self.hashes = map(np.concatenate, zip(short, long, strict=True))
         self.owners = self.words.owners[self.firsts]
 
@@ -172,16 +171,19 @@ def _chains(anchors: pa.Table, rules: _Rules) -> Iterator[_Chain]:
 
 
 def _without_rivals(chains: Iterator[_Chain], rules: _Rules) -> Iterator[_Chain]:
-    """Leave out the chains that match hardly a word more than a document's better ones do."""
+    """Leave out the chains that match hardly a word more than a document's better ones do.
 
-    def merit(chain: _Chain) -> tuple[bool, int]:
-        return any(match.length >= rules.min_words for match in chain.matches), chain.span
+    One that holds a whole passage word for word always stays.
+    """
+
+    def verbatim(chain: _Chain) -> bool:
+        return any(match.length >= rules.min_words for match in chain.matches)
 
     for _, rivals in groupby(chains, lambda chain: chain.doc_id):
         covered: set[int] = set()
-        for chain in sorted(rivals, key=merit, reverse=True):
+        for chain in sorted(rivals, key=lambda chain: (verbatim(chain), chain.span), reverse=True):
             matched = set().union(*(range(own, own + length) for own, _, length in chain.matches))
-            if len(matched - covered) > rules.seed_words:
+            if verbatim(chain) or len(matched - covered) > rules.seed_words:
                 covered |= matched
                 yield chain
 

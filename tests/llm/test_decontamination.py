@@ -1,11 +1,13 @@
 """Fingerprints and their index against brute force, and items planted in documents."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
 from tests.helpers import bag
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words
 from trailmart.llm.decontamination import find_contamination, simhash_windows, within_radius
 from trailmart.llm.queries import benchmark_contamination, read
 
@@ -74,6 +76,39 @@ def test_nearly_all_lightly_edited_items_are_found(spark):
     assert len(found) >= 180
 
 
+def test_edited_items_are_found_exactly_as_by_brute_force(spark):
+    generator = random.Random(6)
+    instruction = words(generator, 8)
+    items = [instruction * (n % 2) + words(generator, generator.randint(15, 59)) for n in range(80)]
+    texts = []
+    for dropped, added in ((1, 1), (3, 3), (0, 3), (0, 5), (0, 8), (0, 25)):
+        for item in items:
+            half = len(item) // 2
+            changed = item[:half] + words(generator, added) + item[half + dropped :]
+            texts.append(words(generator, generator.randrange(200)) + changed + words(generator, 9))
+
+    def shingles(own):
+        return {tuple(own[at : at + 5]) for at in range(len(own) - 4)}
+
+    def weight(own):
+        return sum(math.log1p(len(items) / holders[shingle]) for shingle in own)
+
+    holders, expected = Counter(shingle for item in items for shingle in shingles(item)), {}
+    for doc_id, text in enumerate(texts):
+        item = items[doc_id % 80]
+        wanted, reach = shingles(item), len(item) + 2 * (len(item) // 4)
+        held = max(weight(wanted & shingles(text[at : at + reach])) for at in range(len(text)))
+        if held / weight(wanted) >= 0.8 - 1e-12:
+            expected[doc_id, doc_id % 80] = held / weight(wanted)
+
+    rows = find_contamination(
+        documents(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items)))
+    )
+    found = {(row.doc_id, row.item_id): row.similarity for row in rows.collect()}
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
 def test_a_shared_instruction_alone_is_no_contamination(spark):
     generator = random.Random(4)
     instruction = prose(generator, 40)

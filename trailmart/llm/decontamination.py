@@ -1,31 +1,30 @@
 """Finding benchmark items in documents, so that a model is not tested on what it was trained on.
 
-1. Items are sorted into a few window widths, each a little under the length of its items. An item
-   gets a SimHash fingerprint at every offset and a document at every few words, so that wherever
-   an item stands in a document, a window of the one lies exactly on a window of the other.
+1. A document gets a SimHash fingerprint at every word, over a window as wide as a shingle. An item
+   gets one for each of its heaviest shingles, so many that the others alone weigh too little. So
+   wherever a document holds enough of an item, a window of the one equals a window of the other.
 2. Fingerprints are cut into four blocks. Two that differ in at most `radius` bits differ in at most
    `radius // 4` bits of some block, so an index of the items' blocks with that many bits flipped
    finds every such pair with an equi-join.
-3. At each place found, the item's word shingles are compared with those of the document.
+3. Around each place found, the item's word shingles are compared with those of the document.
 
 All of it is Spark SQL. Words are runs of letters and digits, in lower case.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched, combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.columns import once
 from trailmart.llm.blocks import identified_texts
 from trailmart.plans.snapshots import self_contained, snapshot
 
-# Window widths in words, each with the step at which it moves through a document. Widths are odd,
-# so that no bit of a fingerprint is tied. Longer items are covered by several of the widest
-# windows.
-_STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 21: 6, 29: 8, 39: 10, 51: 13, 63: 16}
 _BLOCKS, _BLOCK_BITS = 4, 16
+# Shares of weight are rounded, so that one exactly at the threshold is not lost in the summing.
+_DIGITS = 12
 
 
 @self_contained
@@ -41,33 +40,32 @@ def find_contamination(
     """`doc_id`, `item_id`, `similarity` and `first_word` of every item found in a document.
 
     `benchmark` has `item_id` and `text`. The similarity is the weighted share of the item's
-    shingles that the document holds in one place, which starts near `first_word`. A shingle weighs
-    less the more items have it, so that a shared instruction counts for little.
-
-    An item quoted word for word is always found, whatever its case and punctuation. An edited one
-    is found if a window of it stays within `radius`. Items without an id or with fewer words than a
-    shingle are ignored, and each distinct text of a repeated `item_id` is searched. The index is
-    broadcast if it has at most `max_broadcast_rows` rows, and otherwise left to Spark to join.
+    shingles that the document holds in one place, which starts near `first_word` and is up to half
+    as long again as the item. A shingle weighs less the more items have it, so that a shared
+    instruction counts for little.
+
+    Every item that reaches `min_similarity` is found, whatever its case, punctuation and edits;
+    `radius` only sets how many more places are compared. Items without an id or with fewer words
+    than a shingle are ignored, and each distinct text of a repeated `item_id` is searched. The
+    index is broadcast if it has at most `max_broadcast_rows` rows, and otherwise left to Spark to
+    join.
     """
     items = snapshot(_weighted_items(benchmark, shingle_words))
-    offsets = F.explode(F.sequence(F.lit(0), F.col("n_words") - F.col("width")))
-    windows = items.select("item", "n_words", "hashes", "width", offsets.alias("start"))
-    item_windows = snapshot(simhash_windows(windows))
+    fingerprinted = partial(simhash_windows, max_width=shingle_words, ordered=True)
+    item_windows = snapshot(fingerprinted(_item_windows(items, min_similarity)))
     per_width = dict(item_windows.groupBy("width").count().collect())
     index_rows = sum(per_width.values()) * _BLOCKS * len(_flips(radius))
 
     texts = identified_texts(docs)
     near = within_radius(
-        simhash_windows(_document_windows(texts, sorted(per_width))),
-        item_windows.withColumnRenamed("start", "offset"),
+        fingerprinted(_document_windows(texts, sorted(per_width))),
+        item_windows.drop("start"),
         radius,
         broadcast=index_rows <= max_broadcast_rows,
     )
-    places = snapshot(
-        near.groupBy("doc_id").agg(
-            F.expr("collect_set(struct(item, n_words, start - offset AS first_word)) AS places")
-        )
-    )
+    # Neighbouring finds share one place, which starts at least `reach` words before any of them.
+    place = "struct(item, reach, greatest(start - start % reach - reach, 0) AS skipped)"
+    places = snapshot(near.groupBy("doc_id").agg(F.expr(f"collect_set({place}) AS places")))
     compared = _compare(texts, places, items)
     return (
         compared.where(F.col("similarity") >= min_similarity)
@@ -77,16 +75,22 @@ def find_contamination(
     )
 
 
-def simhash_windows(windows: DataFrame) -> DataFrame:
+def simhash_windows(windows: DataFrame, *, max_width: int = 63, ordered: bool = False) -> DataFrame:
     """Replace `hashes` by `fingerprint`, the SimHash of the `width` of them from `start` on.
 
     Each bit of a fingerprint is the majority of that bit in the words' hashes. All 64 majorities
     are counted at once, by a tree of adders that keeps each binary digit of the counts in one long.
-    A window is filled up to 63 votes with pairs that cancel, so the top digit is the majority.
+    A window is filled up to one less than a power of two with pairs of votes that cancel, so the
+    top digit is the majority. If `ordered`, a word's vote also depends on its place in the window.
     """
     kept = [name for name in windows.columns if name != "hashes"]
     rows = windows.select(*kept, F.slice("hashes", F.col("start") + 1, "width").alias("_votes"))
-    votes = [F.coalesce(F.get("_votes", at), F.lit(-(at % 2))) for at in range(max(_STRIDES))]
+
+    def vote(at: int) -> Column:
+        own = F.xxhash64(F.get("_votes", at), F.lit(at)) if ordered else F.get("_votes", at)
+        return F.when(F.size("_votes") > at, own).otherwise(-(at % 2))
+
+    votes = [vote(at) for at in range(2 ** max_width.bit_length() - 1)]
     counts = [[votes.pop()] for _ in range(len(votes) // 2 + 1)]
     while len(counts) > 1:
         counts = [_add(one, other, votes.pop()) for one, other in batched(counts, 2)]
@@ -159,62 +163,69 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _spaced(words: Column) -> Column:
-    """Words as one text with a space on each side, so that only whole words can match in it."""
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+def _shingles() -> Column:
+    """Every run of `width` of the `words`, of which there must be at least that many."""
+    firsts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
+    return F.transform(firsts, lambda first: F.array_join(F.slice("words", first, "width"), " "))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """One row per item and wording, with its window width and the weights of its shingles."""
+    """One row per item and wording, with its weighted shingles and the `reach` of a place."""
     n_words = F.size("words")
-    fitting = [F.when(n_words >= width + step - 1, width) for width, step in _STRIDES.items()]
     items = (
         benchmark.select("item_id", _words().alias("words"))
         .where(F.col("item_id").isNotNull() & (n_words >= shingle_words))
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
+        .withColumn("width", F.lit(shingle_words))
     )
-    own = F.transform(
-        F.sequence(F.lit(1), n_words - shingle_words + 1),
-        lambda first: _spaced(F.slice("words", first, shingle_words)),
+    shingles = (
+        items.select("item", F.posexplode(_shingles()).alias("start", "shingle"))
+        .groupBy("item", "shingle")
+        .agg(F.min("start").alias("start"))
     )
-    shingles = items.select("item", F.explode(F.array_distinct(own)).alias("shingle"))
     rarity = F.log1p(items.count() / F.count("*"))
     weights = (
         shingles.join(snapshot(shingles.groupBy("shingle").agg(rarity.alias("weight"))), "shingle")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
+        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight", "start"))).alias("weights"))
     )
     return items.join(weights, "item").select(
         "item",
         "item_id",
         "weights",
-        n_words.alias("n_words"),
-        F.greatest(*fitting).alias("width"),
+        "width",
+        F.aggregate("weights", F.lit(0.0), lambda total, own: total + own.weight).alias("total"),
+        (n_words + 2 * (n_words / 4).cast("int")).alias("reach"),
         _hashes(F.col("words")).alias("hashes"),
     )
 
 
+def _item_windows(items: DataFrame, min_similarity: float) -> DataFrame:
+    """The heaviest shingles of each item, until the rest cannot reach `min_similarity`."""
+    lighter = Window.partitionBy("item").orderBy("weight", "shingle")
+    share = F.round(F.sum("weight").over(lighter) / F.col("total"), _DIGITS)
+    starts = (
+        items.select("item", "total", F.inline("weights"))
+        .select("item", "start", share.alias("share"))
+        .where(F.col("share") >= min_similarity - 10**-_DIGITS)
+    )
+    return items.join(starts, "item").select("item", "reach", "hashes", "width", "start")
+
+
 def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    steps = F.array(*[F.struct(F.lit(width), F.lit(_STRIDES[width])) for width in widths])
     last = F.size("hashes") - F.col("width")
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, "stride"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     return (
         texts.select("doc_id", _hashes(_words()).alias("hashes"))
-        .select("*", F.inline(steps.cast("ARRAY<STRUCT<width: INT, stride: INT>>")))
+        .withColumn("width", F.explode(F.lit(list(widths)).cast("ARRAY<INT>")))
         .select("doc_id", "hashes", "width", F.explode(starts).alias("start"))
     )
 
 
 def _compare(texts: DataFrame, places: DataFrame, items: DataFrame) -> DataFrame:
-    """The similarity of each item to the words around each place where it may stand."""
-    slack = (F.col("n_words") / 4).cast("int")
-    first = F.greatest(F.col("first_word") - slack, F.lit(0))
-    around = F.slice("words", first + 1, F.col("n_words") + 2 * slack)
-
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, own: total + own.weight)
-
+    """The similarity of each item to the `reach` words from each of its shingles in a place on."""
+    around = F.slice("words", F.col("skipped") + 1, 3 * F.col("reach"))
     # A document is split into words once, and only the words around each place travel on.
     passages = (
         texts.join(places, "doc_id")
@@ -222,8 +233,25 @@ def _compare(texts: DataFrame, places: DataFrame, items: DataFrame) -> DataFrame
         .agg(F.max("text").alias("text"), F.first("places").alias("places"))
         .select("doc_id", "places", once(_words()).alias("words"))
         .select("doc_id", "words", F.inline("places"))
-        .select("doc_id", "item", "first_word", once(_spaced(around)).alias("passage"))
+        .select("doc_id", "item", "skipped", once(around).alias("words"))
+    )
+    # Each shingle of the passage becomes its number among the item's, or 0.
+    numbers = F.transform(_shingles(), lambda shingle: F.array_position("known", shingle))
+
+    def from_shingle(number: Column, at: Column) -> Column:
+        within = F.slice("numbers", at + 1, F.col("reach") - F.col("width") + 1)
+        held = F.sort_array(F.array_distinct(F.array_remove(within, 0)))
+        weight = F.aggregate(
+            held, F.lit(0.0), lambda total, own: total + F.element_at("weights", own).weight
+        )
+        similarity = F.round(weight / F.col("total"), _DIGITS).alias("similarity")
+        first_word = F.col("skipped") + at - F.element_at("weights", number).start
+        return F.when(number > 0, F.struct(similarity, first_word.alias("first_word")))
+
+    return (
+        passages.join(items.drop("hashes"), "item")
+        .withColumn("known", once(F.col("weights.shingle")))
+        .withColumn("numbers", once(numbers.cast("ARRAY<INT>")))
+        .withColumn("found", once(F.array_compact(F.transform("numbers", from_shingle))))
+        .select("doc_id", "item_id", F.inline("found"))
     )
-    held = F.filter("weights", lambda own: F.contains("passage", own.shingle))
-    candidates = passages.join(items.select("item", "item_id", "weights"), "item")
-    return candidates.withColumn("similarity", weight(held) / weight(F.col("weights")))

@@ -106,6 +106,21 @@ def test_repeats_of_two_sources_that_differ_by_a_word_both_go(spark):
     assert [row.n_removed_words for row in rows] == [0, 59, 61]
 
 
+def test_holders_of_pieces_do_not_hide_the_source_of_an_edited_passage(spark):
+    generator, texts, copies = random.Random(9), [], []
+    for size, holders in ((45, 1), (45, 12), (10, 3)):
+        passage = words(generator, 90)
+        # The pieces overlap, so that every seed of the passage is first seen in one of them.
+        pieces = [passage[at : at + size + 4] for at in range(0, 90, size)] * holders
+        texts += [piece + words(generator, 20) for piece in pieces]
+        texts += [passage, [*passage[:45], "changed", *passage[46:]]]
+        copies.append(len(texts) - 1)
+    rows = cut(spark, map(" ".join, texts))
+    assert [rows[copy].n_removed_words for copy in copies] == [90] * 3
+    sources = {row.doc_id: [found.source_id for found in row.passages] for row in rows}
+    assert sources == {at: [at - 1] * (at in copies) for at in range(len(texts))}
+
+
 def test_very_long_and_periodic_texts(spark):
     generator = random.Random(5)
     long = prose(generator, 100_000)

@@ -1,14 +1,17 @@
 """Removing passages that an earlier document has too, word for word or with some edits.
 
 Runs of words that several documents share serve as seeds. Each occurrence of a seed is joined to
-the seed's first occurrence in the corpus and to no other, so the join has no more rows than there
-are seeds, however common one is. A document's matches with each source are chained, the words
-around every promising chain are fetched from the source, and an alignment decides.
+the seed's first occurrence in the corpus, so that join has no more rows than there are seeds,
+however common one is. A document's matches with each source are chained, the words around every
+promising chain are fetched from the source, and an alignment decides.
+
+First occurrences may hold mere pieces of a passage. Where seeds remain outside all passages, the
+document is therefore compared with every earlier one that holds such a seed and a neighbour of it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -17,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.llm.arrays import covered_by, run_starts, sliding
+from trailmart.llm.arrays import covered_by, owners_of, ranges, rolling_hashes, run_starts, sliding
 from trailmart.llm.blocks import BLOCK_BYTES, Block, Blocks, identified_texts
-from trailmart.llm.chaining import Match, align_chain, collinear_chains
-from trailmart.llm.texts import Columns, Texts, batch_maker
+from trailmart.llm.chaining import Alignment, Match, align_chain, collinear_chains
+from trailmart.llm.texts import Columns, Texts, Words, batch_maker, slices
 from trailmart.plans.snapshots import release, self_contained, snapshot
 
 # `first_byte` and `last_byte` enclose a seed or chain with `min_words` more words on each side.
@@ -28,6 +31,7 @@ _SEEDS = "seed BIGINT, doc_id BIGINT, word INT, length INT, first_byte INT, last
 _CHAINS = (
     "doc_id BIGINT, source_id BIGINT, first_byte INT, last_byte INT, matches ARRAY<ARRAY<INT>>"
 )
+_REPEATS = "doc_id BIGINT, source_id BIGINT, first_word INT, n_words INT, identity DOUBLE"
 _RESULT = """
     doc_id BIGINT, n_words BIGINT, n_removed_words BIGINT, kept_text STRING,
     passages ARRAY<STRUCT<start: INT, end: INT, n_words: INT, source_id: BIGINT, identity: DOUBLE>>
@@ -41,6 +45,11 @@ class _Rules:
     seed_words: int
     seed_spacing: int
 
+    def accepts(self, aligned: Alignment) -> bool:
+        """Whether an alignment is long and alike enough to be a passage."""
+        n_words = aligned.own_end - aligned.own_start
+        return n_words >= self.min_words and aligned.identity >= self.min_identity
+
 
 class _Chain(NamedTuple):
     """Matches with one source, counted in words from the start of each text."""
@@ -57,6 +66,22 @@ class _Chain(NamedTuple):
         return self.matches[-1].own + self.matches[-1].length - self.matches[0].own
 
 
+class _Repeat(NamedTuple):
+    """An accepted alignment, counted in words."""
+
+    doc_id: int
+    source_id: int
+    first_word: int
+    n_words: int
+    identity: float
+
+    @classmethod
+    def of(cls, doc_id: int, source_id: int, aligned: Alignment) -> "_Repeat":
+        """The words of a document that an alignment with a source spans."""
+        n_words = aligned.own_end - aligned.own_start
+        return cls(doc_id, source_id, aligned.own_start, n_words, aligned.identity)
+
+
 class _Passage(NamedTuple):
     start: int
     end: int
@@ -83,7 +108,8 @@ def remove_repeated_passages(
 
     Among every `seed_spacing` consecutive runs of `seed_words` words, the one with the smallest
     hash is a seed. Every run of `min_words` words is a seed too, so a word-for-word repeat is
-    always found.
+    always found. An edited one needs two nearby seeds in common with its source, which span a third
+    of `min_words`. It does not matter which other documents hold them.
     """
     if not 0 < seed_words < min_words:
         raise ValueError("seed_words must be positive and less than min_words")
@@ -107,10 +133,21 @@ def remove_repeated_passages(
     chains = snapshot(
         anchors.withColumn("block", blocks.number).groupBy("block").applyInArrow(chain, _CHAINS)
     )
+    short = snapshot(
+        seeds.where(F.col("length") == seed_words)
+        .join(origins, "seed")
+        .select(*seeds.columns, F.expr("origin.source_id < doc_id AS repeated"))
+    )
     release(seeds, origins)
     excerpts = _with_excerpts(chains, docs)
     release(chains)
-    return blocks.map_with(excerpts, partial(_cut, rules=rules), _RESULT)
+    repeats = snapshot(blocks.map_with(excerpts, partial(_align, rules=rules), _REPEATS))
+    release(excerpts)
+    holders = _other_holders(short, repeats, blocks, rules)
+    others = _with_excerpts(holders, docs)
+    release(short, holders)
+    leads = repeats.unionByName(others, allowMissingColumns=True)
+    return blocks.map_with(leads, partial(_cut, rules=rules), _RESULT)
 
 
 class _Seeds:
@@ -205,9 +242,70 @@ def _merge_diagonals(anchors: pa.Table, slack: int) -> dict[str, np.ndarray]:
 
 
 @self_contained
-def _with_excerpts(chains: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give each chain its stretch of the source. Stored sides let Spark split a popular source."""
-    wanted = chains.select(F.col("source_id").alias("doc_id")).distinct()
+def _other_holders(
+    seeds: DataFrame, repeats: DataFrame, blocks: Blocks, rules: _Rules
+) -> DataFrame:
+    """For each block, the sources that could chain with seeds that its `doc_ids` have left over."""
+    spans = repeats.groupBy("doc_id").agg(
+        F.expr("collect_list(struct(first_word, first_word + n_words AS end_word)) AS spans")
+    )
+    inside = F.expr("exists(spans, at -> at.first_word <= word AND word + length <= at.end_word)")
+    repeated = seeds.where("repeated")
+    left_over = repeated.join(spans, "doc_id", "left").where(F.col("spans").isNull() | ~inside)
+    wanted = snapshot(_neighbours(left_over, repeated, rules).select("doc_id", "seed", "neighbour"))
+    named = snapshot(wanted.selectExpr("explode(array(seed, neighbour)) AS seed").distinct())
+    held = snapshot(seeds.join(named, "seed", "left_semi"))
+    offered = snapshot(_neighbours(held, held, rules).withColumnRenamed("doc_id", "source_id"))
+    return (
+        wanted.join(offered, ["seed", "neighbour"])
+        .where("source_id < doc_id")
+        .groupBy(blocks.number.alias("block"), "source_id")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.collect_set("doc_id").alias("doc_ids"),
+            F.min("first_byte").alias("first_byte"),
+            F.max("last_byte").alias("last_byte"),
+        )
+        .drop("block")
+    )
+
+
+def _neighbours(seeds: DataFrame, others: DataFrame, rules: _Rules) -> DataFrame:
+    """Pair seeds with the `others` in the same or an adjoining section, if they span a chain."""
+
+    def by_section(rows: DataFrame, name: str) -> DataFrame:
+        section = F.floor(F.col("word") / (2 * rules.min_words)).alias("section")
+        extent = F.struct(
+            F.min("word").alias("start"),
+            F.max(F.col("word") + F.col("length")).alias("end"),
+            F.min("first_byte").alias("first_byte"),
+            F.max("last_byte").alias("last_byte"),
+        )
+        return rows.groupBy("doc_id", "seed", section).agg(extent.alias(name))
+
+    nearby = (
+        by_section(others, "other")
+        .withColumnRenamed("seed", "neighbour")
+        .withColumnRenamed("section", "near")
+    )
+    span = F.greatest("own.end", "other.end") - F.least("own.start", "other.start")
+    return (
+        by_section(seeds, "own")
+        .withColumn("near", F.expr("explode(sequence(section - 1, section + 1))"))
+        .join(nearby, ["doc_id", "near"])
+        .where(span >= rules.min_words // 3)
+        .groupBy("doc_id", "seed", "neighbour")
+        .agg(
+            F.min(F.least("own.first_byte", "other.first_byte")).alias("first_byte"),
+            F.max(F.greatest("own.last_byte", "other.last_byte")).alias("last_byte"),
+        )
+    )
+
+
+@self_contained
+def _with_excerpts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each row its stretch of the source. Stored sides let Spark split a popular source."""
+    wanted = rows.select(F.col("source_id").alias("doc_id")).distinct()
     sources = snapshot(
         identified_texts(docs)
         .join(wanted, "doc_id", "left_semi")
@@ -215,32 +313,116 @@ def _with_excerpts(chains: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.max("text").cast("binary").alias("bytes"))
     )
     excerpt = F.expr("substring(bytes, first_byte + 1, last_byte - first_byte) AS excerpt")
-    return chains.join(sources, "source_id").select("doc_id", "source_id", "matches", excerpt)
+    return (
+        rows.join(sources, "source_id")
+        .select(*rows.columns, excerpt)
+        .drop("first_byte", "last_byte")
+    )
 
 
-def _cut(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
-    texts = Texts(block.texts)
-    original, words = texts.data, texts.lower_ascii().words()
+def _hashes_of(words: Words, text: int) -> np.ndarray:
+    return words.hashes[words.offsets[text] : words.offsets[text + 1]]
+
+
+def _align(block: Block, chains: pa.Table, rules: _Rules) -> Columns:
+    words = Texts(block.texts).lower_ascii().words()
     sources = Texts(chains["excerpt"].combine_chunks()).lower_ascii().words()
     owners = np.searchsorted(block.ids, chains["doc_id"].to_numpy()).tolist()
-    own_words = {
-        owner: words.hashes[words.offsets[owner] : words.offsets[owner + 1]].tolist()
-        for owner in set(owners)
-    }
-    passages: list[list[_Passage]] = [[] for _ in block.ids]
-    spans = []
-    for row, chain in enumerate(chains.select(["source_id", "matches"]).to_pylist()):
+    own_words = {owner: _hashes_of(words, owner).tolist() for owner in set(owners)}
+    found = []
+    for row, chain in enumerate(chains.select(["doc_id", "source_id", "matches"]).to_pylist()):
         owner, skipped = owners[row], max(chain["matches"][0][1] - rules.min_words, 0)
         matches = [Match(own, other - skipped, length) for own, other, length in chain["matches"]]
-        other = sources.hashes[sources.offsets[row] : sources.offsets[row + 1]].tolist()
+        other = _hashes_of(sources, row).tolist()
         for aligned in align_chain(matches, own_words[owner], other, rules.min_identity):
-            n_words = aligned.own_end - aligned.own_start
-            if n_words >= rules.min_words and aligned.identity >= rules.min_identity:
-                first = words.offsets[owner] + aligned.own_start
-                spans.append((words.starts[first], words.ends[first + n_words - 1]))
-                start, end = spans[-1] - texts.offsets[owner]
-                passage = _Passage(start, end, n_words, chain["source_id"], aligned.identity)
-                passages[owner].append(passage)
+            if rules.accepts(aligned):
+                found.append(_Repeat.of(chain["doc_id"], chain["source_id"], aligned))
+    return {name: [getattr(each, name) for each in found] for name in _Repeat._fields}
+
+
+class _Remainder:
+    """A document's words, and which of them lie in no passage so far."""
+
+    def __init__(self, hashes: np.ndarray, rules: _Rules):
+        self._hashes, self._rules = hashes, rules
+        self._kept = np.ones(len(hashes), bool)
+        runs = rolling_hashes(hashes, rules.seed_words)
+        self._order = np.argsort(runs)
+        self._runs, self._open = runs[self._order], np.ones(len(runs), bool)
+
+    def remove(self, start: int, end: int) -> None:
+        """Note a passage."""
+        self._kept[start:end] = False
+        self._open[start : end - self._rules.seed_words + 1] = False
+
+    def align(self, other: np.ndarray, other_runs: np.ndarray) -> Iterator[Alignment]:
+        """Remove and give the passages of a source that take further words away."""
+        if not (matches := self._matches(other, other_runs)):
+            return
+        rules, own, theirs = self._rules, self._hashes.tolist(), other.tolist()
+        for numbers in collinear_chains(matches, rules.seed_words - 1):
+            chain = [matches[number] for number in numbers]
+            for aligned in align_chain(chain, own, theirs, rules.min_identity):
+                if rules.accepts(aligned) and self._kept[aligned.own_start : aligned.own_end].any():
+                    self.remove(aligned.own_start, aligned.own_end)
+                    yield aligned
+
+    def _matches(self, other: np.ndarray, other_runs: np.ndarray) -> list[Match]:
+        """All matches of a seed's length or more, or none if they cannot give a new passage."""
+        rules, lows = self._rules, self._runs.searchsorted(other_runs)
+        counts = self._runs.searchsorted(other_runs, "right") - lows
+        # An alignment begins and ends with a match.
+        shared = self._order[covered_by(lows, lows + counts, len(self._runs))]
+        if not self._open[shared].any() or np.ptp(shared) + rules.seed_words < rules.min_words:
+            return []
+        # Some stretch of a passage's length or more must consist mostly of the source's words.
+        surplus = np.append(0, np.cumsum(np.isin(self._hashes, other) - rules.min_identity))
+        gains = surplus[rules.min_words :] - np.minimum.accumulate(surplus[: -rules.min_words])
+        if gains.max() < -1e-6:
+            return []
+        own, theirs = self._order[ranges(lows, counts)], owners_of(counts)
+        order = np.lexsort([own, theirs - own])
+        own, theirs = own[order], theirs[order]
+        firsts = np.flatnonzero(run_starts(theirs - own, own - np.arange(len(own))))
+        lengths = np.diff(firsts, append=len(own)) + rules.seed_words - 1
+        triples = np.column_stack([own[firsts], theirs[firsts], lengths])
+        return [Match(*triple) for triple in triples.tolist()]
+
+
+def _all_repeats(block: Block, words: Words, leads: pa.Table, rules: _Rules) -> Iterator[_Repeat]:
+    """The repeats that are known, and those that other sources add, the earliest source first."""
+
+    @cache
+    def remainder(doc_id: int) -> _Remainder:
+        return _Remainder(_hashes_of(words, block.ids.searchsorted(doc_id)), rules)
+
+    for row in leads.filter(leads["n_words"].is_valid()).select(_Repeat._fields).to_pylist():
+        repeat = _Repeat(**row)
+        remainder(repeat.doc_id).remove(repeat.first_word, repeat.first_word + repeat.n_words)
+        yield repeat
+    others = leads.filter(leads["n_words"].is_null()).sort_by("source_id")
+    excerpts = others["excerpt"].combine_chunks()
+    for part in slices(excerpts):
+        sources = Texts(excerpts[part]).lower_ascii().words()
+        for number, row in enumerate(others[part].select(["source_id", "doc_ids"]).to_pylist()):
+            other = _hashes_of(sources, number)
+            runs = rolling_hashes(other, rules.seed_words)
+            for doc_id in row["doc_ids"]:
+                for aligned in remainder(doc_id).align(other, runs):
+                    yield _Repeat.of(doc_id, row["source_id"], aligned)
+
+
+def _cut(block: Block, leads: pa.Table, rules: _Rules) -> Columns:
+    texts = Texts(block.texts)
+    original, words = texts.data, texts.lower_ascii().words()
+    passages: list[list[_Passage]] = [[] for _ in block.ids]
+    spans = []
+    for doc_id, source_id, first, n_words, identity in _all_repeats(block, words, leads, rules):
+        owner = block.ids.searchsorted(doc_id)
+        first += words.offsets[owner]
+        spans.append((words.starts[first], words.ends[first + n_words - 1]))
+        start, end = spans[-1] - texts.offsets[owner]
+        passages[owner].append(_Passage(start, end, n_words, source_id, identity))
 
     removed = covered_by(*np.array(spans, np.int64).reshape(-1, 2).T, len(original))
     places = map(slice, texts.offsets[:-1], texts.offsets[1:] - 1)

@@ -3,10 +3,12 @@
 import random
 import textwrap
 
-from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
+from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, write_corpus
 from trailmart.llm.license_templates import TEMPLATES, Template
 from trailmart.llm.licenses import with_licenses
-from trailmart.llm.queries import read
+from trailmart.llm.queries import read, scan_licenses
+
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def scan(spark, texts, **options):
@@ -47,6 +49,24 @@ def test_talk_about_licenses_and_changed_terms_are_not_licenses(spark):
     assert scan(spark, texts) == [[]] * len(texts)
 
 
+def test_whole_licenses_are_compared_to_their_last_word(spark):
+    licenses = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"]
+    wordings = [[own.text.strip() for own in TEMPLATES if own.license == name] for name in licenses]
+    texts = [max(own, key=len).replace("LIABLE", "BLAMED") for own in wordings]
+    found = scan(spark, texts)
+    assert [own.differences for [own] in found] == [["liable -> blamed"]] * 5
+    assert [(own.start, own.end) for [own] in found] == [(0, len(text) - 1) for text in texts]
+    assert names(found) == [[name] for name in licenses]
+    assert scan(spark, [text.replace("NO EVENT", "ANY EVENT") for text in texts]) == [[]] * 5
+
+
+def test_reserved_rights_are_reported_and_hide_no_license(spark, tmp_path):
+    texts = ["All rights reserved.", "All rights reserved. Released under the MIT License."]
+    rows = in_order(scan_licenses(spark, write_corpus(tmp_path, [*texts, "All seats reserved."])))
+    assert names(row.licenses for row in rows) == [[RESERVED], [RESERVED, "MIT"], []]
+    assert [row.license for row in rows] == [RESERVED, "MIT", None]
+
+
 def test_a_very_long_list_of_notices(spark):
     chosen = random.Random(2).choices(TEMPLATES, k=600)
     text = "\n\n".join(f"Component: {template.text}" for template in chosen)
@@ -69,4 +89,5 @@ def test_the_given_documents(spark, large_dataset):
     for row in with_licenses(read(spark, large_dataset)).collect():
         found = {finding.license for finding in row.licenses}
         assert found >= {name for mark, name in marks.items() if mark in row.text}
-        assert not found or "licens" in row.text.lower()
+        assert (RESERVED in found) == ("all rights reserved" in row.text.lower())
+        assert not found - {RESERVED} or "licens" in row.text.lower()

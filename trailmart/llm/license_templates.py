@@ -10,6 +10,8 @@ class Template(NamedTuple):
     text: str
 
 
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -52,6 +54,40 @@ the MPL was not distributed with this file, You can obtain one at
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_NO_WARRANTY = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_ISC_REST = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+_BSD_REST = """
+IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT
+OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE.
+"""
+_UNLICENSE_REST = f"""
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means. In jurisdictions that recognize copyright laws, the author or authors of this software
+dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. {_NO_WARRANTY.format("AUTHORS")}
+For more information, please refer to <https://unlicense.org>
+"""
+
 _GNU_LICENSES = (
     ("GPL", "GNU General Public License", ("2", "3")),
     ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
@@ -86,6 +122,13 @@ _STATEMENTS = (
     Template("MPL-2.0", _MOZILLA),
     Template("MPL-2.0", "under the Mozilla Public License, Version 2.0"),
     Template("Unlicense", _UNLICENSE),
+    # The whole texts. Their openings are templates too, since these are often quoted alone.
+    Template("MIT", _MIT + _NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS")),
+    Template("ISC", _ISC + _ISC_REST),
+    Template("BSD-2-Clause", _BSD.format("") + _BSD_REST),
+    Template("BSD-3-Clause", _BSD.format(_NO_ENDORSEMENT) + _BSD_REST),
+    Template("Unlicense", _UNLICENSE + _UNLICENSE_REST),
+    Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
     Template("CC0-1.0", "under CC0 1.0 Universal"),
     *[
         Template(f"{short}-{float(version)}{scope}", wording.format(name, version))

@@ -24,7 +24,7 @@ from trailmart.llm.texts import Columns, with_computed
 
 CUES = (
     r"(?i)licen[sc]e|copyright|permission|redistribut|warrant|public\s+domain|creative\s+commons"
-    r"|cc[\s-]+by|cc0"
+    r"|cc[\s-]+by|cc0|rights\W+reserved|liab(?:le|ility)|commercial"
 )
 
 # Words that notices add or drop freely, and words that change what a license is or allows.
@@ -106,10 +106,19 @@ class _Scanner:
                 yield max(first, 0), min(first + 2 * self._longest, end)
 
     def _in_block(self, words: list[str], spans: list[tuple[int, int]]) -> Iterator[_Finding]:
-        """The best template that is confirmed, and then those on either side of it."""
+        """The best template that is confirmed, and then those on either side of it.
+
+        Where a decisive word of a text is changed, its opening does not count on its own.
+        """
+        refused: list[tuple[int, list[str]]] = []
         for saved, number in self._ranking(words):
-            if confirmed := _compare(self._wordings[number], words, self._max_changed):
-                first, end, differences = confirmed
+            wording = self._wordings[number]
+            if compared := _compare(wording, words, self._max_changed):
+                first, end, differences, decisive = compared
+                openings = [(at, whole[: len(wording)]) for at, whole in refused]
+                if decisive or (first, wording) in openings:
+                    refused.append((first, wording))
+                    continue
                 name = self._names[number]
                 yield _Finding(spans[first][0], spans[end - 1][1], name, saved, differences)
                 for side in (slice(first), slice(end, None)):
@@ -145,8 +154,8 @@ def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
 
 def _compare(
     wording: list[str], words: list[str], max_changed: float
-) -> tuple[int, int, list[str]] | None:
-    """Where a template's `wording` stands among `words` and how it differs, if not too much."""
+) -> tuple[int, int, list[str], bool] | None:
+    """Where `wording` stands among `words`, how it differs and if decisively, unless too much."""
     allowed = int(max_changed * len(wording))
     at, found_at, size = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
     if not size:
@@ -160,7 +169,6 @@ def _compare(
     changes = [(wording[a:b], stated[c:d]) for kind, a, b, c, d in steps if kind != "equal"]
     if sum(max(map(len, change)) for change in changes) > allowed:
         return None
-    if any(_DECISIVE.fullmatch(word) for old, new in changes for word in old + new):
-        return None
+    decisive = any(_DECISIVE.fullmatch(word) for old, new in changes for word in old + new)
     differences = [f"{' '.join(old)} -> {' '.join(new)}".strip() for old, new in changes]
-    return skipped + first, skipped + end, differences
+    return skipped + first, skipped + end, differences, decisive

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.llm import bpe, decontamination, jaccard, passages, quality, suffix_dedup, toxicity
+from trailmart.llm.license_templates import ALL_RIGHTS_RESERVED
 from trailmart.llm.licenses import with_licenses
 from trailmart.llm.secrets import SHAPES, with_secrets
 from trailmart.plans.snapshots import snapshot
@@ -85,11 +86,15 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The license statements of each document, and the first license that it names."""
+    """The license statements of each document, and the first license that it names.
+
+    "All rights reserved" often heads a license, so it is named only where no license is.
+    """
+    granted = F.filter("licenses", lambda found: found.license != ALL_RIGHTS_RESERVED)
     return with_licenses(read(spark, folder)).select(
         "doc_id",
         _count("licenses", "n_licenses"),
-        F.get("licenses", 0).license.alias("license"),
+        F.coalesce(F.get(granted, 0), F.get("licenses", 0)).license.alias("license"),
         "licenses",
     )
 

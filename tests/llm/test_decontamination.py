@@ -117,12 +117,19 @@ def test_a_shared_instruction_alone_is_no_contamination(spark):
     assert found_pairs(spark, texts, enumerate(items)) == {(1, 7)}
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = ["alpha", "beta gamma", "red green blue", "north east south west"]
+    misses = ["alphabet gamma beta", "red green", "north east by south west"]
+    texts = [*items, *(f"Some words, {item.upper()}! And more" for item in items), *misses]
+    assert found_pairs(spark, texts, enumerate(items)) == {(at, at % 4) for at in range(8)}
+
+
 def test_odd_items_and_a_very_long_text(spark):
     generator = random.Random(5)
     one, two, three = (prose(generator, 20) for _ in range(3))
     items = [(1, one), (1, one), (1, two), (2, two), (None, three), (3, None), (4, ""), (5, "one")]
     texts = [f"{prose(generator, 100_000)} {one}", two, three, "one"]
-    assert found_pairs(spark, texts, items) == {(0, 1), (1, 1), (1, 2)}
+    assert found_pairs(spark, texts, items) == {(0, 1), (1, 1), (1, 2), (3, 5)}
     assert found_pairs(spark, texts, []) == set()
 
 

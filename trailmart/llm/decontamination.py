@@ -45,10 +45,10 @@ def find_contamination(
     instruction counts for little.
 
     Every item that reaches `min_similarity` is found, whatever its case, punctuation and edits;
-    `radius` only sets how many more places are compared. Items without an id or with fewer words
-    than a shingle are ignored, and each distinct text of a repeated `item_id` is searched. The
-    index is broadcast if it has at most `max_broadcast_rows` rows, and otherwise left to Spark to
-    join.
+    `radius` only sets how many more places are compared. An item with fewer words than a shingle is
+    one shingle. Items without an id or without words are ignored, and each distinct text of a
+    repeated `item_id` is searched. The index is broadcast if it has at most `max_broadcast_rows`
+    rows, and otherwise left to Spark to join.
     """
     items = snapshot(_weighted_items(benchmark, shingle_words))
     fingerprinted = partial(simhash_windows, max_width=shingle_words, ordered=True)
@@ -174,10 +174,10 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     n_words = F.size("words")
     items = (
         benchmark.select("item_id", _words().alias("words"))
-        .where(F.col("item_id").isNotNull() & (n_words >= shingle_words))
+        .where(F.col("item_id").isNotNull() & (n_words > 0))
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
-        .withColumn("width", F.lit(shingle_words))
+        .withColumn("width", F.least(n_words, F.lit(shingle_words)))
     )
     shingles = (
         items.select("item", F.posexplode(_shingles()).alias("start", "shingle"))

@@ -135,13 +135,26 @@ def test_digests_of_a_worked_example(spark, tmp_path):
     # The token is made up.
     line = f"token: {'ab' * 22}"
     folder = write_corpus(tmp_path, [line, f"é {line}!"])
-    spans = "assign:9:53,hex:9:53"
+    spans = "assign:2:53,hex:9:53"
     assert last(queries.scan_secrets) == (1, 1, 0, 1, digest(spans), spans)
     assert last(queries.repeated_bytes) == (1, 55, 51, 1, digest("é !"))
     write_corpus(tmp_path, ["A  cat"])
     assert last(queries.encode_and_decode) == (0, 2, digest("320 2368"), digest("a</w> cat</w>"))
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        '😀 Token = "hunter22"': "assign:2:19",
+        "password = short": "",
+        f"{'0' * 23}api_key=AKIA{'Q' * 16}": "hex:0:24,assign:23:51,access:31:51",
+    }
+    rows = in_order(queries.scan_secrets(spark, write_corpus(tmp_path, list(expected))))
+    for row, spans in zip(rows, expected.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (spans, sha256(spans.encode()).hexdigest())
+        assert row[1:4] == tuple(map(spans.count, ("assign", "access", "hex")))
+
+
 @pytest.mark.parametrize("query", [queries.scan_secrets, queries.benchmark_contamination])
 def test_no_python_and_no_nested_loop_runs_on_the_executors(spark, small_dataset, query):
     with executed_plans() as plans:

@@ -73,6 +73,7 @@ def with_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of every secret in `text`.
 
@@ -80,9 +81,12 @@ def with_secrets(
     reported under several kinds. They are in order of start, and then of kind as given. A string
     that matches a pattern of the `allow_list` is not reported for its entropy, but still for its
     shape. A null or empty text has no secrets.
+
+    A shape's span is its secret value, which is what redaction should hide. With `whole_matches` it
+    is all that the pattern matched, such as `token = "` and the value.
     """
     text = F.coalesce("text", F.lit(""))
-    found = [_shaped(text, shape) for shape in shapes]
+    found = [_shaped(text, shape, whole_matches) for shape in shapes]
     found += [_random_looking(text, characters, allow_list) for characters in classes]
     kinds = F.lit([rule.kind for rule in (*shapes, *classes)])
     ranked = F.transform(
@@ -158,10 +162,10 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     return log2(window) - _let(codes, lowest_sum) / window
 
 
-def _shaped(text: Column, shape: Shape) -> Column:
+def _shaped(text: Column, shape: Shape, whole: bool) -> Column:
     """The spans of a shape. Its group must end where its match ends."""
     return _spans(
-        text, shape.pattern, shape.group, lambda value: F.length(value) >= shape.min_length
+        text, shape.pattern, shape.group, lambda value: F.length(value) >= shape.min_length, whole
     )
 
 
@@ -174,23 +178,27 @@ def _random_looking(text: Column, characters: CharacterClass, allow_list: Sequen
     return _spans(text, run, 0, is_secret)
 
 
-def _spans(text: Column, pattern: str, group: int, wanted: Callable[[Column], Column]) -> Column:
-    """Where the `wanted` values of a pattern's closing `group` lie.
+def _spans(
+    text: Column, pattern: str, group: int, wanted: Callable[[Column], Column], whole: bool = False
+) -> Column:
+    """Where the `wanted` values of a pattern's closing `group` lie, or their `whole` matches.
 
     Spark gives the matches and the gaps between them, and positions follow from their lengths.
     """
 
     def located(values: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0)
         steps = F.zip_with(
             F.slice(F.split(text, pattern), 1, F.size(values)),
-            F.regexp_extract_all(text, F.lit(pattern), 0),
+            matches,
             lambda gap, match: F.length(gap) + F.length(match),
         )
-        spans = F.zip_with(
-            values,
+        places = F.zip_with(
+            matches if whole else values,
             _running(steps, operator.add),
-            lambda value, end: F.when(wanted(value), _struct(start=end - F.length(value), end=end)),
+            lambda part, end: _struct(start=end - F.length(part), end=end),
         )
+        spans = F.zip_with(values, places, lambda value, place: F.when(wanted(value), place))
         found = F.filter(spans, lambda span: span.isNotNull())
         return F.when(F.size(values) > 0, found).otherwise(F.array().cast(_SPANS))
 

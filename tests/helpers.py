@@ -76,8 +76,11 @@ def executed_plans() -> Iterator[list[JavaObject]]:
         yield plans
 
 
-def rows_shuffled(plan: JavaObject) -> int:
-    """The rows that the shuffles of an executed plan wrote, those behind its caches included."""
+def rows_shuffled(plan: JavaObject, column: str = "") -> int:
+    """The rows that the shuffles of an executed plan wrote, those behind its caches included.
+
+    With a `column`, only the shuffles that carry it count.
+    """
     kind, children = plan.getClass().getSimpleName(), plan.children()
     below = [children.apply(number) for number in range(children.size())]
     if kind == "AdaptiveSparkPlanExec":
@@ -86,6 +89,7 @@ def rows_shuffled(plan: JavaObject) -> int:
         below = [plan.plan()]
     elif kind == "InMemoryTableScanExec":
         below = [plan.relation().cachedPlan()]
-    elif kind == "ShuffleExchangeExec":
-        return plan.metrics().apply("shuffleRecordsWritten").value() + rows_shuffled(plan.child())
-    return sum(map(rows_shuffled, below))
+    elif kind == "ShuffleExchangeExec" and column in ("", *plan.schema().fieldNames()):
+        written = plan.metrics().apply("shuffleRecordsWritten").value()
+        return written + rows_shuffled(plan.child(), column)
+    return sum(rows_shuffled(child, column) for child in below)

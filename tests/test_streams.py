@@ -132,6 +132,19 @@ def test_repeats_are_dropped_days_later_and_after_a_restart(spark, stream, tmp_p
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_a_request_that_is_not_repeated_is_shuffled_once(stream, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    job = stream(ingest.stream_drop_repeated_requests, "request_table", quarantine=quarantine)
+    job.deliver(REQUESTS, [request(f"/{n}") for n in range(1000)])
+    # These two have the same hash, since hashing skips nulls.
+    alike = [request(referer=None, useragent="x"), request(referer="x", useragent=None)]
+    with executed_plans() as plans:
+        job.deliver(REQUESTS, [request(f"/{n}") for n in range(990, 2000)] + alike)
+    assert 1000 <= sum(rows_shuffled(plan, "url") for plan in plans) < 1100
+    found = job.result(ingest.UNIQUE_REQUESTS, "url", "referer")
+    assert len(found) == found.total() == 2002
+
+
 def test_a_visitor_counts_once_per_hour_and_other_days_stay_unwritten(stream, small_dataset):
     dimensions = dataset_store(small_dataset)
     job = stream(reports.stream_hourly_pv_uv, "report_table", dimensions=dimensions)

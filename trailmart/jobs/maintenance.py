@@ -9,7 +9,7 @@ from trailmart.functions.times import date_parts, day_of, within_times
 from trailmart.operators.history import region_history, sightings
 from trailmart.operators.parsing import REQUEST_FIELDS, timed_requests, untimed_lines
 from trailmart.operators.regions import address_blocks, with_district
-from trailmart.plans.combine import union_all, unseen_rows
+from trailmart.plans.combine import union_all, unseen_wide_rows
 from trailmart.plans.snapshots import release, snapshot
 from trailmart.sources.layouts import FILING_DATE, REJECTED_LOG_LINES, REQUESTS, STAR, Layout
 from trailmart.sources.recovery import StagingArea
@@ -45,10 +45,11 @@ def merge_late_log_lines(
     arrived = snapshot(timed_requests(lines).select(*REQUEST_FIELDS))
     # The time bounds reach the Parquet scan, which skips the rest of the history.
     earliest, latest = arrived.agg(F.min("time"), F.max("time")).first()
-    unseen = unseen_rows(arrived, table.read().where(within_times("time", earliest, latest)))
+    stored = table.read().where(within_times("time", earliest, latest))
     blocks = address_blocks(read_lookup_lines(spark, ip_ranges))
     filing_date = dict(zip(FILING_DATE, date_parts("time"), strict=True))
-    table.append(with_district(unseen, blocks).withColumns(filing_date))
+    with unseen_wide_rows(arrived, stored) as unseen:
+        table.append(with_district(unseen, blocks).withColumns(filing_date))
 
 
 def restate_districts(

@@ -1,7 +1,8 @@
 """Putting several tables or several Spark jobs together."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from typing import Any
 
@@ -9,7 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.plans.snapshots import snapshot
+from trailmart.plans.snapshots import release, snapshot, stored_bytes
+
+# About four million hashes.
+_MOST_BROADCAST_BYTES = 32 << 20
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +36,29 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def unseen_wide_rows(arrived: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+    """The result of `unseen_rows` for the length of a `with` block, if repeats are the exception.
+
+    Hashes are shuffled in place of the rows. A row whose hash occurs once is new and stays where it
+    is; only the others are compared in full. Both tables are read several times, and their columns
+    must have the same types.
+    """
+    fingerprint = F.xxhash64(*arrived.columns)
+    same = fingerprint == F.col("_hash")
+    with ExitStack() as cleanup:
+        hashes = snapshot(arrived.select(fingerprint.alias("_hash")))
+        cleanup.callback(release, hashes)
+        known = stored.select(fingerprint.alias("_hash")).join(hashes, "_hash", "left_semi")
+        twice = hashes.groupBy("_hash").count().where("count > 1").drop("count")
+        repeated = snapshot(known.union(twice).distinct())
+        cleanup.callback(release, repeated)
+        if stored_bytes(repeated) <= _MOST_BROADCAST_BYTES:
+            repeated = F.broadcast(repeated)
+        doubtful = [rows.join(repeated, same, "left_semi") for rows in (arrived, stored)]
+        yield arrived.join(repeated, same, "left_anti").union(unseen_rows(*doubtful))
+
+
 def swap_values(rows: DataFrame, name: str, pairs: DataFrame) -> DataFrame:
     """Translate column `name` through a table of old and new values; null where it has none."""
     return (

@@ -9,17 +9,11 @@ from trailmart.operators.parsing import REQUEST_FIELDS, timed_requests, untimed_
 from trailmart.operators.requests import classify
 from trailmart.operators.star import LOOKED_UP_DIMENSIONS, star_rows
 from trailmart.operators.topics import topic_rules
-from trailmart.plans.combine import unseen_rows
+from trailmart.plans.combine import unseen_wide_rows
 from trailmart.sources.layouts import LOG_LINES, REJECTED_LOG_LINES, REQUESTS, STAR, Layout
 from trailmart.sources.tables import FolderTable, read_dimensions
 from trailmart.sources.text_files import as_log_lines, read_lookup_lines
-from trailmart.streaming.runtime import (
-    file_sink,
-    keys_of,
-    read_arrivals,
-    run_streams,
-    stream_reader,
-)
+from trailmart.streaming.runtime import file_sink, read_arrivals, run_streams, stream_reader
 
 UNIQUE_REQUESTS = Layout(
     "ip STRING, sessionid STRING, time TIMESTAMP_NTZ, url STRING, status STRING, "
@@ -103,10 +97,8 @@ def stream_drop_repeated_requests(
         extent = batch.agg(F.collect_set("day"), F.min("time"), F.max("time"))
         days, earliest, latest = extent.first()
         stored = table.read_days(days).where(within_times("time", earliest, latest))
-        with keys_of(batch, ["sessionid", "time"]) as own:
-            same = F.expr("sessionid <=> own_sessionid AND time = own_time")
-            alike = stored.join(own.toDF("own_sessionid", "own_time"), same, "left_semi")
-            table.append(unseen_rows(batch, alike))
+        with unseen_wide_rows(batch, stored) as unseen:
+            table.append(unseen)
 
     requests = read_arrivals(spark, source, REQUESTS, files_per_batch)
     timed = F.col("time").isNotNull()

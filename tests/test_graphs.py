@@ -9,8 +9,9 @@ import pytest
 
 from tests.comparison import connect
 from tests.datasets import SITE, at, request
-from tests.helpers import bag, frame
+from tests.helpers import bag, executed_plans, frame, rows_shuffled
 from trailmart.graph import chains, communities, depth, identity, linear, links, markov, similarity
+from trailmart.plans.snapshots import snapshot
 from trailmart.queries import graphs_sql
 from trailmart.sources.dataset import load
 from trailmart.sources.layouts import REQUESTS
@@ -105,6 +106,30 @@ def test_a_long_chain_of_referers_is_followed_to_its_start(spark):
     assert bag(origins, "landing_page", "origin_referer", "hops") == expected
 
 
+def test_chains_of_ordinary_visitors_take_one_shuffle(spark):
+    rows = [
+        follow(f"/{n}", f"/{n + 1}", time=at(seconds=n), sessionid=str(visitor))
+        for visitor in range(20)
+        for n in range(50)
+    ]
+    with executed_plans() as plans:
+        origins = snapshot(chains.referer_chain_origins(frame(spark, REQUESTS, rows)))
+    assert bag(origins, "landing_page", "hops") == {("/1", hops): 20 for hops in range(50)}
+    assert sum(map(rows_shuffled, plans)) < 1.1 * len(rows)
+
+
+def test_busy_visitors_get_the_same_chains_as_others(spark, monkeypatch):
+    draw = Random(10).randrange
+    rows = [
+        follow(f"/{draw(6)}", f"/{draw(5)}", time=at(hours=draw(90)), sessionid=visitor)
+        for visitor in "a" * 200 + "b" * 30
+    ]
+    requests = frame(spark, REQUESTS, rows)
+    together = bag(chains.referer_chain_origins(requests))
+    monkeypatch.setattr(chains, "_MOST_REQUESTS_TOGETHER", 100)
+    assert bag(chains.referer_chain_origins(requests)) == together
+
+
 @pytest.mark.parametrize(("threshold", "min_audience"), [(0.3, 3), (0.5, 1)])
 def test_similar_pages_are_those_of_brute_force(spark, monkeypatch, threshold, min_audience):
     monkeypatch.setattr(similarity, "_PAGES_PER_SHARD", 7)

@@ -1,6 +1,8 @@
 """Tracing page views back through their referers to where the visitor entered the site."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions.referers import referring_page
@@ -11,20 +13,83 @@ from trailmart.plans.ordered import with_preceding
 from trailmart.plans.snapshots import snapshot
 from trailmart.site import DEFAULT_SITE, Site
 
+# The requests of a visitor who has more than these are spread over many tasks.
+_MOST_REQUESTS_TOGETHER = 20_000
+_REQUESTS_PER_TASK = 250_000
+
 
 def referer_chain_origins(requests: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every page view with the `landing_page` and `origin_referer` of its chain, `hops` back.
 
     A view is a distinct visitor, time and page. Its parent is the same visitor's latest earlier
-    view of the page that its referer names.
+    view of the page that its referer names. No chain leaves its visitor, so all but the busiest
+    visitors take a single shuffle.
     """
-    # The ids are stored with the views, so a retried task cannot change them later.
-    views = snapshot(
-        tracked_page_requests(requests)
-        .groupBy("sessionid", "time", "page")
-        .agg(F.min("referer").alias("referer"))
-        .withColumn("node", F.monotonically_increasing_id())
+    tracked = tracked_page_requests(requests).select("sessionid", "time", "page", "referer")
+    counts = requests.groupBy("sessionid").count()
+    busy = snapshot(counts.where(F.col("count") > _MOST_REQUESTS_TOGETHER).drop("count"))
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(requests.count() / _REQUESTS_PER_TASK), cores)
+    together = tracked.join(busy, "sessionid", "left_anti").repartition(tasks, "sessionid")
+    spread = tracked.join(busy, "sessionid", "left_semi")
+    return _by_visitor(_views(together), site).unionByName(_by_joins(_views(spread), site))
+
+
+def _views(tracked: DataFrame) -> DataFrame:
+    return tracked.groupBy("sessionid", "time", "page").agg(F.min("referer").alias("referer"))
+
+
+def _by_visitor(views: DataFrame, site: Site) -> DataFrame:
+    """Follow the chains within an array of each visitor's views, which a `node` indexes."""
+    node = F.row_number().over(Window.partitionBy("sessionid").orderBy("time", "page")) - 1
+    roles = F.array(
+        F.struct(F.col("page").alias("key"), F.lit(True).alias("is_view")),
+        F.struct(
+            referring_page("referer", site.origin).alias("key"), F.lit(False).alias("is_view")
+        ),
+    )
+    # As in `_parents`, a question sorts before the views of its own time.
+    so_far = Window.partitionBy("sessionid", "key").orderBy("time", "is_view")
+    view = F.struct("node", "parent", "time", "page", "referer")
+    trails = (
+        views.withColumn("node", node)
+        .select("*", F.inline(roles))
+        .withColumn("parent", F.max(F.when(F.col("is_view"), F.col("node"))).over(so_far))
+        .where("NOT is_view")
+        .groupBy("sessionid")
+        .agg(F.sort_array(F.collect_list(view)).alias("trail"))
     )
+
+    def link(root: Column, hops: Column) -> Column:
+        return F.struct(root.alias("root"), hops.alias("hops"))
+
+    def to_parent(own: Column) -> Column:
+        return link(F.coalesce(own.parent, own.node), own.parent.isNotNull().cast("int"))
+
+    def twice_as_far(links: Column, _: Column) -> Column:
+        return F.transform(
+            links, lambda own: link(links[own.root].root, own.hops + links[own.root].hops)
+        )
+
+    def with_origin(own: Column, last: Column) -> Column:
+        origin = F.col("trail")[last.root]
+        return F.struct(
+            own.time.alias("time"),
+            own.page.alias("page"),
+            origin.page.alias("landing_page"),
+            origin.referer.alias("origin_referer"),
+            last.hops.alias("hops"),
+        )
+
+    passes = F.sequence(F.lit(0), F.log2(F.size("trail")).cast("int"))
+    roots = F.aggregate(passes, F.transform("trail", to_parent), twice_as_far)
+    return trails.select("sessionid", F.inline(F.zip_with("trail", roots, with_origin)))
+
+
+def _by_joins(views: DataFrame, site: Site) -> DataFrame:
+    """Follow the chains without ever gathering a visitor's views."""
+    # The ids are stored with the views, so a retried task cannot change them later.
+    views = snapshot(views.withColumn("node", F.monotonically_increasing_id()))
     origins = views.selectExpr("node AS root", "page AS landing_page", "referer AS origin_referer")
     return (
         views.join(find_roots(_parents(views, site)), "node")

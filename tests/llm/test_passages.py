@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, words
+from trailmart.llm import holders as holder_search
 from trailmart.llm.chaining import Match, collinear_chains, edit_distance
 from trailmart.llm.passages import remove_repeated_passages
 from trailmart.llm.queries import read
@@ -121,6 +123,33 @@ def test_holders_of_pieces_do_not_hide_the_source_of_an_edited_passage(spark):
     assert sources == {at: [at - 1] * (at in copies) for at in range(len(texts))}
 
 
+def test_holders_of_a_common_notice_are_not_compared_in_pairs(spark, monkeypatch):
+    generator, pairs, write = random.Random(10), [], DataFrameWriter.parquet
+
+    def count_pairs(writer, folder):
+        write(writer, folder)
+        if "doc_ids" in (stored := spark.read.parquet(folder)).columns:
+            pairs.append(sum(len(row.doc_ids) for row in stored.collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_pairs)
+    notice = prose(generator, 40)
+    texts = [f"{prose(generator, 60)} {notice} {prose(generator, 60)}" for _ in range(300)]
+    assert not any(row.passages for row in cut(spark, texts))
+    assert max(pairs) < len(texts)
+
+
+@pytest.mark.parametrize("tile", [7, 4096])
+def test_a_source_is_found_behind_holders_that_share_the_same_seeds(spark, monkeypatch, tile):
+    monkeypatch.setattr(holder_search, "_HOLDERS_PER_TILE", tile)
+    generator = random.Random(11)
+    start, middle, end = words(generator, 25), words(generator, 21), words(generator, 25)
+    changed = [word if at % 5 else "changed" for at, word in enumerate(middle)]
+    middles = [*(words(generator, 21) for _ in range(40)), middle, changed]
+    rows = cut(spark, [" ".join(start + own + end) for own in middles])
+    assert [row.n_removed_words for row in rows] == [0] * 41 + [71]
+    assert [found.source_id for found in rows[-1].passages] == [40]
+
+
 def test_very_long_and_periodic_texts(spark):
     generator = random.Random(5)
     long = prose(generator, 100_000)

@@ -2,14 +2,19 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, words
 from trailmart.llm import holders as holder_search
-from trailmart.llm.chaining import Match, collinear_chains, edit_distance
+from trailmart.llm import passages as passage_search
+from trailmart.llm.blocks import Block
+from trailmart.llm.chaining import Match, Rules, align_chain, collinear_chains, edit_distance
 from trailmart.llm.passages import remove_repeated_passages
 from trailmart.llm.queries import read
+from trailmart.llm.texts import Texts
 
 
 def levenshtein(one, other, anywhere=False):
@@ -49,6 +54,74 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance(one, other, 5) == (distance if distance <= 5 else None)
 
 
+def test_edit_distance_of_long_gaps_equals_the_full_table():
+    generator = random.Random(12)
+    for _ in range(100):
+        one, other = (generator.choices([1, 2], k=generator.randint(60, 80)) for _ in "ab")
+        distance = levenshtein(one, other)
+        assert edit_distance(one, other, 22) == (distance if distance <= 22 else None)
+
+
+def runs_of(text, size):
+    return [tuple(text[at : at + size]) for at in range(len(text) - size + 1)]
+
+
+@pytest.mark.parametrize("min_identity", [0.4, 0.75, 0.8, 0.9, 1.0])
+def test_every_accepted_alignment_lies_in_an_alignable_span(min_identity):
+    generator, rules, accepted = random.Random(13), Rules(12, min_identity, 5, 4), 0
+
+    def spans(text, other, min_words):
+        sizes = 1, rules.end_words
+        held = [[run in runs_of(other, size) for run in runs_of(text, size)] for size in sizes]
+        return np.column_stack(rules.alignable(*map(np.array, held), min_words)).tolist()
+
+    for _ in range(100):
+        own = [word for word in generator.choices(range(20), k=25) for _ in range(word % 4 + 1)]
+        other = list(own)
+        for text in (own, other) * 5:
+            at, size = generator.randrange(len(text)), generator.randrange(3)
+            text[at : at + size] = generator.choices(range(99), k=generator.randrange(3))
+        ours, theirs = spans(own, other, rules.min_words), spans(other, own, rules.shortest_source)
+        places = {run: to for to, run in enumerate(runs_of(other, 5))}
+        runs = enumerate(runs_of(own, 5))
+        matches = [Match(at, places[run], 5) for at, run in runs if run in places]
+        for numbers in collinear_chains(matches, 4):
+            chain = [matches[number] for number in numbers]
+            for found in filter(rules.accepts, align_chain(chain, own, other, min_identity)):
+                accepted += 1
+                for (start, end), within in ((found[:2], ours), (found[2:4], theirs)):
+                    assert any(low <= start and end <= high for low, high in within)
+    assert accepted > 50
+
+
+@pytest.mark.parametrize(
+    ("text", "source", "removed"),
+    [
+        ("la " * 49 + "di " * 20 + "la " * 20, "la " * 400, 0),
+        ("la " * 200, ("la " * 20 + "di " * 20) * 10, 0),
+        ("la " * 30 + "di " * 10 + "la " * 30, "la " * 30 + "da " * 10 + "la " * 30, 70),
+    ],
+    ids=["unlike text", "unlike source", "alike"],
+)
+def test_repetitive_texts_are_aligned_only_if_a_passage_could_result(
+    monkeypatch, text, source, removed
+):
+    chains = []
+
+    def counted(chain, *arguments):
+        chains.append(chain)
+        return align_chain(chain, *arguments)
+
+    monkeypatch.setattr(passage_search, "align_chain", counted)
+    no_repeat = dict.fromkeys(["first_word", "n_words", "identity"], pa.nulls(1, pa.int32()))
+    excerpt = Texts(pa.array([source])).words().hashes.tobytes()
+    lead = {"doc_id": [1], "doc_ids": [[1]], "source_id": [0], "section": [0], "excerpt": [excerpt]}
+    block = Block(np.array([1]), pa.array([text]))
+    result = passage_search._cut(block, pa.table(lead | no_repeat), Rules(50, 0.8, 5, 4))
+    assert result["n_removed_words"].tolist() == [removed]
+    assert bool(chains) == bool(removed)
+
+
 def cut(spark, texts):
     return in_order(remove_repeated_passages(documents(spark, texts)))
 
@@ -150,6 +223,18 @@ def test_a_source_is_found_behind_holders_that_share_the_same_seeds(spark, monke
     assert [found.source_id for found in rows[-1].passages] == [40]
 
 
+def test_sources_are_found_for_more_askers_than_one_look_up_takes(spark):
+    generator, count = random.Random(14), 300
+    start, end = words(generator, 25), words(generator, 25)
+    middles = [words(generator, 21) for _ in range(count)]
+    changed = [[word if at % 5 else "changed" for at, word in enumerate(own)] for own in middles]
+    unrelated = [words(generator, 21) for _ in range(count)]
+    rows = cut(spark, [" ".join(start + own + end) for own in middles + unrelated + changed[::60]])
+    assert not any(row.passages for row in rows[: 2 * count])
+    found = [[passage.source_id for passage in row.passages] for row in rows[2 * count :]]
+    assert found == [[source_id] for source_id in range(0, count, 60)]
+
+
 def test_very_long_and_periodic_texts(spark):
     generator = random.Random(5)
     long = prose(generator, 100_000)

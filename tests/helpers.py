@@ -93,3 +93,18 @@ def rows_shuffled(plan: JavaObject, column: str = "") -> int:
         written = plan.metrics().apply("shuffleRecordsWritten").value()
         return written + rows_shuffled(plan.child(), column)
     return sum(rows_shuffled(child, column) for child in below)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all Spark jobs of `action` read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextJobId()
+
+    first = next_job()
+    action()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, next_job()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

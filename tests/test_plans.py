@@ -14,7 +14,7 @@ from tests.helpers import bag, executed_plans, frame
 from trailmart.jobs.layers import classify_by_files
 from trailmart.operators import parsing
 from trailmart.operators.visits import spans_of
-from trailmart.plans.combine import run_together
+from trailmart.plans.combine import run_together, unseen_wide_rows
 from trailmart.plans.cooccurrence import cooccurrence
 from trailmart.plans.ordered import draw, with_preceding, with_serial_number
 from trailmart.plans.snapshots import LoopState, release, scratch_folder, self_contained, snapshot
@@ -140,6 +140,29 @@ def test_a_line_is_matched_once(spark, small_dataset, plan_of):
     assert plan.count(parsing._PLAIN_LINE) == plan.count(parsing._REST_BACKWARDS) == 1
 
 
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_unseen_rows_are_found_among_nulls_repeats_and_equal_hashes(spark, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Rows that differ only in the place of a null have the same hash.
+    arrived = [("x", None), (None, "x"), ("y", None), (None, None), ("", ""), ("new", "once")]
+    arrived += [("new", "often"), ("old", "often")] * 50
+    stored = [(None, "y"), (None, None), ("old", "often"), ("old", "only")] * 2
+    for new, old in ((arrived, stored), (arrived, []), ([], stored), (arrived, arrived)):
+        tables = [session.createDataFrame(rows, "a STRING, b STRING") for rows in (new, old)]
+        with unseen_wide_rows(*tables) as unseen:
+            assert bag(unseen) == Counter(set(new) - set(old))
+
+
+def test_no_hashes_are_sorted_while_nothing_is_stored(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    arrived = session.range(100)
+    with executed_plans() as plans, unseen_wide_rows(arrived, arrived.limit(0)) as unseen:
+        assert unseen.count() == 100
+    assert plans and not any("Sort" in str(plan) for plan in plans)
+
+
 def test_lookups_stay_equi_joins_when_nothing_may_be_broadcast(spark, small_dataset, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,10 +14,12 @@ from tests.helpers import (
     bag,
     data_files,
     executed_plans,
+    rows_read,
     rows_shuffled,
     stopped_after,
     write_lines,
 )
+from trailmart.session import setting
 from trailmart.sources.dataset import dataset_store, table_path
 from trailmart.sources.layouts import REJECTED_LOG_LINES, REQUESTS, STAR
 from trailmart.sources.tables import FolderTable
@@ -145,6 +147,26 @@ def test_a_request_that_is_not_repeated_is_shuffled_once(stream, tmp_path):
     assert len(found) == found.total() == 2002
 
 
+def test_a_small_batch_reads_the_stored_requests_once(spark, stream, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    job = stream(ingest.stream_drop_repeated_requests, "request_table", quarantine=quarantine)
+    job.deliver(REQUESTS, [request(f"/{n}") for n in range(1000)])
+    batch = [request("/7"), request("/new")]
+    assert 1000 < rows_read(spark, lambda: job.deliver(REQUESTS, batch)) < 1100
+    assert job.result(ingest.UNIQUE_REQUESTS).total() == 1001
+
+
+def test_a_large_batch_does_not_read_its_hashes_back(spark, stream, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    job = stream(ingest.stream_drop_repeated_requests, "request_table", quarantine=quarantine)
+    job.deliver(REQUESTS, [request("/7")])
+    batch = [request(f"/{n}") for n in range(1000)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        # Once each for the quarantine, the days, the hashes, the repeats and the new requests.
+        assert 1000 < rows_read(spark, lambda: job.deliver(REQUESTS, batch)) < 5100
+    assert job.result(ingest.UNIQUE_REQUESTS).total() == 1000
+
+
 def test_a_visitor_counts_once_per_hour_and_other_days_stay_unwritten(stream, small_dataset):
     dimensions = dataset_store(small_dataset)
     job = stream(reports.stream_hourly_pv_uv, "report_table", dimensions=dimensions)

@@ -44,11 +44,11 @@ def merge_late_log_lines(
     open_table(spark, quarantine, REJECTED_LOG_LINES).replace(untimed_lines(lines))
     arrived = snapshot(timed_requests(lines).select(*REQUEST_FIELDS))
     # The time bounds reach the Parquet scan, which skips the rest of the history.
-    earliest, latest = arrived.agg(F.min("time"), F.max("time")).first()
+    earliest, latest, count = arrived.agg(F.min("time"), F.max("time"), F.count("*")).first()
     stored = table.read().where(within_times("time", earliest, latest))
     blocks = address_blocks(read_lookup_lines(spark, ip_ranges))
     filing_date = dict(zip(FILING_DATE, date_parts("time"), strict=True))
-    with unseen_wide_rows(arrived, stored) as unseen:
+    with unseen_wide_rows(arrived, stored, count) as unseen:
         table.append(with_district(unseen, blocks).withColumns(filing_date))
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.plans.snapshots import release, snapshot, stored_bytes
+from trailmart.session import broadcast_limit
 
+_HASH_BYTES = 8
 # About four million hashes.
 _MOST_BROADCAST_BYTES = 32 << 20
 
@@ -37,21 +39,36 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def unseen_wide_rows(arrived: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+def unseen_wide_rows(
+    arrived: DataFrame, stored: DataFrame, count: int | None = None
+) -> Iterator[DataFrame]:
     """The result of `unseen_rows` for the length of a `with` block, if repeats are the exception.
 
     Hashes are shuffled in place of the rows. A row whose hash occurs once is new and stays where it
-    is; only the others are compared in full. Both tables are read several times, and their columns
-    must have the same types.
+    is; only the others are compared in full. The columns of both tables must have the same types.
+
+    `arrived` is read several times, and is counted unless its `count` is given. `stored` is read
+    once if the arrived hashes are few enough to broadcast, and otherwise twice.
     """
+    spark = arrived.sparkSession
+    count = arrived.count() if count is None else count
     fingerprint = F.xxhash64(*arrived.columns)
-    same = fingerprint == F.col("_hash")
+    hashed, same = fingerprint.alias("_hash"), fingerprint == F.col("_hash")
     with ExitStack() as cleanup:
-        hashes = snapshot(arrived.select(fingerprint.alias("_hash")))
-        cleanup.callback(release, hashes)
-        known = stored.select(fingerprint.alias("_hash")).join(hashes, "_hash", "left_semi")
-        twice = hashes.groupBy("_hash").count().where("count > 1").drop("count")
-        repeated = snapshot(known.union(twice).distinct())
+        if count * _HASH_BYTES <= broadcast_limit(spark):
+            matching = stored.join(F.broadcast(arrived.select(hashed)), same, "left_semi")
+            stored = snapshot(matching.select(*arrived.columns))
+            cleanup.callback(release, stored)
+            known = stored.select(hashed).distinct()
+        else:
+            # Hashes take many times their shuffled size in memory, so Spark is not to merge their
+            # partitions or broadcast them by that size.
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            known = stored.select(hashed).repartition(partitions, "_hash").hint("merge")
+        is_repeated = F.col("count") > 1
+        if _may_have_rows(stored):
+            is_repeated |= F.col("_hash").isin(known)
+        repeated = snapshot(arrived.groupBy(hashed).count().where(is_repeated).drop("count"))
         cleanup.callback(release, repeated)
         if stored_bytes(repeated) <= _MOST_BROADCAST_BYTES:
             repeated = F.broadcast(repeated)
@@ -59,6 +76,11 @@ def unseen_wide_rows(arrived: DataFrame, stored: DataFrame) -> Iterator[DataFram
         yield arrived.join(repeated, same, "left_anti").union(unseen_rows(*doubtful))
 
 
+def _may_have_rows(table: DataFrame) -> bool:
+    """False if the plan alone shows that the table is empty. No job is run."""
+    return not table._jdf.queryExecution().optimizedPlan().maxRows().contains(0)
+
+
 def swap_values(rows: DataFrame, name: str, pairs: DataFrame) -> DataFrame:
     """Translate column `name` through a table of old and new values; null where it has none."""
     return (

@@ -25,6 +25,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a side of a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting this value for the length of a `with` block."""

@@ -94,10 +94,10 @@ def stream_drop_repeated_requests(
     table = FolderTable(spark, request_table, UNIQUE_REQUESTS).create_if_absent()
 
     def insert_unseen(batch: DataFrame, _batch_id: int) -> None:
-        extent = batch.agg(F.collect_set("day"), F.min("time"), F.max("time"))
-        days, earliest, latest = extent.first()
+        extent = batch.agg(F.collect_set("day"), F.min("time"), F.max("time"), F.count("*"))
+        days, earliest, latest, count = extent.first()
         stored = table.read_days(days).where(within_times("time", earliest, latest))
-        with unseen_wide_rows(batch, stored) as unseen:
+        with unseen_wide_rows(batch, stored, count) as unseen:
             table.append(unseen)
 
     requests = read_arrivals(spark, source, REQUESTS, files_per_batch)

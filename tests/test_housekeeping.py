@@ -5,9 +5,9 @@ from functools import partial
 
 import pytest
 
-from tests.datasets import at, hit
+from tests.datasets import at, hit, write_table
 from tests.datasets import request as logged
-from tests.helpers import bag, data_files, frame, stopped_after
+from tests.helpers import bag, data_files, frame, rows_read, stopped_after
 from trailmart.jobs import housekeeping
 from trailmart.queries.scratch import scratch_database
 from trailmart.sources.layouts import REQUESTS, STAR
@@ -102,3 +102,44 @@ def test_erasing_leaves_no_trace_of_the_listed_visitors(spark, table, tmp_path):
     assert not any(b"gone" in file.read_bytes() for file in left)
     assert day_files(requests, "10") == untouched
     assert set(bag(run(work_folder=str(tmp_path / "again")), "erased")) == {(0,)}
+
+
+@pytest.fixture
+def erase(spark, table, tmp_path):
+    def run(requests, star, *visitors):
+        wanted = [{"sessionid": name} for name in visitors]
+        report = housekeeping.erase_visitors(
+            spark,
+            request_table=requests.create_if_absent().folder,
+            star_table=star.create_if_absent().folder,
+            erasure_list=table("list", housekeeping.ERASURE_LIST, wanted).folder,
+            work_folder=str(tmp_path / "work"),
+        )
+        return bag(report.drop("yearstr", "monthstr"))
+
+    return run
+
+
+def test_kept_rows_are_counted_without_being_read_again(spark, table, erase):
+    requests = table("requests", REQUESTS, [logged()] * 500 + [logged(sessionid="b", daystr="10")])
+    star = table("star", STAR, [hit()] * 500)
+    settings = spark.conf.getAll
+    assert 1000 < rows_read(spark, lambda: erase(requests, star, "b")) < 1100
+    assert spark.conf.getAll == settings
+
+
+def test_kept_rows_include_nulls_and_repeats_but_no_empty_partitions(spark, table, erase):
+    odd = [logged(sessionid=name, daystr=day) for name in (None, "", "b") for day in (None, "09")]
+    requests = table("requests", REQUESTS, odd)
+    requests.append(frame(spark, REQUESTS, odd))
+    requests.empty_partition("2024/03/01")
+    month = f"{requests.folder}/yearstr=2024/monthstr=03"
+    write_table(f"{month}/daystr=02/empty.parquet", housekeeping.ERASURE_LIST, [])
+    assert erase(requests, table("star", STAR), "b", None) == {
+        ("request_log", None, 2, 4): 1,
+        ("request_log", "09", 2, 4): 1,
+    }
+
+
+def test_erasing_from_empty_tables_reports_nothing(table, erase):
+    assert not erase(table("requests", REQUESTS), table("star", STAR), "b")

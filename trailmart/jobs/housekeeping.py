@@ -15,6 +15,7 @@ from trailmart.functions.requests import is_present
 from trailmart.functions.times import day_of, logged_time
 from trailmart.plans.combine import run_together, union_all
 from trailmart.plans.snapshots import snapshot
+from trailmart.session import counts_from_footers
 from trailmart.sources.layouts import FILING_DATE, REQUESTS, STAR, Layout
 from trailmart.sources.recovery import Journal, StagingArea, digest_of
 from trailmart.sources.tables import CatalogTable, FolderTable, open_table
@@ -146,11 +147,19 @@ def erase_visitors(
     journal.once("plan", lambda: plan.replace(counted()))
     for name, table in tables.items():
         journal.once(name, partial(erase_from, name, table))
-    return (
-        union_all([plan.read().drop("kept"), counted().drop("erased")])
-        .groupBy("table_name", *FILING_DATE)
-        .agg(F.sum("erased").alias("erased"), F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"))
-    )
+    with counts_from_footers(spark):
+        kept = [_kept_rows(name, table) for name, table in tables.items()]
+        return snapshot(
+            union_all([plan.read().drop("kept"), *kept])
+            .groupBy("table_name", *FILING_DATE)
+            .agg(F.sum("erased").alias("erased"), F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"))
+        )
+
+
+def _kept_rows(name: str, table: FolderTable) -> DataFrame:
+    sizes = table.read().groupBy(*FILING_DATE).agg(F.count("*").alias("kept"))
+    # The footer of an empty file can give a count for a partition that has no rows.
+    return sizes.where("kept > 0").withColumn("table_name", F.lit(name))
 
 
 def _empty_partitions(table: FolderTable, names: Iterable[str]) -> None:

@@ -42,3 +42,17 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         elif before != value:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def counts_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Let Spark count the rows of Parquet folders and their partitions from the files' footers.
+
+    The tables must be both opened and counted inside the `with` block.
+    """
+    with (
+        setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        # Only the newer of Spark's two Parquet readers takes aggregates.
+        setting(spark, "spark.sql.sources.useV1SourceList", ""),
+    ):
+        yield

@@ -7,11 +7,13 @@ import pytest
 
 from tests import datasets
 from tests.datasets import at, hit, log_line, request
-from tests.helpers import bag, data_files, frame, stopped_after, write_lines
+from tests.helpers import bag, data_files, frame, rows_read, stopped_after, write_lines
 from trailmart.jobs import dimensions, end_to_end, layers, maintenance, publish
+from trailmart.queries.scratch import scratch_database
+from trailmart.session import setting
 from trailmart.sources import layouts
 from trailmart.sources.dataset import dataset_store, table_path
-from trailmart.sources.tables import FolderTable, dimension_table
+from trailmart.sources.tables import FolderTable, dimension_table, open_table
 
 # A made-up log: two good lines, one of them twice, an impossible time, and two malformed lines.
 LOG = [
@@ -147,6 +149,41 @@ def test_merge_inserts_unseen_requests_once(spark, table, logs, lookups):
     assert bag(rejected.read(), "reason") == {("malformed",): 2, ("invalid time",): 1}
 
 
+@pytest.fixture
+def merge(spark, tmp_path, logs, lookups):
+    return partial(
+        maintenance.merge_late_log_lines,
+        spark,
+        logs=logs,
+        ip_ranges=lookups["ip_ranges"],
+        quarantine=str(tmp_path / "rejected"),
+    )
+
+
+def test_merge_does_not_search_the_older_history_twice(spark, table, merge):
+    stored = table("requests", layouts.REQUESTS, [request(time=at(days=-5))] * 2000)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert 2000 < rows_read(spark, lambda: merge(request_table=stored.folder)) < 2200
+    assert stored.read().count() == 2002
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog", "unpartitioned"])
+def test_merge_finds_requests_under_odd_filing_dates(spark, tmp_path, merge, kind):
+    records = [
+        request("/data", yearstr=None, daystr=""),
+        request("/data/spark", at(days=1), ip="10.0.0.150", yearstr="1999", daystr="a/b %"),
+        {**request(), "time": None},
+    ]
+    location = str(tmp_path / "log") if kind == "folder" else f"table:{scratch_database(spark)}.log"
+    layout = layouts.REQUESTS.unpartitioned() if kind == "unpartitioned" else layouts.REQUESTS
+    stored = open_table(spark, location, layout)
+    stored.append(frame(spark, layout, records * 2))
+    before = bag(stored.read())
+    merge(request_table=location)
+    merge(request_table=location, logs=write_lines(tmp_path / "empty.log", []))
+    assert bag(stored.read()) == before
+
+
 def test_restating_survives_the_loss_of_a_partition_halfway(spark, table, tmp_path, lookups):
     records = [request(district="Old"), request(district="Old"), request(), request(daystr="01")]
     stored = table("requests", layouts.REQUESTS, records)

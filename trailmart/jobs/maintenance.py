Search only the filing dates that can hold a late line's request

Symptom: merge_late_log_lines read the whole request table twice, with all eight compared columns, however few days the log covered.
Evidence: Spark skips no Parquet rows by a time without a zone. Both scans read 1,800,000 rows, of which 109,799 lay within the log's times.
Fix: Read the times alone once to find the filing dates with such rows, and limit both wide scans to them. A match filed under another date, or none, is still found.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 788 -> 787 s, shuffle 3.39 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.60 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 344 -> 252 MB; at 6 GB of input CPU 3127 -> 2940 s, shuffle 20.40 -> 19.98 GB, spill 0.00 -> 0.00 GB, read 34.08 -> 22.31 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 302 -> 285 MB; with hot keys, at 1 GB of input CPU 779 -> 690 s, shuffle 3.35 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.52 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 344 -> 252 MB.

@@ -43,9 +43,11 @@ def merge_late_log_lines(
     table = open_table(spark, request_table, REQUESTS).create_if_absent()
     open_table(spark, quarantine, REJECTED_LOG_LINES).replace(untimed_lines(lines))
     arrived = snapshot(timed_requests(lines).select(*REQUEST_FIELDS))
-    # The time bounds reach the Parquet scan, which skips the rest of the history.
     earliest, latest, count = arrived.agg(F.min("time"), F.max("time"), F.count("*")).first()
     stored = table.read().where(within_times("time", earliest, latest))
+    # Spark skips no Parquet rows by a time without a zone. So the times alone are read to find the
+    # filing dates that can hold a match, and only those are read in full.
+    stored = stored.where(table.partition_name().isin(table.partitions_of(stored)))
     blocks = address_blocks(read_lookup_lines(spark, ip_ranges))
     filing_date = dict(zip(FILING_DATE, date_parts("time"), strict=True))
     with unseen_wide_rows(arrived, stored, count) as unseen:

@@ -7,7 +7,15 @@ import pytest
 
 from tests import datasets
 from tests.datasets import at, hit, log_line, request
-from tests.helpers import bag, data_files, frame, rows_read, stopped_after, write_lines
+from tests.helpers import (
+    bag,
+    data_files,
+    executed_plans,
+    frame,
+    rows_read,
+    stopped_after,
+    write_lines,
+)
 from trailmart.jobs import dimensions, end_to_end, layers, maintenance, publish
 from trailmart.queries.scratch import scratch_database
 from trailmart.session import setting
@@ -184,6 +192,27 @@ def test_merge_finds_requests_under_odd_filing_dates(spark, tmp_path, merge, kin
     assert bag(stored.read()) == before
 
 
+def test_merge_reads_the_log_once(table, merge):
+    with executed_plans() as plans:
+        merge(request_table=table("requests", layouts.REQUESTS).folder)
+    assert sum("FileScan text" in str(plan) for plan in plans) == 1
+
+
+def test_merge_quarantines_odd_lines_as_they_came(table, merge):
+    texts = [*LOG, None]
+    lines = [{"line_id": n // 2 or None, "log_file": "a", "line": t} for n, t in enumerate(texts)]
+    stored = table("requests", layouts.REQUESTS)
+    archive = table("lines.parquet", layouts.LOG_LINES, lines * 2)
+    merge(request_table=stored.folder, logs=archive.folder)
+    assert bag(stored.read(), "daystr", "district") == {("09", "North"): 1, ("10", "South"): 1}
+    assert bag(table("rejected", layouts.REJECTED_LOG_LINES).read()) == {
+        (1, "a", LOG[3], "invalid time"): 2,
+        (2, "a", "cut off", "malformed"): 2,
+        (2, "a", "", "malformed"): 2,
+        (3, "a", None, "malformed"): 2,
+    }
+
+
 def test_restating_survives_the_loss_of_a_partition_halfway(spark, table, tmp_path, lookups):
     records = [request(district="Old"), request(district="Old"), request(), request(daystr="01")]
     stored = table("requests", layouts.REQUESTS, records)

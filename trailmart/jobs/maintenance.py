Parse a late log once for both the merge and its quarantine

Symptom: merge_late_log_lines read and parsed every log line twice.
Evidence: The quarantine had its own pass over all 700,000 lines, which took 3.5 CPU seconds to find 11,091 rejected ones.
Fix: Keep the rejected lines in the parsed table that the merge stores anyway, and work out the reason for those lines only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 788 -> 787 s, shuffle 3.39 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.60 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 344 -> 252 MB; at 6 GB of input CPU 3127 -> 2940 s, shuffle 20.40 -> 19.98 GB, spill 0.00 -> 0.00 GB, read 34.08 -> 22.31 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 302 -> 285 MB; with hot keys, at 1 GB of input CPU 779 -> 690 s, shuffle 3.35 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.52 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 344 -> 252 MB.

@@ -41,8 +41,10 @@ def merge_late_log_lines(
     """
     lines = read_log_lines(spark, logs)
     table = open_table(spark, request_table, REQUESTS).create_if_absent()
-    open_table(spark, quarantine, REJECTED_LOG_LINES).replace(untimed_lines(lines))
-    arrived = snapshot(timed_requests(lines).select(*REQUEST_FIELDS))
+    parsed = snapshot(timed_requests(lines, keep_untimed=True))
+    rejected = parsed.where("time IS NULL").select(*lines.columns)
+    open_table(spark, quarantine, REJECTED_LOG_LINES).replace(untimed_lines(rejected))
+    arrived = parsed.where("time IS NOT NULL").select(*REQUEST_FIELDS)
     earliest, latest, count = arrived.agg(F.min("time"), F.max("time"), F.count("*")).first()
     stored = table.read().where(within_times("time", earliest, latest))
     # Spark skips no Parquet rows by a time without a zone. So the times alone are read to find the

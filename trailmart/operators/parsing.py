@@ -79,14 +79,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return with_request_fields(unusual, []).where("NOT well_formed").select(*lines.columns)
 
 
-def timed_requests(lines: DataFrame, names: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
-    """The well-formed lines with a valid time, with the named fields and `time` as a timestamp."""
-    return (
-        with_request_fields(lines, names)
-        .withColumn("time", once(logged_time("time")))
-        .where(F.col("time").isNotNull())
-        .drop("line", "well_formed")
-    )
+def timed_requests(
+    lines: DataFrame, names: Sequence[str] = REQUEST_FIELDS, *, keep_untimed: bool = False
+) -> DataFrame:
+    """The well-formed lines with a valid time, with the named fields and `time` as a timestamp.
+
+    With `keep_untimed` the other lines stay too, with a null `time`. Only they keep their `line`.
+    """
+    parsed = with_request_fields(lines, names).withColumn("time", once(logged_time("time")))
+    timed = F.col("time").isNotNull()
+    if keep_untimed:
+        return parsed.withColumn("line", F.when(~timed, F.col("line"))).drop("well_formed")
+    return parsed.where(timed).drop("line", "well_formed")
 
 
 def untimed_lines(lines: DataFrame) -> DataFrame:
